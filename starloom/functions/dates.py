@@ -63,11 +63,21 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """A number that rises by one from each month to the next."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def date_key(day: Column | str) -> Column:
     """A day as the number yyyymmdd, the key of the calendar dimension."""
     return F.year(day).cast("bigint") * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_date_key(key: str) -> Column:
+    """The day of the month in a yyyymmdd key."""
+    return F.col(key) % 100
+
+
 def week_start(day: Column | str) -> Column:
     """The Sunday on or before a day."""
     return F.date_sub(day, F.dayofweek(day) - 1)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
+# Spark's default would cut times to milliseconds.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def fold(text: Column | str) -> Column:
     """The form in which labels are compared, grouped and sorted: lower case, no trailing spaces.
@@ -23,6 +26,11 @@ def parse_integer(text: Column | str) -> Column:
     return F.when(trimmed == "", 0).when(trimmed.rlike(_INTEGER), trimmed.try_cast("int"))
 
 
+def as_json(*columns: Column | str) -> Column:
+    """The columns as one JSON object that loses nothing but their nulls."""
+    return F.to_json(F.struct(*columns), JSON_OPTIONS)
+
+
 def comparable(value: Column, type_name: str) -> Column:
     """``value`` as change detection sees it: text is folded, every other type is taken as it is."""
     return fold(value) if type_name == "string" else value

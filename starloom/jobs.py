@@ -35,6 +35,7 @@ from starloom.plans.models.registrations import forecast_registrations
 from starloom.plans.models.visit_failures import predict_visit_failure
 from starloom.plans.models.withdrawals import predict_child_withdrawal
 from starloom.plans.quality.duplicates import duplicate_person_clusters
+from starloom.plans.quality.load_checks import dimension_churn_report, quarantine_summary, warehouse_integrity_report
 from starloom.plans.quality.log_checks import employment_sequence_anomalies, event_lateness_profile
 from starloom.plans.quality.source_checks import (
     approx_heavy_keys,
@@ -101,6 +102,7 @@ __all__ = [
     "current_roster",
     "daily_enrollment_census",
     "dimension_batch_rollback",
+    "dimension_churn_report",
     "dimension_history_check",
     "duplicate_person_clusters",
     "employment_days_exclusive",
@@ -153,6 +155,7 @@ __all__ = [
     "program_age_profile",
     "program_flow_matrix",
     "program_graduation_odds",
+    "quarantine_summary",
     "registration_conversion",
     "school_number_crosswalk",
     "school_peer_groups",
@@ -175,6 +178,7 @@ __all__ = [
     "top_incident_types",
     "version_fanout_report",
     "warehouse_full_load",
+    "warehouse_integrity_report",
     "warehouse_restart",
     "weekly_enrollment_activity",
 ]

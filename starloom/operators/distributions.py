@@ -65,7 +65,9 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         .agg(F.count("*").alias("value_rows"))
     )
     return (
-        counts.agg(F.collect_list(F.struct("value", "value_rows")).alias("counts"), F.sum("value_rows").alias("total_rows"))
+        counts.agg(
+            F.collect_list(F.struct("value", "value_rows")).alias("counts"), F.sum("value_rows").alias("total_rows")
+        )
         .select(F.inline("counts"), "total_rows")
         .where(F.col("value").isNotNull() & (F.col("value_rows") / F.col("total_rows") >= min_share))
     )

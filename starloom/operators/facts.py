@@ -1,34 +1,45 @@
 """The two shapes of fact table: a row per entity and day, and a row per transaction."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_key
+from starloom.functions.dates import DayRange, date_key, month_number
 from starloom.operators.constraints import grain_violations
-from starloom.operators.intervals import FIRST_DAY, LAST_DAY, MONTH, expand_days, split_by_month
+from starloom.operators.intervals import FIRST_DAY, LAST_DAY, MONTH, clip, expand_days, split_by_month
 from starloom.operators.joins import salted_join
 from starloom.session import shuffle_partitions
 from starloom.storage.table import REJECT_REASON
 
 KEY_CLASH = "key_clash"
 
+# Days far outnumber spans, so they get more tasks than the session gives a shuffle.
+TASKS_PER_PARTITION = 2
 
-def daily_snapshot(spans: DataFrame, entity: str, day: str, as_date_key: bool = False) -> DataFrame:
-    """List the days of spans, as dates or yyyymmdd keys, ready to be stored by ``month``.
 
-    The spans are cut into months and dealt out by month and entity before their days are listed. Every
-    task then writes about the same number of rows into few files, and no day is ever shuffled. Spans
-    that are free of overlap give distinct rows.
+def daily_snapshot(spans: DataFrame, days: DayRange, entity: str, day: str, as_date_key: bool = False) -> DataFrame:
+    """List those of ``days`` that spans cover, as dates or yyyymmdd keys, ready to be stored by ``month``.
+
+    The spans are cut into months and dealt out before their days are listed, so no day is ever shuffled.
+    Spans that are free of overlap give distinct rows.
     """
-    pieces = split_by_month(spans).repartitionByRange(shuffle_partitions(spans.sparkSession), MONTH, entity)
+    pieces = deal_by_month(split_by_month(clip(spans, days)), days, entity)
     if as_date_key:
         # Within one month, date keys are consecutive numbers.
         pieces = pieces.withColumns({FIRST_DAY: date_key(FIRST_DAY), LAST_DAY: date_key(LAST_DAY)})
     return expand_days(pieces, day)
 
 
+def deal_by_month(rows: DataFrame, days: DayRange, entity: str) -> DataFrame:
+    """Give each month of ``days`` tasks of its own and spread its entities over them, so a task writes one file."""
+    months = len(days.months())
+    tasks_per_month = ceil(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / months)
+    task = month_number(MONTH) % months * tasks_per_month + F.pmod(F.hash(entity), tasks_per_month)
+    return rows.repartitionById(months * tasks_per_month, task)
+
+
 def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str]) -> DataFrame:
     """Give the ``reject_reason`` ``key_clash`` to all accepted transactions that share their grain with another."""
     accepted = F.col(REJECT_REASON).isNull()

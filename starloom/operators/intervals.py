@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import DayRange, first_midnight_day
+from starloom.functions.dates import DayRange, first_midnight_day, month_number
 from starloom.operators.ordering import OrderedLog, SortOrder
 
 STATUS = "status"
@@ -113,7 +113,7 @@ def merge_runs(
 def split_by_month(spans: DataFrame) -> DataFrame:
     """Cut spans at month ends, and add the first day of each piece's ``month``."""
     first_month = F.trunc(FIRST_DAY, "month")
-    later_months = (F.year(LAST_DAY) - F.year(FIRST_DAY)) * 12 + F.month(LAST_DAY) - F.month(FIRST_DAY)
+    later_months = month_number(LAST_DAY) - month_number(FIRST_DAY)
     pieces = _non_empty(spans).withColumn(MONTH, F.explode(F.sequence(F.lit(0), later_months)))
     return pieces.withColumn(MONTH, F.add_months(first_month, F.col(MONTH))).withColumns(
         {FIRST_DAY: F.greatest(FIRST_DAY, MONTH), LAST_DAY: F.least(LAST_DAY, F.last_day(MONTH))}

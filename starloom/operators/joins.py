@@ -5,22 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import shuffle_partitions
+from starloom.session import fits_broadcast, shuffle_partitions
 
-# A key is salted if it may hold this share of the rows, so at most 1 / HOT_SHARE keys are.
-HOT_SHARE = 0.01
+# A key is salted if it holds this share of the rows, so at most 1 / HOT_SHARE keys are.
+HOT_SHARE = 0.005
 
-_SALT = "_salt"
-
-
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A condition that holds for every key with ``HOT_SHARE`` of the rows, and for a few harmless others.
+# Salts are hashed to partitions, so an even spread takes many more salts than there are partitions.
+SALTS_PER_PARTITION = 4
+MIN_SALTS = 512
 
-    It takes one pass over the key columns, which keeps a fixed number of counters and shuffles no rows.
-    """
-    key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    (hashes,) = rows.selectExpr(f"{key} AS key").stat.freqItems(["key"], HOT_SHARE).first()
-    return F.expr(f"{key} IN ({', '.join(f'{value}L' for value in hashes)})") if hashes else F.lit(False)
+_SALT = "_salt"
 
 
 def salted_join(
@@ -33,22 +27,35 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for an inner, left, semi or anti join, with hot keys spread out.
 
-    The rows of a hot key are dealt over all partitions by their content, and only that key's lookup rows
-    are copied to meet them. Spark still broadcasts a lookup that it finds small enough, and its adaptive
-    skew handling sees to keys below ``HOT_SHARE``.
+    A lookup within the session's broadcast limit is broadcast. Otherwise the rows of a hot key are dealt
+    over all partitions by their content, and only that key's lookup rows are copied to meet them. Spark's
+    adaptive skew handling sees to keys below ``HOT_SHARE``.
 
     Args:
         spread_by: A row id to deal by. Without it all columns are hashed, and so none can be pruned.
         profile: Where to look for hot keys, if a frame with the same keys is cheaper to read than ``rows``.
     """
-    key_types = dict(rows.dtypes)
-    is_hot = hot_keys(rows if profile is None else profile, on)
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+
+    ways = max(MIN_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = F.when(_is_hot(rows if profile is None else profile, on), ways).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*([spread_by] if spread_by else rows.columns)), salts))
     # Hashes depend on the type, and both sides must agree on which keys are hot.
+    key_types = dict(rows.dtypes)
     typed = lookup.withColumns({name: F.col(name).try_cast(key_types[name]) for name in on})
     copied = typed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
+    # Spark's size estimate leaves out the copies, so it must not choose a broadcast on its own.
+    return dealt.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def _is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a key holds ``HOT_SHARE`` of the rows, found in one pass that keeps a fixed number of counters."""
+    key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    most = int(1 / HOT_SHARE)
+    top, total = rows.selectExpr(f"approx_top_k({key}, {most}, {5 * most})", "count(*)").first()
+    hot = [f"{value}L" for value, count in top if count >= max(HOT_SHARE * total, MIN_SALTS)]
+    return F.expr(f"{key} IN ({', '.join(hot)})") if hot else F.lit(False)
 
 
 def as_of_join(

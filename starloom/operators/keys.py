@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold, parse_integer
 from starloom.operators.joins import salted_join
 from starloom.operators.ordering import PLACE, SLICE, SortOrder, sorted_slices
-from starloom.operators.versions import current_rows
+from starloom.operators.versions import Versions, select_versions
 from starloom.storage.table import UNKNOWN_KEY
 
 # Up to this many rows, sorting them in one task is cheaper than agreeing on slices first.
@@ -52,7 +52,7 @@ def resolve_keys(
     on: tuple[str, str],
     sk: str,
     match: Match = "exact",
-    versions: Literal["all", "current"] = "all",
+    versions: Versions = "all",
     keep_unmatched: bool = False,
     skewed: bool = False,
 ) -> DataFrame:
@@ -65,7 +65,7 @@ def resolve_keys(
         keep_unmatched: Give rows without a match the unknown member's key instead of dropping them.
         skewed: Salt the join, for a dimension that grows with the data and keys that may be hot.
     """
-    candidates = current_rows(dimension) if versions == "current" else dimension
+    candidates = select_versions(dimension, versions)
     keys = candidates.select(_match_form(candidates, on[1], match).alias("_match"), sk)
     matchable = rows.withColumn("_match", _match_form(rows, on[0], match))
     how = "left" if keep_unmatched else "inner"

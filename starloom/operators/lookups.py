@@ -59,6 +59,6 @@ def lookup_merge(
 def code_dimension(dimension: DataFrame, codes: Mapping[int, str], sk: str, label: str) -> DataFrame:
     """The rows to append for a code list whose codes are the keys. A code that is already stored is an error."""
     entries = [F.struct(F.lit(code).cast("bigint").alias(sk), F.lit(name).alias(label)) for code, name in codes.items()]
-    rows = dimension.sparkSession.range(0, 1, numPartitions=1).select(F.inline(F.array(*entries)))
+    rows = dimension.sparkSession.sql("VALUES (0)").select(F.inline(F.array(*entries)))
     require_unique(dimension.select(sk).union(rows.select(sk)), [sk])
     return rows

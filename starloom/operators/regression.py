@@ -19,7 +19,8 @@ def fit_probability(training: DataFrame, outcome: str, features: Sequence[Column
         return F.lit((positives + 1) / (cases + 2))
 
     values = [F.zeroifnull(feature.cast("double")) for feature in features]
-    examples = training.select(F.col(outcome).cast("double").alias("label"), array_to_vector(F.array(*values)).alias("features"))
+    label, vector = F.col(outcome).cast("double"), array_to_vector(F.array(*values))
+    examples = training.select(label.alias("label"), vector.alias("features"))
     model = LogisticRegression(regParam=penalty, tol=1e-5).fit(examples)
     score = sum((value * float(weight) for value, weight in zip(values, model.coefficients)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-score))

@@ -1,7 +1,7 @@
 """Differences between a stored daily snapshot and what it should hold.
 
 The days that a key has in a month are packed into the bits of one number. Stored rows are packed where
-they are read and spans are packed by arithmetic, so a comparison shuffles months and not days.
+they are read and spans are packed by arithmetic, so a restatement shuffles months and never days.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.intervals import FIRST_DAY, LAST_DAY, MONTH, split_by_month
-from starloom.storage.scratch import Scratch
 
+DAYS_BEFORE, DAYS_AFTER = "days_before", "days_after"
 CHANGE = "change"
 INSERT, DELETE = "insert", "delete"
 
@@ -21,36 +21,39 @@ def day_bit(day_of_month: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), day_of_month.cast("int"))
 
 
-def day_changes(stored: DataFrame, spans: DataFrame, key: Sequence[str], day: str, scope: DataFrame) -> DataFrame:
-    """The days to insert and to delete so that the ``stored`` rows in ``scope`` become the days of ``spans``.
+def restate(stored: DataFrame, spans: DataFrame, key: Sequence[str], day: str, scope: DataFrame) -> DataFrame:
+    """Per key and month, the packed ``days_before`` and ``days_after`` the rows in ``scope`` are replaced by ``spans``.
 
-    ``scope`` lists values of some key columns, and ``spans`` must be complete for those.
+    ``scope`` lists distinct values of some key columns, and ``spans`` must be complete for those.
     """
     grain = [*key, MONTH]
-    had = _packed(stored, grain, day, "_had").join(scope, scope.columns, "left_semi")
+    before = stored.groupBy(grain).agg(F.bit_or(day_bit(F.dayofmonth(day))).alias(DAYS_BEFORE))
     span_bits = day_bit(F.dayofmonth(LAST_DAY) + 1) - day_bit(F.dayofmonth(FIRST_DAY))
-    wanted = split_by_month(spans).groupBy(grain).agg(F.bit_or(span_bits).alias("_wanted"))
-    differing = had.join(wanted, grain, "full").fillna(0, ["_had", "_wanted"]).where("_had != _wanted")
+    recomputed = split_by_month(spans).groupBy(grain).agg(F.bit_or(span_bits).alias(DAYS_AFTER))
+    untouched = F.when(F.isnull("_in_scope"), F.col(DAYS_BEFORE))
+    return (
+        before.join(scope.withColumn("_in_scope", F.lit(True)), scope.columns, "left")
+        .join(recomputed, grain, "full")
+        .select(*grain, DAYS_BEFORE, F.coalesce(DAYS_AFTER, untouched).alias(DAYS_AFTER))
+        .fillna(0, [DAYS_BEFORE, DAYS_AFTER])
+    )
+
 
+def unpack_days(months: DataFrame, bits: Column | str, day: str) -> DataFrame:
+    """One row for each day whose bit is set."""
     number = F.col("_day_of_month")
-    days = differing.withColumn("_day_of_month", F.explode(F.sequence(F.lit(1), F.lit(31))))
-    return days.where(F.bit_get("_had", number) != F.bit_get("_wanted", number)).select(
-        *grain,
-        F.date_add(MONTH, number - 1).alias(day),
-        F.when(F.bit_get("_wanted", number) == 1, INSERT).otherwise(DELETE).alias(CHANGE),
-    )
+    candidates = months.withColumn("_day_of_month", F.explode(F.sequence(F.lit(1), F.lit(31))))
+    return candidates.where(F.bit_get(bits, number) == 1).withColumn(day, F.date_add(MONTH, number - 1)).drop(number)
 
 
-def apply_day_changes(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], day: str, scratch: Scratch
-) -> DataFrame:
-    """The stored rows with ``day_changes`` applied. The result can be read for as long as ``scratch`` is open."""
-    grain = [*key, MONTH]
-    deleted, _ = scratch.save(_packed(changes.where(F.col(CHANGE) == DELETE), grain, day, "_deleted"))
-    stays = F.bit_get(F.zeroifnull("_deleted"), F.dayofmonth(day)) == 0
-    kept = stored.join(deleted, grain, "left").where(stays).select(stored.columns)
-    return kept.union(changes.where(F.col(CHANGE) == INSERT).select(stored.columns))
+def changed_days(restated: DataFrame, day: str) -> DataFrame:
+    """The days that a restatement inserts or deletes, with the kind of ``change``."""
+    before, after = F.col(DAYS_BEFORE), F.col(DAYS_AFTER)
+    change = F.when(F.bit_get(after, F.dayofmonth(day)) == 1, INSERT).otherwise(DELETE)
+    days = unpack_days(restated.where(before != after), before.bitwiseXOR(after), day)
+    return days.withColumn(CHANGE, change).drop(DAYS_BEFORE, DAYS_AFTER)
 
 
-def _packed(days: DataFrame, grain: Sequence[str], day: str, name: str) -> DataFrame:
-    return days.groupBy(*grain).agg(F.bit_or(day_bit(F.dayofmonth(day))).alias(name))
+def days_gained(bits: str, over: str) -> Column:
+    """Aggregate: how many days are set in ``bits`` and not in ``over``."""
+    return F.zeroifnull(F.sum(F.bit_count(F.col(bits).bitwiseAND(F.bitwise_not(over)))))

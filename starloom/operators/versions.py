@@ -1,6 +1,7 @@
 """Lineage and validity of dimension rows."""
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
 from starloom.storage.table import EFFECTIVE, EXPIRATION, UNKNOWN_KEY, Lineage, Table
 
+Versions = Literal["all", "current"]
+
 
 def is_open() -> Column:
     """Whether a version has not been ended."""
@@ -19,6 +22,11 @@ def current_rows(dimension: DataFrame) -> DataFrame:
     return dimension.where(is_open())
 
 
+def select_versions(dimension: DataFrame, versions: Versions) -> DataFrame:
+    """All versions of a dimension, or only the current ones."""
+    return current_rows(dimension) if versions == "current" else dimension
+
+
 def known_members(dimension: DataFrame, sk: str) -> DataFrame:
     """A dimension without its unknown member."""
     return dimension.where(F.col(sk) != UNKNOWN_KEY)

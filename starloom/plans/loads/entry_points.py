@@ -78,24 +78,32 @@ def load_dim_site_visit_type(
     return _load(Run.open(spark, source_dir, warehouse_dir, settings), schema.DIM_SITE_VISIT_TYPE)
 
 
-def load_dim_person(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_dim_person(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the person extracts into the type-2 history of persons."""
-    return _load(Run.open(spark, source_dir, warehouse_dir), schema.DIM_PERSON, *VALIDITY, *BATCH_KEYS)
+    return _load(Run.open(spark, source_dir, warehouse_dir, settings), schema.DIM_PERSON, *VALIDITY, *BATCH_KEYS)
 
 
-def load_dim_school(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_dim_school(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the school extracts into the type-2 history of real schools, with market and capacity."""
-    return _load(Run.open(spark, source_dir, warehouse_dir), schema.DIM_SCHOOL, *VALIDITY)
+    return _load(Run.open(spark, source_dir, warehouse_dir, settings), schema.DIM_SCHOOL, *VALIDITY)
 
 
-def load_dim_child(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_dim_child(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the child extracts into the type-2 history of children, linked to person and school versions."""
-    return _load(Run.open(spark, source_dir, warehouse_dir), schema.DIM_CHILD, *VALIDITY)
+    return _load(Run.open(spark, source_dir, warehouse_dir, settings), schema.DIM_CHILD, *VALIDITY)
 
 
-def load_dim_franchise_employee(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_dim_franchise_employee(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the employee extracts into the type-2 history of employees, linked to person and school versions."""
-    return _load(Run.open(spark, source_dir, warehouse_dir), schema.DIM_FRANCHISE_EMPLOYEE, *VALIDITY)
+    return _load(Run.open(spark, source_dir, warehouse_dir, settings), schema.DIM_FRANCHISE_EMPLOYEE, *VALIDITY)
 
 
 def load_enrollment_fact(

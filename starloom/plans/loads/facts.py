@@ -1,7 +1,7 @@
 """Loads of the four facts. Each is rebuilt in full, so late and corrected source rows are always picked up.
 
 A fact row is stored once for every version of the dimension members it refers to, whatever that version's
-validity. Readers pick the version they want, usually the open one.
+validity, and readers pick the version they want. ``Settings.fact_versions`` can limit this to open versions.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from starloom.operators.facts import daily_snapshot, reject_key_clashes
 from starloom.operators.intervals import STATUS
 from starloom.operators.joins import salted_join
 from starloom.operators.keys import resolve_keys
-from starloom.operators.versions import stamp_lineage
+from starloom.operators.versions import select_versions, stamp_lineage
 from starloom.plans import schema
 from starloom.plans.loads.run import Run
 from starloom.plans.staging import employment, enrollment
@@ -26,48 +26,46 @@ from starloom.storage.table import REJECT_REASON, Table
 from starloom.storage.warehouse import Batch
 
 
-def fill_enrollment_fact(run: Run) -> None:
+def fill_enrollment_fact(run: Run, batch: Batch) -> None:
     """One row per day of the report year on which a child had a status in a program, under its present school."""
     sources, settings = run.sources, run.settings
-    with run.warehouse.batch(schema.ENROLLMENT_FACT, settings.run_date) as batch:
-        schools = _with_school_versions(run, school_numbers(sources.last_extract("school_extract")))
-        spans = enrollment.snapshot_spans(enrollment.all_events(sources, settings), settings)
-        spans = resolve_keys(spans, run.members(schema.DIM_CHILD), ("childid", "fms_child_id"), "child_sk")
-        spans = spans.join(children_with(sources, schools), "childid").withColumnRenamed("program", "program_sk")
-        spans = _with_label_key(run, spans, STATUS, schema.DIM_ENROLLMENT_STATUS)
-        days = daily_snapshot(spans, "child_sk", "enrollment_status_date_sk", as_date_key=True)
+    schools = _with_school_versions(run, school_numbers(sources.last_extract("school_extract")))
+    spans = enrollment.snapshot_spans(enrollment.all_events(sources, settings), settings)
+    spans = _with_versions(run, spans, schema.DIM_CHILD, ("childid", "fms_child_id"))
+    spans = spans.join(children_with(sources, schools), "childid").withColumnRenamed("program", "program_sk")
+    spans = _with_label_key(run, spans, STATUS, schema.DIM_ENROLLMENT_STATUS)
+    days = daily_snapshot(spans, settings.report_days, "child_sk", "enrollment_status_date_sk", as_date_key=True)
 
-        events = _incomplete(sources, "child_event", "childid", "type", "dateofoccurrence")
-        transitions = _incomplete(sources, "child_transition", "childid", "actualtransitiondate")
-        batch.quarantine(events.unionByName(transitions, allowMissingColumns=True))
-        batch.refresh(stamp_lineage(days, batch.lineage))
+    events = _incomplete(sources, "child_event", "childid", "type", "dateofoccurrence")
+    transitions = _incomplete(sources, "child_transition", "childid", "actualtransitiondate")
+    batch.quarantine(events.unionByName(transitions, allowMissingColumns=True))
+    batch.refresh(stamp_lineage(days, batch.lineage))
 
 
-def fill_employment_fact(run: Run) -> None:
+def fill_employment_fact(run: Run, batch: Batch) -> None:
     """One row per day of the report year and the year before on which an employee had a status."""
     sources, settings = run.sources, run.settings
-    with run.warehouse.batch(schema.EMPLOYMENT_FACT, settings.run_date) as batch:
-        employees = schema.DIM_FRANCHISE_EMPLOYEE
-        spans = employment.snapshot_spans(sources, settings, settings.employment_days)
-        spans = resolve_keys(spans, run.members(employees), ("employeeid", "fms_employee_id"), employees.sk)
-        spans = _with_label_key(run, spans, STATUS, schema.DIM_EMPLOYMENT_STATUS)
-        batch.quarantine(_incomplete(sources, "employee_event", "employeeid", "type", "dateofoccurrence"))
-        batch.refresh(daily_snapshot(spans, employees.sk, "employment_status_date_sk", as_date_key=True))
+    employees = schema.DIM_FRANCHISE_EMPLOYEE
+    spans = employment.snapshot_spans(sources, settings, settings.employment_days)
+    spans = _with_versions(run, spans, employees, ("employeeid", "fms_employee_id"))
+    spans = _with_label_key(run, spans, STATUS, schema.DIM_EMPLOYMENT_STATUS)
+    days = daily_snapshot(spans, settings.employment_days, employees.sk, "employment_status_date_sk", as_date_key=True)
+    batch.quarantine(_incomplete(sources, "employee_event", "employeeid", "type", "dateofoccurrence"))
+    batch.refresh(days)
 
 
-def fill_incident_fact(run: Run) -> None:
+def fill_incident_fact(run: Run, batch: Batch) -> None:
     """One row per CRM case, keyed to its school by number and to its type by title."""
 
     def keyed(incidents: DataFrame) -> DataFrame:
         rows = _with_school_versions(run, incidents)
         return rows.withColumnsRenamed({"createdon": "incident_date", "description": "incident_desc"})
 
-    with run.warehouse.batch(schema.INCIDENT_FACT, run.settings.run_date) as batch:
-        cases = run.sources.read("incident").where(run.settings.incident_days.holds("createdon"))
-        _refresh_transactions(batch, judge_incidents(run, cases), keyed)
+    cases = run.sources.read("incident").where(run.settings.incident_days.holds("createdon"))
+    _refresh_transactions(batch, judge_incidents(run, cases), keyed)
 
 
-def fill_site_visit_fact(run: Run) -> None:
+def fill_site_visit_fact(run: Run, batch: Batch) -> None:
     """One row per quality visit, keyed to its school by number, to its type by form name, and to its day."""
 
     def keyed(visits: DataFrame) -> DataFrame:
@@ -76,10 +74,9 @@ def fill_site_visit_fact(run: Run) -> None:
         rows = resolve_keys(rows, run.members(schema.DIM_DATE), ("visit_time", "date_value"), "date_sk", match="day")
         return rows.withColumnRenamed("date_sk", "site_visit_date_sk")
 
-    with run.warehouse.batch(schema.SITE_VISIT_FACT, run.settings.run_date) as batch:
-        reviews = quality_reviews(run.sources.read("review"), run.settings).dropDuplicates(["review_id"])
-        checked = reviews.withColumn(REJECT_REASON, F.when(F.isnull("school_number"), BAD_NUMBER))
-        _refresh_transactions(batch, reject_key_clashes(checked, "review_id", ["school_number", "visit_date"]), keyed)
+    reviews = quality_reviews(run.sources.read("review"), run.settings).dropDuplicates(["review_id"])
+    checked = reviews.withColumn(REJECT_REASON, F.when(F.isnull("school_number"), BAD_NUMBER))
+    _refresh_transactions(batch, reject_key_clashes(checked, "review_id", ["school_number", "visit_date"]), keyed)
 
 
 def judge_incidents(run: Run, cases: DataFrame) -> DataFrame:
@@ -100,8 +97,13 @@ def judge_incidents(run: Run, cases: DataFrame) -> DataFrame:
 
 
 def school_version_counts(run: Run) -> DataFrame:
-    """The number of stored ``school_versions`` of each ``school_number``."""
-    return run.members(schema.DIM_SCHOOL).groupBy("school_number").agg(F.count("*").alias("school_versions"))
+    """How many ``school_versions`` the facts of each ``school_number`` are keyed to."""
+    return keyed_versions(run, schema.DIM_SCHOOL).groupBy("school_number").agg(F.count("*").alias("school_versions"))
+
+
+def keyed_versions(run: Run, dimension: Table) -> DataFrame:
+    """The versions of a dimension that facts are keyed to."""
+    return select_versions(run.members(dimension), run.settings.fact_versions)
 
 
 def subject_type_keys(run: Run) -> DataFrame:
@@ -116,9 +118,13 @@ def _refresh_transactions(batch: Batch, judged: DataFrame, keyed: Callable[[Data
     batch.refresh(keyed(staged.where(accepted)))
 
 
+def _with_versions(run: Run, rows: DataFrame, dimension: Table, on: tuple[str, str], skewed: bool = False) -> DataFrame:
+    versions = run.settings.fact_versions
+    return resolve_keys(rows, run.members(dimension), on, dimension.sk, versions=versions, skewed=skewed)
+
+
 def _with_school_versions(run: Run, rows: DataFrame) -> DataFrame:
-    schools = run.members(schema.DIM_SCHOOL)
-    return resolve_keys(rows, schools, ("school_number", "school_number"), "school_sk", "integer", skewed=True)
+    return _with_versions(run, rows, schema.DIM_SCHOOL, ("school_number", "school_number"), skewed=True)
 
 
 def _with_label_key(run: Run, rows: DataFrame, label: str, lookup: Table) -> DataFrame:

@@ -12,7 +12,6 @@ from starloom.operators.constraints import conform
 from starloom.operators.lookups import code_dimension, lookup_merge
 from starloom.operators.ordering import SortOrder
 from starloom.operators.versions import stamp_lineage, with_unknown_member
-from starloom.plans import schema
 from starloom.plans.loads.run import Run
 from starloom.plans.staging.schools import real_schools
 from starloom.storage.warehouse import Batch
@@ -45,55 +44,47 @@ PROGRAMS = {
 _ALWAYS = DayRange(BEGINNING_OF_TIME, END_OF_TIME)
 
 
-def fill_calendar(run: Run) -> None:
+def fill_calendar(run: Run, batch: Batch) -> None:
     """Rebuild ``dim_date``."""
-    with run.warehouse.batch(schema.DIM_DATE, run.settings.run_date) as batch:
-        days = stamp_lineage(date_dimension(run.warehouse.spark, CALENDAR), batch.lineage)
-        batch.deleted = run.members(batch.table).count()
-        batch.inserted = batch.replace(batch.table, with_unknown_member(days, batch.table)) - 1
+    days = stamp_lineage(date_dimension(run.warehouse.spark, CALENDAR), batch.lineage)
+    batch.deleted = run.members(batch.table).count()
+    batch.inserted = batch.replace(batch.table, with_unknown_member(days, batch.table)) - 1
 
 
-def fill_programs(run: Run) -> None:
+def fill_programs(run: Run, batch: Batch) -> None:
     """Add those of ``PROGRAMS`` that ``dim_program`` lacks."""
-    table = schema.DIM_PROGRAM
-    with run.warehouse.batch(table, run.settings.run_date) as batch:
-        stored = run.warehouse.read(table)
-        present = {code for (code,) in stored.select(table.sk).where(F.col(table.sk).isin(*PROGRAMS)).collect()}
-        missing = {code: name for code, name in PROGRAMS.items() if code not in present}
-        if missing:
-            _append_members(batch, code_dimension(stored, missing, table.sk, table.label), len(missing), _ALWAYS)
+    table = batch.table
+    stored = run.warehouse.read(table)
+    present = {code for (code,) in stored.select(table.sk).where(F.col(table.sk).isin(*PROGRAMS)).collect()}
+    missing = {code: name for code, name in PROGRAMS.items() if code not in present}
+    if missing:
+        _append_members(batch, code_dimension(stored, missing, table.sk, table.label), len(missing), _ALWAYS)
 
 
-def fill_markets(run: Run) -> None:
-    """Add the markets of real schools, extract by extract. Both validity dates are the day a market was first seen."""
-    for day in run.pending_extracts(schema.DIM_SCHOOL_MARKET, "school_extract"):
-        with run.warehouse.batch(schema.DIM_SCHOOL_MARKET, day) as batch:
-            schools = real_schools(run.sources.extract("school_extract", day))
-            _add_labels(batch, schools.select("regionnumber"), validity=DayRange(day, day))
+def fill_markets(run: Run, batch: Batch) -> None:
+    """Add the markets of an extract's real schools. Both validity dates are the day a market was first seen."""
+    schools = real_schools(run.sources.extract("school_extract", batch.as_of))
+    _add_labels(batch, schools.select("regionnumber"), validity=DayRange(batch.as_of, batch.as_of))
 
 
-def fill_enrollment_statuses(run: Run) -> None:
+def fill_enrollment_statuses(run: Run, batch: Batch) -> None:
     """Add the event types of the enrollment log, keyed in descending order."""
-    with run.warehouse.batch(schema.DIM_ENROLLMENT_STATUS, run.settings.run_date) as batch:
-        _add_labels(batch, run.sources.read("child_event").select("type"), [fold(batch.table.label).desc()])
+    _add_labels(batch, run.sources.read("child_event").select("type"), [fold(batch.table.label).desc()])
 
 
-def fill_employment_statuses(run: Run) -> None:
+def fill_employment_statuses(run: Run, batch: Batch) -> None:
     """Add the event types of the employment log."""
-    with run.warehouse.batch(schema.DIM_EMPLOYMENT_STATUS, run.settings.run_date) as batch:
-        _add_labels(batch, run.sources.read("employee_event").select("type"))
+    _add_labels(batch, run.sources.read("employee_event").select("type"))
 
 
-def fill_incident_types(run: Run) -> None:
+def fill_incident_types(run: Run, batch: Batch) -> None:
     """Add the CRM's subject titles. The CRM has no subtypes, so that column stays null."""
-    with run.warehouse.batch(schema.DIM_INCIDENT_TYPE, run.settings.run_date) as batch:
-        _add_labels(batch, run.sources.read("incident_subject").select("title"))
+    _add_labels(batch, run.sources.read("incident_subject").select("title"))
 
 
-def fill_site_visit_types(run: Run) -> None:
+def fill_site_visit_types(run: Run, batch: Batch) -> None:
     """Add the review forms in the order of their ids. Two new forms with one name get a key each."""
-    with run.warehouse.batch(schema.DIM_SITE_VISIT_TYPE, run.settings.run_date) as batch:
-        _add_labels(batch, run.sources.read("review_form").select("form_name", "form_id"), ["form_id"], distinct=False)
+    _add_labels(batch, run.sources.read("review_form").select("form_name", "form_id"), ["form_id"], distinct=False)
 
 
 def _add_labels(

@@ -5,9 +5,14 @@ WITH RECURSIVE listings AS (
     UNION
     SELECT 'employee', id, extract_date, schoolid, NULL, jobtitle FROM employee_extract
 ),
-runs AS (SELECT DISTINCT role, extract_date, dense_rank() OVER (PARTITION BY role ORDER BY extract_date) AS run FROM listings),
+runs AS (
+    SELECT DISTINCT role, extract_date, dense_rank() OVER (PARTITION BY role ORDER BY extract_date) AS run
+    FROM listings
+),
 numbers AS (
-    SELECT DISTINCT id AS schoolid, extract_date, school_number FROM school_extract JOIN parsed_numbers ON spelling = number
+    SELECT DISTINCT id AS schoolid, extract_date, school_number
+    FROM school_extract
+    JOIN parsed_numbers ON spelling = number
 ),
 offered AS (
     SELECT
@@ -44,7 +49,13 @@ walk(role, id, run, open_since, is_absent) AS (
     LEFT JOIN offered AS fresh ON fresh.role = walk.role AND fresh.id = walk.id AND fresh.run = runs.run
     LEFT JOIN offered AS kept ON kept.role = walk.role AND kept.id = walk.id AND kept.run = open_since
 ),
-absences AS (SELECT role, id, max(extract_date) AS last_absent FROM walk JOIN runs USING (role, run) WHERE is_absent GROUP BY ALL)
+absences AS (
+    SELECT role, id, max(extract_date) AS last_absent
+    FROM walk
+    JOIN runs USING (role, run)
+    WHERE is_absent
+    GROUP BY ALL
+)
 SELECT
     role,
     row_number() OVER (PARTITION BY role ORDER BY run, id) - 1 AS member_sk,

@@ -17,7 +17,9 @@ present AS (
         postalcode
     FROM school_extract
     JOIN runs USING (extract_date)
-    JOIN load_dim_school_market ON lower(rtrim(school_market_name, ' ')) = lower(rtrim(regionnumber, ' '))
+    JOIN load_dim_school_market
+        ON lower(rtrim(school_market_name, ' ')) = lower(rtrim(regionnumber, ' '))
+        AND row_effective_date <= extract_date
     LEFT JOIN parsed_numbers ON spelling = number
     LEFT JOIN school_statistic ON schoolid = id AND calculationdate::DATE <= extract_date
     WHERE NOT istestschool

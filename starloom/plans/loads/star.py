@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+from datetime import date
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -10,30 +12,42 @@ from starloom.plans import schema
 from starloom.plans.loads import facts, lookups, versioned
 from starloom.plans.loads.run import Run
 from starloom.storage.table import Table
+from starloom.storage.warehouse import Batch, Warehouse
+
+
+class BatchInUseError(ValueError):
+    """A batch cannot be undone while a batch that was built on it is in force."""
 
 
 class Load(NamedTuple):
-    """How to fill a table, the tables it refers to, and whether it runs per extract or once per run date."""
+    """How to fill one batch of a table, and the tables it refers to.
 
-    fill: Callable[[Run], None]
+    A load runs one batch per extract of the source table ``extracts``, or else one for the run date.
+    """
+
+    fill: Callable[[Run, Batch], None]
     needs: tuple[Table, ...] = ()
-    per_extract: bool = False
+    extracts: str | None = None
+
+    def sees(self, needed_day: date, own_day: date) -> bool:
+        """Whether this load's batch for ``own_day`` reads a needed table's batch for ``needed_day``."""
+        return needed_day <= own_day or not self.extracts
 
 
 _PERSON_AND_SCHOOL = (schema.DIM_PERSON, schema.DIM_SCHOOL)
 
 LOADS = {
+    schema.DIM_SCHOOL_MARKET: Load(lookups.fill_markets, extracts="school_extract"),
+    schema.DIM_PERSON: Load(versioned.fill_persons, extracts="person_extract"),
+    schema.DIM_SCHOOL: Load(versioned.fill_schools, (schema.DIM_SCHOOL_MARKET,), "school_extract"),
+    schema.DIM_CHILD: Load(versioned.fill_children, _PERSON_AND_SCHOOL, "child_extract"),
+    schema.DIM_FRANCHISE_EMPLOYEE: Load(versioned.fill_employees, _PERSON_AND_SCHOOL, "employee_extract"),
     schema.DIM_DATE: Load(lookups.fill_calendar),
     schema.DIM_PROGRAM: Load(lookups.fill_programs),
-    schema.DIM_SCHOOL_MARKET: Load(lookups.fill_markets, per_extract=True),
     schema.DIM_ENROLLMENT_STATUS: Load(lookups.fill_enrollment_statuses),
     schema.DIM_EMPLOYMENT_STATUS: Load(lookups.fill_employment_statuses),
     schema.DIM_INCIDENT_TYPE: Load(lookups.fill_incident_types),
     schema.DIM_SITE_VISIT_TYPE: Load(lookups.fill_site_visit_types),
-    schema.DIM_PERSON: Load(versioned.fill_persons, per_extract=True),
-    schema.DIM_SCHOOL: Load(versioned.fill_schools, (schema.DIM_SCHOOL_MARKET,), per_extract=True),
-    schema.DIM_CHILD: Load(versioned.fill_children, _PERSON_AND_SCHOOL, per_extract=True),
-    schema.DIM_FRANCHISE_EMPLOYEE: Load(versioned.fill_employees, _PERSON_AND_SCHOOL, per_extract=True),
     schema.ENROLLMENT_FACT: Load(
         facts.fill_enrollment_fact,
         (schema.DIM_SCHOOL, schema.DIM_CHILD, schema.DIM_PROGRAM, schema.DIM_DATE, schema.DIM_ENROLLMENT_STATUS),
@@ -49,29 +63,58 @@ LOADS = {
 
 
 def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
-    """Load ``tables`` and all that they refer to. Loads that do not depend on each other run side by side.
+    """Load ``tables`` and all that they refer to, and offer the current views of the type-2 dimensions among them.
+
+    Each table's batches run in date order in a thread of their own. A batch starts once the tables it needs
+    are loaded up to its extract's date, so independent work shares the cluster.
 
     An extract is never merged twice. With ``resume``, the other loads are skipped too if they have already
-    succeeded for the run date. If a load fails, those that need it do not start, the rest finish, and
+    succeeded for the run date. If a batch fails, those that build on it do not start, the rest finish, and
     then its error is raised.
     """
+    batches: dict[Table, dict[date, Future]] = {}
+
+    def start(table: Table, threads: ExitStack) -> dict[date, Future]:
+        if table not in batches:
+            load = LOADS[table]
+            needed = [batch for need in load.needs for batch in start(need, threads).items()]
+            thread = threads.enter_context(ThreadPoolExecutor(1, table.name))
+            run_batch = inheritable_thread_target(run.warehouse.spark)(_run_batch)
+            own = batches[table] = {}
+            for day in _due_days(run, table, resume):
+                earlier = [batch for as_of, batch in needed if load.sees(as_of, day)]
+                own[day] = thread.submit(run_batch, run, table, day, [*earlier, *own.values()])
+        return batches[table]
+
+    with ExitStack() as threads:
+        for table in tables:
+            start(table, threads)
+    for table, outcomes in batches.items():
+        for outcome in outcomes.values():
+            outcome.result()
+        if table in schema.VERSIONED_DIMENSIONS:
+            run.offer_current_view(table)
+    return run
 
-    def load(table: Table, prerequisites: list[Future]) -> None:
-        for prerequisite in prerequisites:
-            prerequisite.result()
-        if LOADS[table].per_extract or not (resume and run.warehouse.has_loaded(table, run.settings.run_date)):
-            LOADS[table].fill(run)
 
-    started: dict[Table, Future] = {}
-    with ThreadPoolExecutor(len(LOADS)) as pool:
+def undo_load(warehouse: Warehouse, table: Table) -> int:
+    """Take back a table's newest batch and return its key, unless another table's rows may hold keys from it."""
+    newest = warehouse.newest_load(table)
+    for dependent in (other for other, load in LOADS.items() if table in load.needs):
+        for built in warehouse.loads_of(dependent):
+            if built.batch_sk > newest.batch_sk and LOADS[dependent].sees(newest.as_of, built.as_of):
+                raise BatchInUseError(f"batch {built.batch_sk} of {dependent.name} builds on it; undo that first")
+    return warehouse.undo(table)
 
-        def start(table: Table) -> Future:
-            if table not in started:
-                in_callers_job_group = inheritable_thread_target(run.warehouse.spark)(load)
-                started[table] = pool.submit(in_callers_job_group, table, [start(need) for need in LOADS[table].needs])
-            return started[table]
 
-        wanted = [start(table) for table in tables]
-    for outcome in wanted:
-        outcome.result()
-    return run
+def _due_days(run: Run, table: Table, resume: bool) -> list[date]:
+    if LOADS[table].extracts:
+        return run.pending_extracts(table, LOADS[table].extracts)
+    return [] if resume and run.warehouse.has_loaded(table, run.settings.run_date) else [run.settings.run_date]
+
+
+def _run_batch(run: Run, table: Table, day: date, prerequisites: list[Future]) -> None:
+    for prerequisite in prerequisites:
+        prerequisite.result()
+    with run.warehouse.batch(table, day) as batch:
+        LOADS[table].fill(run, batch)

@@ -1,6 +1,5 @@
-"""Loads of the four type-2 dimensions. Each merges one full extract per batch, oldest first."""
+"""Loads of the four type-2 dimensions. Each batch merges the full extract of its day."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from starloom.plans import schema
 from starloom.plans.loads.run import Run
 from starloom.plans.staging.people import PERSON_ATTRIBUTES, persons
 from starloom.plans.staging.schools import latest_readings, real_schools, school_numbers
-from starloom.storage.table import REJECT_REASON, Table
+from starloom.storage.table import REJECT_REASON
 from starloom.storage.warehouse import Batch
 
 PERSON = Scd2("person_sk", "fms_person_id", PERSON_ATTRIBUTES)
@@ -28,74 +27,70 @@ SCHOOL = Scd2(
 CHILD = Scd2("child_sk", "fms_child_id", ("person_sk", "school_sk", "drop_in_ind"))
 EMPLOYEE = Scd2("franchise_employee_sk", "fms_employee_id", ("person_sk", "school_sk", "job_title"))
 
+VERSIONING = {
+    schema.DIM_PERSON: PERSON,
+    schema.DIM_SCHOOL: SCHOOL,
+    schema.DIM_CHILD: CHILD,
+    schema.DIM_FRANCHISE_EMPLOYEE: EMPLOYEE,
+}
 
-def fill_persons(run: Run) -> None:
+
+def fill_persons(run: Run, batch: Batch) -> None:
     """Version the names and birth dates of children, employees and guardians."""
-    _fill(run, schema.DIM_PERSON, PERSON, "person_extract", lambda extract, _day: persons(extract))
+    _merge(run, batch, persons(run.sources.extract("person_extract", batch.as_of)), PERSON)
 
 
-def fill_schools(run: Run) -> None:
+def fill_schools(run: Run, batch: Batch) -> None:
     """Version the real schools that have a market, each with its latest capacity as of the extract's day."""
+    day = batch.as_of
+    readings = run.sources.read("school_statistic").where(F.col("calculationdate") < midnight(day + ONE_DAY))
+    markets = run.warehouse.read(schema.DIM_SCHOOL_MARKET, day)
+    schools = real_schools(run.sources.extract("school_extract", day)).dropDuplicates(["id"])
+    schools = schools.join(latest_readings(readings), F.col("id") == F.col("schoolid"), "left")
+    schools = resolve_keys(schools, markets, ("regionnumber", "school_market_name"), "school_market_sk", match="label")
+    snapshot = schools.selectExpr(
+        "id AS fms_school_id",
+        "number AS school_number",
+        "name AS school_name",
+        "school_market_sk",
+        "to_date(opened) AS opening_date",
+        "coalesce(ftecapacity, 0) AS capacity",
+        "region AS state_code",
+        "postalcode AS zip_code",
+    )
+    _merge(run, batch, snapshot, SCHOOL)
 
-    def stage(extract: DataFrame, day: date) -> DataFrame:
-        readings = run.sources.read("school_statistic").where(F.col("calculationdate") < midnight(day + ONE_DAY))
-        markets = run.warehouse.read(schema.DIM_SCHOOL_MARKET)
-        schools = real_schools(extract).dropDuplicates(["id"])
-        with_capacity = schools.join(latest_readings(readings), F.col("id") == F.col("schoolid"), "left")
-        return resolve_keys(
-            with_capacity, markets, ("regionnumber", "school_market_name"), "school_market_sk", match="label"
-        ).selectExpr(
-            "id AS fms_school_id",
-            "number AS school_number",
-            "name AS school_name",
-            "school_market_sk",
-            "to_date(opened) AS opening_date",
-            "coalesce(ftecapacity, 0) AS capacity",
-            "region AS state_code",
-            "postalcode AS zip_code",
-        )
-
-    _fill(run, schema.DIM_SCHOOL, SCHOOL, "school_extract", stage)
-
-
-def fill_children(run: Run) -> None:
-    """Version the children. A new version of a child's person or school gives the child one too."""
-
-    def stage(extract: DataFrame, day: date) -> DataFrame:
-        return _link(run, extract, day).withColumnsRenamed({"id": CHILD.key, "isdropinonly": "drop_in_ind"})
 
-    _fill(run, schema.DIM_CHILD, CHILD, "child_extract", stage)
+def fill_children(run: Run, batch: Batch) -> None:
+    """Version the children. A new version of a child's person or school gives the child one too."""
+    linked = _linked_extract(run, "child_extract", batch.as_of)
+    _merge(run, batch, linked.withColumnsRenamed({"id": CHILD.key, "isdropinonly": "drop_in_ind"}), CHILD)
 
 
-def fill_employees(run: Run) -> None:
+def fill_employees(run: Run, batch: Batch) -> None:
     """Version the employees and their job titles, linked to persons and schools like the children."""
-
-    def stage(extract: DataFrame, day: date) -> DataFrame:
-        return _link(run, extract, day).withColumnsRenamed({"id": EMPLOYEE.key, "jobtitle": "job_title"})
-
-    _fill(run, schema.DIM_FRANCHISE_EMPLOYEE, EMPLOYEE, "employee_extract", stage)
+    linked = _linked_extract(run, "employee_extract", batch.as_of)
+    _merge(run, batch, linked.withColumnsRenamed({"id": EMPLOYEE.key, "jobtitle": "job_title"}), EMPLOYEE)
 
 
 def merge_snapshot(batch: Batch, snapshot: DataFrame, spec: Scd2) -> None:
-    """Merge a full snapshot into the batch's table, quarantine what the merge refuses, and note the counts."""
-    result = scd2_merge(batch.warehouse.read(batch.table), snapshot, spec, batch.lineage, batch.scratch)
+    """Merge a full snapshot into the batch's table. Rows that break a column limit are quarantined."""
+    table = batch.table
+    checked = conform(snapshot, table.fields(*spec.tracked))
+    result = scd2_merge(batch.warehouse.read(table), checked, spec, batch.lineage, batch.scratch)
     if result.rejected:
         batch.quarantine(result.rejects)
-    if result.inserted or result.updated or result.deleted or not batch.warehouse.folders(batch.table):
-        batch.replace(batch.table, result.dimension)
+    if result.inserted or result.updated or result.deleted or not batch.warehouse.folders(table):
+        batch.replace(table, result.dimension)
     batch.inserted, batch.updated, batch.deleted = result.inserted, result.updated, result.deleted
 
 
-def _fill(run: Run, table: Table, spec: Scd2, source: str, stage: Callable[[DataFrame, date], DataFrame]) -> None:
-    for day in run.pending_extracts(table, source):
-        with run.warehouse.batch(table, day) as batch:
-            snapshot = stage(run.sources.extract(source, day), day)
-            merge_snapshot(batch, conform(snapshot, table.fields(*spec.tracked)), spec)
-    run.offer_current_view(table)
+def _merge(run: Run, batch: Batch, snapshot: DataFrame, spec: Scd2) -> None:
+    merge_snapshot(batch, snapshot, spec.corrected() if run.settings.corrected_history else spec)
 
 
-def _link(run: Run, extract: DataFrame, day: date) -> DataFrame:
-    """Add the person and school versions that were open on ``day``; rows that lack either count as absent.
+def _linked_extract(run: Run, source: str, day: date) -> DataFrame:
+    """An extract with the person and school versions that were open on its day; rows that lack either drop.
 
     A school is found by its number, which several open versions may share. Such rows are rejected.
     """
@@ -106,6 +101,7 @@ def _link(run: Run, extract: DataFrame, day: date) -> DataFrame:
         .agg(F.max("school_sk").alias("school_sk"), ambiguous.alias(REJECT_REASON))
     )
     schools = school_numbers(run.sources.extract("school_extract", day)).join(open_schools, "school_number")
-    placed = salted_join(extract.withColumnRenamed("schoolid", "school_id"), schools, ["school_id"])
+    members = run.sources.extract(source, day).withColumnRenamed("schoolid", "school_id")
+    placed = salted_join(members.dropDuplicates(["id"]), schools, ["school_id"], spread_by="id", profile=members)
     open_persons = current_rows(run.members(schema.DIM_PERSON, day)).selectExpr("fms_person_id AS id", "person_sk")
-    return placed.dropDuplicates(["id"]).join(open_persons, "id")
+    return placed.join(open_persons, "id")

@@ -11,9 +11,11 @@ from starloom.operators.periods import next_snapshot_date
 from starloom.operators.scd2 import CHANGED, MISSING, NEW, RETURNED
 from starloom.plans.loads.entry_points import BATCH_KEYS, VALIDITY, stored_rows
 from starloom.plans.loads.run import Run
-from starloom.plans.loads.versioned import PERSON, fill_persons, merge_snapshot
+from starloom.plans.loads.star import load_tables, undo_load
+from starloom.plans.loads.versioned import PERSON, merge_snapshot
 from starloom.plans.schema import DIM_PERSON, OPERATIONS
 from starloom.plans.staging.people import persons
+from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import EXTRACT_DATE, Sources
 from starloom.storage.table import Table, lineage_columns, optional, required
 from starloom.storage.warehouse import Warehouse
@@ -90,10 +92,15 @@ def person_history_corrected(spark: SparkSession, source_dir: str, warehouse_dir
     return run.members(PERSON_HISTORY).select(PERSON.sk, PERSON.key, *PERSON.tracked, *VALIDITY)
 
 
-def batch_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, limit: int = 10) -> DataFrame:
+def batch_history(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    limit: int = 10,
+) -> DataFrame:
     """Bring the person dimension up to date, then show the newest batches with status, counts and times."""
-    run = Run.open(spark, source_dir, warehouse_dir)
-    fill_persons(run)
+    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_PERSON])
     counts = ("row_insert_count", "row_update_count", "row_delete_count")
     return run.warehouse.audit.history(limit).select(
         "batch_sk", "batch_desc", "status_code", *counts, "start_dt", "end_dt"
@@ -102,10 +109,9 @@ def batch_history(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 
 def dimension_batch_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the person dimension into an empty warehouse, undo its last batch, and return what readers then see."""
-    run = Run.open(spark, source_dir)
-    fill_persons(run)
+    run = load_tables(Run.open(spark, source_dir), [DIM_PERSON])
     reopened = Run.open(spark, source_dir, run.warehouse.root)
     if reopened.warehouse.loads_of(DIM_PERSON):
-        reopened.warehouse.undo(DIM_PERSON)
+        undo_load(reopened.warehouse, DIM_PERSON)
     reopened.offer_current_view(DIM_PERSON)
     return stored_rows(reopened, DIM_PERSON, *VALIDITY, *BATCH_KEYS)

@@ -28,7 +28,7 @@ class StoppingWarehouse(Warehouse):
 
     def commit(self, batch: Batch) -> None:
         """Commit every batch but the chosen one."""
-        if (batch.table, batch.record.as_of) == self._stop_at:
+        if (batch.table, batch.as_of) == self._stop_at:
             raise LoadStopped(f"stopped in batch {batch.record.batch_sk}")
         super().commit(batch)
 

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from starloom.functions.dates import DayRange, midnight
-from starloom.operators.facts import daily_snapshot
+from starloom.operators.facts import daily_snapshot, deal_by_month
 from starloom.operators.intervals import MONTH, STATUS
-from starloom.operators.restatements import CHANGE, DELETE, INSERT, apply_day_changes, day_changes
+from starloom.operators.joins import salted_join
+from starloom.operators.restatements import (
+    CHANGE,
+    DAYS_AFTER,
+    DAYS_BEFORE,
+    changed_days,
+    days_gained,
+    restate,
+    unpack_days,
+)
 from starloom.plans.loads.run import Run
 from starloom.plans.staging import employment, enrollment
 from starloom.settings import DEFAULTS, Settings
@@ -50,7 +59,8 @@ def store_enrollment_days(run: Run, log: DataFrame) -> None:
     """Rebuild the daily enrollment snapshot by child, status and program from ``log`` and all transitions."""
     with run.warehouse.batch(ENROLLMENT_DAYS, run.settings.run_date) as batch:
         events = enrollment.timeline_events(log, run.sources.read("child_transition"), run.settings)
-        batch.refresh(daily_snapshot(enrollment.snapshot_spans(events, run.settings), "childid", "status_date"))
+        spans = enrollment.snapshot_spans(events, run.settings)
+        batch.refresh(daily_snapshot(spans, run.settings.report_days, "childid", "status_date"))
 
 
 def apply_late_events(run: Run, arrivals: DataFrame) -> DataFrame:
@@ -59,20 +69,21 @@ def apply_late_events(run: Run, arrivals: DataFrame) -> DataFrame:
     Only the children named in ``arrivals`` are recomputed, and only months with a difference are rewritten.
     The differences are taken against the stored rows, so applying the same events again changes nothing.
     """
-    warehouse, change = run.warehouse, F.col(CHANGE)
+    warehouse = run.warehouse
     with warehouse.batch(ENROLLMENT_DAYS, run.settings.run_date, step="late events") as batch:
         children, _ = batch.scratch.save(arrivals.select("childid").distinct())
-        events = enrollment.all_events(run.sources, run.settings).join(children, "childid", "left_semi")
-        stored, spans = warehouse.read(ENROLLMENT_DAYS), enrollment.snapshot_spans(events, run.settings)
-        changes, counts = batch.scratch.save(
-            day_changes(stored, spans, _CHILD_STATUS, "status_date", scope=children),
-            inserted=F.count_if(change == INSERT),
-            deleted=F.count_if(change == DELETE),
+        events = salted_join(enrollment.all_events(run.sources, run.settings), children, ["childid"], "left_semi")
+        spans = enrollment.snapshot_spans(events, run.settings)
+        restated, counts = batch.scratch.save(
+            restate(warehouse.read(ENROLLMENT_DAYS), spans, _CHILD_STATUS, "status_date", scope=children),
+            inserted=days_gained(DAYS_AFTER, over=DAYS_BEFORE),
+            deleted=days_gained(DAYS_BEFORE, over=DAYS_AFTER),
         )
-        months = [month for (month,) in changes.select(MONTH).distinct().collect()]
+        changes = changed_days(restated, "status_date")
+        months = sorted(month for (month,) in changes.select(MONTH).distinct().collect())
         if months:
-            restated = apply_day_changes(stored, changes, _CHILD_STATUS, "status_date", batch.scratch)
-            batch.replace_partitions(ENROLLMENT_DAYS, restated, months)
+            dealt = deal_by_month(restated.where(F.col(MONTH).isin(months)), DayRange(months[0], months[-1]), "childid")
+            batch.replace_partitions(ENROLLMENT_DAYS, unpack_days(dealt, DAYS_AFTER, "status_date"), months)
             batch.append(ENROLLMENT_RESTATEMENTS, changes)
         batch.inserted, batch.deleted = counts["inserted"], counts["deleted"]
     restatements = warehouse.read_with_batch(ENROLLMENT_RESTATEMENTS)
@@ -90,11 +101,11 @@ def enrollment_late_event_refresh(spark: SparkSession, source_dir: str, settings
 
 def rebuild_employment_months(run: Run, days: DayRange) -> None:
     """Replace every month of the daily employment snapshot that ``days`` touches. Other months keep their files."""
-    months = days.months()
+    days, months = days.whole_months(), days.months()
     with run.warehouse.batch(EMPLOYMENT_DAYS, run.settings.run_date) as batch:
-        spans = employment.snapshot_spans(run.sources, run.settings, days.whole_months())
+        spans = employment.snapshot_spans(run.sources, run.settings, days)
         batch.deleted = run.warehouse.read(EMPLOYMENT_DAYS).where(F.col(MONTH).isin(months)).count()
-        rows = daily_snapshot(spans, "employeeid", "status_date")
+        rows = daily_snapshot(spans, days, "employeeid", "status_date")
         batch.inserted = batch.replace_partitions(EMPLOYMENT_DAYS, rows, months)
 
 

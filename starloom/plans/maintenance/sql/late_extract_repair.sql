@@ -1,6 +1,9 @@
 -- Both histories are built from scratch: "early" without the second-newest extract, and "final" with it.
 WITH listings AS (
-    SELECT DISTINCT *, lower(rtrim(jobtitle, ' ')) AS title, dense_rank() OVER (ORDER BY extract_date DESC) = 2 AS is_late
+    SELECT DISTINCT
+        *,
+        lower(rtrim(jobtitle, ' ')) AS title,
+        dense_rank() OVER (ORDER BY extract_date DESC) = 2 AS is_late
     FROM employee_extract
 ),
 applied AS (
@@ -9,16 +12,27 @@ applied AS (
 ),
 stretches AS (
     SELECT build, id, min(run) AS run, max(run) + 1 AS run_after
-    FROM (SELECT *, run - row_number() OVER (PARTITION BY build, id, schoolid, title ORDER BY run) AS island FROM applied)
+    FROM (
+        SELECT *, run - row_number() OVER (PARTITION BY build, id, schoolid, title ORDER BY run) AS island
+        FROM applied
+    )
     GROUP BY build, id, schoolid, title, island
 ),
 versions AS (
-    SELECT build, id, schoolid, jobtitle, extract_date AS valid_from, coalesce(date_after - 1, DATE '2999-12-31') AS valid_to
+    SELECT
+        build, id, schoolid, jobtitle,
+        extract_date AS valid_from,
+        coalesce(date_after - 1, DATE '2999-12-31') AS valid_to
     FROM stretches
     JOIN applied USING (build, id, run)
-    LEFT JOIN (SELECT DISTINCT build, run AS run_after, extract_date AS date_after FROM applied) USING (build, run_after)
+    LEFT JOIN (SELECT DISTINCT build, run AS run_after, extract_date AS date_after FROM applied)
+        USING (build, run_after)
 ),
-early AS (SELECT id, valid_from, row_number() OVER (ORDER BY valid_from, id) - 1 AS sk FROM versions WHERE build = 'early')
+early AS (
+    SELECT id, valid_from, row_number() OVER (ORDER BY valid_from, id) - 1 AS sk
+    FROM versions
+    WHERE build = 'early'
+)
 SELECT
     coalesce(
         sk,

@@ -11,7 +11,8 @@ compared AS (
             WHEN this.id IS NULL THEN 'missing'
             WHEN this.run = min(this.run) OVER (PARTITION BY this.id) THEN 'new'
             WHEN earlier.id IS NULL THEN 'returned'
-            WHEN this.given <> earlier.given OR this.family <> earlier.family OR this.born <> earlier.born THEN 'changed'
+            WHEN this.given <> earlier.given OR this.family <> earlier.family OR this.born <> earlier.born
+                THEN 'changed'
             WHEN given_differs OR family_differs OR born_differs THEN 'null_change'
         END AS action
     FROM person_listings AS this

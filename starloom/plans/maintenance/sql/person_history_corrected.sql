@@ -1,7 +1,10 @@
 -- uses: person_listings
 WITH stretches AS (
     SELECT id, min(run) AS run, max(run) + 1 AS run_after
-    FROM (SELECT *, run - row_number() OVER (PARTITION BY id, given, family, born ORDER BY run) AS island FROM person_listings)
+    FROM (
+        SELECT *, run - row_number() OVER (PARTITION BY id, given, family, born ORDER BY run) AS island
+        FROM person_listings
+    )
     GROUP BY id, given, family, born, island
 )
 SELECT

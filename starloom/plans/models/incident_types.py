@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import checkpoint
 
-# Words are hashed into this many features, so the model's size does not grow with the vocabulary.
-WORD_FEATURES = 2**15
-WORD_SMOOTHING = 0.05
+# The model has a weight per type for each of the most common words, so its size does not grow with the data.
+VOCABULARY_SIZE = 2**16
+WORD_SMOOTHING = 0.2
 
-_WORD = r"[\p{L}\p{N}]+"
+# A run of letters and digits. A description without any counts as one word, so every case has a feature.
+_WORD = r"[\p{L}\p{N}]+|\A[^\p{L}\p{N}]+\z"
 
 
 def classify_incident_type(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,8 +28,8 @@ def classify_incident_type(spark: SparkSession, source_dir: str, settings: Setti
     word once, so that boilerplate repeated in a long case does not drown the words that matter.
     """
     sources = Sources(spark, source_dir)
-    # Going through upper case first also equates spellings such as "ß" and "SS".
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.upper("description")), F.lit(_WORD), 0))
+    # Upper case, unlike lower case, also equates spellings such as "ß" and "SS".
+    words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(_WORD), 0))
     is_example = F.isnotnull("known_type") & (F.col("createdon") < midnight(settings.report_days.first))
     cases = checkpoint(
         sources.read("incident")
@@ -46,7 +47,7 @@ def classify_incident_type(spark: SparkSession, source_dir: str, settings: Setti
 
     types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(smoothing=WORD_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
     ]

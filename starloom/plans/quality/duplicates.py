@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.text import fold
+from starloom.functions.text import as_json, fold
 from starloom.operators.graphs import connected_components, with_group_size
 from starloom.operators.joins import salted_join
 from starloom.plans.staging.people import known_birth_day
@@ -61,6 +61,6 @@ def _one_edit_links(identities: DataFrame) -> DataFrame:
     )
     around_gap = F.concat(F.left("name", "before"), F.substr("name", F.col("before") + F.col("skipped") + 1))
     # The digest keeps a pattern short however long the name is.
-    pattern = F.unhex(F.sha2(F.to_json(F.struct(*block, "before", around_gap.alias("rest"))), 256))
+    pattern = F.unhex(F.sha2(as_json(*block, "before", around_gap.alias("rest")), 256))
     patterns = gaps.select("node", pattern.alias("pattern"))
     return patterns.select("node", F.min("node").over(Window.partitionBy("pattern")).alias("partner"))

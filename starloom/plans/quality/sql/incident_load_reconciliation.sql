@@ -18,6 +18,8 @@ SELECT
     outcome,
     count(outcomes.outcome) AS source_rows,
     CASE WHEN outcome = 'loaded' THEN (SELECT count(*) FROM load_incident_fact) ELSE 0 END AS fact_rows
-FROM (SELECT unnest(['repeat', 'out_of_window', 'bad_number', 'no_school', 'no_type', 'key_clash', 'loaded']) AS outcome)
+FROM (
+    SELECT unnest(['repeat', 'out_of_window', 'bad_number', 'no_school', 'no_type', 'key_clash', 'loaded']) AS outcome
+)
 LEFT JOIN outcomes USING (outcome)
 GROUP BY outcome

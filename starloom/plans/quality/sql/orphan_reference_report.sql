@@ -5,10 +5,12 @@ WITH links(name, target, found) AS (
     SELECT 'employee_extract.id', id, (id, extract_date) IN (SELECT (id, extract_date) FROM person_extract)
     FROM employee_extract
     UNION ALL
-    SELECT 'child_extract.schoolid', schoolid, (schoolid, extract_date) IN (SELECT (id, extract_date) FROM school_extract)
+    SELECT 'child_extract.schoolid', schoolid,
+        (schoolid, extract_date) IN (SELECT (id, extract_date) FROM school_extract)
     FROM child_extract
     UNION ALL
-    SELECT 'employee_extract.schoolid', schoolid, (schoolid, extract_date) IN (SELECT (id, extract_date) FROM school_extract)
+    SELECT 'employee_extract.schoolid', schoolid,
+        (schoolid, extract_date) IN (SELECT (id, extract_date) FROM school_extract)
     FROM employee_extract
     UNION ALL
     SELECT 'school_statistic.schoolid', schoolid, schoolid IN (SELECT id FROM school_extract) FROM school_statistic

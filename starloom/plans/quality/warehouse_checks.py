@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold
 from starloom.operators.facts import KEY_CLASH
 from starloom.operators.versions import is_open
-from starloom.plans.loads.facts import judge_incidents, school_version_counts
+from starloom.plans.loads.facts import judge_incidents, keyed_versions, school_version_counts
 from starloom.plans.loads.run import Run
 from starloom.plans.loads.star import load_tables
 from starloom.plans.schema import DIM_CHILD, DIM_INCIDENT_TYPE, DIM_PERSON, DIM_SCHOOL
@@ -20,9 +20,11 @@ REPEAT, LOADED = "repeat", "loaded"
 INCIDENT_OUTCOMES = (REPEAT, OUT_OF_WINDOW, BAD_NUMBER, NO_SCHOOL, NO_TYPE, KEY_CLASH, LOADED)
 
 
-def dimension_history_check(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dimension_history_check(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find persons whose versions overlap, who stay closed although they are back, or whose open version is stale."""
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir), [DIM_PERSON])
+    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_PERSON])
     values = F.struct(fold("first_name").alias("first"), fold("last_name").alias("last"), "date_of_birth")
 
     # Walk along each person's starts and ends: a version overlaps all those still valid when it starts.
@@ -75,17 +77,18 @@ def incident_load_reconciliation(
     )
 
 
-def version_fanout_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def version_fanout_report(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how many enrollment fact rows each status day will become, given the versions of children and schools.
 
     A factor of 0 means that the children are lost to the fact.
     """
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir), [DIM_CHILD, DIM_SCHOOL])
+    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_CHILD, DIM_SCHOOL])
     schools = school_numbers(run.sources.last_extract("school_extract"))
     per_school = schools.join(school_version_counts(run), "school_number")
-    per_child = (
-        run.members(DIM_CHILD).groupBy(F.col("fms_child_id").alias("childid")).agg(F.count("*").alias("child_versions"))
-    )
+    children = keyed_versions(run, DIM_CHILD).withColumnRenamed("fms_child_id", "childid")
+    per_child = children.groupBy("childid").agg(F.count("*").alias("child_versions"))
     all_children = run.sources.last_extract("child_extract").agg(F.count("*")).scalar()
     return (
         children_with(run.sources, per_school, "left")

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_key
+from starloom.functions.dates import date_key, day_of_date_key
 from starloom.functions.text import fold
 from starloom.operators.distributions import rank_by_count
 from starloom.operators.graphs import connected_components, with_group_size
@@ -23,9 +23,11 @@ from starloom.storage.scratch import checkpoint
 from starloom.storage.table import Table
 
 
-def current_roster(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def current_roster(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List every current child and employee with name and school, from the open versions of the four dimensions."""
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir), schema.VERSIONED_DIMENSIONS)
+    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), schema.VERSIONED_DIMENSIONS)
     persons, schools, children, employees = (current_rows(run.members(table)) for table in schema.VERSIONED_DIMENSIONS)
     children = children.withColumnsRenamed({"child_sk": "member_sk", "fms_child_id": "person_id"})
     employees = employees.withColumnsRenamed({"franchise_employee_sk": "member_sk", "fms_employee_id": "person_id"})
@@ -116,8 +118,8 @@ def _status_days(run: Run, fact: Table, statuses: Table, wanted: Collection[str]
     """A daily fact's rows of the report year with a wanted status, the day of the month as a bit in ``days``."""
     keys = run.warehouse.read(statuses).where(fold(statuses.label).isin(*wanted))
     in_year = run.warehouse.read(fact).where(F.col(MONTH).between(*run.settings.report_days))
-    (day_key,) = (name for name in fact.key if name.endswith("_date_sk"))
-    return in_year.join(keys, statuses.sk, "left_semi").withColumn("days", day_bit(F.col(day_key) % 100))
+    day = day_of_date_key(schema.date_key_of(fact))
+    return in_year.join(keys, statuses.sk, "left_semi").withColumn("days", day_bit(day))
 
 
 def _all_days() -> Column:

@@ -11,4 +11,9 @@ SELECT
     sorted[(len(sorted) * 50 + 99) // 100] AS p50_days,
     sorted[(len(sorted) * 90 + 99) // 100] AS p90_days,
     sorted[(len(sorted) * 99 + 99) // 100] AS p99_days
-FROM (SELECT status, year, list(days::INTEGER ORDER BY days) AS sorted FROM durations WHERE days IS NOT NULL GROUP BY ALL)
+FROM (
+    SELECT status, year, list(days::INTEGER ORDER BY days) AS sorted
+    FROM durations
+    WHERE days IS NOT NULL
+    GROUP BY ALL
+)

@@ -9,7 +9,8 @@ SELECT
     (this.place - coalesce(max(other.place) FILTER (other.pass_ind AND other.place < this.place), 0))::INTEGER
         AS failures_in_row,
     (min(other.visit_date) FILTER (other.place > this.place) - this.visit_date)::INTEGER AS days_to_next_visit,
-    (min(other.visit_date) FILTER (other.pass_ind AND other.place > this.place) - this.visit_date)::INTEGER AS days_to_pass
+    (min(other.visit_date) FILTER (other.pass_ind AND other.place > this.place) - this.visit_date)::INTEGER
+        AS days_to_pass
 FROM visits AS this
 JOIN visits AS other USING (school_number)
 WHERE NOT this.pass_ind

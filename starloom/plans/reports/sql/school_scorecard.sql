@@ -1,5 +1,6 @@
 -- uses: load_dim_school, load_dim_child, load_dim_franchise_employee, load_dim_enrollment_status
--- uses: load_dim_employment_status, load_enrollment_fact, load_employment_fact, load_incident_fact, load_site_visit_fact
+-- uses: load_dim_employment_status
+-- uses: load_enrollment_fact, load_employment_fact, load_incident_fact, load_site_visit_fact
 WITH children AS (
     SELECT fact.school_sk, count(DISTINCT (fms_child_id, enrollment_status_date_sk)) AS days
     FROM load_enrollment_fact AS fact

@@ -6,7 +6,10 @@ WITH days AS (
         count(*) FILTER (dayofweek(day) = 0 OR dayofyear(day) = 1) OVER (PARTITION BY year(day) ORDER BY day) AS week
     FROM calendar
 ),
-events AS (SELECT DISTINCT id, childid, dateofoccurrence::DATE AS day, lower(rtrim(type, ' ')) AS status FROM child_event),
+events AS (
+    SELECT DISTINCT id, childid, dateofoccurrence::DATE AS day, lower(rtrim(type, ' ')) AS status
+    FROM child_event
+),
 weeks AS (
     SELECT year, week::INTEGER AS week_of_year, status, count(id) AS events, count(DISTINCT childid) AS children
     FROM (SELECT *, unnest(['registration', 'enrollment', 'deactivation', 'graduation']) AS status FROM days)

@@ -160,3 +160,29 @@ SITE_VISIT_FACT = Table(
 
 VERSIONED_DIMENSIONS = (DIM_PERSON, DIM_SCHOOL, DIM_CHILD, DIM_FRANCHISE_EMPLOYEE)
 FACTS = (ENROLLMENT_FACT, EMPLOYMENT_FACT, INCIDENT_FACT, SITE_VISIT_FACT)
+DIMENSIONS = (
+    DIM_DATE,
+    DIM_PROGRAM,
+    DIM_SCHOOL_MARKET,
+    DIM_ENROLLMENT_STATUS,
+    DIM_EMPLOYMENT_STATUS,
+    DIM_INCIDENT_TYPE,
+    DIM_SITE_VISIT_TYPE,
+    *VERSIONED_DIMENSIONS,
+)
+
+
+def foreign_keys(table: Table) -> dict[str, Table]:
+    """The dimension that each key column of a table points to. Such a column's name ends in that dimension's key."""
+    return {
+        name: dimension
+        for name in table.schema.names
+        for dimension in DIMENSIONS
+        if dimension is not table and name.endswith(dimension.sk)
+    }
+
+
+def date_key_of(fact: Table) -> str:
+    """The column of a fact that points to the calendar."""
+    (name,) = (name for name, dimension in foreign_keys(fact).items() if dimension is DIM_DATE)
+    return name

@@ -4,7 +4,10 @@ WITH intervals AS (
         *,
         coalesce(
             lead(start_time) OVER (PARTITION BY employeeid ORDER BY start_time, status) - INTERVAL 1 MICROSECOND,
-            CASE WHEN status = 'separation' THEN start_time WHEN status IN ('hire', 'active') THEN TIMESTAMP '2020-02-06' END
+            CASE
+                WHEN status = 'separation' THEN start_time
+                WHEN status IN ('hire', 'active') THEN TIMESTAMP '2020-02-06'
+            END
         ) AS end_time
     FROM (SELECT DISTINCT * FROM employment_events)
     WHERE start_time BETWEEN TIMESTAMP '1988-01-01' AND TIMESTAMP '2020-02-06'

@@ -7,7 +7,10 @@ WITH intervals AS (
         start_time,
         coalesce(
             lead(start_time) OVER in_order,
-            CASE WHEN status = 'separation' THEN start_time WHEN status IN ('hire', 'active') THEN TIMESTAMP '2020-02-06' END
+            CASE
+                WHEN status = 'separation' THEN start_time
+                WHEN status IN ('hire', 'active') THEN TIMESTAMP '2020-02-06'
+            END
         ) AS end_time,
         (start_time - INTERVAL 1 MICROSECOND)::DATE + 1 AS first_midnight
     FROM employment_events

@@ -6,4 +6,5 @@ SELECT
     count(*) OVER (PARTITION BY schoolid) AS readings
 FROM school_statistic
 WHERE schoolid IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY schoolid ORDER BY calculationdate DESC NULLS LAST, ftecapacity DESC NULLS LAST) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY schoolid ORDER BY calculationdate DESC NULLS LAST, ftecapacity DESC NULLS LAST) = 1

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
 from starloom.functions.dates import DayRange
 
@@ -18,6 +19,8 @@ class Settings:
         incidents_since: Incidents of earlier days are left out.
         visits_since: Site visits of earlier days are left out.
         quality_form_id: The review form of the regular quality visit.
+        corrected_history: Merge the type-2 dimensions with all corrections on; see ``Scd2``.
+        fact_versions: Store a fact row for ``"all"`` versions of its dimension members, or only the ``"current"``.
     """
 
     run_date: date = date(2020, 2, 6)
@@ -27,6 +30,8 @@ class Settings:
     incidents_since: date = date(2006, 1, 1)
     visits_since: date = date(2016, 1, 1)
     quality_form_id: int = 1
+    corrected_history: bool = False
+    fact_versions: Literal["all", "current"] = "all"
 
     @property
     def report_days(self) -> DayRange:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from starloom.functions.text import parse_integer
+from starloom.functions.text import as_json, parse_integer
 from starloom.operators.arrivals import first_arrivals
 from starloom.sources.text_files import MALFORMED_LINE, read_export
 from starloom.storage.table import REJECT_REASON, Table, optional, required
@@ -50,7 +50,7 @@ def land_incident_export(warehouse: Warehouse, export_dir: str, as_of: date) ->
         batch.inserted = batch.append(STAGED_CASES, judged.where(F.isnull(REJECT_REASON)))
         batch.rejected = batch.append(REJECTED_CASES, judged.where(F.isnotnull(REJECT_REASON)))
         if counts["unreadable"]:
-            text = F.coalesce(MALFORMED_LINE, F.to_json(F.struct("*"))).alias(MALFORMED_LINE)
+            text = F.coalesce(MALFORMED_LINE, as_json("*")).alias(MALFORMED_LINE)
             unreadable = lines.where(~readable).select(text).subtract(read(UNREADABLE_LINES))
             batch.rejected += batch.append(UNREADABLE_LINES, unreadable)
     return read(STAGED_CASES).unionByName(read(REJECTED_CASES), allowMissingColumns=True)

@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.storage.folders import Folder
+
 EXTRACT_DATE = "extract_date"
 
 SCHEMAS = {
@@ -70,8 +72,9 @@ class Sources:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        # A file stream takes a plain path for a folder; a pattern lets the table be a single file as well.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        path = f"{self.folder}/{table}.parquet"
+        # A file stream takes a plain path for a folder, so a table that is a single file needs a pattern.
+        return reader.parquet(path if Folder(self.spark, path).exists() else f"{self.folder}/{{{table}.parquet}}")
 
     def extract_dates(self, table: str) -> list[date]:
         """The dates of a table's extracts, ascending."""

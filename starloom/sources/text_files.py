@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.text import JSON_OPTIONS
 from starloom.sources.tables import SCHEMAS
 
 MALFORMED_LINE = "malformed_line"
@@ -9,7 +10,7 @@ MALFORMED_LINE = "malformed_line"
 
 def write_export(rows: DataFrame, folder: str) -> None:
     """Write rows into a new folder, with times down to the microsecond."""
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
+    rows.write.options(**JSON_OPTIONS).json(folder)
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -15,8 +15,8 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
-        """Whether anything is stored under this path."""
-        return self._files.exists(self._location)
+        """Whether there is a folder at this path."""
+        return self._files.exists(self._location) and self._files.getFileStatus(self._location).isDirectory()
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""

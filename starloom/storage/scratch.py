@@ -29,12 +29,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_measured(rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column) -> dict[str, Any]:
+def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
     """Write a new Parquet folder; return its ``row_count`` and the given aggregates, taken in the same pass."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in {"row_count": F.count(F.lit(1)), **measures}.items()]
     writer = rows.observe(observation, *aggregates).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path, partitionBy=partition_by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return observation.get
 
 

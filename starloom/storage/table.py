@@ -123,5 +123,5 @@ class Table:
         """What the table holds before its first load: the unknown member, if it has one."""
         values = {} if self.unknown is None else {self.sk: UNKNOWN_KEY, **_UNKNOWN_LINEAGE, **self.unknown}
         literals = [F.lit(values.get(column.name)).alias(column.name) for column in self.columns]
-        row = self.arrange(spark.range(0, 1, numPartitions=1).select(literals))
+        row = self.arrange(spark.sql("VALUES (0)").select(literals))
         return row if values else row.where(F.lit(False))

@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.text import as_json
 from starloom.storage.audit import AuditLog, BatchRecord
 from starloom.storage.folders import Folder
 from starloom.storage.scratch import Scratch, shared_folder, write_measured
@@ -25,7 +26,10 @@ FOLDERS_BEFORE_COMPACTION = 8
 
 
 class Warehouse:
-    """The tables under ``root``. Without a root, a new warehouse is started in the shared checkpoint folder."""
+    """The tables under ``root``. Without a root, a new warehouse is started in the shared checkpoint folder.
+
+    It sees the batches that were committed when it was opened, and those that it runs itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -60,6 +64,13 @@ class Warehouse:
         """The table's successful batches that were not undone, oldest first."""
         return [record for record in self.audit.in_force() if record.table_name == table.name]
 
+    def newest_load(self, table: Table) -> BatchRecord:
+        """The last of ``loads_of``."""
+        loads = self.loads_of(table)
+        if not loads:
+            raise LookupError(f"{table.name} has not been loaded")
+        return loads[-1]
+
     def has_loaded(self, table: Table, step: date | str) -> bool:
         """Whether a batch has done this unit of work already."""
         return any(record.step == str(step) for record in self.loads_of(table))
@@ -101,10 +112,7 @@ class Warehouse:
         No data moves: readers get the earlier folders again. The batch and its undo both stay in the audit
         table, and the undone work can be loaded anew.
         """
-        loads = self.loads_of(table)
-        if not loads:
-            raise LookupError(f"{table.name} has no batch to undo")
-        undone = loads[-1].batch_sk
+        undone = self.newest_load(table).batch_sk
         self.audit.succeed(self.audit.open(f"UNDO: {table.name.upper()}", table_name=table.name, undoes=undone))
         return undone
 
@@ -119,6 +127,7 @@ class Batch:
         self.warehouse = warehouse
         self.table = table
         self.record = record
+        self.as_of = record.as_of
         self.scratch = scratch
         self.lineage = Lineage(record.batch_sk, record.as_of, warehouse.user, table.system)
         self.phase = "STAGE"
@@ -130,12 +139,14 @@ class Batch:
         """Add rows to a table and return their number."""
         self.phase = "LOAD"
         folder = f"{table.name}/{BATCH_SK}={self.record.batch_sk}"
-        path = f"{self.warehouse.root}/{folder}"
-        written = write_measured(table.arrange(rows), path, table.partition_by)["row_count"]
+        spark, path = self.warehouse.spark, f"{self.warehouse.root}/{folder}"
         if table.partition_by:
-            partitions = Folder(self.warehouse.spark, path).names(f"{table.partition_by}=*")
-            self.added += [f"{folder}/{partition}" for partition in partitions]
-        elif written:
+            table.arrange(rows).write.parquet(path, partitionBy=table.partition_by)
+            self.added += [f"{folder}/{name}" for name in Folder(spark, path).names(f"{table.partition_by}=*")]
+            # These are the longest tables: reading their footers is cheaper than counting rows on the way.
+            return spark.read.schema(table.schema).parquet(path).count()
+        written = write_measured(table.arrange(rows), path)["row_count"]
+        if written:
             self.added.append(folder)
         return written
 
@@ -169,8 +180,7 @@ class Batch:
 
     def quarantine(self, rows: DataFrame) -> None:
         """Set rows with a ``reject_reason`` aside, in the quarantine of the batch's table."""
-        values = F.struct(*(name for name in rows.columns if name != REJECT_REASON))
-        record = F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        record = as_json(*(name for name in rows.columns if name != REJECT_REASON))
         self.rejected = self.append(self.table.quarantine, rows.select(REJECT_REASON, record.alias("record")))
 
 

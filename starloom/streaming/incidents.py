@@ -109,7 +109,9 @@ def stream_incident_bursts(
         incidents = reported_incidents(delivery, settings).where("subjectid IS NOT NULL")
         new = first_arrivals(incidents, "incidentid", batch.scratch, read(INCIDENTS_IN_RUNS))
         on_grid = new.groupBy(*_SERIES, F.window("createdon", BURST_GAP)).agg(
-            F.min("createdon").alias("first_time"), F.max("createdon").alias("last_time"), F.count("*").alias("incidents")
+            F.min("createdon").alias("first_time"),
+            F.max("createdon").alias("last_time"),
+            F.count("*").alias("incidents"),
         )
         cells, _ = batch.scratch.save(on_grid.drop("window"))
         stored = read(INCIDENT_RUNS).join(cells, _SERIES, "left_semi")

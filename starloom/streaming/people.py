@@ -85,10 +85,12 @@ def stream_employment_intervals(
             .where("is_last OR end_time >= earliest")
             .select(*_EVENT, ending.alias("stored"))
         )
-        events = affected.unionByName(arrivals, allowMissingColumns=True).groupBy(_EVENT).agg(F.max("stored").alias("stored"))
+        old_and_new = affected.unionByName(arrivals, allowMissingColumns=True)
+        events = old_and_new.groupBy(_EVENT).agg(F.max("stored").alias("stored"))
         timeline = employment.ordered_timeline(events)
         intervals = status_intervals(timeline, "start_time", "end_time", employment.LIFECYCLE, settings.run_date)
-        changed, counts = batch.scratch.save(intervals.where(~ending.eqNullSafe(F.col("stored"))), cut=F.count("stored"))
+        differing = intervals.where(~ending.eqNullSafe(F.col("stored")))
+        changed, counts = batch.scratch.save(differing, cut=F.count("stored"))
         batch.upsert(EMPLOYMENT_INTERVALS, changed)
         batch.inserted, batch.updated = counts["row_count"] - counts["cut"], counts["cut"]
 
