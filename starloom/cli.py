@@ -44,6 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--warehouse", required=True)
     history.add_argument("--limit", type=int, default=20)
 
+    obsolete = commands.add_parser("obsolete", help="list the folders that may be removed")
+    obsolete.set_defaults(command=_obsolete)
+    obsolete.add_argument("--warehouse", required=True)
+    obsolete.add_argument("--undoable", type=int, default=3, help="batches per table that must stay undoable")
+
     undo = commands.add_parser("undo", help="take back the newest batch of a table")
     undo.set_defaults(command=_undo)
     undo.add_argument("table", choices=_TABLES, metavar="TABLE")
@@ -79,6 +84,12 @@ def _history(arguments: argparse.Namespace) -> None:
     Warehouse(build_session(), arguments.warehouse).audit.history().show(arguments.limit, truncate=60)
 
 
+def _obsolete(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    for folder in warehouse.obsolete_folders(arguments.undoable):
+        print(f"{warehouse.root}/{folder}")
+
+
 def _undo(arguments: argparse.Namespace) -> None:
     undone = undo_load(Warehouse(build_session(), arguments.warehouse), _TABLES[arguments.table])
     print(f"undid batch {undone} of {arguments.table}")

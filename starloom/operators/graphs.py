@@ -7,7 +7,7 @@ neighbours are only ever aggregated, never gathered.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import salted_join
@@ -17,7 +17,7 @@ from starloom.storage.scratch import Scratch, checkpoint
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Each ``node`` that is linked to another, with the smallest node of its ``component``."""
     with Scratch(edges.sparkSession) as scratch:
-        graph, size = scratch.save(_simple_graph(edges, left, right))
+        graph, _ = scratch.save(_simple_graph(edges, left, right))
         passes = []
         for seed in count():
             leaders, _ = scratch.save(_leaders(graph, seed))
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         labels = passes.pop()
         for leaders in reversed(passes):
             final = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-            labels = leaders.join(final, "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
-        labels, _ = scratch.save(labels)
+            followed = salted_join(leaders, final, ["leader"], "left")
+            labels, _ = scratch.save(followed.select("node", F.coalesce("final", "leader").alias("leader")))
         smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
         return checkpoint(salted_join(labels, smallest, ["leader"]).select("node", "component"))
 
@@ -50,7 +50,7 @@ def _simple_graph(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
 
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
@@ -59,7 +59,8 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends of every link by their leaders. Both sides are stored tables, so Spark can split a hub."""
+    """Replace both ends of every link by their leaders."""
+    links = graph
     for end in ("a", "b"):
-        graph = graph.join(leaders.toDF(end, f"{end}_leader"), end)
-    return _simple_graph(graph, "a_leader", "b_leader")
+        links = salted_join(links, leaders.toDF(end, f"{end}_leader"), [end], profile=graph)
+    return _simple_graph(links, "a_leader", "b_leader")

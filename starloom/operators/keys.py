@@ -12,7 +12,7 @@ from starloom.operators.versions import Versions, select_versions
 from starloom.storage.table import UNKNOWN_KEY
 
 # Up to this many rows, sorting them in one task is cheaper than agreeing on slices first.
-SINGLE_SORT_ROWS = 50_000
+SINGLE_SORT_ROWS = 20_000
 
 Match = Literal["exact", "integer", "label", "day"]
 
@@ -54,7 +54,7 @@ def resolve_keys(
     match: Match = "exact",
     versions: Versions = "all",
     keep_unmatched: bool = False,
-    skewed: bool = False,
+    skewed: bool = True,
 ) -> DataFrame:
     """Add the surrogate key ``sk`` of every dimension row whose natural key matches.
 
@@ -62,15 +62,16 @@ def resolve_keys(
         on: The natural key's column in ``rows`` and in ``dimension``. Null matches nothing.
         match: Compare exactly, as integers (``'007'`` is 7), as labels (see ``fold``) or by day.
         versions: With ``"all"``, a row is repeated for each matching version, whatever its validity.
-        keep_unmatched: Give rows without a match the unknown member's key instead of dropping them.
-        skewed: Salt the join, for a dimension that grows with the data and keys that may be hot.
+        keep_unmatched: Keep rows without a match, with a null key, instead of dropping them.
+        skewed: Whether a key may be hot. Turn this off for rows that are already reduced and partitioned
+            by that key, and the join reuses their partitions.
     """
     candidates = select_versions(dimension, versions)
     keys = candidates.select(_match_form(candidates, on[1], match).alias("_match"), sk)
     matchable = rows.withColumn("_match", _match_form(rows, on[0], match))
     how = "left" if keep_unmatched else "inner"
     joined = salted_join(matchable, keys, ["_match"], how) if skewed else matchable.join(keys, "_match", how)
-    return (joined.fillna(UNKNOWN_KEY, [sk]) if keep_unmatched else joined).drop("_match")
+    return joined.drop("_match")
 
 
 def _match_form(rows: DataFrame, name: str, match: Match) -> Column:

@@ -18,7 +18,7 @@ from starloom.operators.versions import select_versions, stamp_lineage
 from starloom.plans import schema
 from starloom.plans.loads.run import Run
 from starloom.plans.staging import employment, enrollment
-from starloom.plans.staging.incidents import BAD_NUMBER, mismatch_reason, with_school_number
+from starloom.plans.staging.incidents import BAD_NUMBER, mismatch_reason, with_incident_type, with_school_number
 from starloom.plans.staging.schools import children_with, school_numbers
 from starloom.plans.staging.visits import quality_reviews
 from starloom.sources.tables import Sources
@@ -31,7 +31,7 @@ def fill_enrollment_fact(run: Run, batch: Batch) -> None:
     sources, settings = run.sources, run.settings
     schools = _with_school_versions(run, school_numbers(sources.last_extract("school_extract")))
     spans = enrollment.snapshot_spans(enrollment.all_events(sources, settings), settings)
-    spans = _with_versions(run, spans, schema.DIM_CHILD, ("childid", "fms_child_id"))
+    spans = _with_member_versions(run, spans, schema.DIM_CHILD, ("childid", "fms_child_id"))
     spans = spans.join(children_with(sources, schools), "childid").withColumnRenamed("program", "program_sk")
     spans = _with_label_key(run, spans, STATUS, schema.DIM_ENROLLMENT_STATUS)
     days = daily_snapshot(spans, settings.report_days, "child_sk", "enrollment_status_date_sk", as_date_key=True)
@@ -47,7 +47,7 @@ def fill_employment_fact(run: Run, batch: Batch) -> None:
     sources, settings = run.sources, run.settings
     employees = schema.DIM_FRANCHISE_EMPLOYEE
     spans = employment.snapshot_spans(sources, settings, settings.employment_days)
-    spans = _with_versions(run, spans, employees, ("employeeid", "fms_employee_id"))
+    spans = _with_member_versions(run, spans, employees, ("employeeid", "fms_employee_id"))
     spans = _with_label_key(run, spans, STATUS, schema.DIM_EMPLOYMENT_STATUS)
     days = daily_snapshot(spans, settings.employment_days, employees.sk, "employment_status_date_sk", as_date_key=True)
     batch.quarantine(_incomplete(sources, "employee_event", "employeeid", "type", "dateofoccurrence"))
@@ -69,8 +69,8 @@ def fill_site_visit_fact(run: Run, batch: Batch) -> None:
     """One row per quality visit, keyed to its school by number, to its type by form name, and to its day."""
 
     def keyed(visits: DataFrame) -> DataFrame:
-        forms = _with_label_key(run, run.sources.read("review_form"), "form_name", schema.DIM_SITE_VISIT_TYPE)
-        rows = _with_school_versions(run, visits).join(forms, "form_id")
+        rows = salted_join(_with_school_versions(run, visits), run.sources.read("review_form"), ["form_id"])
+        rows = _with_label_key(run, rows, "form_name", schema.DIM_SITE_VISIT_TYPE)
         rows = resolve_keys(rows, run.members(schema.DIM_DATE), ("visit_time", "date_value"), "date_sk", match="day")
         return rows.withColumnRenamed("date_sk", "site_visit_date_sk")
 
@@ -90,7 +90,7 @@ def judge_incidents(run: Run, cases: DataFrame) -> DataFrame:
     matched = salted_join(
         distinct, school_version_counts(run), ["school_number"], "left", spread_by="incidentid", profile=numbered
     )
-    checked = matched.join(subject_type_keys(run), "subjectid", "left").withColumn(
+    checked = with_incident_type_key(run, matched).withColumn(
         REJECT_REASON, mismatch_reason("school_versions", "incident_type_sk", run.settings)
     )
     return reject_key_clashes(checked, "incidentid", ["school_number", "incident_type_sk", "createdon"])
@@ -106,9 +106,10 @@ def keyed_versions(run: Run, dimension: Table) -> DataFrame:
     return select_versions(run.members(dimension), run.settings.fact_versions)
 
 
-def subject_type_keys(run: Run) -> DataFrame:
-    """The ``incident_type_sk`` of each ``subjectid`` whose title is in the incident type dimension."""
-    return _with_label_key(run, run.sources.read("incident_subject"), "title", schema.DIM_INCIDENT_TYPE).drop("title")
+def with_incident_type_key(run: Run, cases: DataFrame) -> DataFrame:
+    """Add the ``incident_type_sk`` of each case's subject; null if its title is not in the dimension."""
+    typed = with_incident_type(cases, run.sources, "left")
+    return _with_label_key(run, typed, "incident_type", schema.DIM_INCIDENT_TYPE, keep_unmatched=True)
 
 
 def _refresh_transactions(batch: Batch, judged: DataFrame, keyed: Callable[[DataFrame], DataFrame]) -> None:
@@ -118,17 +119,20 @@ def _refresh_transactions(batch: Batch, judged: DataFrame, keyed: Callable[[Data
     batch.refresh(keyed(staged.where(accepted)))
 
 
-def _with_versions(run: Run, rows: DataFrame, dimension: Table, on: tuple[str, str], skewed: bool = False) -> DataFrame:
+def _with_member_versions(run: Run, spans: DataFrame, dimension: Table, on: tuple[str, str]) -> DataFrame:
+    """Spans are partitioned by their entity and bounded by the calendar, so this join needs no salt."""
     versions = run.settings.fact_versions
-    return resolve_keys(rows, run.members(dimension), on, dimension.sk, versions=versions, skewed=skewed)
+    return resolve_keys(spans, run.members(dimension), on, dimension.sk, versions=versions, skewed=False)
 
 
 def _with_school_versions(run: Run, rows: DataFrame) -> DataFrame:
-    return _with_versions(run, rows, schema.DIM_SCHOOL, ("school_number", "school_number"), skewed=True)
+    schools, on = run.members(schema.DIM_SCHOOL), ("school_number", "school_number")
+    return resolve_keys(rows, schools, on, "school_sk", "integer", run.settings.fact_versions)
 
 
-def _with_label_key(run: Run, rows: DataFrame, label: str, lookup: Table) -> DataFrame:
-    return resolve_keys(rows, run.warehouse.read(lookup), (label, lookup.label), lookup.sk, match="label")
+def _with_label_key(run: Run, rows: DataFrame, label: str, lookup: Table, keep_unmatched: bool = False) -> DataFrame:
+    labels = run.warehouse.read(lookup)
+    return resolve_keys(rows, labels, (label, lookup.label), lookup.sk, "label", keep_unmatched=keep_unmatched)
 
 
 def _incomplete(sources: Sources, table: str, *needed: str) -> DataFrame:

@@ -7,10 +7,12 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 from starloom.plans import schema
 from starloom.plans.loads import facts, lookups, versioned
 from starloom.plans.loads.run import Run
+from starloom.settings import Settings
 from starloom.storage.table import Table
 from starloom.storage.warehouse import Batch, Warehouse
 
@@ -69,8 +71,8 @@ def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
     are loaded up to its extract's date, so independent work shares the cluster.
 
     An extract is never merged twice. With ``resume``, the other loads are skipped too if they have already
-    succeeded for the run date. If a batch fails, those that build on it do not start, the rest finish, and
-    then its error is raised.
+    succeeded under the same settings and nothing they need has been loaded since. If a batch fails, those
+    that build on it do not start, the rest finish, and then its error is raised.
     """
     batches: dict[Table, dict[date, Future]] = {}
 
@@ -81,7 +83,7 @@ def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
             thread = threads.enter_context(ThreadPoolExecutor(1, table.name))
             run_batch = inheritable_thread_target(run.warehouse.spark)(_run_batch)
             own = batches[table] = {}
-            for day in _due_days(run, table, resume):
+            for day in _due_days(run, table, resume and not needed):
                 earlier = [batch for as_of, batch in needed if load.sees(as_of, day)]
                 own[day] = thread.submit(run_batch, run, table, day, [*earlier, *own.values()])
         return batches[table]
@@ -97,6 +99,19 @@ def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
     return run
 
 
+def open_loaded(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, settings: Settings, tables: Iterable[Table]
+) -> Run:
+    """A run for a job that reads ``tables``. A given warehouse is only read; without one, they are loaded afresh."""
+    run = Run.open(spark, source_dir, warehouse_dir, settings)
+    if warehouse_dir is None:
+        return load_tables(run, tables)
+    for table in tables:
+        if not run.warehouse.loads_of(table) and _due_days(run, table, resume=True):
+            raise LookupError(f"{table.name} has not been loaded in {warehouse_dir}")
+    return run
+
+
 def undo_load(warehouse: Warehouse, table: Table) -> int:
     """Take back a table's newest batch and return its key, unless another table's rows may hold keys from it."""
     newest = warehouse.newest_load(table)
@@ -110,11 +125,18 @@ def undo_load(warehouse: Warehouse, table: Table) -> int:
 def _due_days(run: Run, table: Table, resume: bool) -> list[date]:
     if LOADS[table].extracts:
         return run.pending_extracts(table, LOADS[table].extracts)
-    return [] if resume and run.warehouse.has_loaded(table, run.settings.run_date) else [run.settings.run_date]
+    return [] if resume and _is_up_to_date(run, table) else [run.settings.run_date]
+
+
+def _is_up_to_date(run: Run, table: Table) -> bool:
+    names = {each.name for each in (table, *LOADS[table].needs)}
+    related = [(batch.table_name, batch.step) for batch in run.warehouse.audit.in_force() if batch.table_name in names]
+    return related[-1:] == [(table.name, str(run.settings))]
 
 
 def _run_batch(run: Run, table: Table, day: date, prerequisites: list[Future]) -> None:
     for prerequisite in prerequisites:
         prerequisite.result()
-    with run.warehouse.batch(table, day) as batch:
-        LOADS[table].fill(run, batch)
+    load = LOADS[table]
+    with run.warehouse.batch(table, day, step=None if load.extracts else str(run.settings)) as batch:
+        load.fill(run, batch)

@@ -14,7 +14,7 @@ from starloom.operators.versions import current_rows
 from starloom.plans import schema
 from starloom.plans.loads.run import Run
 from starloom.plans.staging.people import PERSON_ATTRIBUTES, persons
-from starloom.plans.staging.schools import latest_readings, real_schools, school_numbers
+from starloom.plans.staging.schools import latest_readings, real_schools, schools_with
 from starloom.storage.table import REJECT_REASON
 from starloom.storage.warehouse import Batch
 
@@ -100,7 +100,7 @@ def _linked_extract(run: Run, source: str, day: date) -> DataFrame:
         .groupBy("school_number")
         .agg(F.max("school_sk").alias("school_sk"), ambiguous.alias(REJECT_REASON))
     )
-    schools = school_numbers(run.sources.extract("school_extract", day)).join(open_schools, "school_number")
+    schools = schools_with(run.sources.extract("school_extract", day), open_schools)
     members = run.sources.extract(source, day).withColumnRenamed("schoolid", "school_id")
     placed = salted_join(members.dropDuplicates(["id"]), schools, ["school_id"], spread_by="id", profile=members)
     open_persons = current_rows(run.members(schema.DIM_PERSON, day)).selectExpr("fms_person_id AS id", "person_sk")

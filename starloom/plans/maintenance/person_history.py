@@ -11,7 +11,7 @@ from starloom.operators.periods import next_snapshot_date
 from starloom.operators.scd2 import CHANGED, MISSING, NEW, RETURNED
 from starloom.plans.loads.entry_points import BATCH_KEYS, VALIDITY, stored_rows
 from starloom.plans.loads.run import Run
-from starloom.plans.loads.star import load_tables, undo_load
+from starloom.plans.loads.star import load_tables, open_loaded, undo_load
 from starloom.plans.loads.versioned import PERSON, merge_snapshot
 from starloom.plans.schema import DIM_PERSON, OPERATIONS
 from starloom.plans.staging.people import persons
@@ -99,8 +99,8 @@ def batch_history(
     settings: Settings = DEFAULTS,
     limit: int = 10,
 ) -> DataFrame:
-    """Bring the person dimension up to date, then show the newest batches with status, counts and times."""
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_PERSON])
+    """Show the newest batches with status, counts and times: of a given warehouse, or else of a new person load."""
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, [DIM_PERSON])
     counts = ("row_insert_count", "row_update_count", "row_delete_count")
     return run.warehouse.audit.history(limit).select(
         "batch_sk", "batch_desc", "status_code", *counts, "start_dt", "end_dt"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
-from starloom.plans.staging.incidents import incident_types
+from starloom.plans.staging.incidents import with_incident_type
 from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import checkpoint
@@ -31,12 +31,15 @@ def classify_incident_type(spark: SparkSession, source_dir: str, settings: Setti
     # Upper case, unlike lower case, also equates spellings such as "ß" and "SS".
     words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(_WORD), 0))
     is_example = F.isnotnull("known_type") & (F.col("createdon") < midnight(settings.report_days.first))
-    cases = checkpoint(
+    described = (
         sources.read("incident")
         .where("description != ''")
         .select("incidentid", "subjectid", "createdon", words.alias("words"))
         .dropDuplicates(["incidentid"])
-        .join(incident_types(sources).withColumnRenamed("incident_type", "known_type"), "subjectid", "left")
+    )
+    cases = checkpoint(
+        with_incident_type(described, sources, "left")
+        .withColumnRenamed("incident_type", "known_type")
         .select("incidentid", "known_type", "words", F.coalesce(is_example, F.lit(False)).alias("is_example"))
     )
     examples, others = cases.where("is_example"), cases.where("NOT is_example")

@@ -1,4 +1,4 @@
-"""What to look at after a load. Each job first loads whatever it needs that is not up to date."""
+"""What to look at after a load. Each job reads the given warehouse, or else loads a new one first."""
 
 from functools import reduce
 
@@ -10,8 +10,7 @@ from starloom.functions.text import comparable
 from starloom.operators.constraints import constraint_violations, foreign_key_violations, grain_violations
 from starloom.operators.intervals import MONTH
 from starloom.operators.restatements import day_bit
-from starloom.plans.loads.run import Run
-from starloom.plans.loads.star import LOADS, load_tables
+from starloom.plans.loads.star import LOADS, open_loaded
 from starloom.plans.loads.versioned import VERSIONING
 from starloom.plans.schema import date_key_of, foreign_keys
 from starloom.settings import DEFAULTS, Settings
@@ -27,7 +26,7 @@ def warehouse_integrity_report(
     Parquet enforces none of these, so this is the proof that a load kept them. Program codes are loaded
     unchecked, and those that ``dim_program`` lacks show up here.
     """
-    read = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), LOADS).warehouse.read
+    read = open_loaded(spark, source_dir, warehouse_dir, settings, LOADS).warehouse.read
 
     def findings(table: Table) -> DataFrame:
         rows = read(table)
@@ -46,7 +45,7 @@ def quarantine_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the records that the loads set aside, by table, day loaded and reason, each with one example."""
-    warehouse = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), LOADS).warehouse
+    warehouse = open_loaded(spark, source_dir, warehouse_dir, settings, LOADS).warehouse
     per_batch = (
         reduce(DataFrame.union, (warehouse.read_with_batch(table.quarantine) for table in LOADS))
         .groupBy(BATCH_SK, REJECT_REASON)
@@ -63,7 +62,7 @@ def dimension_churn_report(
 
     Every version multiplies fact rows, so the columns at the top are the ones to stop tracking or to clean.
     """
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), VERSIONING)
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, VERSIONING)
 
     def churn(table: Table) -> DataFrame:
         spec, versions = VERSIONING[table], run.members(table)

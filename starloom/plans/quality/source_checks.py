@@ -11,7 +11,7 @@ from starloom.functions.dates import midnight
 from starloom.functions.text import fold, parse_integer
 from starloom.operators.constraints import constraint_violations, foreign_key_violations, grain_violations
 from starloom.operators.distributions import frequent_values, rank_by_count
-from starloom.plans.staging.incidents import incident_types, reported_incidents
+from starloom.plans.staging.incidents import reported_incidents, with_incident_type
 from starloom.plans.staging.schools import real_schools
 from starloom.plans.staging.visits import quality_visits
 from starloom.settings import DEFAULTS, Settings
@@ -90,7 +90,7 @@ def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_grain_violations(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the keys of the incident and site visit facts that several source records claim, ranked worst first."""
     sources = Sources(spark, source_dir)
-    typed = reported_incidents(sources.read("incident"), settings).join(incident_types(sources), "subjectid")
+    typed = with_incident_type(reported_incidents(sources.read("incident").drop("description"), settings), sources)
     incidents = typed.select(F.lit("incident"), "school_number", "incident_type", "createdon", "incidentid")
     visits = quality_visits(sources.read("review"), settings).select(
         F.lit("site_visit"), "school_number", F.lit(""), midnight(F.col("visit_date")), "review_id"

@@ -1,4 +1,4 @@
-"""Checks of the stored dimensions against the sources. Each first loads whatever it needs that is not up to date."""
+"""Checks of the dimensions against the sources. Each reads the given warehouse, or else loads a new one first."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,12 +7,11 @@ from starloom.functions.text import fold
 from starloom.operators.facts import KEY_CLASH
 from starloom.operators.versions import is_open
 from starloom.plans.loads.facts import judge_incidents, keyed_versions, school_version_counts
-from starloom.plans.loads.run import Run
-from starloom.plans.loads.star import load_tables
+from starloom.plans.loads.star import open_loaded
 from starloom.plans.schema import DIM_CHILD, DIM_INCIDENT_TYPE, DIM_PERSON, DIM_SCHOOL
 from starloom.plans.staging.incidents import BAD_NUMBER, NO_SCHOOL, NO_TYPE, OUT_OF_WINDOW
 from starloom.plans.staging.people import persons
-from starloom.plans.staging.schools import children_with, school_numbers
+from starloom.plans.staging.schools import children_with, schools_with
 from starloom.settings import DEFAULTS, Settings
 from starloom.storage.table import EFFECTIVE, EXPIRATION, REJECT_REASON
 
@@ -24,7 +23,7 @@ def dimension_history_check(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find persons whose versions overlap, who stay closed although they are back, or whose open version is stale."""
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_PERSON])
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, [DIM_PERSON])
     values = F.struct(fold("first_name").alias("first"), fold("last_name").alias("last"), "date_of_birth")
 
     # Walk along each person's starts and ends: a version overlaps all those still valid when it starts.
@@ -60,7 +59,7 @@ def incident_load_reconciliation(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Account for every source incident: loaded into the fact, or lost at which rule."""
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_SCHOOL, DIM_INCIDENT_TYPE])
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, [DIM_SCHOOL, DIM_INCIDENT_TYPE])
     cases = run.sources.read("incident")
     judged = judge_incidents(run, cases).select(
         F.coalesce(REJECT_REASON, F.lit(LOADED)).alias("outcome"),
@@ -84,9 +83,8 @@ def version_fanout_report(
 
     A factor of 0 means that the children are lost to the fact.
     """
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_CHILD, DIM_SCHOOL])
-    schools = school_numbers(run.sources.last_extract("school_extract"))
-    per_school = schools.join(school_version_counts(run), "school_number")
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, [DIM_CHILD, DIM_SCHOOL])
+    per_school = schools_with(run.sources.last_extract("school_extract"), school_version_counts(run))
     children = keyed_versions(run, DIM_CHILD).withColumnRenamed("fms_child_id", "childid")
     per_child = children.groupBy("childid").agg(F.count("*").alias("child_versions"))
     all_children = run.sources.last_extract("child_extract").agg(F.count("*")).scalar()

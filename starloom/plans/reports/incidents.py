@@ -7,13 +7,17 @@ from starloom.functions.dates import days_through, week_start
 from starloom.operators.intervals import FIRST_DAY, LAST_DAY
 from starloom.operators.joins import salted_join
 from starloom.operators.versions import is_open
-from starloom.plans.loads.facts import subject_type_keys
-from starloom.plans.loads.run import Run
-from starloom.plans.loads.star import load_tables
+from starloom.plans.loads.facts import with_incident_type_key
+from starloom.plans.loads.star import open_loaded
 from starloom.plans.schema import DIM_INCIDENT_TYPE, DIM_SCHOOL
 from starloom.plans.staging.enrollment import enrolled_spans
-from starloom.plans.staging.incidents import incident_types, numbered_incidents, reported_incidents, with_school_number
-from starloom.plans.staging.schools import number_markets, placed_children, school_numbers
+from starloom.plans.staging.incidents import (
+    numbered_incidents,
+    reported_incidents,
+    with_incident_type,
+    with_school_number,
+)
+from starloom.plans.staging.schools import number_markets, placed_children, schools_with
 from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import Sources
 from starloom.storage.table import EFFECTIVE, EXPIRATION, UNKNOWN_KEY
@@ -85,9 +89,9 @@ def incident_rate_per_child_day(spark: SparkSession, source_dir: str, settings:
     )
     cases = sources.read("incident").where(settings.report_days.holds("createdon"))
     per_number = numbered_incidents(cases).groupBy("school_number").agg(F.count("*").alias("incidents"))
-    per_school = school_numbers(sources.last_extract("school_extract")).join(per_number, "school_number")
+    per_school = schools_with(sources.last_extract("school_extract"), per_number)
     return (
-        exposure.join(per_school.drop("school_number"), "school_id", "left")
+        exposure.join(per_school, "school_id", "left")
         .fillna(0, ["incidents"])
         .withColumn("rate", F.col("incidents") * 1000 / F.col("child_days"))
     )
@@ -101,7 +105,7 @@ def incident_fact_point_in_time(
     Unlike the incident fact, this neither drops nor multiplies incidents. Of several fitting versions the
     newest key wins, and without one the key is that of the unknown member.
     """
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), [DIM_SCHOOL, DIM_INCIDENT_TYPE])
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, [DIM_SCHOOL, DIM_INCIDENT_TYPE])
     # However many schools share a number, their validity ranges all start and end at extract dates.
     ranges = (
         run.members(DIM_SCHOOL)
@@ -120,7 +124,7 @@ def incident_fact_point_in_time(
     day = F.to_date("createdon")
     valid_keys = F.transform("ranges", lambda it: F.when(day.between(it[EFFECTIVE], it[EXPIRATION]), it["school_sk"]))
     return (
-        incidents.join(subject_type_keys(run), "subjectid", "left")
+        with_incident_type_key(run, incidents)
         .select(
             "incidentid",
             F.array_max(valid_keys).alias("school_sk"),
@@ -134,12 +138,9 @@ def incident_fact_point_in_time(
 
 
 def _yearly_counts(sources: Sources, settings: Settings) -> DataFrame:
-    """The ``incidents`` per school number, year and type. They are counted per subject before titles are looked up."""
+    """The ``incidents`` per school number, year and type."""
     return (
-        reported_incidents(sources.read("incident"), settings)
-        .groupBy("school_number", F.year("createdon").alias("year"), "subjectid")
-        .count()
-        .join(incident_types(sources), "subjectid")
-        .groupBy("school_number", "year", "incident_type")
-        .agg(F.sum("count").alias("incidents"))
+        with_incident_type(reported_incidents(sources.read("incident").drop("description"), settings), sources)
+        .groupBy("school_number", F.year("createdon").alias("year"), "incident_type")
+        .agg(F.count("*").alias("incidents"))
     )

@@ -15,7 +15,7 @@ from starloom.operators.restatements import day_bit
 from starloom.operators.versions import current_rows
 from starloom.plans import schema
 from starloom.plans.loads.run import Run
-from starloom.plans.loads.star import load_tables
+from starloom.plans.loads.star import open_loaded
 from starloom.plans.staging import employment, enrollment
 from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import EXTRACT_DATE, Sources
@@ -27,7 +27,7 @@ def current_roster(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every current child and employee with name and school, from the open versions of the four dimensions."""
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), schema.VERSIONED_DIMENSIONS)
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, schema.VERSIONED_DIMENSIONS)
     persons, schools, children, employees = (current_rows(run.members(table)) for table in schema.VERSIONED_DIMENSIONS)
     children = children.withColumnsRenamed({"child_sk": "member_sk", "fms_child_id": "person_id"})
     employees = employees.withColumnsRenamed({"franchise_employee_sk": "member_sk", "fms_employee_id": "person_id"})
@@ -57,7 +57,7 @@ def school_scorecard(
     Each fact is reduced to one row per school before they meet, so no fact multiplies another, and a child
     or employee counts once per day however many versions it has.
     """
-    run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), schema.FACTS)
+    run = open_loaded(spark, source_dir, warehouse_dir, settings, schema.FACTS)
     read, year = run.warehouse.read, settings.report_days
 
     enrolled = _status_days(run, schema.ENROLLMENT_FACT, schema.DIM_ENROLLMENT_STATUS, [enrollment.ENROLLMENT])

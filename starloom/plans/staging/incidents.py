@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import fold, parse_integer
+from starloom.operators.joins import salted_join
 from starloom.settings import Settings
 from starloom.sources.tables import Sources
 
@@ -25,10 +26,10 @@ def reported_incidents(cases: DataFrame, settings: Settings) -> DataFrame:
     return numbered_incidents(cases.where(settings.incident_days.holds("createdon")))
 
 
-def incident_types(sources: Sources) -> DataFrame:
-    """The ``incident_type`` of each ``subjectid`` that has a title."""
+def with_incident_type(cases: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
+    """Add the folded title of each row's subject as ``incident_type``. Only a left join keeps rows without one."""
     titled = sources.read("incident_subject").where("title IS NOT NULL")
-    return titled.select("subjectid", fold("title").alias("incident_type"))
+    return salted_join(cases, titled.select("subjectid", fold("title").alias("incident_type")), ["subjectid"], how)
 
 
 def mismatch_reason(school: str, incident_type: str, settings: Settings) -> Column:

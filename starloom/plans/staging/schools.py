@@ -23,6 +23,11 @@ def school_numbers(extract: DataFrame) -> DataFrame:
     )
 
 
+def schools_with(extract: DataFrame, by_number: DataFrame) -> DataFrame:
+    """Each ``school_id`` of one extract with the rows of ``by_number`` for its number, which many may share."""
+    return salted_join(school_numbers(extract), by_number, ["school_number"]).drop("school_number")
+
+
 def number_owners(sources: Sources) -> DataFrame:
     """Per ``school_number``, the real school with the lowest id that has it, and that school's ``market``."""
     schools = real_schools(sources.last_extract("school_extract")).select(

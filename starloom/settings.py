@@ -1,6 +1,6 @@
 """The dates and choices that a run depends on."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Literal
 
@@ -33,6 +33,9 @@ class Settings:
     corrected_history: bool = False
     fact_versions: Literal["all", "current"] = "all"
 
+    def __str__(self) -> str:
+        return " ".join(f"{name}={value}" for name, value in asdict(self).items())
+
     @property
     def report_days(self) -> DayRange:
         """The report year, which the daily enrollment snapshot covers."""

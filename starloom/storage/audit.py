@@ -60,8 +60,9 @@ _DEFAULT_BATCH = BatchRecord(
 class AuditLog:
     """An append-only JSON table with one file per batch state.
 
-    One process writes at a time, from any number of threads. A second process is refused as soon as it
-    tries to take a batch key that is already taken.
+    One process writes at a time, from any number of threads. No state's file can be written twice, and a
+    new writer first closes the batches it found running. So a process that was only thought dead can
+    neither commit those nor open another.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -70,6 +71,7 @@ class AuditLog:
         self._lock = threading.RLock()
         stored = self.table().collect() if self._folder.exists() else []
         self._records = {row.batch_sk: BatchRecord(**row.asDict()) for row in stored}
+        self._found_running = [record for record in self._records.values() if record.status_code == RUNNING]
         if not self._records:
             self._store(_DEFAULT_BATCH)
 
@@ -91,9 +93,19 @@ class AuditLog:
         undone = {record.undoes for record in succeeded}
         return [record for record in succeeded if record.undoes is None and record.batch_sk not in undone]
 
+    def void(self) -> list[BatchRecord]:
+        """The batches that failed or were undone."""
+        with self._lock:
+            records = list(self._records.values())
+        undone = {record.undoes for record in records if record.status_code == SUCCEEDED}
+        return [record for record in records if record.status_code == FAILED or record.batch_sk in undone]
+
     def open(self, description: str, **details) -> BatchRecord:
         """Record a running batch under the next key."""
         with self._lock:
+            for stopped in self._found_running:
+                self.fail(stopped, "STOPPED: still running when the next load began")
+            self._found_running = []
             return self._store(BatchRecord(max(self._records) + 1, description, _now(), **details))
 
     def succeed(self, opened: BatchRecord, **outcome) -> None:

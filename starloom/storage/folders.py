@@ -19,9 +19,10 @@ class Folder:
         return self._files.exists(self._location) and self._files.getFileStatus(self._location).isDirectory()
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
+        """The sorted paths, relative to the folder, that match a glob pattern."""
         matches = self._files.globStatus(self._to_path(self._location, pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def publish(self, name: str, text: str) -> None:
         """Add a small file that readers see whole or not at all. An existing file is never replaced."""

@@ -5,6 +5,7 @@ take the folders that the audit table lists for successful batches, so a batch t
 leaves every table as it was.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -60,6 +61,17 @@ class Warehouse:
                 live.update(record.added)
         return sorted(folder for folder in live if folder.startswith(f"{table.name}/"))
 
+    def obsolete_folders(self, undoable: int) -> list[str]:
+        """The folders needed neither by readers nor to undo the newest ``undoable`` batches of each table."""
+        newer_batches, obsolete = Counter(), []
+        for record in reversed(self.audit.in_force()):
+            if newer_batches[record.table_name] >= undoable:
+                obsolete += record.dropped
+            newer_batches[record.table_name] += 1
+        for record in self.audit.void():
+            obsolete += Folder(self.spark, self.root).names(f"*/{BATCH_SK}={record.batch_sk}")
+        return sorted(folder for folder in obsolete if Folder(self.spark, f"{self.root}/{folder}").exists())
+
     def loads_of(self, table: Table) -> list[BatchRecord]:
         """The table's successful batches that were not undone, oldest first."""
         return [record for record in self.audit.in_force() if record.table_name == table.name]
@@ -80,7 +92,7 @@ class Warehouse:
         """Run the ``with`` block as one audited load of ``table``.
 
         An error closes the batch as failed and is raised again. A stop, such as a killed process, leaves it
-        recorded as running. ``step`` names the unit of work and defaults to the date.
+        recorded as running until the next load. ``step`` names the unit of work and defaults to the date.
         """
         opened = self.audit.open(
             f"LOAD: {table.name.upper()}", table_name=table.name, as_of=as_of, step=step or str(as_of)

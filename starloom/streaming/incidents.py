@@ -8,7 +8,7 @@ from starloom.operators.arrivals import first_arrivals
 from starloom.operators.intervals import merge_runs
 from starloom.operators.joins import followed_within, salted_join
 from starloom.plans.loads.run import Run
-from starloom.plans.staging.incidents import incident_types, mismatch_reason, reported_incidents, with_school_number
+from starloom.plans.staging.incidents import mismatch_reason, reported_incidents, with_incident_type, with_school_number
 from starloom.plans.staging.schools import number_owners
 from starloom.plans.staging.visits import quality_reviews
 from starloom.settings import DEFAULTS, Settings
@@ -79,7 +79,7 @@ def stream_incident_fact(
         new = first_arrivals(delivery, "incidentid", batch.scratch, read(LIVE_INCIDENTS), read(UNMATCHED_CASES))
         schools = number_owners(run.sources).drop("market")
         matched = salted_join(with_school_number(new), schools, ["school_number"], "left", spread_by="incidentid")
-        typed = matched.join(incident_types(run.sources), "subjectid", "left")
+        typed = with_incident_type(matched, run.sources, "left")
         reason = mismatch_reason("school_id", "incident_type", settings)
         cases, _ = batch.scratch.save(typed.withColumn(REJECT_REASON, reason))
         facts = cases.withColumnsRenamed({"createdon": "incident_date", "description": "incident_desc"})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from starloom.operators.intervals import STATUS, status_intervals
+from starloom.operators.joins import salted_join
 from starloom.plans.loads.entry_points import VALIDITY
 from starloom.plans.loads.run import Run, unmerged_dates
 from starloom.plans.loads.versioned import PERSON
@@ -78,10 +79,10 @@ def stream_employment_intervals(
     def merge(batch: Batch, delivery: DataFrame) -> None:
         arrivals, _ = batch.scratch.save(delivery.distinct())
         earliest, _ = batch.scratch.save(arrivals.groupBy("employeeid").agg(F.min("start_time").alias("earliest")))
+        # Spark moves a semi join down to the scan, so the other employees' upserts are never resolved.
+        stored = salted_join(run.warehouse.read(EMPLOYMENT_INTERVALS), earliest, ["employeeid"], "left_semi")
         affected = (
-            run.warehouse.read(EMPLOYMENT_INTERVALS)
-            .join(earliest, "employeeid", "left_semi")
-            .join(earliest, "employeeid")
+            salted_join(stored, earliest, ["employeeid"])
             .where("is_last OR end_time >= earliest")
             .select(*_EVENT, ending.alias("stored"))
         )

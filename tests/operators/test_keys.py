@@ -30,7 +30,7 @@ def test_versions_multiply_rows_unless_only_current_ones_are_asked_for(spark, di
     on = ("text", "number")
     assert rows_of(resolve_keys(rows, dimension, on, "sk", "integer", skewed=skewed)) == [("007", 0), ("007", 1)]
     kept = resolve_keys(rows, dimension, on, "sk", "integer", "current", keep_unmatched=True, skewed=skewed)
-    assert rows_of(kept) == [(None, -1), ("007", 1), ("8", -1)]
+    assert rows_of(kept) == [(None, None), ("007", 1), ("8", None)]
 
 
 def test_keys_match_exactly_as_labels_or_by_day(spark, dimension):

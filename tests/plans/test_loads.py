@@ -211,18 +211,25 @@ def test_the_integrity_report_finds_the_unchecked_program_and_any_damage(spark,
     ]
 
 
+def test_a_report_does_not_load_into_a_given_warehouse(spark, run, tmp_path):
+    with pytest.raises(LookupError, match="dim_person has not been loaded"):
+        jobs.current_roster(spark, run.sources.folder, str(tmp_path))
+
+
 def test_a_batch_that_others_build_on_cannot_be_undone(run):
     with pytest.raises(BatchInUseError, match="dim_child"):
         undo_load(run.warehouse, schema.DIM_PERSON)
 
 
-def test_a_second_version_multiplies_facts_unless_only_current_ones_are_keyed(spark, tmp_path):
-    source_dir, warehouse_dir = write_sources(tmp_path / "sources", **FRANCHISE), str(tmp_path / "warehouse")
-    assert rows_of(jobs.load_incident_fact(spark, source_dir, warehouse_dir), "school_sk") == [(0,)]
-    deliver(source_dir, "school_extract", [school(1, "7", name="Elm", taken=JULY)])
-    assert rows_of(jobs.load_incident_fact(spark, source_dir, warehouse_dir), "school_sk") == [(0,), (4,)]
-    only_current = replace(DEFAULTS, fact_versions="current")
-    assert rows_of(jobs.load_incident_fact(spark, source_dir, warehouse_dir, only_current), "school_sk") == [(4,)]
+def test_a_new_version_rebuilds_and_multiplies_facts_unless_only_current_ones_are_keyed(spark, tmp_path):
+    def keys_after_resuming(run):
+        return rows_of(load_tables(run, [schema.INCIDENT_FACT]).warehouse.read(schema.INCIDENT_FACT), "school_sk")
+
+    daily = Run.open(spark, write_sources(tmp_path, **FRANCHISE))
+    assert keys_after_resuming(daily) == [(0,)]
+    deliver(tmp_path, "school_extract", [school(1, "7", name="Elm", taken=JULY)])
+    assert keys_after_resuming(daily) == [(0,), (4,)]
+    assert keys_after_resuming(replace(daily, settings=replace(DEFAULTS, fact_versions="current"))) == [(4,)]
 
 
 def test_corrected_history_can_be_chosen_for_the_star_schema(spark, tmp_path):

@@ -35,7 +35,7 @@ def test_a_stopped_or_undone_batch_is_redone_with_the_same_surrogate_keys(spark,
     assert_holds(run, "dimension_batch_rollback")
     assert_holds(load_tables(run, [DIM_PERSON]), "load_dim_person")
     audited = rows_of(run.warehouse.audit.table(), "batch_sk", "status_code")
-    assert "".join(status for _, status in audited) == "SSSSRSSS"
+    assert "".join(status for _, status in audited) == "SSSSFSSS"
 
 
 def test_late_events_make_the_snapshot_equal_a_rebuild_and_then_change_nothing(spark, awkward_dir):

@@ -58,16 +58,17 @@ def test_a_failure_is_recorded_with_its_phase_and_changes_nothing(spark, warehou
     assert not reopened(warehouse).has_loaded(NUMBERS, TODAY)
 
 
-def test_a_stopped_batch_stays_running_and_its_key_is_not_reused(spark, warehouse):
+def test_a_stopped_batch_is_closed_by_the_next_load_and_its_key_is_not_reused(spark, warehouse):
     with pytest.raises(KeyboardInterrupt), warehouse.batch(NUMBERS, TODAY) as batch:
         batch.refresh(spark.range(7))
         raise KeyboardInterrupt
     restarted = reopened(warehouse)
     assert restarted.read(NUMBERS).count() == 2
+    assert rows_of(restarted.audit.history(1), "batch_sk", "status_code") == [(1, "R")]
     with restarted.batch(NUMBERS, TODAY) as batch:
         batch.refresh(spark.range(0))
     assert restarted.read(NUMBERS).count() == 0
-    assert rows_of(restarted.audit.history(2), "batch_sk", "status_code") == [(1, "R"), (2, "S")]
+    assert rows_of(restarted.audit.history(2), "batch_sk", "status_code") == [(1, "F"), (2, "S")]
 
 
 def test_a_second_writer_is_refused(warehouse):
@@ -76,6 +77,24 @@ def test_a_second_writer_is_refused(warehouse):
         pass
 
 
+def test_a_writer_that_was_thought_dead_cannot_commit(spark, warehouse):
+    with pytest.raises(FileExistsError), warehouse.batch(NUMBERS, TODAY) as slow:
+        slow.refresh(spark.range(7))
+        with reopened(warehouse).batch(NUMBERS, TODAY) as restarted:
+            restarted.refresh(spark.range(3))
+    assert reopened(warehouse).read(NUMBERS).count() == 3
+
+
+def test_folders_become_obsolete_once_no_undo_can_need_them(spark, warehouse):
+    for size in (3, 4, 5):
+        with warehouse.batch(NUMBERS, TODAY) as batch:
+            batch.refresh(spark.range(size))
+    warehouse.undo(NUMBERS)
+    assert warehouse.obsolete_folders(undoable=2) == ["numbers/batch_sk=3"]
+    assert warehouse.obsolete_folders(undoable=1) == ["numbers/batch_sk=0", "numbers/batch_sk=3"]
+    assert "numbers/batch_sk=2" not in warehouse.obsolete_folders(undoable=0)
+
+
 def test_earlier_states_can_be_read_and_restored(spark, warehouse):
     with warehouse.batch(NUMBERS, TODAY) as batch:
         batch.refresh(spark.range(5))

@@ -19,8 +19,10 @@ def test_a_load_can_be_run_inspected_and_undone(spark, tmp_path, capsys):
 
     main(["undo", "dim_site_visit_type", *warehouse])
     main(["history", *warehouse])
+    main(["obsolete", *warehouse])
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("undid batch 0", "UNDO: DIM_SITE_VISIT_TYPE", "2021-03-04"))
+    assert shown.endswith("warehouse/dim_site_visit_type/batch_sk=0\n")
 
 
 def test_an_option_that_the_job_would_ignore_is_refused():

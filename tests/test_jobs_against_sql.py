@@ -47,6 +47,8 @@ def comparisons(request, spark, tmp_path_factory):
     """The selected jobs' comparisons. They run side by side, since jobs this small leave most cores idle."""
     source_dir, warehouse_dir = request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("warehouse"))
     selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    if selected & ON_LOADED_WAREHOUSE:
+        selected.add("warehouse_full_load")
 
     def compare(name, *warehouse):
         result = getattr(jobs, name)(spark, source_dir, *warehouse)
