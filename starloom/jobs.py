@@ -69,6 +69,8 @@ from starloom.plans.reports.occupancy import (
     daily_enrollment_census,
     enrolled_business_days,
     monthly_capacity_utilization,
+    over_capacity_periods,
+    school_attribution_drift,
 )
 from starloom.plans.reports.programs import program_age_profile, program_flow_matrix, program_graduation_odds
 from starloom.plans.reports.schools import current_roster, school_scorecard, school_transfer_networks
@@ -148,6 +150,7 @@ __all__ = [
     "load_site_visit_fact",
     "monthly_capacity_utilization",
     "orphan_reference_report",
+    "over_capacity_periods",
     "person_change_feed",
     "person_history_corrected",
     "predict_child_withdrawal",
@@ -157,6 +160,7 @@ __all__ = [
     "program_graduation_odds",
     "quarantine_summary",
     "registration_conversion",
+    "school_attribution_drift",
     "school_number_crosswalk",
     "school_peer_groups",
     "school_scorecard",

@@ -97,6 +97,13 @@ def without_overlap(spans: DataFrame, key: Sequence[str]) -> DataFrame:
     return _non_empty(spans.withColumn(FIRST_DAY, F.greatest(FIRST_DAY, free_from)))
 
 
+def intersect_spans(spans: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The days that spans share with the ``others`` of their key, with the columns of both."""
+    paired = spans.join(others.withColumnsRenamed({FIRST_DAY: "_from", LAST_DAY: "_until"}), key)
+    shared = paired.withColumns({FIRST_DAY: F.greatest(FIRST_DAY, "_from"), LAST_DAY: F.least(LAST_DAY, "_until")})
+    return _non_empty(shared).drop("_from", "_until")
+
+
 def merge_runs(
     intervals: DataFrame, key: Sequence[str], start: str, end: str, max_step: Column, *aggregates: Column
 ) -> DataFrame:

@@ -29,21 +29,14 @@ def assign_surrogate_keys(
     """Number ``rows`` along ``order_by`` with the keys that follow ``after``, leaving no gaps.
 
     The result is that of a global ``row_number``, but every slice of the order is numbered by a task of
-    its own and then shifted by the sizes of the slices before it. A caller that has counted the rows may
-    pass ``row_count``, which spares a small batch these steps.
+    its own. A caller that has counted the rows may pass ``row_count``, which spares a small batch the slicing.
     """
     if row_count is not None and row_count <= SINGLE_SORT_ROWS:
         ordered = rows.repartition(1).sortWithinPartitions(*order_by)
         return ordered.withColumn(sk, F.monotonically_increasing_id() + (after + 1))
 
-    sliced = sorted_slices(rows, order_by)
-    slices = sorted(sliced.groupBy(SLICE).agg(F.min(PLACE), F.count("*")).collect())
-    shifts, next_key = [], after + 1
-    for number, first_place, size in slices:
-        shifts.append(f"{number}, {next_key - first_place}L")
-        next_key += size
-    shift = F.expr(f"CAST(map({', '.join(shifts)}) AS map<int, bigint>)[{SLICE}]")
-    return sliced.withColumn(sk, F.col(PLACE) + shift).drop(SLICE, PLACE)
+    sliced, _ = sorted_slices(rows, order_by)
+    return sliced.withColumn(sk, F.col(PLACE) + (after + 1)).drop(SLICE, PLACE)
 
 
 def resolve_keys(

@@ -3,11 +3,14 @@
 ``Window.partitionBy(entity)`` sends all rows of an entity to one task, which stalls on a stand-in record
 that holds a third of a log. Here the rows are cut into even slices of the full sort order instead. Each
 slice is worked on by itself, and a summary of the slice edges carries results from one slice to the next.
+There are at most as many slices as shuffle partitions, so these summaries do not grow with the data.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +22,12 @@ PLACE = "_place"
 SortOrder = Sequence[Column | str]
 
 
-def sorted_slices(rows: DataFrame, order_by: SortOrder) -> DataFrame:
-    """Sort rows into numbered slices. ``PLACE`` rises along the order and has no gaps within a slice.
+def sorted_slices(rows: DataFrame, order_by: SortOrder, *aggregates: Column) -> tuple[DataFrame, pa.Table]:
+    """Sort rows into slices. Return them with their ``SLICE`` and ``PLACE``, and each slice's ``aggregates``.
 
-    Rows that tie are spread by the partition they came from, so a mass of identical rows is split too.
-    The result is checkpointed because Spark samples the slice bounds, and a second evaluation could
-    choose other ones.
+    ``PLACE`` numbers all rows along the order, from 0 and without gaps: every slice numbers its own rows and
+    is then shifted by the sizes of the slices before it. Rows that tie are spread by the partition they came
+    from, so a mass of identical rows is split too.
     """
     ordered = (
         rows.withColumn("_origin", F.spark_partition_id())
@@ -32,63 +35,78 @@ def sorted_slices(rows: DataFrame, order_by: SortOrder) -> DataFrame:
         .sortWithinPartitions(*order_by)
         .drop("_origin")
     )
-    return checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}))
+    # Spark samples the slice bounds, and a second evaluation could choose other ones.
+    sliced = checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}))
+    per_slice = sliced.groupBy(SLICE).agg(F.min(PLACE).alias("first"), F.count("*").alias("size"), *aggregates)
+    summary = per_slice.toArrow().sort_by(SLICE)
+
+    numbers, firsts, sizes = (summary[name].to_pylist() for name in (SLICE, "first", "size"))
+    shifts = {number: start - first for number, first, start in zip(numbers, firsts, accumulate(sizes, initial=0))}
+    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(numbers, default=0) + 1))
+    place = F.expr(f"{PLACE} + array({by_slice})[{SLICE}]")
+    return sliced.withColumn(PLACE, place), summary.drop_columns("first")
 
 
 @dataclass(frozen=True)
 class OrderedLog:
     """The rows of a log in order per entity: a skew-proof ``row_number``, ``lag`` and ``lead``.
 
-    Example::
+    A value to look up may use the log's own columns and ``PLACE``, but not the columns added here::
 
         OrderedLog.of(events, "childid", ["day", "id"]).numbered("rank").with_next("until", F.col("day")).rows
     """
 
-    sliced: DataFrame
     entity: str
-    edges: DataFrame
+    extended: DataFrame
+    at_edges: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, entity: str, order_by: SortOrder) -> "OrderedLog":
         """Sort ``rows``, whose ``entity`` is never null. Rows that tie in ``order_by`` take any order."""
-        sliced = sorted_slices(rows, [entity, *order_by])
-        # Only the first and the last entity of a slice can reach into another: two rows per slice at most.
-        ends = sliced.groupBy(SLICE).agg(F.array(F.min(entity), F.max(entity)).alias("_ends"))
-        return cls(sliced, entity, ends.select(SLICE, F.explode("_ends").alias(entity)))
+        # Only the first and the last entity of a slice can reach into another.
+        ends = F.array(F.min(entity), F.max(entity)).alias("ends")
+        sliced, summary = sorted_slices(rows, [entity, *order_by], ends)
+        edges = rows.sparkSession.createDataFrame(summary).select(SLICE, F.explode("ends").alias(entity))
+        # Windows insist on a shuffle. This one moves each slice whole, where hashing would pile some up.
+        last_slice = max(summary[SLICE].to_pylist(), default=0)
+        kept_apart = sliced.repartitionById(last_slice + 1, SLICE) if last_slice else sliced
+        return cls(entity, kept_apart, sliced.join(F.broadcast(edges), [entity, SLICE], "left_semi"))
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.sliced.drop(SLICE, PLACE)
+        """The rows with ``PLACE`` and the columns added so far."""
+        return self.extended.drop(SLICE)
 
     def numbered(self, name: str) -> "OrderedLog":
         """Add each row's position within its entity, from 1."""
-        earlier_slices = Window.partitionBy(self.entity).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        local = F.row_number().over(self._in_slice())
-        carried = F.sum("_summary").over(earlier_slices)
-        return self._add(name, local, F.count("*"), carried, lambda own, before: own + F.coalesce(before, F.lit(0)))
+        log = self._add(name, F.col(PLACE), F.min, F.min, F.least)
+        return replace(log, extended=log.extended.withColumn(name, F.col(PLACE) - F.col(name) + 1))
 
     def with_previous(self, name: str, value: Column) -> "OrderedLog":
         """Add the nearest non-null ``value`` among the entity's earlier rows."""
-        return self._with_neighbour(name, value, "lag", F.max_by)
+        return self._add(name, value, _nearest("lag"), _outermost(F.max_by), F.coalesce)
 
     def with_next(self, name: str, value: Column) -> "OrderedLog":
         """Add the nearest non-null ``value`` among the entity's later rows."""
-        return self._with_neighbour(name, value, "lead", F.min_by)
+        return self._add(name, value, _nearest("lead"), _outermost(F.min_by), F.coalesce)
 
-    def _with_neighbour(self, name: str, value: Column, offset: str, pick: Callable) -> "OrderedLog":
-        local = F.expr(f"{offset}(`{name}`) IGNORE NULLS").over(self._in_slice())
-        summary = pick(name, F.when(F.col(name).isNotNull(), F.col(PLACE)))
-        carried = F.expr(f"{offset}(_summary) IGNORE NULLS").over(Window.partitionBy(self.entity).orderBy(SLICE))
-        return replace(self, sliced=self.sliced.withColumn(name, value))._add(name, local, summary, carried, F.coalesce)
+    def _add(self, name: str, value: Column, look_up: Callable, summarise: Callable, combine: Callable) -> "OrderedLog":
+        """Apply the window function ``look_up`` to the rows of each slice and to the slices' summaries, and combine."""
+        piece = [self.entity, SLICE]
+        summaries = self.at_edges.withColumn(name, value).groupBy(piece).agg(summarise(name).alias(name))
+        across_slices = look_up(name).over(Window.partitionBy(self.entity).orderBy(SLICE))
+        within_slice = look_up(name).over(Window.partitionBy(piece).orderBy(PLACE))
+        joined = (
+            self.extended.withColumn(name, value)
+            .withColumn(name, within_slice)
+            .join(F.broadcast(summaries.select(*piece, across_slices.alias("_carried"))), piece, "left")
+        )
+        return replace(self, extended=joined.withColumn(name, combine(name, "_carried")).drop("_carried"))
 
-    def _in_slice(self) -> Window:
-        return Window.partitionBy(self.entity, SLICE).orderBy(PLACE)
 
-    def _add(self, name: str, local: Column, summary: Column, carried: Column, combine: Callable) -> "OrderedLog":
-        """Combine a result within each slice with what the summaries of the entity's other slices carry in."""
-        piece = [self.entity, SLICE]
-        at_edges = self.sliced.join(F.broadcast(self.edges), piece, "left_semi")
-        carries = at_edges.groupBy(piece).agg(summary.alias("_summary")).select(*piece, carried.alias("_carried"))
-        joined = self.sliced.withColumn(name, local).join(F.broadcast(carries), piece, "left")
-        return replace(self, sliced=joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried"))
+def _nearest(offset_function: str) -> Callable[[str], Column]:
+    return lambda name: F.expr(f"{offset_function}(`{name}`) IGNORE NULLS")
+
+
+def _outermost(pick: Callable) -> Callable[[str], Column]:
+    return lambda name: pick(name, F.when(F.isnotnull(name), F.col(PLACE)))

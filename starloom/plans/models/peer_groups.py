@@ -36,6 +36,8 @@ def school_peer_groups(
 
     profiles = schools.withColumn("profile", array_to_vector(F.array("mean_score", "pass_rate", F.log1p("incidents"))))
     scaled = StandardScaler(withMean=True, inputCol="profile", outputCol="features").fit(profiles).transform(profiles)
-    models = [KMeans(k=groups, seed=seed, tol=0.01, predictionCol="peer_group").fit(scaled) for seed in range(STARTS)]
+    # Only the row solver copes with fewer distinct schools than groups.
+    k_means = KMeans(k=groups, tol=0.01, solver="row", predictionCol="peer_group")
+    models = [k_means.fit(scaled, {k_means.seed: seed}) for seed in range(STARTS)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(scaled).select(*schools.columns, "peer_group")

@@ -11,11 +11,14 @@ from starloom.operators.intervals import (
     STATUS,
     clip,
     daily_counts,
+    expand_days,
+    intersect_spans,
+    merge_runs,
     split_by_month,
     without_overlap,
 )
 from starloom.plans.staging import employment, enrollment
-from starloom.plans.staging.schools import placed_children, placed_employees
+from starloom.plans.staging.schools import placed_children, placed_employees, school_stays
 from starloom.plans.timelines.capacity import readings_in_force
 from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import Sources
@@ -37,11 +40,7 @@ def monthly_capacity_utilization(spark: SparkSession, source_dir: str, settings:
     """Compare each school's enrolled child-days per month with the capacity in force at the month's end."""
     sources = Sources(spark, source_dir)
     placed = enrollment.enrolled_spans(sources, settings).join(placed_children(sources), "childid")
-    child_days = (
-        split_by_month(placed)
-        .groupBy("school_id", MONTH)
-        .agg(F.sum(days_through(FIRST_DAY, LAST_DAY)).alias("child_days"))
-    )
+    child_days = _days_per_month(placed, "child_days")
     capacities = (
         split_by_month(readings_in_force(sources, settings.report_days))
         .where(F.col(LAST_DAY) == F.last_day(MONTH))
@@ -52,6 +51,43 @@ def monthly_capacity_utilization(spark: SparkSession, source_dir: str, settings:
     return child_days.join(capacities, ["school_id", MONTH], "left").withColumn("utilization", utilization)
 
 
+def over_capacity_periods(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the unbroken periods of the report year in which a school had more enrolled children than places.
+
+    Drop-in children hold no place. Days without a positive capacity in force are not judged.
+    """
+    sources = Sources(spark, source_dir)
+    place_holders = placed_children(sources).where("isdropinonly IS NOT TRUE")
+    enrolled = enrollment.enrolled_spans(sources, settings).join(place_holders, "childid")
+    readings = readings_in_force(sources, settings.report_days).withColumnRenamed("schoolid", "school_id")
+    crowded_days = (
+        daily_counts(enrolled, ["school_id"], "day", {"children": F.lit(True)})
+        .join(expand_days(readings, "day"), ["school_id", "day"])
+        .where("ftecapacity > 0 AND children > ftecapacity")
+        .withColumns({FIRST_DAY: F.col("day"), LAST_DAY: F.col("day")})
+    )
+    figures = (
+        F.count("*").alias("days"),
+        F.max("children").alias("peak_children"),
+        F.max(F.col("children") / F.col("ftecapacity").cast("double")).alias("peak_utilization"),
+    )
+    return merge_runs(crowded_days, ["school_id"], FIRST_DAY, LAST_DAY, F.lit(1), *figures).drop("run")
+
+
+def school_attribution_drift(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count enrolled child-days per school and month twice: by the school attended then, and by the present one.
+
+    The enrollment fact files a child's whole past under its present school. ``drift`` is how many days a
+    school gains or loses through that.
+    """
+    sources = Sources(spark, source_dir)
+    enrolled = enrollment.enrolled_spans(sources, settings)
+    then = _days_per_month(intersect_spans(enrolled, school_stays(sources), "childid"), "child_days_then")
+    now = _days_per_month(enrolled.join(placed_children(sources), "childid"), "child_days_now")
+    both = then.join(now, ["school_id", MONTH], "full").fillna(0)
+    return both.withColumn("drift", F.col("child_days_now") - F.col("child_days_then"))
+
+
 def child_staff_ratio(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the enrolled children per employee for each school and business day of the report year."""
     sources = Sources(spark, source_dir)
@@ -81,3 +117,7 @@ def enrolled_business_days(spark: SparkSession, source_dir: str, settings: Setti
             F.sum(business_days_through(first, last)).cast("int").alias("business_days"),
         )
     )
+
+
+def _days_per_month(spans: DataFrame, name: str) -> DataFrame:
+    return split_by_month(spans).groupBy("school_id", MONTH).agg(F.sum(days_through(FIRST_DAY, LAST_DAY)).alias(name))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import sums_around
-from starloom.operators.ordering import OrderedLog
+from starloom.operators.ordering import PLACE, OrderedLog
 from starloom.plans.staging.incidents import reported_incidents
 from starloom.plans.staging.schools import number_markets
 from starloom.plans.staging.visits import quality_visits
@@ -45,13 +45,13 @@ def failed_visit_followup(spark: SparkSession, source_dir: str, settings: Settin
         .with_next("next_visit", day)
         .with_next("next_pass", F.when(passed, day))
         .numbered("position")
-        .with_previous("last_pass", F.when(passed, F.col("position")))
+        .with_previous("last_pass", F.when(passed, F.col(PLACE)))
     )
     return timeline.rows.where(~passed).select(
         "review_id",
         "school_number",
         "visit_date",
-        (F.col("position") - F.zeroifnull("last_pass")).cast("int").alias("failures_in_row"),
+        F.coalesce(F.col(PLACE) - F.col("last_pass"), "position").cast("int").alias("failures_in_row"),
         F.datediff("next_visit", day).alias("days_to_next_visit"),
         F.datediff("next_pass", day).alias("days_to_pass"),
     )

@@ -1,12 +1,14 @@
 """Schools as the newest extracts show them, and who belongs to which."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
 from starloom.functions.text import fold, parse_integer
+from starloom.operators.intervals import FIRST_DAY, LAST_DAY
 from starloom.operators.joins import salted_join
 from starloom.operators.picks import first_per_key, latest_per_key
-from starloom.sources.tables import Sources
+from starloom.sources.tables import EXTRACT_DATE, Sources
 
 _CHILD_NAMES = {"id": "childid", "schoolid": "school_id"}
 
@@ -48,6 +50,17 @@ def placed_children(sources: Sources) -> DataFrame:
     return sources.last_extract("child_extract").where("schoolid IS NOT NULL").withColumnsRenamed(_CHILD_NAMES)
 
 
+def school_stays(sources: Sources) -> DataFrame:
+    """The spans in which each ``childid`` was listed at a ``school_id``. Its first listing stands for earlier days."""
+    listings = sources.read("child_extract").select("id", EXTRACT_DATE, "schoolid").withColumnsRenamed(_CHILD_NAMES)
+    by_date = Window.partitionBy("childid").orderBy(EXTRACT_DATE)
+    has_moved = ~F.col("school_id").eqNullSafe(F.lag("school_id").over(by_date))
+    arrival = F.when(F.row_number().over(by_date) == 1, BEGINNING_OF_TIME).when(has_moved, F.col(EXTRACT_DATE))
+    departure = F.coalesce(F.date_sub(F.lead(FIRST_DAY).over(by_date), 1), F.lit(END_OF_TIME))
+    arrivals = listings.distinct().withColumn(FIRST_DAY, arrival).where(F.isnotnull(FIRST_DAY))
+    return arrivals.withColumn(LAST_DAY, departure).where("school_id IS NOT NULL").drop(EXTRACT_DATE)
+
+
 def placed_employees(sources: Sources) -> DataFrame:
     """The employees that have a school now: ``employeeid``, ``school_id`` and ``jobtitle``."""
     employees = sources.last_extract("employee_extract").where("schoolid IS NOT NULL")

@@ -35,7 +35,7 @@ CHILD_TYPES = [
 ]
 EMPLOYEE_TYPES = ["HIRE", "hire ", "HIRE", "ACTIVE", "LEAVE", "SEPARATION", "Separation", "CONGÉ", "", None, "y" * 51]
 PROGRAMS = [None, -1, 0, 1, 2, 2, 3, 7, 99]
-CAPACITIES = [None, "0", "-5", "80", "80.004", "80.005", "120.5", "120.5", "9999.9949", "9999.995"]
+CAPACITIES = [None, "0", "-5", "2", "2.004", "2.005", "0.5", "0.5", "9999.9949", "9999.995"]
 DESCRIPTIONS = [None, "", "fell on the slide", "FEVER and cough", 'said "no"\r\nback\\slash\ttab', "é🙂 " * 3000, "?!"]
 SUBJECTS = [
     ("a", "Injury"), ("A", "INJURY "), ("b", "Café"), ("c", "Cafe"), ("d", None), ("e", "t" * 101),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators.ordering import SLICE, OrderedLog, sorted_slices
+from starloom.operators.ordering import PLACE, SLICE, OrderedLog, sorted_slices
 from starloom.operators.picks import first_per_key, latest_per_key
 from tests.support import frame, rows_of
 
@@ -21,24 +21,26 @@ def test_ordered_log_equals_plain_windows_when_an_entity_spans_many_slices(spark
         .numbered("position")
         .with_previous("before", F.col("value"))
         .with_next("after", F.col("value"))
-        .with_next("next_position", F.col("position"))
     )
     window = Window.partitionBy("entity").orderBy(F.desc("step"))
     plain = log.withColumns(
         {
+            PLACE: F.row_number().over(Window.orderBy("entity", F.desc("step"))) - 1,
             "position": F.row_number().over(window),
             "before": F.expr("lag(value) IGNORE NULLS").over(window),
             "after": F.expr("lead(value) IGNORE NULLS").over(window),
         }
-    ).withColumn("next_position", F.lead("position").over(window))
-    assert ordered.sliced.where("entity = 5").select(SLICE).distinct().count() >= 5
+    )
+    assert ordered.extended.where("entity = 5").select(SLICE).distinct().count() >= 5
     assert rows_of(ordered.rows) == rows_of(plain)
+    per_task = ordered.rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") > 0))
+    assert max(size for _, size in rows_of(per_task)) < 1.3 * len(rows) / 8
 
 
 def test_identical_rows_are_spread_and_take_consecutive_positions(spark):
     copies = spark.range(0, 8000, numPartitions=16).select(F.lit(1).alias("entity"), F.lit(0).alias("step"))
-    largest = sorted_slices(copies, ["entity", "step"]).groupBy(SLICE).count().agg(F.max("count")).first()[0]
-    assert largest <= 2000
+    _, slices = sorted_slices(copies, ["entity", "step"])
+    assert max(slices["size"].to_pylist()) <= 2000
     positions = rows_of(OrderedLog.of(copies, "entity", ["step"]).numbered("position").rows, "position")
     assert positions == [(position,) for position in range(1, 8001)]
 

@@ -1,5 +1,7 @@
 """The models on data they have not seen, and proof that they cannot see it."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,15 @@ def test_peer_groups_explain_most_of_the_spread(spark, data_dir, scale):
     assert (within_groups**2).sum().sum() <= 0.5 * (profile**2).sum().sum()
 
 
+@pytest.mark.parametrize("scores", [[90], [90, 90, 90, 40, 40]])
+def test_peer_groups_cope_with_fewer_distinct_schools_than_groups(spark, tmp_path, scores):
+    visited = moment("2019-01-01")
+    reviews = [(key, 1, str(key), visited, True, "Passed", Decimal(score)) for key, score in enumerate(scores)]
+    schools = jobs.school_peer_groups(spark, write_sources(tmp_path, review=reviews))
+    pairs = set(rows_of(schools, "mean_score", "peer_group"))
+    assert len(pairs) == len({group for _, group in pairs}) == len(set(scores))
+
+
 def predictions(spark, folder, job, columns, **changed_tables):
     rows = rows_of(job(spark, write_sources(folder, **{**awkward_tables(seed=1), **changed_tables})), *columns)
     return {row[:-1]: row[-1] for row in rows}

@@ -6,7 +6,7 @@ import pytest
 
 from starloom import jobs
 from starloom.crosscheck import crosscheck_sql, statements
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sql_table
 
 EXACT = [name for name in jobs.__all__ if name in statements()]
 
@@ -68,6 +68,10 @@ def test_job_matches_sql(comparisons, name):
     comparisons[name].result()
 
 
+def test_the_awkward_tables_give_every_job_something_to_find(awkward_dir):
+    assert [name for name in statements() if not sql_table(awkward_dir, crosscheck_sql(name)).num_rows] == []
+
+
 @pytest.mark.parametrize(
     "name", ["approx_active_children", "duplicate_person_clusters", "event_preview", "program_graduation_odds"]
 )
