@@ -6,14 +6,18 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from starloom import jobs
 from starloom.plans.loads.star import LOADS, undo_load
+from starloom.plans.loads.views import offer_views
 from starloom.session import build_session
 from starloom.settings import Settings
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.feeds import Pace
 
 _TABLES = {table.name: table for table in LOADS}
+_OUTPUT_HELP = "write the whole result to this new Parquet folder instead of showing its first rows"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,13 +36,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs.__all__, metavar="JOB")
     run.add_argument("--source", required=True, help="folder of the source tables")
     run.add_argument("--warehouse", help="folder of the warehouse; a new one in the checkpoint folder by default")
-    run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    run.add_argument("--output", help=_OUTPUT_HELP)
     run.add_argument("--run-date", type=date.fromisoformat, help="the day the warehouse describes")
     run.add_argument("--report-year", type=int, help="the year of the daily snapshots and yearly reports")
     run.add_argument("--corrected-history", action="store_true", default=None, help="use the corrected type-2 rules")
     run.add_argument("--fact-versions", choices=("all", "current"), help="dimension versions that facts are keyed to")
     run.add_argument("--interval", help="keep a stream running and look for files this often, such as '1 minute'")
 
+    sql = commands.add_parser("sql", help="query the star schema with Spark SQL")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", required=True)
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+
     history = commands.add_parser("history", help="show the newest batches")
     history.set_defaults(command=_history)
     history.add_argument("--warehouse", required=True)
@@ -73,9 +83,18 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in options.items() if value}
     if unused := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {', '.join(sorted(unused))}")
-    result = job(build_session(), arguments.source, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _present(job(build_session(), arguments.source, **options), arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    offer_views(Warehouse(spark, arguments.warehouse))
+    _present(spark.sql(arguments.statement), arguments.output)
+
+
+def _present(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         for seed in count():
             leaders, _ = scratch.save(_leaders(graph, seed))
             passes.append(leaders)
-            graph, size = scratch.save(_contract(graph, leaders))
+            graph, size = scratch.save(_shrink(graph, leaders))
             if size["row_count"] == 0:
                 break
 
@@ -58,7 +58,7 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("leader"))
 
 
-def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
+def _shrink(graph: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace both ends of every link by their leaders."""
     links = graph
     for end in ("a", "b"):

@@ -62,7 +62,7 @@ def fill_incident_fact(run: Run, batch: Batch) -> None:
         return rows.withColumnsRenamed({"createdon": "incident_date", "description": "incident_desc"})
 
     cases = run.sources.read("incident").where(run.settings.incident_days.holds("createdon"))
-    _refresh_transactions(batch, judge_incidents(run, cases), keyed)
+    refresh_transaction_fact(batch, screen_incidents(run, cases), keyed)
 
 
 def fill_site_visit_fact(run: Run, batch: Batch) -> None:
@@ -76,10 +76,11 @@ def fill_site_visit_fact(run: Run, batch: Batch) -> None:
 
     reviews = quality_reviews(run.sources.read("review"), run.settings).dropDuplicates(["review_id"])
     checked = reviews.withColumn(REJECT_REASON, F.when(F.isnull("school_number"), BAD_NUMBER))
-    _refresh_transactions(batch, reject_key_clashes(checked, "review_id", ["school_number", "visit_date"]), keyed)
+    screened = reject_key_clashes(checked, "review_id", ["school_number", "visit_date"])
+    refresh_transaction_fact(batch, screened, keyed)
 
 
-def judge_incidents(run: Run, cases: DataFrame) -> DataFrame:
+def screen_incidents(run: Run, cases: DataFrame) -> DataFrame:
     """Each case once, with its number of ``school_versions``, its ``incident_type_sk`` and any ``reject_reason``.
 
     A school version has one number, so cases that clash on the fact's key already clash on the number.
@@ -112,9 +113,10 @@ def with_incident_type_key(run: Run, cases: DataFrame) -> DataFrame:
     return _with_label_key(run, typed, "incident_type", schema.DIM_INCIDENT_TYPE, keep_unmatched=True)
 
 
-def _refresh_transactions(batch: Batch, judged: DataFrame, keyed: Callable[[DataFrame], DataFrame]) -> None:
+def refresh_transaction_fact(batch: Batch, screened: DataFrame, keyed: Callable[[DataFrame], DataFrame]) -> None:
+    """Quarantine the transactions with a ``reject_reason``, and replace the fact with the others once ``keyed``."""
     accepted = F.col(REJECT_REASON).isNull()
-    staged, _ = batch.scratch.save(judged)
+    staged, _ = batch.scratch.save(screened)
     batch.quarantine(staged.where(~accepted))
     batch.refresh(keyed(staged.where(accepted)))
 

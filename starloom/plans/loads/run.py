@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.versions import current_rows, known_members
+from starloom.operators.versions import known_members
 from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import Sources
 from starloom.storage.table import Table
@@ -36,10 +36,6 @@ class Run:
         """A stored dimension without its unknown member."""
         return known_members(self.warehouse.read(dimension, as_of), dimension.sk)
 
-    def offer_current_view(self, dimension: Table) -> None:
-        """Offer a dimension's open versions, with the unknown member, as the SQL view ``<table>_cur``."""
-        current_rows(self.warehouse.read(dimension)).createOrReplaceTempView(f"{dimension.name}_cur")
-
     def pending_extracts(self, table: Table, source: str) -> list[date]:
         """The dates of the ``source`` extracts that ``table`` has not taken in yet, ascending."""
         return unmerged_dates(self.warehouse, table, self.sources.extract_dates(source))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from starloom.plans import schema
 from starloom.plans.loads import facts, lookups, versioned
 from starloom.plans.loads.run import Run
+from starloom.plans.loads.views import offer_current_view
 from starloom.settings import Settings
 from starloom.storage.table import Table
 from starloom.storage.warehouse import Batch, Warehouse
@@ -95,7 +96,7 @@ def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
         for outcome in outcomes.values():
             outcome.result()
         if table in schema.VERSIONED_DIMENSIONS:
-            run.offer_current_view(table)
+            offer_current_view(run.warehouse, table)
     return run
 
 
@@ -119,7 +120,10 @@ def undo_load(warehouse: Warehouse, table: Table) -> int:
         for built in warehouse.loads_of(dependent):
             if built.batch_sk > newest.batch_sk and LOADS[dependent].sees(newest.as_of, built.as_of):
                 raise BatchInUseError(f"batch {built.batch_sk} of {dependent.name} builds on it; undo that first")
-    return warehouse.undo(table)
+    undone = warehouse.undo(table)
+    if table in schema.VERSIONED_DIMENSIONS:
+        offer_current_view(warehouse, table)
+    return undone
 
 
 def _due_days(run: Run, table: Table, resume: bool) -> list[date]:

@@ -113,5 +113,4 @@ def dimension_batch_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
     reopened = Run.open(spark, source_dir, run.warehouse.root)
     if reopened.warehouse.loads_of(DIM_PERSON):
         undo_load(reopened.warehouse, DIM_PERSON)
-    reopened.offer_current_view(DIM_PERSON)
     return stored_rows(reopened, DIM_PERSON, *VALIDITY, *BATCH_KEYS)

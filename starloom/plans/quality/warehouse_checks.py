@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold
 from starloom.operators.facts import KEY_CLASH
 from starloom.operators.versions import is_open
-from starloom.plans.loads.facts import judge_incidents, keyed_versions, school_version_counts
+from starloom.plans.loads.facts import keyed_versions, school_version_counts, screen_incidents
 from starloom.plans.loads.star import open_loaded
 from starloom.plans.schema import DIM_CHILD, DIM_INCIDENT_TYPE, DIM_PERSON, DIM_SCHOOL
 from starloom.plans.staging.incidents import BAD_NUMBER, NO_SCHOOL, NO_TYPE, OUT_OF_WINDOW
@@ -61,7 +61,7 @@ def incident_load_reconciliation(
     """Account for every source incident: loaded into the fact, or lost at which rule."""
     run = open_loaded(spark, source_dir, warehouse_dir, settings, [DIM_SCHOOL, DIM_INCIDENT_TYPE])
     cases = run.sources.read("incident")
-    judged = judge_incidents(run, cases).select(
+    screened = screen_incidents(run, cases).select(
         F.coalesce(REJECT_REASON, F.lit(LOADED)).alias("outcome"),
         F.lit(1).alias("source_rows"),
         F.when(F.isnull(REJECT_REASON), F.col("school_versions")).otherwise(0).alias("fact_rows"),
@@ -69,7 +69,7 @@ def incident_load_reconciliation(
     repeats = cases.agg(F.lit(REPEAT), F.count("*") - F.count_distinct("incidentid"), F.lit(0))
     every_outcome = spark.range(1).select(F.explode(F.lit(list(INCIDENT_OUTCOMES))), F.lit(0), F.lit(0))
     return (
-        judged.union(repeats)
+        screened.union(repeats)
         .union(every_outcome)
         .groupBy("outcome")
         .agg(F.sum("source_rows").alias("source_rows"), F.sum("fact_rows").alias("fact_rows"))

@@ -54,7 +54,7 @@ def monthly_capacity_utilization(spark: SparkSession, source_dir: str, settings:
 def over_capacity_periods(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the unbroken periods of the report year in which a school had more enrolled children than places.
 
-    Drop-in children hold no place. Days without a positive capacity in force are not judged.
+    Drop-in children hold no place. Days without a positive capacity in force do not count.
     """
     sources = Sources(spark, source_dir)
     place_holders = placed_children(sources).where("isdropinonly IS NOT TRUE")

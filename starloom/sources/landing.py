@@ -46,9 +46,9 @@ def land_incident_export(warehouse: Warehouse, export_dir: str, as_of: date) ->
         lines, counts = batch.scratch.save(export, unreadable=F.count_if(~readable))
         landed = (read(STAGED_CASES), read(REJECTED_CASES))
         cases = first_arrivals(lines.where(readable), "incidentid", batch.scratch, *landed)
-        judged = cases.withColumn(REJECT_REASON, reason)
-        batch.inserted = batch.append(STAGED_CASES, judged.where(F.isnull(REJECT_REASON)))
-        batch.rejected = batch.append(REJECTED_CASES, judged.where(F.isnotnull(REJECT_REASON)))
+        screened = cases.withColumn(REJECT_REASON, reason)
+        batch.inserted = batch.append(STAGED_CASES, screened.where(F.isnull(REJECT_REASON)))
+        batch.rejected = batch.append(REJECTED_CASES, screened.where(F.isnotnull(REJECT_REASON)))
         if counts["unreadable"]:
             text = F.coalesce(MALFORMED_LINE, as_json("*")).alias(MALFORMED_LINE)
             unreadable = lines.where(~readable).select(text).subtract(read(UNREADABLE_LINES))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.storage.folders import Folder
 from starloom.storage.table import UNKNOWN_KEY
 
+AUDIT_TABLE = "dim_batch_audit"
 RUNNING, SUCCEEDED, FAILED = "R", "S", "F"
 MESSAGE_LENGTH = 500
 

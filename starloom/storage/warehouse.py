@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import as_json
-from starloom.storage.audit import AuditLog, BatchRecord
+from starloom.storage.audit import AUDIT_TABLE, AuditLog, BatchRecord
 from starloom.storage.folders import Folder
 from starloom.storage.scratch import Scratch, shared_folder, write_measured
 from starloom.storage.table import LOGIN_LENGTH, REJECT_REASON, Lineage, Table
@@ -36,7 +36,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else f"{shared_folder(spark)}/warehouse-{uuid4().hex}"
         self.user = login_without_domain(spark.sparkContext.sparkUser())
-        self.audit = AuditLog(spark, f"{self.root}/dim_batch_audit")
+        self.audit = AuditLog(spark, f"{self.root}/{AUDIT_TABLE}")
 
     def read(self, table: Table, as_of: date | None = None) -> DataFrame:
         """The table as it is now, or as the batches for days up to ``as_of`` left it."""

@@ -3,4 +3,5 @@
 No job sets a watermark, because events are entered weeks late and none may be dropped. What must be
 remembered per event therefore lives in Parquet tables; Spark's state store only holds one aggregate per key.
 Each job takes in what has arrived, stops, and returns its table. Run again on the same warehouse, it resumes.
+Rows are filtered once, when they arrive, so a stream must keep its ``Settings`` for the life of its table.
 """

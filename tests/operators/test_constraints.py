@@ -55,8 +55,8 @@ def test_a_code_that_is_already_stored_is_an_error(spark):
 
 def test_only_accepted_rows_clash(spark):
     rows = [(1, 1, None), (2, 1, None), (3, 1, "odd"), (4, 2, None), (5, 2, "odd")]
-    judged = reject_key_clashes(frame(spark, "id int, key int, reject_reason string", rows), "id", ["key"])
-    reasons = dict(rows_of(judged, "id", "reject_reason"))
+    screened = reject_key_clashes(frame(spark, "id int, key int, reject_reason string", rows), "id", ["key"])
+    reasons = dict(rows_of(screened, "id", "reject_reason"))
     assert reasons == {1: "key_clash", 2: "key_clash", 3: "odd", 4: None, 5: "odd"}
 
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from starloom import jobs
@@ -10,13 +13,22 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == jobs.__all__
 
 
-def test_a_load_can_be_run_inspected_and_undone(spark, tmp_path, capsys):
+def test_the_catalogue_names_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- \*\*(\w+)\*\*", catalogue, re.MULTILINE)) == jobs.__all__
+
+
+def test_a_load_can_be_run_queried_and_undone(spark, tmp_path, capsys):
     source_dir = write_sources(tmp_path / "sources", review_form=[(1, "Quality")])
     warehouse, output = ["--warehouse", str(tmp_path / "warehouse")], str(tmp_path / "output")
     options = ["--source", source_dir, "--run-date", "2021-03-04", "--output", output]
     main(["run", "load_dim_site_visit_type", *warehouse, *options])
     assert rows_of(spark.read.parquet(output)) == [(-1, "DEFAULT SITE VISIT TYPE"), (0, "Quality")]
 
+    statement = "SELECT upper(site_visit_type_name) FROM dim_site_visit_type UNION SELECT last_name FROM dim_person_cur"
+    main(["sql", statement, *warehouse])
+    assert {"QUALITY", "DEFAULT PERSON"} <= {cell.strip() for cell in capsys.readouterr().out.split("|")}
+
     main(["undo", "dim_site_visit_type", *warehouse])
     main(["history", *warehouse])
     main(["obsolete", *warehouse])

@@ -5,7 +5,7 @@ import pytest
 
 from starloom.plans.loads.run import Run
 from starloom.plans.loads.star import load_tables
-from starloom.plans.schema import DIM_SITE_VISIT_TYPE
+from starloom.plans.schema import DIM_PERSON, DIM_SITE_VISIT_TYPE
 from starloom.sources.landing import REJECTED_CASES, STAGED_CASES, UNREADABLE_LINES, land_incident_export
 from starloom.sources.remote import RemoteTable, SourceChangedError, extract_remote_tables, staging_table
 from starloom.sources.tables import SCHEMAS, Sources
@@ -67,6 +67,18 @@ def test_remote_tables_are_copied_exactly_and_can_feed_the_loads(spark, database
     assert run.members(DIM_SITE_VISIT_TYPE).count() == 4
 
 
+def test_nightly_copies_of_a_live_table_build_its_history(spark, database, empty_dir):
+    warehouse, remotes = Warehouse(spark), {"person_extract": RemoteTable(database, "person")}
+    for today, name in ((day("2020-02-05"), "Lee"), (TODAY, "Kim")):
+        live = frame(spark, SCHEMAS["person_extract"], [(1, None, "Ana", name, None)]).drop("extract_date")
+        live.write.jdbc(database, "person", mode="overwrite")
+        extract_remote_tables(warehouse, remotes, today)
+        staged = {"person_extract": warehouse.read(staging_table("person_extract"))}
+        run = load_tables(Run(Sources(spark, empty_dir, staged), warehouse), [DIM_PERSON])
+    history = rows_of(run.members(DIM_PERSON), "last_name", "row_expiration_date")
+    assert history == [("Kim", day("2999-12-31")), ("Lee", day("2020-02-05"))]
+
+
 def test_a_table_that_changes_while_it_is_copied_is_copied_again(spark, database, monkeypatch):
     read, reads = RemoteTable.read, Counter()
 
