@@ -11,6 +11,7 @@ from starloom.operators.constraints import grain_violations
 from starloom.operators.intervals import FIRST_DAY, LAST_DAY, MONTH, clip, expand_days, split_by_month
 from starloom.operators.joins import salted_join
 from starloom.session import shuffle_partitions
+from starloom.storage.scratch import Scratch
 from starloom.storage.table import REJECT_REASON
 
 KEY_CLASH = "key_clash"
@@ -40,10 +41,14 @@ def deal_by_month(rows: DataFrame, days: DayRange, entity: str) -> DataFrame:
     return rows.repartitionById(months * tasks_per_month, task)
 
 
-def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str]) -> DataFrame:
-    """Give the ``reject_reason`` ``key_clash`` to all accepted transactions that share their grain with another."""
-    accepted = F.col(REJECT_REASON).isNull()
-    clashes = grain_violations(transactions.where(accepted), grain)
-    reason = F.coalesce(REJECT_REASON, F.when(F.col("records").isNotNull(), KEY_CLASH))
-    flagged = salted_join(transactions, clashes, grain, "left", spread_by=row_id)
+def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Give the ``reject_reason`` ``key_clash`` to all accepted transactions that share their grain with another.
+
+    The transactions are computed once. Clashes are found from the grain columns alone, and while they are
+    few the wide rows do not shuffle. The result can be read for as long as ``scratch`` is open.
+    """
+    staged, _ = scratch.save(transactions)
+    clashes, _ = scratch.save(grain_violations(staged.where(F.isnull(REJECT_REASON)), grain))
+    reason = F.coalesce(REJECT_REASON, F.when(F.isnotnull("records"), KEY_CLASH))
+    flagged = salted_join(staged, clashes, grain, "left", spread_by=row_id)
     return flagged.withColumn(REJECT_REASON, reason).drop("records")

@@ -22,6 +22,7 @@ from starloom.plans.staging.incidents import BAD_NUMBER, mismatch_reason, with_i
 from starloom.plans.staging.schools import children_with, school_numbers
 from starloom.plans.staging.visits import quality_reviews
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import Scratch
 from starloom.storage.table import REJECT_REASON, Table
 from starloom.storage.warehouse import Batch
 
@@ -62,7 +63,7 @@ def fill_incident_fact(run: Run, batch: Batch) -> None:
         return rows.withColumnsRenamed({"createdon": "incident_date", "description": "incident_desc"})
 
     cases = run.sources.read("incident").where(run.settings.incident_days.holds("createdon"))
-    refresh_transaction_fact(batch, screen_incidents(run, cases), keyed)
+    refresh_transaction_fact(batch, screen_incidents(run, cases, batch.scratch), keyed)
 
 
 def fill_site_visit_fact(run: Run, batch: Batch) -> None:
@@ -76,11 +77,11 @@ def fill_site_visit_fact(run: Run, batch: Batch) -> None:
 
     reviews = quality_reviews(run.sources.read("review"), run.settings).dropDuplicates(["review_id"])
     checked = reviews.withColumn(REJECT_REASON, F.when(F.isnull("school_number"), BAD_NUMBER))
-    screened = reject_key_clashes(checked, "review_id", ["school_number", "visit_date"])
+    screened = reject_key_clashes(checked, "review_id", ["school_number", "visit_date"], batch.scratch)
     refresh_transaction_fact(batch, screened, keyed)
 
 
-def screen_incidents(run: Run, cases: DataFrame) -> DataFrame:
+def screen_incidents(run: Run, cases: DataFrame, scratch: Scratch) -> DataFrame:
     """Each case once, with its number of ``school_versions``, its ``incident_type_sk`` and any ``reject_reason``.
 
     A school version has one number, so cases that clash on the fact's key already clash on the number.
@@ -94,7 +95,7 @@ def screen_incidents(run: Run, cases: DataFrame) -> DataFrame:
     checked = with_incident_type_key(run, matched).withColumn(
         REJECT_REASON, mismatch_reason("school_versions", "incident_type_sk", run.settings)
     )
-    return reject_key_clashes(checked, "incidentid", ["school_number", "incident_type_sk", "createdon"])
+    return reject_key_clashes(checked, "incidentid", ["school_number", "incident_type_sk", "createdon"], scratch)
 
 
 def school_version_counts(run: Run) -> DataFrame:
@@ -116,9 +117,8 @@ def with_incident_type_key(run: Run, cases: DataFrame) -> DataFrame:
 def refresh_transaction_fact(batch: Batch, screened: DataFrame, keyed: Callable[[DataFrame], DataFrame]) -> None:
     """Quarantine the transactions with a ``reject_reason``, and replace the fact with the others once ``keyed``."""
     accepted = F.col(REJECT_REASON).isNull()
-    staged, _ = batch.scratch.save(screened)
-    batch.quarantine(staged.where(~accepted))
-    batch.refresh(keyed(staged.where(accepted)))
+    batch.quarantine(screened.where(~accepted))
+    batch.refresh(keyed(screened.where(accepted)))
 
 
 def _with_member_versions(run: Run, spans: DataFrame, dimension: Table, on: tuple[str, str]) -> DataFrame:

@@ -72,7 +72,8 @@ def apply_late_events(run: Run, arrivals: DataFrame) -> DataFrame:
     warehouse = run.warehouse
     with warehouse.batch(ENROLLMENT_DAYS, run.settings.run_date, step="late events") as batch:
         children, _ = batch.scratch.save(arrivals.select("childid").distinct())
-        events = salted_join(enrollment.all_events(run.sources, run.settings), children, ["childid"], "left_semi")
+        log = enrollment.all_events(run.sources, run.settings)
+        events = salted_join(log.distinct(), children, ["childid"], "left_semi", profile=log)
         spans = enrollment.snapshot_spans(events, run.settings)
         restated, counts = batch.scratch.save(
             restate(warehouse.read(ENROLLMENT_DAYS), spans, _CHILD_STATUS, "status_date", scope=children),

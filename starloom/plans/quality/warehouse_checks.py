@@ -13,6 +13,7 @@ from starloom.plans.staging.incidents import BAD_NUMBER, NO_SCHOOL, NO_TYPE, OUT
 from starloom.plans.staging.people import persons
 from starloom.plans.staging.schools import children_with, schools_with
 from starloom.settings import DEFAULTS, Settings
+from starloom.storage.scratch import Scratch, checkpoint
 from starloom.storage.table import EFFECTIVE, EXPIRATION, REJECT_REASON
 
 REPEAT, LOADED = "repeat", "loaded"
@@ -60,19 +61,20 @@ def incident_load_reconciliation(
 ) -> DataFrame:
     """Account for every source incident: loaded into the fact, or lost at which rule."""
     run = open_loaded(spark, source_dir, warehouse_dir, settings, [DIM_SCHOOL, DIM_INCIDENT_TYPE])
-    cases = run.sources.read("incident")
-    screened = screen_incidents(run, cases).select(
-        F.coalesce(REJECT_REASON, F.lit(LOADED)).alias("outcome"),
-        F.lit(1).alias("source_rows"),
-        F.when(F.isnull(REJECT_REASON), F.col("school_versions")).otherwise(0).alias("fact_rows"),
-    )
-    repeats = cases.agg(F.lit(REPEAT), F.count("*") - F.count_distinct("incidentid"), F.lit(0))
-    every_outcome = spark.range(1).select(F.explode(F.lit(list(INCIDENT_OUTCOMES))), F.lit(0), F.lit(0))
+    cases = run.sources.read("incident").drop("description")
+    fact_rows = F.sum(F.when(F.isnull(REJECT_REASON), F.col("school_versions")))
+    with Scratch(spark) as scratch:
+        first_copies = checkpoint(
+            screen_incidents(run, cases, scratch)
+            .groupBy(F.coalesce(REJECT_REASON, F.lit(LOADED)).alias("outcome"))
+            .agg(F.count("*").alias("source_rows"), fact_rows.alias("fact_rows"))
+        )
+    repeats = cases.agg(F.count("*")).scalar() - first_copies.agg(F.sum("source_rows")).scalar()
+    every_outcome = spark.range(1).select(F.explode(F.lit(list(INCIDENT_OUTCOMES))).alias("outcome"))
     return (
-        screened.union(repeats)
-        .union(every_outcome)
-        .groupBy("outcome")
-        .agg(F.sum("source_rows").alias("source_rows"), F.sum("fact_rows").alias("fact_rows"))
+        every_outcome.join(first_copies, "outcome", "left")
+        .withColumn("source_rows", F.when(F.col("outcome") == REPEAT, repeats).otherwise(F.col("source_rows")))
+        .fillna(0)
     )
 
 

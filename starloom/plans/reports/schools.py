@@ -116,10 +116,12 @@ def school_transfer_networks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _status_days(run: Run, fact: Table, statuses: Table, wanted: Collection[str]) -> DataFrame:
     """A daily fact's rows of the report year with a wanted status, the day of the month as a bit in ``days``."""
-    keys = run.warehouse.read(statuses).where(fold(statuses.label).isin(*wanted))
+    labelled = run.warehouse.read(statuses).where(fold(statuses.label).isin(*wanted))
+    # There is one key per wanted status, and as literals they reach the scan of the fact.
+    has_status = F.col(statuses.sk).isin([key for (key,) in labelled.select(statuses.sk).collect()])
     in_year = run.warehouse.read(fact).where(F.col(MONTH).between(*run.settings.report_days))
     day = day_of_date_key(schema.date_key_of(fact))
-    return in_year.join(keys, statuses.sk, "left_semi").withColumn("days", day_bit(day))
+    return in_year.where(has_status).withColumn("days", day_bit(day))
 
 
 def _all_days() -> Column:

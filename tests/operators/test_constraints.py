@@ -12,6 +12,7 @@ from starloom.operators.constraints import (
 )
 from starloom.operators.facts import reject_key_clashes
 from starloom.operators.lookups import code_dimension
+from starloom.storage.scratch import Scratch
 from starloom.storage.table import optional, required
 from tests.support import frame, rows_of
 
@@ -55,8 +56,9 @@ def test_a_code_that_is_already_stored_is_an_error(spark):
 
 def test_only_accepted_rows_clash(spark):
     rows = [(1, 1, None), (2, 1, None), (3, 1, "odd"), (4, 2, None), (5, 2, "odd")]
-    screened = reject_key_clashes(frame(spark, "id int, key int, reject_reason string", rows), "id", ["key"])
-    reasons = dict(rows_of(screened, "id", "reject_reason"))
+    transactions = frame(spark, "id int, key int, reject_reason string", rows)
+    with Scratch(spark) as scratch:
+        reasons = dict(rows_of(reject_key_clashes(transactions, "id", ["key"], scratch), "id", "reject_reason"))
     assert reasons == {1: "key_clash", 2: "key_clash", 3: "odd", 4: None, 5: "odd"}
 
 
