@@ -14,6 +14,11 @@ class Folder:
         self._location = self._to_path(path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a folder at this path."""
         return self._files.exists(self._location) and self._files.getFileStatus(self._location).isDirectory()
@@ -24,13 +29,13 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Add a small file that readers see whole or not at all. An existing file is never replaced."""
         target = self._to_path(self._location, name)
         draft = self._to_path(self._location, f"_{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
