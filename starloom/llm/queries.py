@@ -7,19 +7,36 @@ such as ids and payloads, are reported by their digests.
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.decontamination import contaminated_documents
 from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.files import fresh_folder
+from starloom.llm.language import identify_languages, learn_languages
 from starloom.llm.packing import cut_pieces, place_pieces
+from starloom.llm.secret_scan import BASE_PATTERNS, find_secrets, learn_identifiers
 from starloom.llm.simhash import near_duplicates
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.llm.tokens import Vocabulary
+from starloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from starloom.llm.url_filter import judge_urls
+from starloom.llm.warc import read_pages, write_archives
 
 SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+TOXIC_FROM = 0.3
+
+# The crawl policy: a verdict, a host and the start of a path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:
@@ -61,5 +78,79 @@ def exact_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return exact_duplicates(docs, fresh_folder(spark, "hash-index")).drop("text_hash")
 
 
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents that contain at least half of a benchmark item, with that item and the matching passages."""
+    docs, benchmark = (read_table(spark, corpus_dir, table) for table in ("documents", "benchmark"))
+    return contaminated_documents(docs, benchmark).drop("text_hash")
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The predicted language of every document. A fifth of them is held out from learning, to judge the model by."""
+    docs = read_table(spark, corpus_dir, "documents")
+    held_out = _in_fold(folds=5, fold=0)
+    predictions = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
+    """The classifier of the corpus. A quarter of the labels is held out, to judge it by."""
+    docs, labels = (read_table(spark, corpus_dir, table) for table in ("documents", "labels"))
+    return train_toxicity(docs, labels.where(~_held_out_from_toxicity()))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether that is enough to reject it."""
+    scores = score_toxicity(read_table(spark, corpus_dir, "documents"), toxicity_model(spark, corpus_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out_from_toxicity().alias("held_out"), "score", predicted)
+
+
+def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Archive all pages as WARC, and report each page as it is found through the index and read back."""
+    pages, folder = read_table(spark, corpus_dir, "pages"), fresh_folder(spark, "archives")
+    write_archives(pages, folder)
+    return read_pages(pages, folder).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        *("record_type", "refers_to"),
+    )
+
+
+def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every page, the rule of the crawl policy that fits its URL. A page without one is allowed."""
+    verdicts, hosts, paths = zip(*URL_RULES)
+    rules = spark.createDataFrame(pa.table({"verdict": verdicts, "host": hosts, "path": paths}))
+    return judge_urls(read_table(spark, corpus_dir, "pages"), rules)
+
+
+def document_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every document, how many secrets of each fixed kind it holds, and where all its secrets lie."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(names, ",")
+
+    docs = read_table(spark, corpus_dir, "documents")
+    return find_secrets(docs, learn_identifiers(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(listed(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a row's id falls into a fold. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _held_out_from_toxicity() -> Column:
+    return _in_fold(folds=4, fold=2)
+
+
 def _vocabulary(spark: SparkSession, tokenizer_dir: str | None, name: str, end_id: int) -> Vocabulary:
     return Vocabulary(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), end_id)

@@ -12,6 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
+from starloom.llm.files import CorruptData
 from starloom.llm.tasks import edges_of
 from starloom.llm.tokens import ID_TYPE
 
@@ -25,10 +26,6 @@ _LOWEST_STATE = np.uint64(1 << 32)
 _SEGMENT_HEADER = struct.Struct("<III")
 
 
-class CorruptData(ValueError):
-    """Stored bytes do not match their checksum."""
-
-
 @dataclass(frozen=True)
 class FrequencyTable:
     """For each id, its share of a range whose size is a power of two. Ids that never occur have none."""

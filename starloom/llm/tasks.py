@@ -65,6 +65,13 @@ def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
             yield batch.slice(first, end - first)
 
 
+def rows_in(batches: Batches) -> Iterator[dict[str, Any]]:
+    """The rows one by one, converted a few at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), 256):
+            yield from batch.slice(first, 256).to_pylist()
+
+
 def bounded_groups(items: Iterable[Any], size_of: Callable[[Any], int], limit: int) -> Iterator[list[Any]]:
     """Consecutive items in lists, each closed by the item that takes its size to ``limit``."""
     group, size = [], 0

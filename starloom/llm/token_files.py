@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import rans
 from starloom.llm.documents import doc_id, text_hash, whole_text
-from starloom.llm.files import Draft, read_range
+from starloom.llm.files import CorruptData, Draft, read_range
 from starloom.llm.tasks import (
     Batches,
     Columns,
@@ -33,6 +33,7 @@ from starloom.llm.tasks import (
     bounded_groups,
     edges_of,
     map_batches,
+    rows_in,
     text_slices,
 )
 from starloom.llm.tokens import TOKENISED_BYTES, Vocabulary
@@ -111,10 +112,9 @@ def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int]
 
     def decode_blocks(batches: Batches) -> Iterator[Columns]:
         table_of = lru_cache(maxsize=1)(lambda file, length: _read_table(read_range(data_uri, file, 0, length)))
-        for batch in batches:
-            for block in batch.to_pylist():
-                stored = read_range(data_uri, block["file"], block["offset"], block["length"])
-                yield from _read_block(stored, table_of(block["file"], block["header_length"]), block["start"], between)
+        for block in rows_in(batches):
+            stored = read_range(data_uri, block["file"], block["offset"], block["length"])
+            yield from _read_block(stored, table_of(block["file"], block["header_length"]), block["start"], between)
 
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
     if between:
@@ -142,7 +142,7 @@ def _write_file(data_uri: str, blocks: list[_Block], start: int) -> Columns:
 
 def _read_table(header: bytes) -> rans.FrequencyTable:
     if not header.startswith(MAGIC):
-        raise rans.CorruptData("this is not a token file")
+        raise CorruptData("this is not a token file")
     return rans.FrequencyTable.from_bytes(*_unframe(header[len(MAGIC) :]))
 
 
@@ -181,7 +181,7 @@ def _unframe(stored: bytes) -> list[bytes]:
         position += _FRAME.size + length
         contents.append(stored[position - length : position])
         if zlib.crc32(contents[-1]) != checksum:
-            raise rans.CorruptData("a frame does not match its checksum")
+            raise CorruptData("a frame does not match its checksum")
     if not contents or position != len(stored):
-        raise rans.CorruptData("a frame is cut short")
+        raise CorruptData("a frame is cut short")
     return contents
