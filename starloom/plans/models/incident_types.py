@@ -1,20 +1,15 @@
 """Suggesting a type for an incident from its description."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
+from starloom.operators.bayes import classify_words
 from starloom.plans.staging.incidents import with_incident_type
 from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import Sources
-from starloom.storage.scratch import checkpoint
+from starloom.storage.scratch import Scratch, checkpoint
 
-# The model has a weight per type for each of the most common words, so its size does not grow with the data.
-VOCABULARY_SIZE = 2**16
 WORD_SMOOTHING = 0.2
 
 # A run of letters and digits. A description without any counts as one word, so every case has a feature.
@@ -37,23 +32,11 @@ def classify_incident_type(spark: SparkSession, source_dir: str, settings: Setti
         .select("incidentid", "subjectid", "createdon", words.alias("words"))
         .dropDuplicates(["incidentid"])
     )
-    cases = checkpoint(
-        with_incident_type(described, sources, "left")
-        .withColumnRenamed("incident_type", "known_type")
-        .select("incidentid", "known_type", "words", F.coalesce(is_example, F.lit(False)).alias("is_example"))
-    )
-    examples, others = cases.where("is_example"), cases.where("NOT is_example")
-    if examples.isEmpty():
-        return others.selectExpr(
-            "incidentid", "known_type", "CAST(NULL AS string) AS predicted_type", "CAST(NULL AS double) AS confidence"
-        )
-
-    types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=WORD_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
-    ]
-    model = Pipeline(stages=stages).fit(types.transform(examples))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(others).select("incidentid", "known_type", "predicted_type", confidence.alias("confidence"))
+    typed = with_incident_type(described, sources, "left").withColumnRenamed("incident_type", "known_type")
+    with Scratch(spark) as scratch:
+        cases, _ = scratch.save(typed.select("incidentid", "known_type", "words", is_example.alias("is_example")))
+        examples = cases.where("is_example").withColumnRenamed("known_type", "label")
+        others = cases.where("is_example IS NOT TRUE")
+        guesses = classify_words(examples, others, "incidentid", WORD_SMOOTHING, scratch)
+        suggestions = guesses.toDF("incidentid", "predicted_type", "confidence")
+        return checkpoint(others.select("incidentid", "known_type").join(suggestions, "incidentid", "left"))

@@ -15,7 +15,6 @@ UNKNOWN_KEY = -1
 EFFECTIVE = "row_effective_date"
 EXPIRATION = "row_expiration_date"
 REJECT_REASON = "reject_reason"
-LOGIN_LENGTH = 25
 
 # The lineage of every unknown member: always valid, and written by no user, system or batch.
 _UNKNOWN_LINEAGE = {
@@ -48,7 +47,7 @@ def lineage_columns(validity: DataType | None = None) -> tuple[StructField, ...]
     return (
         required(EFFECTIVE, validity or DateType()),
         required(EXPIRATION, validity or DateType()),
-        required("last_update_user", VarcharType(LOGIN_LENGTH)),
+        required("last_update_user", StringType()),
         required("src_system_code", VarcharType(15)),
         required("insert_batch_sk", LongType()),
         required("update_batch_sk", LongType()),

@@ -18,7 +18,7 @@ from starloom.functions.text import as_json
 from starloom.storage.audit import AUDIT_TABLE, AuditLog, BatchRecord
 from starloom.storage.folders import Folder
 from starloom.storage.scratch import Scratch, shared_folder, write_measured
-from starloom.storage.table import LOGIN_LENGTH, REJECT_REASON, Lineage, Table
+from starloom.storage.table import REJECT_REASON, Lineage, Table
 
 BATCH_SK = "batch_sk"
 
@@ -197,8 +197,8 @@ class Batch:
 
 
 def login_without_domain(login: str) -> str:
-    """``DOMAIN\\name`` or ``name@REALM`` as ``name``, cut to the width of the lineage column."""
-    return login.rpartition("\\")[2].partition("@")[0][:LOGIN_LENGTH]
+    """``DOMAIN\\name`` or ``name@REALM`` as ``name``."""
+    return login.rpartition("\\")[2].partition("@")[0]
 
 
 def _newest_batch_per_key(rows: DataFrame, table: Table) -> DataFrame:

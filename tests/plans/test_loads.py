@@ -273,3 +273,10 @@ def test_a_failed_load_holds_back_only_the_tables_that_need_it(spark, tmp_path):
         ("dim_school", "S"),
         ("dim_school_market", "S"),
     ]
+
+
+def test_a_long_login_is_stored_whole(spark, empty_dir, monkeypatch):
+    # A made-up login.
+    monkeypatch.setattr(type(spark.sparkContext), "sparkUser", lambda _: "EXAMPLE\\" + "x" * 40)
+    loaded = load_tables(Run.open(spark, empty_dir), [schema.DIM_PROGRAM])
+    assert rows_of(loaded.members(schema.DIM_PROGRAM).select("last_update_user").distinct()) == [("x" * 40,)]

@@ -120,3 +120,20 @@ def test_classification_needs_no_words_and_ignores_case(spark, tmp_path, example
 def test_a_single_outcome_gives_a_smoothed_constant(spark):
     rows = frame(spark, "x double, failed boolean", [(1.0, False), (2.0, False)])
     assert rows_of(rows, fit_probability(rows, "failed", [F.col("x")])) == [(0.25,), (0.25,)]
+
+
+def test_a_rare_word_decides_among_any_number_of_common_ones(spark, tmp_path):
+    # Made-up cases that differ in a single word.
+    shared = " ".join(f"w{number}" for number in range(66_000))
+    described = [("a", "2018", f"{shared} bruise"), ("b", "2018", f"{shared} fever")]
+    described += [(None, "2019", text) for text in ("w1 Bruise", "fever w2", "unheard of")]
+    source_dir = write_sources(
+        tmp_path,
+        incident_subject=[("a", "Injury"), ("b", "Illness")],
+        incident=[(n, "1", subject, moment(f"{year}-06-01"), text) for n, (subject, year, text) in enumerate(described)],
+    )
+    assert rows_of(jobs.classify_incident_type(spark, source_dir), "incidentid", "predicted_type", "confidence") == [
+        (2, "injury", pytest.approx(1.2 / 1.4)),
+        (3, "illness", pytest.approx(1.2 / 1.4)),
+        (4, "illness", 0.5),
+    ]
