@@ -14,11 +14,16 @@ from starloom.plans.loads.entry_points import (
     load_dim_site_visit_type,
     load_employment_fact,
     load_enrollment_fact,
+    load_enrollment_fact_current,
     load_incident_fact,
     load_site_visit_fact,
     warehouse_full_load,
+    warehouse_next_day_load,
 )
+from starloom.plans.loads.milestones import load_child_milestone_fact
+from starloom.plans.maintenance.erasure import erase_departed_persons
 from starloom.plans.maintenance.event_keys import assign_event_keys
+from starloom.plans.maintenance.failure_drill import warehouse_failure_audit
 from starloom.plans.maintenance.late_extracts import late_extract_repair
 from starloom.plans.maintenance.person_history import (
     batch_history,
@@ -117,6 +122,7 @@ __all__ = [
     "enrollment_late_event_refresh",
     "enrollment_spells",
     "enrollment_status_intervals",
+    "erase_departed_persons",
     "event_lateness_profile",
     "event_preview",
     "event_school_as_of",
@@ -133,6 +139,7 @@ __all__ = [
     "label_spelling_variants",
     "late_extract_repair",
     "latest_school_capacity",
+    "load_child_milestone_fact",
     "load_dim_child",
     "load_dim_date",
     "load_dim_employment_status",
@@ -146,6 +153,7 @@ __all__ = [
     "load_dim_site_visit_type",
     "load_employment_fact",
     "load_enrollment_fact",
+    "load_enrollment_fact_current",
     "load_incident_fact",
     "load_site_visit_fact",
     "monthly_capacity_utilization",
@@ -181,8 +189,10 @@ __all__ = [
     "strict_load_audit",
     "top_incident_types",
     "version_fanout_report",
+    "warehouse_failure_audit",
     "warehouse_full_load",
     "warehouse_integrity_report",
+    "warehouse_next_day_load",
     "warehouse_restart",
     "weekly_enrollment_activity",
 ]

@@ -20,25 +20,25 @@ KEY_CLASH = "key_clash"
 TASKS_PER_PARTITION = 2
 
 
-def daily_snapshot(spans: DataFrame, days: DayRange, entity: str, day: str, as_date_key: bool = False) -> DataFrame:
+def daily_snapshot(
+    spans: DataFrame, days: DayRange, key: Sequence[str], day: str, as_date_key: bool = False
+) -> DataFrame:
     """List those of ``days`` that spans cover, as dates or yyyymmdd keys, ready to be stored by ``month``.
 
-    The spans are cut into months and dealt out before their days are listed, so no day is ever shuffled.
-    Spans that are free of overlap give distinct rows.
+    The spans are cut into months, dealt out and sorted before their days are listed, so no day is ever shuffled,
+    and each task's rows come in the order of ``key``. That takes spans that are free of overlap, and that share
+    at most their first or last day with one that agrees in the key columns before ``day``.
     """
-    pieces = deal_by_month(split_by_month(clip(spans, days)), days, entity)
+    pieces = _deal_by_month(split_by_month(clip(spans, days)), days, [name for name in key if name != day])
     if as_date_key:
         # Within one month, date keys are consecutive numbers.
         pieces = pieces.withColumns({FIRST_DAY: date_key(FIRST_DAY), LAST_DAY: date_key(LAST_DAY)})
-    return expand_days(pieces, day)
-
-
-def deal_by_month(rows: DataFrame, days: DayRange, entity: str) -> DataFrame:
-    """Give each month of ``days`` tasks of its own and spread its entities over them, so a task writes one file."""
-    months = len(days.months())
-    tasks_per_month = ceil(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / months)
-    task = month_number(MONTH) % months * tasks_per_month + F.pmod(F.hash(entity), tasks_per_month)
-    return rows.repartitionById(months * tasks_per_month, task)
+    if key[-1] != day:
+        pieces = _detach_ends(pieces)
+    rows = expand_days(pieces.sortWithinPartitions(MONTH, *(FIRST_DAY if name == day else name for name in key)), day)
+    # A writer that keeps only one file open sorts by month, and would lose the order unless it sorts by both.
+    open_files = int(spans.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    return rows if open_files > 1 else rows.sortWithinPartitions(MONTH, *key)
 
 
 def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -52,3 +52,19 @@ def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str
     reason = F.coalesce(REJECT_REASON, F.when(F.isnotnull("records"), KEY_CLASH))
     flagged = salted_join(staged, clashes, grain, "left", spread_by=row_id)
     return flagged.withColumn(REJECT_REASON, reason).drop("records")
+
+
+def _deal_by_month(rows: DataFrame, days: DayRange, grain: Sequence[str]) -> DataFrame:
+    """Give each month of ``days`` tasks of its own and spread its rows over them, so that a task writes one file."""
+    months = len(days.months())
+    tasks_per_month = ceil(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / months)
+    task = month_number(MONTH) % months * tasks_per_month + F.pmod(F.hash(*grain), tasks_per_month)
+    return rows.repartitionById(months * tasks_per_month, task)
+
+
+def _detach_ends(spans: DataFrame) -> DataFrame:
+    """Cut each span into its first day, its last day and what lies between. Some of these parts may be empty."""
+    first, last = F.col(FIRST_DAY), F.col(LAST_DAY)
+    parts = F.array(F.array(first, first), F.array(first + 1, last - 1), F.array(F.greatest(first + 1, last), last))
+    bounds = {FIRST_DAY: F.col("_part")[0], LAST_DAY: F.col("_part")[1]}
+    return spans.withColumn("_part", F.explode(parts)).withColumns(bounds).drop("_part")

@@ -11,7 +11,7 @@ from starloom.operators.constraints import conform, require_unique
 from starloom.operators.keys import assign_surrogate_keys, largest_key
 from starloom.operators.ordering import SortOrder
 from starloom.storage.scratch import Scratch
-from starloom.storage.table import REJECT_REASON
+from starloom.storage.table import REJECT_REASON, SOURCE_ROWS
 
 
 @dataclass(frozen=True)
@@ -37,13 +37,15 @@ def lookup_merge(
 
     Labels compare folded. Null matches nothing, so it is new every time. Rows with a ``reject_reason`` are
     handed back. New labels take the keys after the largest stored one, along ``order_by`` or else by label.
-    With ``distinct``, the spellings of a label become one row that keeps the smallest of them.
+    With ``distinct``, the spellings of a label become one row that keeps the smallest of them and the sum of
+    any ``source_rows``.
     """
     accepted = F.col(REJECT_REASON).isNull()
     candidates = conform(offered, []).withColumn("_label", F.when(accepted, fold(label)))
     if distinct:
         each_reject = F.when(~accepted, F.col(label)).alias("_reject")
-        candidates = candidates.groupBy("_label", REJECT_REASON, each_reject).agg(F.min(label).alias(label))
+        counts = [F.sum(SOURCE_ROWS).alias(SOURCE_ROWS)] if SOURCE_ROWS in offered.columns else []
+        candidates = candidates.groupBy("_label", REJECT_REASON, each_reject).agg(F.min(label).alias(label), *counts)
     unseen = candidates.join(dimension.select(fold(label).alias("_label")), "_label", "left_anti")
     saved, counts = scratch.save(unseen.drop("_label", "_reject"), inserted=F.count_if(accepted))
     additions = assign_surrogate_keys(

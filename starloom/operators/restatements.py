@@ -1,7 +1,7 @@
-"""Differences between a stored daily snapshot and what it should hold.
+"""A daily snapshot that can be restated: the days that a key has in a month are the bits of one number.
 
-The days that a key has in a month are packed into the bits of one number. Stored rows are packed where
-they are read and spans are packed by arithmetic, so a restatement shuffles months and never days.
+Spans are packed by arithmetic, so building, comparing and replacing all work on months, and days are listed
+only for the reader.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.intervals import FIRST_DAY, LAST_DAY, MONTH, split_by_month
 
-DAYS_BEFORE, DAYS_AFTER = "days_before", "days_after"
+DAYS, DAYS_BEFORE, DAYS_AFTER = "days", "days_before", "days_after"
 CHANGE = "change"
 INSERT, DELETE = "insert", "delete"
 
@@ -21,22 +21,19 @@ def day_bit(day_of_month: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), day_of_month.cast("int"))
 
 
-def restate(stored: DataFrame, spans: DataFrame, key: Sequence[str], day: str, scope: DataFrame) -> DataFrame:
-    """Per key and month, the packed ``days_before`` and ``days_after`` the rows in ``scope`` are replaced by ``spans``.
-
-    ``scope`` lists distinct values of some key columns, and ``spans`` must be complete for those.
-    """
-    grain = [*key, MONTH]
-    before = stored.groupBy(grain).agg(F.bit_or(day_bit(F.dayofmonth(day))).alias(DAYS_BEFORE))
+def pack_months(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key and month, the ``days`` that spans cover."""
     span_bits = day_bit(F.dayofmonth(LAST_DAY) + 1) - day_bit(F.dayofmonth(FIRST_DAY))
-    recomputed = split_by_month(spans).groupBy(grain).agg(F.bit_or(span_bits).alias(DAYS_AFTER))
-    untouched = F.when(F.isnull("_in_scope"), F.col(DAYS_BEFORE))
-    return (
-        before.join(scope.withColumn("_in_scope", F.lit(True)), scope.columns, "left")
-        .join(recomputed, grain, "full")
-        .select(*grain, DAYS_BEFORE, F.coalesce(DAYS_AFTER, untouched).alias(DAYS_AFTER))
-        .fillna(0, [DAYS_BEFORE, DAYS_AFTER])
+    return split_by_month(spans).groupBy(*key, MONTH).agg(F.bit_or(span_bits).alias(DAYS))
+
+
+def restate(stored: DataFrame, recomputed: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """The packed months that differ, with their ``days_before`` and ``days_after``."""
+    both = stored.withColumnRenamed(DAYS, DAYS_BEFORE).unionByName(
+        recomputed.withColumnRenamed(DAYS, DAYS_AFTER), allowMissingColumns=True
     )
+    sides = (F.zeroifnull(F.bit_or(side)).alias(side) for side in (DAYS_BEFORE, DAYS_AFTER))
+    return both.groupBy(*grain).agg(*sides).where(F.col(DAYS_BEFORE) != F.col(DAYS_AFTER))
 
 
 def unpack_days(months: DataFrame, bits: Column | str, day: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Type-2 slowly changing dimensions, maintained from full snapshots of a source table.
 
-A merge has two steps. ``scd2_changes`` compares the snapshot with the dimension in one join and keeps the
+A merge has two steps. ``scd2_changes`` compares the snapshot with the dimension in one shuffle and keeps the
 keys that need an action. That change set is usually small, so ``expire_versions`` and ``new_versions`` can
 apply it without shuffling the dimension a second time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -52,6 +52,15 @@ class Scd2:
         """The same dimension with all three corrections on."""
         return replace(self, null_safe=True, current_only=True, reopen=True)
 
+    def differences(self, new: str, old: str, types: Mapping[str, str]) -> dict[str, Column]:
+        """For each tracked column, whether its values in two structs differ in a way that opens a version."""
+
+        def differs(name: str) -> Column:
+            offered, stored = (comparable(F.col(f"{side}.{name}"), types[name]) for side in (new, old))
+            return ~offered.eqNullSafe(stored) if self.null_safe else offered != stored
+
+        return {name: differs(name) for name in self.tracked}
+
 
 @dataclass(frozen=True)
 class Scd2Result:
@@ -102,21 +111,31 @@ def scd2_changes(dimension: DataFrame, snapshot: DataFrame, spec: Scd2) -> DataF
     Repeated snapshot rows count once. A key is rejected, and so left as it is, if its row carries a
     ``reject_reason`` or if its rows disagree. The unknown member takes no part.
     """
-    stored = known_members(dimension, spec.sk).groupBy(spec.key).agg(
-        F.any_value(F.when(is_open(), F.struct(*spec.tracked)), True).alias("_open"),
-        (F.count_if(is_open()) if spec.current_only else F.count("*")).alias("versions_to_end"),
+    values, reason = F.struct(*spec.tracked), F.col(REJECT_REASON) if REJECT_REASON in snapshot.columns else F.lit(None)
+    offered = snapshot.select(spec.key, values.alias("_offered"), reason.cast("string").alias(REJECT_REASON))
+    stored = known_members(dimension, spec.sk).select(
+        spec.key,
+        F.when(is_open(), values).alias("_open"),
+        (is_open().cast("int") if spec.current_only else F.lit(1)).alias("versions_to_end"),
     )
+    conflict = F.when(F.min("_offered") != F.max("_offered"), f"{spec.key}: conflicting rows")
     to_end = F.col("versions_to_end")
     action = (
         F.when(F.col(REJECT_REASON).isNotNull(), REJECTED)
         .when(F.col("_offered").isNull(), F.when(to_end > 0, MISSING))
         .when(to_end.isNull(), NEW)
         .when(F.col("_open").isNull(), RETURNED if spec.reopen else None)
-        .when(_differs(spec, dict(snapshot.dtypes)), CHANGED)
+        .when(reduce(or_, spec.differences("_offered", "_open", dict(snapshot.dtypes)).values()), CHANGED)
     )
     return (
-        _one_row_per_key(snapshot, spec)
-        .join(stored, spec.key, "full")
+        offered.unionByName(stored, allowMissingColumns=True)
+        .groupBy(spec.key)
+        .agg(
+            F.min("_offered").alias("_offered"),
+            F.coalesce(F.min(REJECT_REASON), conflict).alias(REJECT_REASON),
+            F.any_value("_open", True).alias("_open"),
+            F.sum("versions_to_end").alias("versions_to_end"),
+        )
         .select(spec.key, "_offered.*", REJECT_REASON, "versions_to_end", action.alias(ACTION))
         .where(F.col(ACTION).isNotNull())
     )
@@ -141,20 +160,3 @@ def new_versions(changes: DataFrame, spec: Scd2, lineage: Lineage) -> DataFrame:
     effective = F.when(action == NEW, BEGINNING_OF_TIME).otherwise(lineage.as_of)
     opening = changes.where(action.isin(NEW, CHANGED, RETURNED)).select(spec.key, *spec.tracked, ACTION)
     return stamp_lineage(opening, lineage, effective).drop(ACTION)
-
-
-def _one_row_per_key(snapshot: DataFrame, spec: Scd2) -> DataFrame:
-    values = F.struct(*spec.tracked)
-    reasons = [F.min(REJECT_REASON)] if REJECT_REASON in snapshot.columns else []
-    conflict = F.when(F.min(values) != F.max(values), f"{spec.key}: conflicting rows")
-    return snapshot.groupBy(spec.key).agg(
-        F.min(values).alias("_offered"), F.coalesce(*reasons, conflict).alias(REJECT_REASON)
-    )
-
-
-def _differs(spec: Scd2, types: dict[str, str]) -> Column:
-    def column_differs(name: str) -> Column:
-        offered, stored = (comparable(F.col(f"{side}.{name}"), types[name]) for side in ("_offered", "_open"))
-        return ~offered.eqNullSafe(stored) if spec.null_safe else offered != stored
-
-    return reduce(or_, map(column_differs, spec.tracked))

@@ -4,6 +4,8 @@ Each takes the folder of the source tables and, optionally, the warehouse's fold
 A job for one table first loads the dimensions that the table refers to, and returns the table as stored.
 """
 
+from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 from starloom.plans import schema
 from starloom.plans.loads.run import Run
 from starloom.plans.loads.star import LOADS, load_tables
+from starloom.plans.loads.views import offer_current_view
 from starloom.settings import DEFAULTS, Settings
 from starloom.storage.audit import FAILED, SUCCEEDED
 from starloom.storage.table import EFFECTIVE, EXPIRATION, Table, lineage_columns
+from starloom.storage.warehouse import Warehouse
 
 VALIDITY = (EFFECTIVE, EXPIRATION)
 BATCH_KEYS = ("insert_batch_sk", "update_batch_sk")
@@ -25,12 +29,45 @@ def warehouse_full_load(
 ) -> DataFrame:
     """Fill all fifteen tables under one audit trail, and count each table's rows and batches.
 
-    Run again on the same warehouse, it does only the work that has not succeeded yet.
+    Run again on the same warehouse, it does only the work that has not succeeded yet or whose sources changed.
     """
     run = load_tables(Run.open(spark, source_dir, warehouse_dir, settings), LOADS)
     return load_summary(run).drop("unfinished_batches")
 
 
+def warehouse_next_day_load(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, first_night: date = date(2019, 11, 1)
+) -> DataFrame:
+    """Load a new warehouse for an earlier night and again for the run date, and show what the second night did.
+
+    Each night sees only what had been delivered by then, and the second knows only what the first stored. The
+    open versions are counted in another session, through the views that it was offered after the first night.
+    """
+    before = load_tables(Run.open(spark, source_dir, None, settings.for_night(first_night)), LOADS)
+    readers = Warehouse(spark.newSession(), before.warehouse.root)
+    for dimension in schema.VERSIONED_DIMENSIONS:
+        offer_current_view(readers, dimension)
+    after = load_tables(Run.open(spark, source_dir, readers.root, settings.for_night(settings.run_date)), LOADS)
+    last_batch = max(record.batch_sk for record in before.warehouse.audit.in_force())
+
+    def outcome(table: Table) -> DataFrame:
+        versioned = table in schema.VERSIONED_DIMENSIONS
+        ended = F.count_if(F.col("update_batch_sk") > last_batch) if versioned else F.lit(None)
+        current = readers.spark.table(f"{table.name}_cur").where(F.col(table.sk) >= 0).count() if versioned else None
+        counts = {
+            "rows_before": before.rows(table).agg(F.count("*")).scalar(),
+            "rows_after": F.col("rows_after"),
+            "batches": F.lit(len(after.warehouse.loads_of(table)) - len(before.warehouse.loads_of(table))),
+            "ended_versions": F.col("ended"),
+            "current_rows": F.lit(current),
+        }
+        stored = after.rows(table).agg(F.count("*").alias("rows_after"), ended.alias("ended"))
+        columns = (count.cast("bigint").alias(name) for name, count in counts.items())
+        return stored.select(F.lit(table.name).alias("table_name"), *columns)
+
+    return reduce(DataFrame.union, map(outcome, LOADS))
+
+
 def load_dim_date(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -113,6 +150,13 @@ def load_enrollment_fact(
     return _load(Run.open(spark, source_dir, warehouse_dir, settings), schema.ENROLLMENT_FACT)
 
 
+def load_enrollment_fact_current(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rebuild the enrollment fact keyed only to open child and school versions, so that versions multiply nothing."""
+    return load_enrollment_fact(spark, source_dir, warehouse_dir, replace(settings, fact_versions="current"))
+
+
 def load_employment_fact(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -138,8 +182,7 @@ def load_summary(run: Run) -> DataFrame:
     """Per table of the star schema: its stored rows without the unknown member, and its batches by outcome."""
 
     def size(table: Table) -> DataFrame:
-        rows = run.warehouse.read(table) if table.unknown is None else run.members(table)
-        return rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        return run.rows(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
     status = F.col("status_code")
     batches = (

@@ -2,6 +2,7 @@
 
 A fact row is stored once for every version of the dimension members it refers to, whatever that version's
 validity, and readers pick the version they want. ``Settings.fact_versions`` can limit this to open versions.
+Every file of a fact is in key order, so a read for one school or employee skips most of it.
 """
 
 from collections.abc import Callable
@@ -30,12 +31,12 @@ from starloom.storage.warehouse import Batch
 def fill_enrollment_fact(run: Run, batch: Batch) -> None:
     """One row per day of the report year on which a child had a status in a program, under its present school."""
     sources, settings = run.sources, run.settings
-    schools = _with_school_versions(run, school_numbers(sources.last_extract("school_extract")))
+    schools, _ = batch.scratch.save(_with_school_versions(run, school_numbers(sources.last_extract("school_extract"))))
     spans = enrollment.snapshot_spans(enrollment.all_events(sources, settings), settings)
     spans = _with_member_versions(run, spans, schema.DIM_CHILD, ("childid", "fms_child_id"))
     spans = spans.join(children_with(sources, schools), "childid").withColumnRenamed("program", "program_sk")
-    spans = _with_label_key(run, spans, STATUS, schema.DIM_ENROLLMENT_STATUS)
-    days = daily_snapshot(spans, settings.report_days, "child_sk", "enrollment_status_date_sk", as_date_key=True)
+    work, _ = batch.scratch.save(_with_label_key(run, spans, STATUS, schema.DIM_ENROLLMENT_STATUS).drop(STATUS))
+    days = daily_snapshot(work, settings.report_days, batch.table.key, "enrollment_status_date_sk", as_date_key=True)
 
     events = _incomplete(sources, "child_event", "childid", "type", "dateofoccurrence")
     transitions = _incomplete(sources, "child_transition", "childid", "actualtransitiondate")
@@ -50,7 +51,8 @@ def fill_employment_fact(run: Run, batch: Batch) -> None:
     spans = employment.snapshot_spans(sources, settings, settings.employment_days)
     spans = _with_member_versions(run, spans, employees, ("employeeid", "fms_employee_id"))
     spans = _with_label_key(run, spans, STATUS, schema.DIM_EMPLOYMENT_STATUS)
-    days = daily_snapshot(spans, settings.employment_days, employees.sk, "employment_status_date_sk", as_date_key=True)
+    key = batch.table.key
+    days = daily_snapshot(spans, settings.employment_days, key, "employment_status_date_sk", as_date_key=True)
     batch.quarantine(_incomplete(sources, "employee_event", "employeeid", "type", "dateofoccurrence"))
     batch.refresh(days)
 
@@ -118,7 +120,7 @@ def refresh_transaction_fact(batch: Batch, screened: DataFrame, keyed: Callable[
     """Quarantine the transactions with a ``reject_reason``, and replace the fact with the others once ``keyed``."""
     accepted = F.col(REJECT_REASON).isNull()
     batch.quarantine(screened.where(~accepted))
-    batch.refresh(keyed(screened.where(accepted)))
+    batch.refresh(keyed(screened.where(accepted)).sortWithinPartitions(*batch.table.key))
 
 
 def _with_member_versions(run: Run, spans: DataFrame, dimension: Table, on: tuple[str, str]) -> DataFrame:

@@ -14,6 +14,7 @@ from starloom.operators.ordering import SortOrder
 from starloom.operators.versions import stamp_lineage, with_unknown_member
 from starloom.plans.loads.run import Run
 from starloom.plans.staging.schools import real_schools
+from starloom.storage.table import SOURCE_ROWS
 from starloom.storage.warehouse import Batch
 
 CALENDAR = DayRange(date(1900, 1, 1), date(2099, 12, 30))
@@ -96,7 +97,8 @@ def _add_labels(
 ) -> None:
     """Append the unseen labels in the first column of ``offered``, and quarantine those that break a limit."""
     table, label = batch.table, batch.table.label
-    checked = conform(offered.withColumnRenamed(offered.columns[0], label).distinct(), table.fields(label))
+    named = offered.withColumnRenamed(offered.columns[0], label)
+    checked = conform(named.groupBy(named.columns).agg(F.count("*").alias(SOURCE_ROWS)), table.fields(label))
     result = lookup_merge(batch.warehouse.read(table), checked, label, table.sk, batch.scratch, order_by, distinct)
     if result.rejected:
         batch.quarantine(result.rejects)

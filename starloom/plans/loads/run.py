@@ -30,12 +30,17 @@ class Run:
         cls, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
     ) -> "Run":
         """A run on two folders. Without ``warehouse_dir`` it starts an empty warehouse in the shared folder."""
-        return cls(Sources(spark, source_dir), Warehouse(spark, warehouse_dir), settings)
+        sources = Sources(spark, source_dir, known_through=settings.known_through)
+        return cls(sources, Warehouse(spark, warehouse_dir), settings)
 
     def members(self, dimension: Table, as_of: date | None = None) -> DataFrame:
         """A stored dimension without its unknown member."""
         return known_members(self.warehouse.read(dimension, as_of), dimension.sk)
 
+    def rows(self, table: Table) -> DataFrame:
+        """A stored fact, or a stored dimension without its unknown member."""
+        return self.warehouse.read(table) if table.unknown is None else self.members(table)
+
     def pending_extracts(self, table: Table, source: str) -> list[date]:
         """The dates of the ``source`` extracts that ``table`` has not taken in yet, ascending."""
         return unmerged_dates(self.warehouse, table, self.sources.extract_dates(source))

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from starloom.plans import schema
 from starloom.plans.loads import facts, lookups, versioned
 from starloom.plans.loads.run import Run
-from starloom.plans.loads.views import offer_current_view
+from starloom.plans.loads.views import create_if_missing, offer_current_view
 from starloom.settings import Settings
 from starloom.storage.table import Table
 from starloom.storage.warehouse import Batch, Warehouse
@@ -25,16 +25,20 @@ class BatchInUseError(ValueError):
 class Load(NamedTuple):
     """How to fill one batch of a table, and the tables it refers to.
 
-    A load runs one batch per extract of the source table ``extracts``, or else one for the run date.
+    A load runs one batch per extract of the source table ``extracts``, or else one for the run date, which
+    is due again when one of the source tables in ``reads`` changes. With ``day_by_day``, a batch refers to
+    the needed tables as they were on its own day.
     """
 
     fill: Callable[[Run, Batch], None]
     needs: tuple[Table, ...] = ()
     extracts: str | None = None
+    reads: tuple[str, ...] = ()
+    day_by_day: bool = False
 
     def sees(self, needed_day: date, own_day: date) -> bool:
         """Whether this load's batch for ``own_day`` reads a needed table's batch for ``needed_day``."""
-        return needed_day <= own_day or not self.extracts
+        return needed_day <= own_day or not self.day_by_day
 
 
 _PERSON_AND_SCHOOL = (schema.DIM_PERSON, schema.DIM_SCHOOL)
@@ -43,37 +47,47 @@ LOADS = {
     schema.DIM_SCHOOL_MARKET: Load(lookups.fill_markets, extracts="school_extract"),
     schema.DIM_PERSON: Load(versioned.fill_persons, extracts="person_extract"),
     schema.DIM_SCHOOL: Load(versioned.fill_schools, (schema.DIM_SCHOOL_MARKET,), "school_extract"),
-    schema.DIM_CHILD: Load(versioned.fill_children, _PERSON_AND_SCHOOL, "child_extract"),
-    schema.DIM_FRANCHISE_EMPLOYEE: Load(versioned.fill_employees, _PERSON_AND_SCHOOL, "employee_extract"),
+    schema.DIM_CHILD: Load(versioned.fill_children, _PERSON_AND_SCHOOL, "child_extract", day_by_day=True),
+    schema.DIM_FRANCHISE_EMPLOYEE: Load(
+        versioned.fill_employees, _PERSON_AND_SCHOOL, "employee_extract", day_by_day=True
+    ),
     schema.DIM_DATE: Load(lookups.fill_calendar),
     schema.DIM_PROGRAM: Load(lookups.fill_programs),
-    schema.DIM_ENROLLMENT_STATUS: Load(lookups.fill_enrollment_statuses),
-    schema.DIM_EMPLOYMENT_STATUS: Load(lookups.fill_employment_statuses),
-    schema.DIM_INCIDENT_TYPE: Load(lookups.fill_incident_types),
-    schema.DIM_SITE_VISIT_TYPE: Load(lookups.fill_site_visit_types),
+    schema.DIM_ENROLLMENT_STATUS: Load(lookups.fill_enrollment_statuses, reads=("child_event",)),
+    schema.DIM_EMPLOYMENT_STATUS: Load(lookups.fill_employment_statuses, reads=("employee_event",)),
+    schema.DIM_INCIDENT_TYPE: Load(lookups.fill_incident_types, reads=("incident_subject",)),
+    schema.DIM_SITE_VISIT_TYPE: Load(lookups.fill_site_visit_types, reads=("review_form",)),
     schema.ENROLLMENT_FACT: Load(
         facts.fill_enrollment_fact,
         (schema.DIM_SCHOOL, schema.DIM_CHILD, schema.DIM_PROGRAM, schema.DIM_DATE, schema.DIM_ENROLLMENT_STATUS),
+        reads=("child_event", "child_transition"),
     ),
     schema.EMPLOYMENT_FACT: Load(
-        facts.fill_employment_fact, (schema.DIM_FRANCHISE_EMPLOYEE, schema.DIM_EMPLOYMENT_STATUS, schema.DIM_DATE)
+        facts.fill_employment_fact,
+        (schema.DIM_FRANCHISE_EMPLOYEE, schema.DIM_EMPLOYMENT_STATUS, schema.DIM_DATE),
+        reads=("employee_event",),
+    ),
+    schema.INCIDENT_FACT: Load(
+        facts.fill_incident_fact, (schema.DIM_SCHOOL, schema.DIM_INCIDENT_TYPE), reads=("incident", "incident_subject")
     ),
-    schema.INCIDENT_FACT: Load(facts.fill_incident_fact, (schema.DIM_SCHOOL, schema.DIM_INCIDENT_TYPE)),
     schema.SITE_VISIT_FACT: Load(
-        facts.fill_site_visit_fact, (schema.DIM_SCHOOL, schema.DIM_SITE_VISIT_TYPE, schema.DIM_DATE)
+        facts.fill_site_visit_fact,
+        (schema.DIM_SCHOOL, schema.DIM_SITE_VISIT_TYPE, schema.DIM_DATE),
+        reads=("review", "review_form"),
     ),
 }
 
 
-def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
+def load_tables(run: Run, tables: Iterable[Table], resume: bool = True, attempts: int = 1) -> Run:
     """Load ``tables`` and all that they refer to, and offer the current views of the type-2 dimensions among them.
 
     Each table's batches run in date order in a thread of their own. A batch starts once the tables it needs
     are loaded up to its extract's date, so independent work shares the cluster.
 
     An extract is never merged twice. With ``resume``, the other loads are skipped too if they have already
-    succeeded under the same settings and nothing they need has been loaded since. If a batch fails, those
-    that build on it do not start, the rest finish, and then its error is raised.
+    succeeded with the same settings and source files, and nothing they need has been loaded since. A failed
+    batch is tried again under a new key, up to ``attempts`` in all. If the last fails too, the batches that
+    build on it do not start, the rest finish, and then its error is raised.
     """
     batches: dict[Table, dict[date, Future]] = {}
 
@@ -86,7 +100,7 @@ def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
             own = batches[table] = {}
             for day in _due_days(run, table, resume and not needed):
                 earlier = [batch for as_of, batch in needed if load.sees(as_of, day)]
-                own[day] = thread.submit(run_batch, run, table, day, [*earlier, *own.values()])
+                own[day] = thread.submit(run_batch, run, table, day, [*earlier, *own.values()], attempts)
         return batches[table]
 
     with ExitStack() as threads:
@@ -96,6 +110,7 @@ def load_tables(run: Run, tables: Iterable[Table], resume: bool = True) -> Run:
         for outcome in outcomes.values():
             outcome.result()
         if table in schema.VERSIONED_DIMENSIONS:
+            create_if_missing(run.warehouse, table)
             offer_current_view(run.warehouse, table)
     return run
 
@@ -110,6 +125,8 @@ def open_loaded(
     for table in tables:
         if not run.warehouse.loads_of(table) and _due_days(run, table, resume=True):
             raise LookupError(f"{table.name} has not been loaded in {warehouse_dir}")
+        if table in schema.VERSIONED_DIMENSIONS:
+            offer_current_view(run.warehouse, table)
     return run
 
 
@@ -122,7 +139,7 @@ def undo_load(warehouse: Warehouse, table: Table) -> int:
                 raise BatchInUseError(f"batch {built.batch_sk} of {dependent.name} builds on it; undo that first")
     undone = warehouse.undo(table)
     if table in schema.VERSIONED_DIMENSIONS:
-        offer_current_view(warehouse, table)
+        create_if_missing(warehouse, table)
     return undone
 
 
@@ -135,12 +152,27 @@ def _due_days(run: Run, table: Table, resume: bool) -> list[date]:
 def _is_up_to_date(run: Run, table: Table) -> bool:
     names = {each.name for each in (table, *LOADS[table].needs)}
     related = [(batch.table_name, batch.step) for batch in run.warehouse.audit.in_force() if batch.table_name in names]
-    return related[-1:] == [(table.name, str(run.settings))]
+    return related[-1:] == [(table.name, _step(run, table))]
+
+
+def _step(run: Run, table: Table) -> str:
+    """All that the result of a load without extracts depends on, apart from other tables."""
+    if table is schema.DIM_PROGRAM:
+        return f"codes={list(lookups.PROGRAMS)}"
+    return f"{run.settings} sources={run.sources.version(*LOADS[table].reads)}"
 
 
-def _run_batch(run: Run, table: Table, day: date, prerequisites: list[Future]) -> None:
+def _run_batch(run: Run, table: Table, day: date, prerequisites: list[Future], attempts: int) -> None:
     for prerequisite in prerequisites:
         prerequisite.result()
     load = LOADS[table]
-    with run.warehouse.batch(table, day, step=None if load.extracts else str(run.settings)) as batch:
-        load.fill(run, batch)
+    for attempts_left in reversed(range(attempts)):
+        try:
+            with run.warehouse.batch(table, day, step=None if load.extracts else _step(run, table)) as batch:
+                batch.supersede_quarantine()
+                load.fill(run, batch)
+            return
+        except Exception:
+            # The audit table has the error of each attempt.
+            if not attempts_left:
+                raise

@@ -1,7 +1,5 @@
 """Loads of the four type-2 dimensions. Each batch merges the full extract of its day."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def fill_schools(run: Run, batch: Batch) -> None:
     """Version the real schools that have a market, each with its latest capacity as of the extract's day."""
     day = batch.as_of
     readings = run.sources.read("school_statistic").where(F.col("calculationdate") < midnight(day + ONE_DAY))
-    markets = run.warehouse.read(schema.DIM_SCHOOL_MARKET, day)
+    markets = run.warehouse.read(schema.DIM_SCHOOL_MARKET)
     schools = real_schools(run.sources.extract("school_extract", day)).dropDuplicates(["id"])
     schools = schools.join(latest_readings(readings), F.col("id") == F.col("schoolid"), "left")
     schools = resolve_keys(schools, markets, ("regionnumber", "school_market_name"), "school_market_sk", match="label")
@@ -63,13 +61,13 @@ def fill_schools(run: Run, batch: Batch) -> None:
 
 def fill_children(run: Run, batch: Batch) -> None:
     """Version the children. A new version of a child's person or school gives the child one too."""
-    linked = _linked_extract(run, "child_extract", batch.as_of)
+    linked = _linked_extract(run, "child_extract", batch)
     _merge(run, batch, linked.withColumnsRenamed({"id": CHILD.key, "isdropinonly": "drop_in_ind"}), CHILD)
 
 
 def fill_employees(run: Run, batch: Batch) -> None:
     """Version the employees and their job titles, linked to persons and schools like the children."""
-    linked = _linked_extract(run, "employee_extract", batch.as_of)
+    linked = _linked_extract(run, "employee_extract", batch)
     _merge(run, batch, linked.withColumnsRenamed({"id": EMPLOYEE.key, "jobtitle": "job_title"}), EMPLOYEE)
 
 
@@ -89,18 +87,19 @@ def _merge(run: Run, batch: Batch, snapshot: DataFrame, spec: Scd2) -> None:
     merge_snapshot(batch, snapshot, spec.corrected() if run.settings.corrected_history else spec)
 
 
-def _linked_extract(run: Run, source: str, day: date) -> DataFrame:
+def _linked_extract(run: Run, source: str, batch: Batch) -> DataFrame:
     """An extract with the person and school versions that were open on its day; rows that lack either drop.
 
     A school is found by its number, which several open versions may share. Such rows are rejected.
     """
+    day = batch.as_of
     ambiguous = F.when(F.count("*") > 1, "school_sk: ambiguous")
     open_schools = (
         current_rows(run.members(schema.DIM_SCHOOL, day))
         .groupBy("school_number")
         .agg(F.max("school_sk").alias("school_sk"), ambiguous.alias(REJECT_REASON))
     )
-    schools = schools_with(run.sources.extract("school_extract", day), open_schools)
+    schools, _ = batch.scratch.save(schools_with(run.sources.extract("school_extract", day), open_schools))
     members = run.sources.extract(source, day).withColumnRenamed("schoolid", "school_id")
     placed = salted_join(members.dropDuplicates(["id"]), schools, ["school_id"], spread_by="id", profile=members)
     open_persons = current_rows(run.members(schema.DIM_PERSON, day)).selectExpr("fms_person_id AS id", "person_sk")

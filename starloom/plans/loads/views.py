@@ -1,21 +1,72 @@
-"""The star schema for SQL users. A view shows its table as it was when the view was offered."""
+"""The star schema for SQL users."""
 
-from starloom.operators.versions import current_rows
+from starloom.functions.dates import END_OF_TIME
 from starloom.plans import schema
-from starloom.storage.audit import AUDIT_TABLE
-from starloom.storage.table import Table
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.audit import AUDIT_TABLE, SUCCEEDED
+from starloom.storage.folders import Folder
+from starloom.storage.table import EXPIRATION, UNKNOWN_KEY, Table
+from starloom.storage.warehouse import BATCH_SK, Warehouse
+
+# A view that is kept as SQL lists its files anew for each query. Every state of a type-2 dimension is one
+# folder, that of the newest successful batch that wrote one and was not undone, and only this folder is read.
+_CURRENT_VIEW = """
+CREATE OR REPLACE TEMPORARY VIEW {table}_cur AS
+WITH succeeded AS (
+    SELECT batch.*
+    FROM (
+        SELECT from_json(value, 'batch_sk bigint, status_code string, undoes bigint, added array<string>') AS batch
+        FROM text.`{root}/{audit}`
+    )
+    WHERE batch.status_code = '{succeeded}'
+)
+SELECT {columns}
+FROM parquet.`{root}/{table}`
+WHERE {expiration} = DATE '{open}' AND batch_sk = (
+    SELECT coalesce(max(batch_sk), {unknown})
+    FROM succeeded AS loaded
+    LEFT ANTI JOIN succeeded AS later ON later.undoes = loaded.batch_sk
+    WHERE array_contains(added, concat('{table}/batch_sk=', batch_sk))
+)
+"""
 
 
 def offer_current_view(warehouse: Warehouse, dimension: Table) -> None:
-    """Offer a type-2 dimension's open versions, with the unknown member, as the view ``<table>_cur``."""
-    current_rows(warehouse.read(dimension)).createOrReplaceTempView(f"{dimension.name}_cur")
+    """Offer a type-2 dimension's open versions, with the unknown member, as the view ``<table>_cur``.
+
+    The view follows all later loads and undos, whichever process runs them, provided that a load has created
+    the table.
+    """
+    if not (warehouse.folders(dimension) or _initial_state(warehouse, dimension).exists()):
+        dimension.initial_rows(warehouse.spark).createOrReplaceTempView(f"{dimension.name}_cur")
+        return
+    statement = _CURRENT_VIEW.format(
+        table=dimension.name,
+        columns=", ".join(dimension.schema.names),
+        root=warehouse.root.replace("`", "``"),
+        audit=AUDIT_TABLE,
+        succeeded=SUCCEEDED,
+        expiration=EXPIRATION,
+        open=END_OF_TIME,
+        unknown=UNKNOWN_KEY,
+    )
+    warehouse.spark.sql(statement)
+
+
+def create_if_missing(warehouse: Warehouse, dimension: Table) -> None:
+    """Store the unknown member of a dimension that no extract has filled yet, so that its view has a table to follow."""
+    initial = _initial_state(warehouse, dimension)
+    if not (warehouse.folders(dimension) or initial.exists()):
+        dimension.initial_rows(warehouse.spark).write.parquet(initial.path)
 
 
 def offer_views(warehouse: Warehouse) -> None:
-    """Offer the fifteen tables and the audit table under their own names, and the four current views."""
+    """Offer the four current views, and the fifteen tables and the audit table as they are now."""
     for table in (*schema.DIMENSIONS, *schema.FACTS):
         warehouse.read(table).createOrReplaceTempView(table.name)
     for dimension in schema.VERSIONED_DIMENSIONS:
         offer_current_view(warehouse, dimension)
     warehouse.audit.table().createOrReplaceTempView(AUDIT_TABLE)
+
+
+def _initial_state(warehouse: Warehouse, dimension: Table) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/{dimension.name}/{BATCH_SK}={UNKNOWN_KEY}")

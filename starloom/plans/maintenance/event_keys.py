@@ -25,7 +25,8 @@ def key_new_events(warehouse: Warehouse, events: DataFrame, as_of: date) -> None
     load_number = len(warehouse.loads_of(EVENT_KEYS))
     with warehouse.batch(EVENT_KEYS, as_of) as batch:
         stored = warehouse.read(EVENT_KEYS)
-        new = events.select("id", "childid").dropDuplicates(["id"]).join(stored, "id", "left_anti")
+        # Sorting reads its input twice, first to sample it.
+        new, _ = batch.scratch.save(events.select("id", "childid").dropDuplicates(["id"]).join(stored, "id", "anti"))
         keyed = assign_surrogate_keys(new, "event_sk", ["childid", "id"], after=largest_key(stored, "event_sk"))
         batch.inserted = batch.append(EVENT_KEYS, keyed.withColumn("load_number", F.lit(load_number)))
 

@@ -39,7 +39,7 @@ def warehouse_restart(spark: SparkSession, source_dir: str, settings: Settings =
     The restart is an ordinary full load that knows only what is stored. It skips the successful batches and
     redoes the stopped one under a new key.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, known_through=settings.known_through)
     stopping = StoppingWarehouse(spark, DIM_CHILD, max(sources.extract_dates("child_extract"), default=None))
     with suppress(LoadStopped):
         load_tables(Run(sources, stopping, settings), LOADS)

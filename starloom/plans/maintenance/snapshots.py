@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from starloom.functions.dates import DayRange, midnight
-from starloom.operators.facts import daily_snapshot, deal_by_month
-from starloom.operators.intervals import MONTH, STATUS
+from starloom.operators.facts import daily_snapshot
+from starloom.operators.intervals import MONTH, STATUS, clip
 from starloom.operators.joins import salted_join
 from starloom.operators.restatements import (
-    CHANGE,
+    DAYS,
     DAYS_AFTER,
     DAYS_BEFORE,
     changed_days,
     days_gained,
+    pack_months,
     restate,
     unpack_days,
 )
@@ -24,23 +25,26 @@ from starloom.plans.loads.run import Run
 from starloom.plans.staging import employment, enrollment
 from starloom.settings import DEFAULTS, Settings
 from starloom.storage.table import Table, required
-from starloom.storage.warehouse import BATCH_SK
+from starloom.storage.warehouse import BATCH_SK, Warehouse
 
 _CHILD_STATUS = ("childid", STATUS, "program")
-_ENROLLMENT_DAY = (
+_CHILD_MONTH = (
     required("childid", LongType()),
     required(STATUS, StringType()),
     required("program", IntegerType()),
-    required("status_date", DateType()),
+    required(MONTH, DateType()),
 )
 
+# The daily snapshot with one bit for each day; ``enrollment_days`` lists them. A month that lost all has none.
 ENROLLMENT_DAYS = Table(
     "enrollment_days",
-    (*_ENROLLMENT_DAY, required(MONTH, DateType())),
-    key=(*_CHILD_STATUS, "status_date"),
-    partition_by=MONTH,
+    (*_CHILD_MONTH, required(DAYS, LongType())),
+    key=(*_CHILD_STATUS, MONTH),
+    upsert_on=(*_CHILD_STATUS, MONTH),
+)
+ENROLLMENT_RESTATEMENTS = Table(
+    "enrollment_restatements", (*_CHILD_MONTH, required(DAYS_BEFORE, LongType()), required(DAYS_AFTER, LongType()))
 )
-ENROLLMENT_RESTATEMENTS = Table("enrollment_restatements", (*_ENROLLMENT_DAY, required(CHANGE, StringType())))
 
 EMPLOYMENT_DAYS = Table(
     "employment_days",
@@ -55,40 +59,35 @@ EMPLOYMENT_DAYS = Table(
 )
 
 
+def enrollment_days(warehouse: Warehouse) -> DataFrame:
+    """The stored daily enrollment snapshot: one row per child, status, program and ``status_date``."""
+    return unpack_days(warehouse.read(ENROLLMENT_DAYS), DAYS, "status_date").drop(DAYS)
+
+
 def store_enrollment_days(run: Run, log: DataFrame) -> None:
     """Rebuild the daily enrollment snapshot by child, status and program from ``log`` and all transitions."""
     with run.warehouse.batch(ENROLLMENT_DAYS, run.settings.run_date) as batch:
-        events = enrollment.timeline_events(log, run.sources.read("child_transition"), run.settings)
-        spans = enrollment.snapshot_spans(events, run.settings)
-        batch.refresh(daily_snapshot(spans, run.settings.report_days, "childid", "status_date"))
+        batch.refresh(_child_months(run, log, run.sources.read("child_transition")))
 
 
 def apply_late_events(run: Run, arrivals: DataFrame) -> DataFrame:
     """Restate the snapshot for rows newly added to the source log; return the inserted and deleted days.
 
-    Only the children named in ``arrivals`` are recomputed, and only months with a difference are rewritten.
-    The differences are taken against the stored rows, so applying the same events again changes nothing.
+    The log and the snapshot are narrowed to the children named in ``arrivals`` before anything else, and only
+    their months that differ are written. The differences are taken against the stored rows, so applying the
+    same events again changes nothing.
     """
-    warehouse = run.warehouse
-    with warehouse.batch(ENROLLMENT_DAYS, run.settings.run_date, step="late events") as batch:
+    with run.warehouse.batch(ENROLLMENT_DAYS, run.settings.run_date, step="late events") as batch:
         children, _ = batch.scratch.save(arrivals.select("childid").distinct())
-        log = enrollment.all_events(run.sources, run.settings)
-        events = salted_join(log.distinct(), children, ["childid"], "left_semi", profile=log)
-        spans = enrollment.snapshot_spans(events, run.settings)
-        restated, counts = batch.scratch.save(
-            restate(warehouse.read(ENROLLMENT_DAYS), spans, _CHILD_STATUS, "status_date", scope=children),
-            inserted=days_gained(DAYS_AFTER, over=DAYS_BEFORE),
-            deleted=days_gained(DAYS_BEFORE, over=DAYS_AFTER),
-        )
-        changes = changed_days(restated, "status_date")
-        months = sorted(month for (month,) in changes.select(MONTH).distinct().collect())
-        if months:
-            dealt = deal_by_month(restated.where(F.col(MONTH).isin(months)), DayRange(months[0], months[-1]), "childid")
-            batch.replace_partitions(ENROLLMENT_DAYS, unpack_days(dealt, DAYS_AFTER, "status_date"), months)
-            batch.append(ENROLLMENT_RESTATEMENTS, changes)
-        batch.inserted, batch.deleted = counts["inserted"], counts["deleted"]
-    restatements = warehouse.read_with_batch(ENROLLMENT_RESTATEMENTS)
-    return restatements.where(F.col(BATCH_SK) == batch.record.batch_sk).drop(BATCH_SK)
+        whole = run.sources.read("child_event"), run.sources.read("child_transition"), run.rows(ENROLLMENT_DAYS)
+        log, transitions, stored = (salted_join(rows, children, ["childid"], "left_semi") for rows in whole)
+        batch.append(ENROLLMENT_RESTATEMENTS, restate(stored, _child_months(run, log, transitions), batch.table.key))
+
+        restated = batch.written(ENROLLMENT_RESTATEMENTS)
+        batch.upsert(ENROLLMENT_DAYS, restated.withColumnRenamed(DAYS_AFTER, DAYS))
+        gained, lost = days_gained(DAYS_AFTER, over=DAYS_BEFORE), days_gained(DAYS_BEFORE, over=DAYS_AFTER)
+        batch.inserted, batch.deleted = restated.agg(gained, lost).first()
+    return changed_days(restated, "status_date").drop(MONTH)
 
 
 def enrollment_late_event_refresh(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,7 +105,7 @@ def rebuild_employment_months(run: Run, days: DayRange) -> None:
     with run.warehouse.batch(EMPLOYMENT_DAYS, run.settings.run_date) as batch:
         spans = employment.snapshot_spans(run.sources, run.settings, days)
         batch.deleted = run.warehouse.read(EMPLOYMENT_DAYS).where(F.col(MONTH).isin(months)).count()
-        rows = daily_snapshot(spans, days, "employeeid", "status_date")
+        rows = daily_snapshot(spans, days, EMPLOYMENT_DAYS.key, "status_date")
         batch.inserted = batch.replace_partitions(EMPLOYMENT_DAYS, rows, months)
 
 
@@ -126,3 +125,8 @@ def employment_month_backfill(spark: SparkSession, source_dir: str, settings: Se
             F.max(BATCH_SK).alias(BATCH_SK),
         )
     )
+
+
+def _child_months(run: Run, log: DataFrame, transitions: DataFrame) -> DataFrame:
+    spans = enrollment.spans(enrollment.timeline_events(log, transitions, run.settings), run.settings)
+    return pack_months(clip(spans, run.settings.report_days), _CHILD_STATUS)

@@ -36,7 +36,7 @@ def refresh_strictly(warehouse: Warehouse, table: Table, rows: DataFrame, as_of:
     """Replace a table under its key. A repeated key fails the batch with ``DuplicateKeyError`` and changes nothing."""
     with warehouse.batch(table, as_of) as batch:
         staged, _ = batch.scratch.save(rows)
-        batch.phase = "LOAD"
+        batch.phase = batch.table.phases[1]
         require_unique(staged, table.key)
         batch.refresh(staged)
 

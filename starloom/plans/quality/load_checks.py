@@ -2,20 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of_date_key
-from starloom.functions.text import comparable
-from starloom.operators.constraints import constraint_violations, foreign_key_violations, grain_violations
+from starloom.operators.constraints import conform
 from starloom.operators.intervals import MONTH
 from starloom.operators.restatements import day_bit
 from starloom.plans.loads.star import LOADS, open_loaded
 from starloom.plans.loads.versioned import VERSIONING
 from starloom.plans.schema import date_key_of, foreign_keys
 from starloom.settings import DEFAULTS, Settings
-from starloom.storage.table import EFFECTIVE, REJECT_REASON, Table
-from starloom.storage.warehouse import BATCH_SK
+from starloom.storage.table import EFFECTIVE, EXPIRATION, REJECT_REASON, SOURCE_ROWS, Table
 
 
 def warehouse_integrity_report(
@@ -24,19 +22,16 @@ def warehouse_integrity_report(
     """Count the stored rows of each table that break its key, a column's limits or a foreign key.
 
     Parquet enforces none of these, so this is the proof that a load kept them. Program codes are loaded
-    unchecked, and those that ``dim_program`` lacks show up here.
+    unchecked, and those that ``dim_program`` lacks show up here. A table is read once for its key and limits,
+    and once more for all its foreign keys.
     """
     read = open_loaded(spark, source_dir, warehouse_dir, settings, LOADS).warehouse.read
 
     def findings(table: Table) -> DataFrame:
-        rows = read(table)
-        limits = constraint_violations(rows, table.columns).agg(F.sum(F.col("null_violations") + F.col("too_long")))
-        counts = {"primary key": _surplus_rows(rows, table), "column limits": limits}
-        for column, dimension in foreign_keys(table).items():
-            orphans = foreign_key_violations(rows, column, read(dimension), dimension.sk)
-            counts[f"foreign key {column}"] = orphans.select("orphan_rows")
-        labelled = (count.select(F.lit(table.name), F.lit(rule), "*") for rule, count in counts.items())
-        return reduce(DataFrame.union, labelled).toDF("table_name", "rule", "violations")
+        counts = _key_and_limit_violations(read(table), table)
+        if targets := {name: read(target).select(target.sk) for name, target in foreign_keys(table).items()}:
+            counts = counts.union(_orphans(read(table), targets))
+        return counts.select(F.lit(table.name).alias("table_name"), "rule", "violations")
 
     return reduce(DataFrame.union, map(findings, LOADS)).fillna(0)
 
@@ -44,34 +39,39 @@ def warehouse_integrity_report(
 def quarantine_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the records that the loads set aside, by table, day loaded and reason, each with one example."""
-    warehouse = open_loaded(spark, source_dir, warehouse_dir, settings, LOADS).warehouse
-    per_batch = (
-        reduce(DataFrame.union, (warehouse.read_with_batch(table.quarantine) for table in LOADS))
-        .groupBy(BATCH_SK, REJECT_REASON)
-        .agg(F.count("*").alias("records"), F.min("record").alias("example"))
+    """Count the records that the loads set aside, by table, day loaded and reason, each with one example.
+
+    A table that was loaded twice for one day counts as the later load left it. A refused label counts once for
+    every source row that has it.
+    """
+    read = open_loaded(spark, source_dir, warehouse_dir, settings, LOADS).warehouse.read
+    return (
+        reduce(DataFrame.union, (read(table.quarantine).withColumn("table_name", F.lit(table.name)) for table in LOADS))
+        .groupBy("table_name", "as_of", REJECT_REASON)
+        .agg(F.sum(SOURCE_ROWS).alias("records"), F.min("record").alias("example"))
     )
-    described = per_batch.join(warehouse.audit.table(), BATCH_SK)
-    return described.select("table_name", "as_of", REJECT_REASON, "records", "example")
 
 
 def dimension_churn_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count, per type-2 dimension and extract, the new versions in which each tracked column differs from before.
+    """Count, per type-2 dimension and extract, the new versions that each tracked column caused.
 
     Every version multiplies fact rows, so the columns at the top are the ones to stop tracking or to clean.
+    Columns are compared as the merge compares them, and a version that a returning member opened has no cause here.
     """
     run = open_loaded(spark, source_dir, warehouse_dir, settings, VERSIONING)
 
     def churn(table: Table) -> DataFrame:
-        spec, versions = VERSIONING[table], run.members(table)
-        in_order = Window.partitionBy(spec.key).orderBy(spec.sk)
-        values = {name: comparable(F.col(name), dict(versions.dtypes)[name]) for name in spec.tracked}
-        changed = [F.when(~value.eqNullSafe(F.lag(value).over(in_order)), name) for name, value in values.items()]
+        spec = VERSIONING[table].corrected() if settings.corrected_history else VERSIONING[table]
+        versions, values = run.members(table), F.struct(*spec.tracked, EXPIRATION)
+        causes = spec.differences("new", "old", dict(versions.dtypes))
+        without_gap = F.datediff(EFFECTIVE, f"old.{EXPIRATION}") == 1
         return (
-            versions.withColumns({"changed": F.array(*changed), "version": F.row_number().over(in_order)})
-            .where("version > 1")
+            versions.withColumn("new", values)
+            .withColumn("old", F.lag("new").over(Window.partitionBy(spec.key).orderBy(spec.sk)))
+            .where(without_gap if spec.reopen else F.isnotnull("old"))
+            .withColumn("changed", F.array(*(F.when(differs, name) for name, differs in causes.items())))
             .select(
                 F.lit(table.name).alias("table_name"),
                 F.to_date(EFFECTIVE).alias("extract_date"),
@@ -83,11 +83,27 @@ def dimension_churn_report(
     return changes.groupBy(changes.columns).agg(F.count("*").alias("versions"))
 
 
-def _surplus_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """How many rows repeat the key of another. A daily fact is packed into months first, so that no day shuffles."""
-    if table.partition_by != MONTH:
-        return grain_violations(rows, table.key).agg(F.sum(F.col("records") - 1))
-    day = date_key_of(table)
-    months = rows.groupBy(*(name for name in table.key if name != day), F.col(day) - day_of_date_key(day))
-    surplus = F.count("*") - F.bit_count(F.bit_or(day_bit(day_of_date_key(day))))
-    return months.agg(surplus.alias("surplus")).agg(F.sum("surplus"))
+def _key_and_limit_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """How many rows repeat the key of another, and how many break a limit. Days are packed, so that none shuffles."""
+    key, distinct_keys = list(table.key), F.lit(1)
+    if table.partition_by == MONTH:
+        day = date_key_of(table)
+        key[key.index(day)] = F.col(day) - day_of_date_key(day)
+        distinct_keys = F.bit_count(F.bit_or(day_bit(day_of_date_key(day))))
+    checked = conform(rows, table.columns).groupBy(key)
+    per_key = checked.agg((F.count("*") - distinct_keys).alias("surplus"), F.count(REJECT_REASON).alias("broken"))
+    return _one_row_per_rule(per_key, {"primary key": F.sum("surplus"), "column limits": F.sum("broken")})
+
+
+def _orphans(rows: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """How many rows point nowhere, for each column and its target's keys. Each value is looked up once."""
+    uses = rows.select(F.posexplode(F.array(*targets)).alias("place", "value")).groupBy("place", "value").count()
+    numbered = (keys.toDF("value").withColumn("place", F.lit(place)) for place, keys in enumerate(targets.values()))
+    orphans = uses.dropna().join(reduce(DataFrame.union, numbered), ["place", "value"], "left_anti")
+    counts = (F.sum(F.when(F.col("place") == place, F.col("count"))) for place in range(len(targets)))
+    return _one_row_per_rule(orphans, {f"foreign key {name}": count for name, count in zip(targets, counts)})
+
+
+def _one_row_per_rule(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    totals = rows.agg(*(count.alias(rule) for rule, count in counts.items()))
+    return totals.unpivot([], list(counts), "rule", "violations")

@@ -28,7 +28,7 @@ SELECT table_name, effective AS extract_date, column_name, count(*) AS versions
 FROM (
     SELECT *
     FROM cells
-    QUALIFY cell IS DISTINCT FROM lag(cell) OVER (PARTITION BY table_name, id, column_name ORDER BY effective)
+    QUALIFY cell <> lag(cell) OVER (PARTITION BY table_name, id, column_name ORDER BY effective)
 )
 WHERE effective > DATE '1900-01-01'
 GROUP BY ALL

@@ -23,14 +23,22 @@ from starloom.storage.table import UNKNOWN_KEY, Table, lineage_columns, optional
 # Source system codes: operations, customer relations, forms, and values that the warehouse computes itself.
 OPERATIONS, CRM, FORMS, DERIVED = "FMS", "CRM", "FORMAPP", "DERIVED"
 
+_ONE_PHASE = ("LOAD", "LOAD")
+
 
 def _dimension(
-    name: str, system: str, *attributes: tuple[StructField, object], validity: DataType | None = None
+    name: str,
+    system: str,
+    *attributes: tuple[StructField, object],
+    validity: DataType | None = None,
+    versioned: bool = False,
 ) -> Table:
     """``dim_<name>``, keyed by ``<name>_sk``. Each attribute is paired with its value in the unknown member."""
     sk = f"{name}_sk"
     columns = (required(sk, LongType()), *(column for column, _ in attributes), *lineage_columns(validity))
-    return Table(f"dim_{name}", columns, (sk,), system, {column.name: value for column, value in attributes})
+    unknown = {column.name: value for column, value in attributes}
+    phases = ("STAGE", "INSERT") if versioned else (None, None)
+    return Table(f"dim_{name}", columns, (sk,), system, unknown, phases=phases)
 
 
 def _keys(*names: str) -> tuple[StructField, ...]:
@@ -90,6 +98,7 @@ DIM_PERSON = _dimension(
     (optional("first_name", VarcharType(100)), "DEFAULT PERSON"),
     (optional("last_name", VarcharType(100)), "DEFAULT PERSON"),
     (optional("date_of_birth", TimestampNTZType()), None),
+    versioned=True,
 )
 
 DIM_SCHOOL = _dimension(
@@ -104,6 +113,7 @@ DIM_SCHOOL = _dimension(
     (required("state_code", VarcharType(2)), ""),
     (required("zip_code", VarcharType(5)), ""),
     validity=TimestampNTZType(),
+    versioned=True,
 )
 
 DIM_CHILD = _dimension(
@@ -113,6 +123,7 @@ DIM_CHILD = _dimension(
     (required("school_sk", LongType()), UNKNOWN_KEY),
     (required("fms_child_id", LongType()), UNKNOWN_KEY),
     (optional("drop_in_ind", BooleanType()), False),
+    versioned=True,
 )
 
 DIM_FRANCHISE_EMPLOYEE = _dimension(
@@ -122,6 +133,7 @@ DIM_FRANCHISE_EMPLOYEE = _dimension(
     (required("school_sk", LongType()), UNKNOWN_KEY),
     (required("fms_employee_id", LongType()), UNKNOWN_KEY),
     (optional("job_title", VarcharType(100)), "DEFAULT FRANCHISE EMPLOYEE"),
+    versioned=True,
 )
 
 _ENROLLMENT_GRAIN = ("school_sk", "child_sk", "program_sk", "enrollment_status_date_sk", "enrollment_status_sk")
@@ -131,6 +143,7 @@ ENROLLMENT_FACT = Table(
     key=_ENROLLMENT_GRAIN,
     system=OPERATIONS,
     partition_by=MONTH,
+    phases=("WORK", "LOAD"),
 )
 
 _EMPLOYMENT_GRAIN = ("franchise_employee_sk", "employment_status_sk", "employment_status_date_sk")
@@ -139,6 +152,7 @@ EMPLOYMENT_FACT = Table(
     (*_keys(*_EMPLOYMENT_GRAIN), required(MONTH, DateType())),
     key=_EMPLOYMENT_GRAIN,
     partition_by=MONTH,
+    phases=_ONE_PHASE,
 )
 
 INCIDENT_FACT = Table(
@@ -149,6 +163,7 @@ INCIDENT_FACT = Table(
         optional("incident_desc", StringType()),
     ),
     key=("school_sk", "incident_type_sk", "incident_date"),
+    phases=_ONE_PHASE,
 )
 
 _VISIT_GRAIN = ("school_sk", "site_visit_type_sk", "site_visit_date_sk")
@@ -156,6 +171,7 @@ SITE_VISIT_FACT = Table(
     "site_visit_fact",
     (*_keys(*_VISIT_GRAIN), required("pass_ind", BooleanType()), optional("score_value", DecimalType(10, 4))),
     key=_VISIT_GRAIN,
+    phases=_ONE_PHASE,
 )
 
 VERSIONED_DIMENSIONS = (DIM_PERSON, DIM_SCHOOL, DIM_CHILD, DIM_FRANCHISE_EMPLOYEE)

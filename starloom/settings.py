@@ -1,11 +1,13 @@
 """The dates and choices that a run depends on."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Literal
 
 from starloom.functions.dates import DayRange
 
+_UNSTATED_RUN_DATE = date(2020, 2, 6)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -13,6 +15,7 @@ class Settings:
 
     Attributes:
         run_date: The day the warehouse describes. Statuses that are still going on last until this day.
+            A load that is given one sees no extract or enrollment event delivered later; see ``known_through``.
         report_year: The year of the daily snapshots and of the yearly reports.
         first_enrollment_year: Enrollment events of earlier years are left out.
         employment_since: Employment events of earlier days are left out.
@@ -23,7 +26,7 @@ class Settings:
         fact_versions: Store a fact row for ``"all"`` versions of its dimension members, or only the ``"current"``.
     """
 
-    run_date: date = date(2020, 2, 6)
+    run_date: date = _UNSTATED_RUN_DATE
     report_year: int = 2019
     first_enrollment_year: int = 2014
     employment_since: date = date(1988, 1, 1)
@@ -36,6 +39,15 @@ class Settings:
     def __str__(self) -> str:
         return " ".join(f"{name}={value}" for name, value in asdict(self).items())
 
+    def for_night(self, day: date) -> "Settings":
+        """The same choices with ``day`` as a stated run date, even if it is the default one."""
+        return replace(self, run_date=date(day.year, day.month, day.day))
+
+    @property
+    def known_through(self) -> date | None:
+        """The last day whose deliveries a load sees: the run date if the caller stated one, and else no limit."""
+        return None if self.run_date is _UNSTATED_RUN_DATE else self.run_date
+
     @property
     def report_days(self) -> DayRange:
         """The report year, which the daily enrollment snapshot covers."""

@@ -7,10 +7,12 @@ than once. The four ``*_extract`` tables stack full copies of an operational tab
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import ONE_DAY, midnight
 from starloom.storage.folders import Folder
 
 EXTRACT_DATE = "extract_date"
@@ -54,18 +56,35 @@ def distinct_extract_dates(extracts: DataFrame) -> list[date]:
 class Sources:
     """The source tables in ``folder``, each a Parquet file or folder named ``<table>.parquet``.
 
-    Tables in ``staged``, such as copies of remote tables, are taken from there instead.
+    Tables in ``staged``, such as copies of remote tables, are taken from there instead. With ``known_through``,
+    rows that are marked as delivered after that day are left out, so a past night can be run again as it was.
     """
 
     spark: SparkSession
     folder: str
     staged: Mapping[str, DataFrame] = field(default_factory=dict)
+    known_through: date | None = None
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table, repeats included."""
-        if table in self.staged:
-            return self.staged[table]
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        rows = self.staged.get(table)
+        if rows is None:
+            rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        if self.known_through and table.endswith("_extract"):
+            return rows.where(F.col(EXTRACT_DATE) <= self.known_through)
+        if self.known_through and table == "child_event":
+            return rows.where(F.col("recordedon") < midnight(self.known_through + ONE_DAY))
+        return rows
+
+    def version(self, *tables: str) -> str:
+        """A short text that changes whenever the files of these tables do."""
+        files = [
+            self.staged[table].inputFiles()
+            if table in self.staged
+            else Folder(self.spark, f"{self.folder}/{table}.parquet").version()
+            for table in tables
+        ]
+        return sha256(repr([self.known_through, *files]).encode()).hexdigest()[:16]
 
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table's files as they arrive, at most ``max_files`` in one micro-batch."""

@@ -4,6 +4,7 @@ import json
 import threading
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,15 @@ from starloom.storage.table import UNKNOWN_KEY
 AUDIT_TABLE = "dim_batch_audit"
 RUNNING, SUCCEEDED, FAILED = "R", "S", "F"
 MESSAGE_LENGTH = 500
+MICRO_BATCH = "micro-batch"
+
+# Opening a warehouse reads the newest summary and at most so many batches.
+BATCHES_PER_SUMMARY = 100
 
 _SCHEMA = """
     batch_sk bigint, batch_desc string, start_dt timestamp_ntz, end_dt timestamp_ntz, status_code string,
     row_insert_count bigint, row_update_count bigint, row_delete_count bigint, row_reject_count bigint,
-    message string, table_name string, as_of date, step string, undoes bigint,
+    message string, phase string, table_name string, as_of date, step string, undoes bigint, final boolean,
     added array<string>, dropped array<string>
 """
 
@@ -29,7 +34,8 @@ class BatchRecord:
 
     ``step`` names the unit of work within ``table_name``, such as an extract date, so that a restart can
     skip it. ``added`` and ``dropped`` are the folders that the batch shows to readers and hides from them.
-    ``undoes`` is the batch that this one takes back.
+    ``undoes`` is the batch that this one takes back. A ``final`` batch cannot be taken back, since the states
+    before it are gone. ``phase`` is where a failed batch was when its error arose.
     """
 
     batch_sk: int
@@ -42,10 +48,12 @@ class BatchRecord:
     row_delete_count: int | None = None
     row_reject_count: int | None = None
     message: str | None = None
+    phase: str | None = None
     table_name: str | None = None
     as_of: date | None = None
     step: str | None = None
     undoes: int | None = None
+    final: bool = False
     added: list[str] = field(default_factory=list)
     dropped: list[str] = field(default_factory=list)
 
@@ -64,14 +72,16 @@ class AuditLog:
     One process writes at a time, from any number of threads. No state's file can be written twice, and a
     new writer first closes the batches it found running. So a process that was only thought dead can
     neither commit those nor open another.
+
+    A stream adds batches for ever, so the records that readers and loads need are summarised at intervals,
+    with each stream's micro-batches folded into one. The table itself keeps every batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._lock = threading.RLock()
-        stored = self.table().collect() if self._folder.exists() else []
-        self._records = {row.batch_sk: BatchRecord(**row.asDict()) for row in stored}
+        self._records = self._read_records()
         self._found_running = [record for record in self._records.values() if record.status_code == RUNNING]
         if not self._records:
             self._store(_DEFAULT_BATCH)
@@ -90,44 +100,87 @@ class AuditLog:
     def in_force(self) -> list[BatchRecord]:
         """The successful batches that were not undone, oldest first."""
         with self._lock:
-            succeeded = [record for _, record in sorted(self._records.items()) if record.status_code == SUCCEEDED]
+            succeeded = [record for record in self._records.values() if record.status_code == SUCCEEDED]
         undone = {record.undoes for record in succeeded}
         return [record for record in succeeded if record.undoes is None and record.batch_sk not in undone]
 
-    def void(self) -> list[BatchRecord]:
-        """The batches that failed or were undone."""
+    def is_closed(self, batch_sk: int) -> bool:
+        """Whether a batch is known to have ended, well or not."""
         with self._lock:
-            records = list(self._records.values())
-        undone = {record.undoes for record in records if record.status_code == SUCCEEDED}
-        return [record for record in records if record.status_code == FAILED or record.batch_sk in undone]
+            record = self._records.get(batch_sk)
+            return record.status_code != RUNNING if record else batch_sk < max(self._records)
 
     def open(self, description: str, **details) -> BatchRecord:
         """Record a running batch under the next key."""
         with self._lock:
             for stopped in self._found_running:
-                self.fail(stopped, "STOPPED: still running when the next load began")
+                self.fail(stopped, "STOPPED", "still running when the next load began")
             self._found_running = []
-            return self._store(BatchRecord(max(self._records) + 1, description, _now(), **details))
+            opened = self._store(BatchRecord(max(self._records) + 1, description, _now(), **details))
+            if (opened.batch_sk + 1) % BATCHES_PER_SUMMARY == 0:
+                self._summarise()
+            return opened
 
     def succeed(self, opened: BatchRecord, **outcome) -> None:
         """Close a batch as successful, which makes the folders in ``added`` visible."""
         self._close(opened, status_code=SUCCEEDED, **outcome)
 
-    def fail(self, opened: BatchRecord, message: str) -> None:
+    def fail(self, opened: BatchRecord, phase: str | None, error: str) -> None:
         """Close a batch as failed."""
-        self._close(opened, status_code=FAILED, message=message[:MESSAGE_LENGTH])
+        message = f"{phase}: {error}" if phase else error
+        self._close(opened, status_code=FAILED, phase=phase, message=message[:MESSAGE_LENGTH])
 
     def _close(self, opened: BatchRecord, **outcome) -> None:
         self._store(replace(opened, end_dt=max(_now(), opened.start_dt), **{**_NO_ROWS, **outcome}))
 
     def _store(self, record: BatchRecord) -> BatchRecord:
         state = "opened" if record.status_code == RUNNING else "closed"
-        line = json.dumps(asdict(record), default=lambda moment: moment.isoformat())
-        self._folder.publish(f"batch{record.batch_sk:09d}-{state}.json", line + "\n")
+        self._folder.publish(_file_name(record.batch_sk, state), _to_line(record))
         with self._lock:
             self._records[record.batch_sk] = record
         return record
 
+    def _read_records(self) -> dict[int, BatchRecord]:
+        """The newest summary, brought up to date. Keys have no gaps, so the later files need not be listed."""
+        summaries = self._folder.names("_summaries/*.json")
+        lines = self._folder.read(summaries[-1]).splitlines() if summaries else []
+        records = {record.batch_sk: record for record in map(_from_line, lines)}
+        unfinished = [key for key, record in records.items() if record.status_code == RUNNING]
+        for key in chain(unfinished, count(max(records, default=UNKNOWN_KEY - 1) + 1)):
+            line = self._folder.read(_file_name(key, "closed")) or self._folder.read(_file_name(key, "opened"))
+            if line is None:
+                break
+            records[key] = _from_line(line)
+        return records
+
+    def _summarise(self) -> None:
+        previous: dict[str, BatchRecord] = {}
+        for record in self.in_force():
+            earlier = previous.get(record.table_name)
+            if earlier and all((each.step or "").startswith(MICRO_BATCH) for each in (earlier, record)):
+                del self._records[earlier.batch_sk]
+                added, dropped = {*earlier.added, *record.added}, {*earlier.dropped, *record.dropped}
+                folded = replace(record, final=True, added=sorted(added - dropped), dropped=sorted(dropped - added))
+                self._records[record.batch_sk] = folded
+            previous[record.table_name] = self._records[record.batch_sk]
+        lines = "".join(map(_to_line, self._records.values()))
+        Folder(self._spark, f"{self._folder.path}/_summaries").publish(_file_name(max(self._records), "summary"), lines)
+
+
+def _file_name(batch_sk: int, state: str) -> str:
+    return f"batch{batch_sk:09d}-{state}.json"
+
+
+def _to_line(record: BatchRecord) -> str:
+    return json.dumps(asdict(record), default=lambda moment: moment.isoformat()) + "\n"
+
+
+def _from_line(line: str) -> BatchRecord:
+    values = json.loads(line)
+    for name, kind in (("start_dt", datetime), ("end_dt", datetime), ("as_of", date)):
+        values[name] = values[name] and kind.fromisoformat(values[name])
+    return BatchRecord(**values)
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

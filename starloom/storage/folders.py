@@ -29,6 +29,27 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self) -> int:
+        """The bytes of all files at this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def version(self) -> str:
+        """A text that changes whenever a file at this path is added, removed or replaced."""
+        if not self._files.exists(self._location):
+            return "missing"
+        return f"{self.size()} bytes at {self._files.getFileStatus(self._location).getModificationTime()}"
+
+    def read(self, name: str) -> str | None:
+        """The text of a small file, or ``None`` if there is none of that name."""
+        source = self._to_path(self._location, name)
+        if not self._files.exists(source):
+            return None
+        stream = self._files.open(source)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def publish(self, name: str, content: str | bytes) -> None:
         """Add a small file that readers see whole or not at all. An existing file is never replaced."""
         target = self._to_path(self._location, name)
@@ -43,12 +64,21 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another process")
 
 
-class TemporaryFolder(Folder):
-    """A folder with a fresh name inside ``parent``, the only kind that the library ever removes."""
+class NewFolder(Folder):
+    """A folder that this process is about to make, the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._files.exists(self._location):
+            raise FileExistsError(f"{path} already exists")
 
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._files.delete(self._location, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder with a fresh name inside ``parent``."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")

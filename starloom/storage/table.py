@@ -15,6 +15,7 @@ UNKNOWN_KEY = -1
 EFFECTIVE = "row_effective_date"
 EXPIRATION = "row_expiration_date"
 REJECT_REASON = "reject_reason"
+SOURCE_ROWS = "source_rows"
 
 # The lineage of every unknown member: always valid, and written by no user, system or batch.
 _UNKNOWN_LINEAGE = {
@@ -76,6 +77,8 @@ class Table:
         unknown: For a dimension, the attributes of the member with key -1, which stands for "not known".
         partition_by: The column whose values get folders of their own, so that they can be replaced singly.
         upsert_on: For a table that takes upserts, the columns whose newest batch of rows hides older ones.
+        compacted: Whether small folders are merged as batches add them. They always are under ``upsert_on``.
+        phases: What the audit table calls a load's failure before its first write to the table, and from then on.
     """
 
     name: str
@@ -85,6 +88,8 @@ class Table:
     unknown: Mapping[str, Any] | None = None
     partition_by: str | None = None
     upsert_on: Sequence[str] = ()
+    compacted: bool = False
+    phases: tuple[str | None, str | None] = ("STAGE", "LOAD")
 
     @property
     def sk(self) -> str:
@@ -104,8 +109,13 @@ class Table:
 
     @property
     def quarantine(self) -> "Table":
-        """Where this table's loads set bad rows aside: each as JSON, with the reason."""
-        columns = (required(REJECT_REASON, StringType()), required("record", StringType()))
+        """Where this table's loads set bad rows aside: as JSON, with day, reason and the source rows it stands for."""
+        columns = (
+            required("as_of", DateType()),
+            required(REJECT_REASON, StringType()),
+            required("record", StringType()),
+            required(SOURCE_ROWS, LongType()),
+        )
         return Table(f"{self.name}_quarantine", columns)
 
     def fields(self, *names: str) -> list[StructField]:

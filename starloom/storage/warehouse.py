@@ -5,6 +5,7 @@ take the folders that the audit table lists for successful batches, so a batch t
 leaves every table as it was.
 """
 
+import re
 from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import as_json
 from starloom.storage.audit import AUDIT_TABLE, AuditLog, BatchRecord
-from starloom.storage.folders import Folder
+from starloom.storage.folders import Folder, NewFolder
 from starloom.storage.scratch import Scratch, shared_folder, write_measured
-from starloom.storage.table import REJECT_REASON, Lineage, Table
+from starloom.storage.table import REJECT_REASON, SOURCE_ROWS, UNKNOWN_KEY, Lineage, Table
 
 BATCH_SK = "batch_sk"
 
-# A table that takes upserts is rewritten as one folder when it has grown to this many.
+# The newest folders of a compacted table are merged once so many of them are of like size.
 FOLDERS_BEFORE_COMPACTION = 8
 
 
@@ -37,6 +38,7 @@ class Warehouse:
         self.root = root.rstrip("/") if root else f"{shared_folder(spark)}/warehouse-{uuid4().hex}"
         self.user = login_without_domain(spark.sparkContext.sparkUser())
         self.audit = AuditLog(spark, f"{self.root}/{AUDIT_TABLE}")
+        self._made: dict[str, NewFolder] = {}
 
     def read(self, table: Table, as_of: date | None = None) -> DataFrame:
         """The table as it is now, or as the batches for days up to ``as_of`` left it."""
@@ -44,7 +46,10 @@ class Warehouse:
 
     def read_with_batch(self, table: Table, as_of: date | None = None) -> DataFrame:
         """Like ``read``, with a ``batch_sk`` column for the batch that wrote each row's file."""
-        folders = self.folders(table, as_of)
+        return self.read_folders(table, self.folders(table, as_of))
+
+    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        """Like ``read_with_batch``, for only some of the table's folders."""
         if not folders:
             return table.initial_rows(self.spark).withColumn(BATCH_SK, F.lit(None).cast("bigint"))
         reader = self.spark.read.schema(table.schema.add(BATCH_SK, "long"))
@@ -53,23 +58,45 @@ class Warehouse:
         return _newest_batch_per_key(rows, table) if table.upsert_on and len(folders) > 1 else rows
 
     def folders(self, table: Table, as_of: date | None = None) -> list[str]:
-        """The folders, relative to the root, that make up a table."""
+        """The folders, relative to the root, that make up a table, oldest first."""
         live: set[str] = set()
         for record in self.audit.in_force():
             if as_of is None or record.as_of is None or record.as_of <= as_of:
                 live.difference_update(record.dropped)
                 live.update(record.added)
-        return sorted(folder for folder in live if folder.startswith(f"{table.name}/"))
+            elif record.final and record.table_name == table.name:
+                raise LookupError(f"the states of {table.name} before {record.as_of} are gone")
+        return sorted(sorted(folder for folder in live if folder.startswith(f"{table.name}/")), key=_batch_of)
+
+    def new_folder(self, table: Table, batch_sk: int) -> str:
+        """Claim the folder for a batch's rows of a table."""
+        folder = f"{table.name}/{BATCH_SK}={batch_sk}"
+        self._made[folder] = NewFolder(self.spark, f"{self.root}/{folder}")
+        return folder
 
     def obsolete_folders(self, undoable: int) -> list[str]:
         """The folders needed neither by readers nor to undo the newest ``undoable`` batches of each table."""
-        newer_batches, obsolete = Counter(), []
-        for record in reversed(self.audit.in_force()):
-            if newer_batches[record.table_name] >= undoable:
-                obsolete += record.dropped
-            newer_batches[record.table_name] += 1
-        for record in self.audit.void():
-            obsolete += Folder(self.spark, self.root).names(f"*/{BATCH_SK}={record.batch_sk}")
+        records = self.audit.in_force()
+        needed = {name for record in records for name in record.added}
+        needed -= {name for record in records for name in record.dropped}
+        newer_batches = Counter()
+        for record in reversed(records):
+            newer_batches[record.table_name] += undoable + 1 if record.final else 1
+            if newer_batches[record.table_name] <= undoable:
+                needed.update(record.dropped)
+
+        root = Folder(self.spark, self.root)
+        partly_needed = {folder.rpartition("/")[0] for folder in needed if folder.count("/") == 2}
+        stored = {folder for folder in root.names(f"*/{BATCH_SK}=*") if _batch_of(folder) != UNKNOWN_KEY}
+        stored.update(*(root.names(f"{folder}/*=*") for folder in partly_needed))
+        return sorted(folder for folder in stored - needed - partly_needed if self.audit.is_closed(_batch_of(folder)))
+
+    def remove_earlier_states(self, *tables: Table) -> list[str]:
+        """After a final batch, remove the tables' other folders that this run made, and return those that remain."""
+        prefixes = tuple(f"{table.name}/" for table in tables)
+        obsolete = {folder for folder in self.obsolete_folders(undoable=0) if folder.startswith(prefixes)}
+        for folder in obsolete & self._made.keys():
+            self._made[folder].remove()
         return sorted(folder for folder in obsolete if Folder(self.spark, f"{self.root}/{folder}").exists())
 
     def loads_of(self, table: Table) -> list[BatchRecord]:
@@ -102,7 +129,7 @@ class Warehouse:
             try:
                 yield batch
             except Exception as error:
-                self.audit.fail(opened, f"{batch.phase}: {error}")
+                self.audit.fail(opened, batch.phase, str(error))
                 raise
         self.commit(batch)
 
@@ -114,6 +141,7 @@ class Warehouse:
             row_update_count=batch.updated,
             row_delete_count=batch.deleted,
             row_reject_count=batch.rejected,
+            final=batch.final,
             added=batch.added,
             dropped=batch.dropped,
         )
@@ -125,6 +153,8 @@ class Warehouse:
         table, and the undone work can be loaded anew.
         """
         undone = self.newest_load(table).batch_sk
+        if self.newest_load(table).final:
+            raise LookupError(f"batch {undone} cannot be undone, since the states of {table.name} before it are gone")
         self.audit.succeed(self.audit.open(f"UNDO: {table.name.upper()}", table_name=table.name, undoes=undone))
         return undone
 
@@ -132,7 +162,8 @@ class Warehouse:
 class Batch:
     """The writes and row counts of one load.
 
-    ``phase`` prefixes the audit message if the load fails: ``STAGE`` until the first write, then ``LOAD``.
+    ``phase`` goes into the audit table if the load fails; see ``Table.phases``. A load sets ``final`` if it
+    must never be undone.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, record: BatchRecord, scratch: Scratch):
@@ -142,25 +173,35 @@ class Batch:
         self.as_of = record.as_of
         self.scratch = scratch
         self.lineage = Lineage(record.batch_sk, record.as_of, warehouse.user, table.system)
-        self.phase = "STAGE"
+        self.phase = table.phases[0]
+        self.final = False
         self.inserted = self.updated = self.deleted = self.rejected = 0
         self.added: list[str] = []
         self.dropped: list[str] = []
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
-        self.phase = "LOAD"
-        folder = f"{table.name}/{BATCH_SK}={self.record.batch_sk}"
-        spark, path = self.warehouse.spark, f"{self.warehouse.root}/{folder}"
+        warehouse = self.warehouse
+        if table.name != self.table.quarantine.name:
+            self.phase = self.table.phases[1]
+        folder = warehouse.new_folder(table, self.record.batch_sk)
+        spark, path, rows = warehouse.spark, f"{warehouse.root}/{folder}", table.arrange(rows)
         if table.partition_by:
-            table.arrange(rows).write.parquet(path, partitionBy=table.partition_by)
+            rows.write.parquet(path, partitionBy=table.partition_by)
             self.added += [f"{folder}/{name}" for name in Folder(spark, path).names(f"{table.partition_by}=*")]
             # These are the longest tables: reading their footers is cheaper than counting rows on the way.
             return spark.read.schema(table.schema).parquet(path).count()
-        written = write_measured(table.arrange(rows), path)["row_count"]
-        if written:
+
+        merged = self._small_folders(table)
+        if merged:
+            new, counted = self.scratch.save(rows.withColumn(BATCH_SK, F.lit(self.record.batch_sk)))
+            rows = warehouse.read_folders(table, merged).unionByName(new)
+            rows = table.arrange(_newest_batch_per_key(rows, table) if table.upsert_on else rows.hint("rebalance"))
+            self.dropped += merged
+        written = write_measured(rows.sortWithinPartitions(*table.upsert_on) if table.upsert_on else rows, path)
+        if written["row_count"]:
             self.added.append(folder)
-        return written
+        return (counted if merged else written)["row_count"]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace all rows of a table and return the number of new ones."""
@@ -181,19 +222,41 @@ class Batch:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, replacing the stored ones that have the same ``upsert_on`` values.
 
-        Only the given rows are written, so the cost follows the change and not the table, apart from an
-        occasional compaction.
+        Only the given rows are written, at times together with the table's other small folders. So the cost
+        follows the change, and a large folder is rewritten only when the later ones rival it in size.
         """
-        if len(self.warehouse.folders(table)) < FOLDERS_BEFORE_COMPACTION:
-            self.append(table, rows)
-        else:
-            newest = table.arrange(rows).withColumn(BATCH_SK, F.lit(self.record.batch_sk))
-            self.replace(table, _newest_batch_per_key(self.warehouse.read_with_batch(table).unionByName(newest), table))
+        self.append(table, rows)
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this batch has written to a table."""
+        folders = [folder for folder in self.added if folder.startswith(f"{table.name}/")]
+        return self.warehouse.read_folders(table, folders).drop(BATCH_SK)
 
     def quarantine(self, rows: DataFrame) -> None:
-        """Set rows with a ``reject_reason`` aside, in the quarantine of the batch's table."""
-        record = as_json(*(name for name in rows.columns if name != REJECT_REASON))
-        self.rejected = self.append(self.table.quarantine, rows.select(REJECT_REASON, record.alias("record")))
+        """Set rows with a ``reject_reason`` aside. A row that stands for several says so in ``source_rows``."""
+        record = as_json(*(name for name in rows.columns if name not in (REJECT_REASON, SOURCE_ROWS)))
+        counted = rows if SOURCE_ROWS in rows.columns else rows.withColumn(SOURCE_ROWS, F.lit(1))
+        described = counted.select(F.lit(self.as_of).alias("as_of"), REJECT_REASON, record.alias("record"), SOURCE_ROWS)
+        self.rejected = self.append(self.table.quarantine, described)
+
+    def supersede_quarantine(self) -> None:
+        """Withdraw what earlier batches for the same day set aside, since this one judges all those rows again."""
+        same_day = (record for record in self.warehouse.loads_of(self.table) if record.as_of == self.as_of)
+        theirs = {folder for record in same_day for folder in record.added}
+        self.dropped += [folder for folder in self.warehouse.folders(self.table.quarantine) if folder in theirs]
+
+    def _small_folders(self, table: Table) -> list[str]:
+        """The newest folders, back to one that outweighs them twice over, if they are enough to be worth merging."""
+        if not (table.compacted or table.upsert_on):
+            return []
+        small, total = [], 0
+        for folder in reversed(self.warehouse.folders(table)):
+            size = Folder(self.warehouse.spark, f"{self.warehouse.root}/{folder}").size()
+            if folder in self.dropped or small and size > 2 * total:
+                break
+            small.append(folder)
+            total += size
+        return small if len(small) >= FOLDERS_BEFORE_COMPACTION else []
 
 
 def login_without_domain(login: str) -> str:
@@ -201,6 +264,10 @@ def login_without_domain(login: str) -> str:
     return login.rpartition("\\")[2].partition("@")[0]
 
 
+def _batch_of(folder: str) -> int:
+    return int(re.search(rf"/{BATCH_SK}=(-?\d+)", folder)[1])
+
+
 def _newest_batch_per_key(rows: DataFrame, table: Table) -> DataFrame:
     newest_first = Window.partitionBy(*table.upsert_on).orderBy(F.desc(BATCH_SK))
     return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

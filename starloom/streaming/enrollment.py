@@ -30,6 +30,7 @@ LANDED_EVENTS = Table(
         required("recordedon", TimestampNTZType()),
     ),
     key=("id",),
+    compacted=True,
 )
 INCOMPLETE_EVENTS = Table(
     "landed_events_quarantine",
@@ -43,6 +44,7 @@ INCOMPLETE_EVENTS = Table(
         required(REJECT_REASON, StringType()),
     ),
     key=("id",),
+    compacted=True,
 )
 LIVE_STATUSES = Table(
     "live_statuses",

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.plans.loads.run import Run
+from starloom.storage.audit import MICRO_BATCH
 from starloom.storage.table import Table
 from starloom.storage.warehouse import Batch
 
@@ -38,7 +40,7 @@ def feed(
 
     def on_micro_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        step = f"micro-batch {number} of stream {query_id}"
+        step = f"{MICRO_BATCH} {number} of stream {query_id}"
         if run.warehouse.has_loaded(table, step):
             # The rows must still be computed, or a stateful stream would not store its state.
             rows.write.format("noop").mode("append").save()
@@ -70,8 +72,10 @@ def consume(
 def upsert_updates(batch: Batch, updates: DataFrame) -> None:
     """Store the rows that a streaming aggregate updated, and count those that are new to the table."""
     key = list(batch.table.key)
-    rows, measured = batch.scratch.save(updates)
-    if batch.warehouse.folders(batch.table):
-        batch.updated = batch.warehouse.read(batch.table).join(rows, key, "left_semi").count()
+    rows, measured = batch.scratch.save(updates, low=F.min(key[0]), high=F.max(key[0]))
+    if measured["row_count"] and batch.warehouse.folders(batch.table):
+        # Only the keys are read, and only in the updated range. Both tests run in the scan, before any shuffle.
+        in_range = batch.warehouse.read(batch.table).where(F.col(key[0]).between(measured["low"], measured["high"]))
+        batch.updated = in_range.join(rows, key, "left_semi").count()
     batch.inserted = measured["row_count"] - batch.updated
     batch.upsert(batch.table, rows)

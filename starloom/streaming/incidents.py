@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 
+from starloom.functions.dates import midnight
 from starloom.operators.arrivals import first_arrivals
 from starloom.operators.intervals import merge_runs
 from starloom.operators.joins import followed_within, salted_join
@@ -31,9 +32,13 @@ LIVE_INCIDENTS = Table(
         optional("incident_desc", StringType()),
     ),
     key=("incidentid",),
+    compacted=True,
 )
 UNMATCHED_CASES = Table(
-    "live_incident_fact_quarantine", (*CASE_COLUMNS, required(REJECT_REASON, StringType())), key=("incidentid",)
+    "live_incident_fact_quarantine",
+    (*CASE_COLUMNS, required(REJECT_REASON, StringType())),
+    key=("incidentid",),
+    compacted=True,
 )
 
 # Runs of any length are stored, since a short one may still grow into a burst.
@@ -50,17 +55,18 @@ INCIDENT_RUNS = Table(
     key=(*_SERIES, "first_time"),
     upsert_on=_SERIES,
 )
-INCIDENTS_IN_RUNS = Table("incidents_in_runs", (required("incidentid", LongType()),), key=("incidentid",))
+INCIDENTS_IN_RUNS = Table("incidents_in_runs", (required("incidentid", LongType()),), ("incidentid",), compacted=True)
 
 _NUMBER = required("school_number", IntegerType())
 _REVIEW_ID, _VISIT_TIME = required("review_id", LongType()), required("visit_time", TimestampNTZType())
 _INCIDENT_ID, _INCIDENT_TIME = required("incidentid", LongType()), required("incident_time", TimestampNTZType())
-WATCHED_VISITS = Table("watched_visits", (_REVIEW_ID, _NUMBER, _VISIT_TIME), key=("review_id",))
-WATCHED_INCIDENTS = Table("watched_incidents", (_INCIDENT_ID, _NUMBER, _INCIDENT_TIME), key=("incidentid",))
+WATCHED_VISITS = Table("watched_visits", (_REVIEW_ID, _NUMBER, _VISIT_TIME), ("review_id",), compacted=True)
+WATCHED_INCIDENTS = Table("watched_incidents", (_INCIDENT_ID, _NUMBER, _INCIDENT_TIME), ("incidentid",), compacted=True)
 INCIDENTS_AFTER_FAILURES = Table(
     "incidents_after_failures",
     (_REVIEW_ID, _INCIDENT_ID, _NUMBER, _VISIT_TIME, _INCIDENT_TIME),
     key=("review_id", "incidentid"),
+    compacted=True,
 )
 
 
@@ -139,6 +145,7 @@ def stream_failed_visit_incidents(
     """Raise each incident that follows a failed quality visit of its school within two weeks, whichever arrives first.
 
     Both feeds are kept in slim tables. A match is appended by the micro-batch that brings its second half.
+    Of the stored rows, only those of the delivery's schools and within two weeks of its times leave the scan.
     """
     run = Run.open(spark, source_dir, warehouse_dir, settings)
     read = run.warehouse.read
@@ -152,7 +159,8 @@ def stream_failed_visit_incidents(
         return followed_within(visits, incidents, "school_number", "visit_time", "incident_time", FOLLOW_UP_DAYS)
 
     def append(batch: Batch, rows: DataFrame) -> None:
-        delivery, _ = batch.scratch.save(rows)
+        day, reach = F.to_date(F.coalesce("visit_time", "incident_time")), F.expr(f"INTERVAL {FOLLOW_UP_DAYS + 1} DAYS")
+        delivery, span = batch.scratch.save(rows, first=F.min(day), last=F.max(day))
 
         def take_in(table: Table) -> DataFrame:
             (row_id,) = table.key
@@ -160,9 +168,17 @@ def stream_failed_visit_incidents(
             batch.append(table, new)
             return new
 
+        def stored_near(table: Table, time: str) -> DataFrame:
+            if not (span["row_count"] and run.warehouse.folders(table)):
+                return table.initial_rows(spark)
+            in_reach = F.col(time).between(midnight(span["first"]) - reach, midnight(span["last"]) + reach)
+            schools = delivery.select("school_number").distinct()
+            near = salted_join(read(table).where(in_reach), schools, ["school_number"], "left_semi")
+            return batch.scratch.save(near)[0]
+
         visits, incidents = take_in(WATCHED_VISITS), take_in(WATCHED_INCIDENTS)
-        of_new_visits = matches(visits, read(WATCHED_INCIDENTS).unionByName(incidents))
-        of_old_visits = matches(read(WATCHED_VISITS), incidents)
+        of_new_visits = matches(visits, stored_near(WATCHED_INCIDENTS, "incident_time").unionByName(incidents))
+        of_old_visits = matches(stored_near(WATCHED_VISITS, "visit_time"), incidents)
         batch.inserted = batch.append(INCIDENTS_AFTER_FAILURES, of_new_visits.unionByName(of_old_visits))
 
     feed(run, INCIDENTS_AFTER_FAILURES, both_feeds.where("school_number IS NOT NULL"), append, pace)

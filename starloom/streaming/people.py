@@ -1,11 +1,14 @@
 """Streams over persons and employees."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from starloom.operators.intervals import STATUS, status_intervals
 from starloom.operators.joins import salted_join
+from starloom.operators.scd2 import scd2_changes
 from starloom.plans.loads.entry_points import VALIDITY
 from starloom.plans.loads.run import Run, unmerged_dates
 from starloom.plans.loads.versioned import PERSON
@@ -15,7 +18,7 @@ from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import EXTRACT_DATE, distinct_extract_dates
 from starloom.storage.scratch import Scratch
 from starloom.storage.table import Table, optional, required
-from starloom.storage.warehouse import Batch
+from starloom.storage.warehouse import Batch, Warehouse
 from starloom.streaming.feeds import CATCH_UP, Pace, consume, feed
 
 _EVENT = ["employeeid", "start_time", STATUS]
@@ -34,21 +37,30 @@ EMPLOYMENT_INTERVALS = Table(
 )
 
 
+class PartialExtractError(ValueError):
+    """More rows arrived for an extract that had been merged as if it were whole."""
+
+
 def stream_person_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the corrected type-2 history of persons as full extracts arrive, oldest first.
 
     Half an extract would look like mass deletion. So the files of an extract must appear together, and
-    this stream takes all waiting files at once, whatever ``pace.max_files`` says.
+    this stream takes all waiting files at once, whatever ``pace.max_files`` says. Copies of merged rows change
+    nothing. Other rows for a merged date fail a batch and stop the stream, until that date's batch is undone
+    and ``person_history_corrected`` has merged the whole extract.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
 
     def merge_extracts(delivery: DataFrame, _number: int) -> None:
         with Scratch(spark) as scratch:
             extracts, _ = scratch.save(delivery)
-            for day in unmerged_dates(run.warehouse, PERSON_HISTORY, distinct_extract_dates(extracts)):
-                merge_person_extract(run.warehouse, extracts.where(F.col(EXTRACT_DATE) == day), day)
+            days = distinct_extract_dates(extracts)
+            unmerged = unmerged_dates(run.warehouse, PERSON_HISTORY, days)
+            for day in days:
+                take_in = merge_person_extract if day in unmerged else _require_repeats
+                take_in(run.warehouse, extracts.where(F.col(EXTRACT_DATE) == day), day)
 
     consume(run, PERSON_HISTORY, run.sources.stream("person_extract"), merge_extracts, pace)
     return run.members(PERSON_HISTORY).select(
@@ -98,3 +110,12 @@ def stream_employment_intervals(
     log = run.sources.stream("employee_event", pace.max_files)
     feed(run, EMPLOYMENT_INTERVALS, employment.timeline_events(log, settings), merge, pace)
     return run.warehouse.read(EMPLOYMENT_INTERVALS)
+
+
+def _require_repeats(warehouse: Warehouse, rows: DataFrame, day: date) -> None:
+    """Fail a batch unless the history, as the extract of ``day`` left it, already agrees with all these rows."""
+    delivered = persons(rows)
+    stored = warehouse.read(PERSON_HISTORY, day).join(delivered.select(PERSON.key).distinct(), PERSON.key, "left_semi")
+    if missed := scd2_changes(stored, delivered, PERSON.corrected()).count():
+        with warehouse.batch(PERSON_HISTORY, day):
+            raise PartialExtractError(f"the extract of {day} was merged without {missed} persons that arrived now")

@@ -5,7 +5,7 @@ import pytest
 
 from starloom.session import build_session
 from tests.awkward_sources import awkward_tables
-from tests.support import write_sources
+from tests.support import planned_as_if_large, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -38,14 +38,15 @@ def conf(spark):
 
 
 @pytest.fixture
-def as_if_large(conf):
-    """Plan small inputs like large ones: keep all shuffle partitions and broadcast nothing unasked."""
-    conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    with planned_as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

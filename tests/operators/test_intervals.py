@@ -16,7 +16,7 @@ from starloom.operators.intervals import (
     status_spans,
     without_overlap,
 )
-from starloom.operators.restatements import DAYS_AFTER, changed_days, restate, unpack_days
+from starloom.operators.restatements import DAYS, changed_days, pack_months, restate, unpack_days
 from tests.support import day, frame, moment, rows_of
 
 SPAN = "key int, first_day date, last_day date"
@@ -68,8 +68,8 @@ def test_reversed_open_and_outlying_spans_cover_no_day(spark):
 def test_a_snapshot_of_spans_without_overlap_lists_each_day_once_under_its_month(spark):
     spans = without_overlap(frame(spark, SPAN, random_spans(1)), ["key"])
     days = sorted(set(listed(random_spans(1))))
-    as_dates = daily_snapshot(spans, WINTER, "key", "day")
-    as_keys = daily_snapshot(spans, WINTER, "key", "day", as_date_key=True)
+    as_dates = daily_snapshot(spans, WINTER, ["key", "day"], "day")
+    as_keys = daily_snapshot(spans, WINTER, ["key", "day"], "day", as_date_key=True)
     assert rows_of(as_dates, "key", "day", "month") == [(key, each, each.replace(day=1)) for key, each in days]
     assert rows_of(as_keys, "key", "day") == [(key, int(f"{each:%Y%m%d}")) for key, each in days]
     assert as_dates.groupBy(F.spark_partition_id()).agg(F.count_distinct("month").alias("n")).where("n > 1").isEmpty()
@@ -91,16 +91,22 @@ def test_runs_cover_the_same_days_and_never_touch(spark):
     assert not any((key, last + timedelta(1)) in days for key, _, last in merged)
 
 
-def test_a_restatement_changes_only_the_keys_in_scope(spark):
-    in_scope = {0, 1, 2}
-    new_spans = [span for span in random_spans(5) if span[0] in in_scope - {2}]
-    before = set(listed(random_spans(4)))
-    after = {row for row in before if row[0] not in in_scope} | set(listed(new_spans))
+@pytest.mark.parametrize("open_files", ["0", "4"])
+def test_a_snapshot_comes_in_key_order_where_statuses_share_a_day(spark, conf, open_files):
+    conf("spark.sql.maxConcurrentOutputFileWriters", open_files)
+    changes = [WINTER.first + timedelta(days) for days in (0, 5, 5, 6, 50, 60)]
+    spans = [(key, changes[n], changes[n + 1], 9 - n) for key in range(20) for n in range(5)]
+    days = daily_snapshot(frame(spark, f"{SPAN}, status int", spans), WINTER, ["key", "day", "status"], "day")
+    rows = days.select(F.spark_partition_id(), "key", "day", "status").collect()
+    assert rows == sorted(set(rows)) and len(rows) == 20 * 65
 
-    stored = frame(spark, "key int, day date", before).withColumn("month", F.trunc("day", "month"))
-    scope = frame(spark, "key int", [(key,) for key in in_scope])
-    restated = restate(stored, frame(spark, SPAN, new_spans), ["key"], "day", scope)
-    assert rows_of(unpack_days(restated, DAYS_AFTER, "day"), "key", "day") == sorted(after)
+
+def test_a_restatement_lists_exactly_the_days_that_differ(spark):
+    old_spans, new_spans = random_spans(4), [span for span in random_spans(5) if span[0] != 2]
+    before, after = set(listed(old_spans)), set(listed(new_spans))
+    stored, recomputed = (pack_months(frame(spark, SPAN, spans), ["key"]) for spans in (old_spans, new_spans))
+    restated = restate(stored, recomputed, ["key", "month"])
+    assert rows_of(unpack_days(recomputed, DAYS, "day"), "key", "day") == sorted(after)
     assert rows_of(changed_days(restated, "day"), "key", "day", "change") == sorted(
         (*row, "insert" if row in after else "delete") for row in before ^ after
     )

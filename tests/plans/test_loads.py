@@ -2,8 +2,8 @@
 
 import json
 from dataclasses import replace
-from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,92 +13,9 @@ from starloom.plans import schema
 from starloom.plans.loads.run import OutOfOrderExtractError, Run
 from starloom.plans.loads.star import LOADS, BatchInUseError, load_tables, undo_load
 from starloom.settings import DEFAULTS
+from tests.plans.franchise import FRANCHISE, JULY, MARCH, school
 from tests.support import day, deliver, moment, rows_of, write_sources
 
-MARCH, JULY = day("2019-03-01"), day("2019-07-01")
-
-
-def school(key, number, market="East", name="Oak", is_test=False, taken=MARCH):
-    return (key, taken, number, name, market, None, "PA", "19000", is_test)
-
-
-def event(key, child, kind, time, program=None):
-    return (key, child, kind, moment(time), program, moment("2020-01-01"))
-
-
-def review(key, time, result="Passed", form=1, submitted=True, score=Decimal(90)):
-    return (key, form, "7", moment(time), submitted, result, score)
-
-
-FRANCHISE = {
-    "school_extract": [
-        school(1, "007"),
-        school(2, "8"),
-        school(3, "9"),
-        school(4, "10"),
-        school(5, "11", market="Sandbox", is_test=True),
-        school(6, "12", market=None),
-        school(7, "13", name="n" * 51),
-    ],
-    "school_statistic": [
-        (key, moment(time), capacity and Decimal(capacity))
-        for key, time, capacity in [
-            (1, "2019-01-01", 100),
-            (1, "2019-03-01 23:00", 120),
-            (1, "2019-03-02", 130),
-            (3, "2019-01-01", 90),
-            (3, "2019-02-01", None),
-            (4, "2019-02-01", 50),
-            (4, "2019-02-01", 60),
-        ]
-    ],
-    "person_extract": [(key, MARCH, "Ana", "Lee", None) for key in (10, 11, 12, 13, 20, 21, 22)],
-    "child_extract": [(key, MARCH, 1, False) for key in (10, 11, 12, 13)],
-    "employee_extract": [(key, MARCH, 1, "Cook") for key in (20, 21, 22)],
-    "child_event": [
-        event(1, 10, "REGISTRATION", "2018-12-30"),
-        event(2, 10, "ENROLLMENT", "2019-01-02", 1),
-        event(3, 10, "GRADUATION", "2019-01-06"),
-        event(4, 11, "ENROLLMENT", "2019-12-28", 7),
-        event(5, 11, "ENROLLMENT", "2019-12-30", 7),
-        event(6, 11, "DEACTIVATION", "2019-12-31 10:00"),
-        event(7, 12, "PENDING", "2019-06-01"),
-        event(8, 13, "DEACTIVATION", "2019-03-01"),
-        event(9, 13, "GRADUATION", "2019-03-03"),
-        event(10, None, "PENDING", "2019-03-03"),
-    ],
-    "child_transition": [(10, moment("2019-01-04"), 2, 1), (10, moment("2019-01-05"), 2, 2)],
-    "employee_event": [
-        (key, kind, moment(time))
-        for key, *times in [
-            (20, "2019-12-01", "2019-12-03"),
-            (21, "2019-12-29", "2019-12-29"),
-            (22, "2019-12-01 09:00", "2019-12-03 17:00"),
-        ]
-        for kind, time in zip(("HIRE", "SEPARATION"), times)
-    ],
-    "incident_subject": [("a", "Injury"), ("b", "injury ")],
-    "incident": [
-        (1, "007", "b", moment("2020-02-06 15:00"), "kept"),
-        (2, "7", "a", moment("2005-12-31"), "too early"),
-        (3, "99", "a", moment("2019-01-01"), "unknown school"),
-        (4, "7", "a", moment("2019-01-01"), "saved twice"),
-        (5, "07", "b", moment("2019-01-01"), "saved twice"),
-    ],
-    "review_form": [(2, "Audit"), (1, "Quality")],
-    "review": [
-        review(1, "2019-05-01 10:00"),
-        review(2, "2019-05-02", "Failed"),
-        review(3, "2019-05-03", None),
-        review(4, "2019-05-04", submitted=False),
-        review(5, "2019-05-05", score=None),
-        review(6, "2019-05-06", form=2),
-        review(7, "2015-12-31"),
-        review(8, "2019-05-08 09:00"),
-        review(9, "2019-05-08 15:00"),
-    ],
-}
-
 
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
@@ -196,6 +113,9 @@ def test_the_integrity_report_finds_the_unchecked_program_and_any_damage(spark,
     damage = {
         schema.EMPLOYMENT_FACT: warehouse.read(schema.EMPLOYMENT_FACT),
         schema.SITE_VISIT_FACT: warehouse.read(schema.SITE_VISIT_FACT).withColumn("pass_ind", F.lit(None)),
+        schema.DIM_PERSON: run.members(schema.DIM_PERSON)
+        .limit(1)
+        .withColumns({"person_sk": F.lit(99), "first_name": F.lit("x" * 101), "last_name": F.lit("x" * 101)}),
     }
     for table, rows in damage.items():
         with warehouse.batch(table, DEFAULTS.run_date) as batch:
@@ -204,6 +124,7 @@ def test_the_integrity_report_finds_the_unchecked_program_and_any_damage(spark,
     for table in damage:
         warehouse.undo(table)
     assert found == [
+        ("dim_person", "column limits", 1),
         unchecked_program,
         ("franchise_employment_fact", "primary key", 10),
         ("site_visit_fact", "column limits", 3),
@@ -211,6 +132,53 @@ def test_the_integrity_report_finds_the_unchecked_program_and_any_damage(spark,
     ]
 
 
+def test_the_integrity_report_reads_each_fact_twice(spark, run, conf):
+    conf("spark.sql.maxMetadataStringLength", "500")
+    report = jobs.warehouse_integrity_report(spark, run.sources.folder, run.warehouse.root)
+    scans = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert [sum(f"/{fact.name}/" in scan for scan in scans) for fact in schema.FACTS] == [2, 2, 2, 2]
+
+
+def test_a_reload_supersedes_its_days_quarantine_and_a_label_counts_its_rows(spark, tmp_path):
+    tables = {**FRANCHISE, "employee_event": [(20, None, moment("2019-01-01"))] * 5}
+    daily = Run.open(spark, write_sources(tmp_path, **tables))
+    for _ in range(2):
+        load_tables(daily, [schema.DIM_EMPLOYMENT_STATUS], resume=False)
+    set_aside = daily.warehouse.read(schema.DIM_EMPLOYMENT_STATUS.quarantine).drop("record")
+    assert rows_of(set_aside) == [(DEFAULTS.run_date, "employment_status_desc: null", 5)]
+
+
+def test_every_file_of_a_fact_is_in_key_order(run):
+    for fact in schema.FACTS:
+        for file in run.warehouse.read(fact).inputFiles():
+            keys = list(zip(*pq.ParquetFile(file.removeprefix("file://")).read(fact.key).to_pydict().values()))
+            assert keys == sorted(keys)
+
+
+def test_a_roster_on_a_given_warehouse_offers_the_current_views(spark, run):
+    reader = spark.newSession()
+    jobs.current_roster(reader, run.sources.folder, run.warehouse.root)
+    for table in schema.VERSIONED_DIMENSIONS:
+        assert rows_of(reader.table(f"{table.name}_cur")) == rows_of(run.warehouse.read(table))
+
+
+def test_a_market_that_is_stored_only_later_counts_for_earlier_extracts(spark, tmp_path):
+    schools = [school(1, "1", "West" + " " * 100), school(2, "2"), school(1, "1", "West", taken=JULY)]
+    versions = jobs.load_dim_school(spark, write_sources(tmp_path, school_extract=schools))
+    assert rows_of(versions, "school_sk", "fms_school_id", "school_market_sk") == [(0, 1, 1), (1, 2, 0)]
+
+
+@pytest.mark.parametrize(
+    "corrected, causes", [(False, ["first_name"]), (True, ["date_of_birth", "first_name", "last_name"])]
+)
+def test_churn_blames_only_the_columns_that_open_a_version(spark, tmp_path, corrected, causes):
+    renamed = [(1, MARCH, "Ana", None, moment("2015-01-01")), (1, JULY, "Anna", "Lee", None)]
+    returning = [(2, MARCH, "Bo", "Day", None), (2, day("2019-11-01"), "Bob", "Day", None)]
+    source_dir = write_sources(tmp_path, person_extract=renamed + returning)
+    report = jobs.dimension_churn_report(spark, source_dir, settings=replace(DEFAULTS, corrected_history=corrected))
+    assert rows_of(report) == [("dim_person", JULY, name, 1) for name in causes]
+
+
 def test_a_report_does_not_load_into_a_given_warehouse(spark, run, tmp_path):
     with pytest.raises(LookupError, match="dim_person has not been loaded"):
         jobs.current_roster(spark, run.sources.folder, str(tmp_path))

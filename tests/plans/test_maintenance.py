@@ -47,9 +47,12 @@ def test_late_events_make_the_snapshot_equal_a_rebuild_and_then_change_nothing(s
     audited = run.warehouse.newest_load(snapshots.ENROLLMENT_DAYS)
     assert changes == {"insert": audited.row_insert_count, "delete": audited.row_delete_count}
     rebuilt = f"SELECT childid, status, program, day AS status_date FROM ({crosscheck_sql('enrollment_days')})"
-    assert_matches_sql(run.warehouse.read(snapshots.ENROLLMENT_DAYS), awkward_dir, rebuilt, all_columns=False)
+    assert_matches_sql(snapshots.enrollment_days(run.warehouse), awkward_dir, rebuilt, all_columns=False)
 
     folders = run.warehouse.folders(snapshots.ENROLLMENT_DAYS)
+    assert folders == ["enrollment_days/batch_sk=0", "enrollment_days/batch_sk=1"]
+    rewritten = run.warehouse.read_folders(snapshots.ENROLLMENT_DAYS, folders[1:])
+    assert set(rows_of(rewritten, "childid")) <= set(rows_of(log.where(~known), "childid"))
     assert snapshots.apply_late_events(run, log.where(~known)).count() == 0
     assert run.warehouse.folders(snapshots.ENROLLMENT_DAYS) == folders
 

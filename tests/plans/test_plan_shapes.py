@@ -58,5 +58,5 @@ def test_the_census_reads_only_the_columns_and_years_it_needs(spark, conf, sampl
 
 def test_the_days_of_a_snapshot_are_listed_after_the_last_shuffle(spark, sample_dir, plan_of):
     spans = enrollment.snapshot_spans(enrollment.all_events(Sources(spark, sample_dir), DEFAULTS), DEFAULTS)
-    plan = plan_of(daily_snapshot(spans, DEFAULTS.report_days, "childid", "day"))
+    plan = plan_of(daily_snapshot(spans, DEFAULTS.report_days, ["childid", "program", "day", "status"], "day"))
     assert plan.index("Generate explode(sequence(first_day") < plan.index("Exchange")

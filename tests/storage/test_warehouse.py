@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
+from starloom.storage import audit
+from starloom.storage.folders import Folder
 from starloom.storage.scratch import Scratch, shared_folder
 from starloom.storage.table import Table, required
 from starloom.storage.warehouse import FOLDERS_BEFORE_COMPACTION, Warehouse, login_without_domain
@@ -132,6 +134,39 @@ def test_upserts_hide_older_rows_and_are_compacted(spark, warehouse):
     assert len(warehouse.folders(table)) == 2
 
 
+@pytest.mark.parametrize("options", [{"upsert_on": ("id",)}, {"compacted": True}])
+def test_small_deliveries_are_merged_with_each_other_and_not_with_a_large_base(spark, warehouse, options):
+    table = Table("growing", (required("id", LongType()),), **options)
+    for rows in (spark.range(10, 300_000), *(spark.range(value, value + 1) for value in range(10))):
+        with warehouse.batch(table, TODAY) as batch:
+            assert batch.append(table, rows.coalesce(1)) in (1, 299_990)
+    assert warehouse.folders(table) == ["growing/batch_sk=1", "growing/batch_sk=10", "growing/batch_sk=11"]
+    assert rows_of(warehouse.read(table).agg(F.count("id"), F.count_distinct("id"))) == [(300_000, 300_000)]
+
+
+def test_opening_reads_a_summary_instead_of_every_micro_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(audit, "BATCHES_PER_SUMMARY", 10)
+    for number in range(42):
+        with warehouse.batch(NUMBERS, TODAY, f"{audit.MICRO_BATCH} {number}") as batch:
+            if number in (3, 15, 38):
+                (batch.replace if number == 15 else batch.append)(NUMBERS, spark.range(number, number + 1))
+
+    opened, read = [], Folder.read
+    monkeypatch.setattr(Folder, "read", lambda folder, name: opened.append(name) or read(folder, name))
+    later = reopened(warehouse)
+    assert len(opened) < 10 and len(later.audit.in_force()) < 10
+    assert rows_of(later.read(NUMBERS)) == [(15,), (38,)] and later.has_loaded(NUMBERS, f"{audit.MICRO_BATCH} 41")
+    assert later.obsolete_folders(undoable=3) == ["numbers/batch_sk=0", "numbers/batch_sk=4"]
+    assert later.audit.table().count() == 1 + 1 + 42
+
+
+def test_setting_rows_aside_is_not_yet_loading(spark, warehouse):
+    with pytest.raises(ValueError), warehouse.batch(NUMBERS, TODAY) as batch:
+        batch.quarantine(spark.range(1).withColumn("reject_reason", F.lit("odd")))
+        raise ValueError("while staging")
+    assert rows_of(warehouse.audit.history(1), "phase", "message") == [("STAGE", "STAGE: while staging")]
+
+
 def test_work_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     with Scratch(spark) as scratch:
         saved, measures = scratch.save(spark.range(4), total=F.sum("id"))

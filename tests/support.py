@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -9,7 +10,9 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from starloom.operators import keys
 from starloom.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -27,6 +30,21 @@ day = date.fromisoformat
 moment = datetime.fromisoformat
 
 
+@contextmanager
+def planned_as_if_large(spark):
+    """Plan small inputs like large ones: keep all shuffle partitions, broadcast nothing unasked, and key by slices."""
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(keys, "SINGLE_SORT_ROWS", 0)
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in options:
+                spark.conf.unset(name)
+
+
 def arrow_table(rows, ddl):
     columns = [column.split() for column in re.split(r", ", ddl)]
     arrays = {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)}

@@ -1,12 +1,16 @@
-"""Every job against its plain SQL: on sample tables, on awkward ones, and on tables without rows."""
+"""Every job against its plain SQL: on sample tables, on tables without rows, and on awkward ones.
+
+The awkward tables are planned as if they were large, so the salted joins and sliced keys are compared too.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from starloom import jobs
 from starloom.crosscheck import crosscheck_sql, statements
-from tests.support import assert_matches_sql, sql_table
+from tests.support import assert_matches_sql, planned_as_if_large, sql_table
 
 EXACT = [name for name in jobs.__all__ if name in statements()]
 
@@ -29,11 +33,13 @@ ON_LOADED_WAREHOUSE = {
     "dimension_history_check",
     "incident_fact_point_in_time",
     "incident_load_reconciliation",
+    "load_child_milestone_fact",
     "load_dim_child",
     "load_dim_franchise_employee",
     "load_dim_school",
     "load_employment_fact",
     "load_enrollment_fact",
+    "load_enrollment_fact_current",
     "load_incident_fact",
     "load_site_visit_fact",
     "school_scorecard",
@@ -42,6 +48,11 @@ ON_LOADED_WAREHOUSE = {
 }
 
 
+def turn(name):
+    """The full load comes first, and the load that changes what a fact holds comes last."""
+    return not name.startswith("warehouse_"), name == "load_enrollment_fact_current", name
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def comparisons(request, spark, tmp_path_factory):
     """The selected jobs' comparisons. They run side by side, since jobs this small leave most cores idle."""
@@ -54,12 +65,13 @@ def comparisons(request, spark, tmp_path_factory):
         result = getattr(jobs, name)(spark, source_dir, *warehouse)
         assert_matches_sql(result, source_dir, crosscheck_sql(PARTLY_EXACT.get(name, name)), all_columns=name in EXACT)
 
-    with ThreadPoolExecutor(1) as one_writer, ThreadPoolExecutor(3) as others:
+    planning = planned_as_if_large(spark) if request.param == "awkward_dir" else nullcontext()
+    with planning, ThreadPoolExecutor(1) as one_writer, ThreadPoolExecutor(3) as others:
         yield {
             name: one_writer.submit(compare, name, warehouse_dir)
             if name in ON_LOADED_WAREHOUSE
             else others.submit(compare, name)
-            for name in sorted(selected, key=lambda name: (not name.startswith("warehouse_"), name))
+            for name in sorted(selected, key=turn)
         }
 
 

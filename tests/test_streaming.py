@@ -1,16 +1,20 @@
 """Streams fed piecemeal, out of order and with copies far apart, and stopped at the worst moments."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom import jobs
 from starloom.crosscheck import crosscheck_sql
+from starloom.plans.maintenance.person_history import PERSON_HISTORY
 from starloom.storage.warehouse import Warehouse
+from starloom.streaming import incidents
 from starloom.streaming.enrollment import INCOMPLETE_EVENTS, LANDED_EVENTS
 from starloom.streaming.feeds import Pace
 from starloom.streaming.incidents import LIVE_INCIDENTS, UNMATCHED_CASES
 from tests.awkward_sources import awkward_tables
-from tests.support import assert_matches_sql, deliver, moment, rows_of, write_sources
+from tests.support import assert_matches_sql, day, deliver, moment, rows_of, write_sources
 
 TABLES = awkward_tables(seed=2)
 FEEDS = {
@@ -91,9 +95,40 @@ def test_a_late_incident_joins_two_bursts(spark, tmp_path):
     source_dir, warehouse_dir = write_sources(tmp_path / "sources"), str(tmp_path / "warehouse")
 
     def bursts_after(*days):
-        deliver(source_dir, "incident", [(day, "7", "a", moment(f"2019-01-{day:02d}"), None) for day in days])
+        deliver(source_dir, "incident", [(on, "7", "a", moment(f"2019-01-{on:02d}"), None) for on in days])
         bursts = rows_of(jobs.stream_incident_bursts(spark, source_dir, warehouse_dir))
-        return [(first.day, last.day, incidents) for _, _, first, last, incidents in bursts]
+        return [(first.day, last.day, size) for _, _, first, last, size in bursts]
 
     assert bursts_after(1, 2, 3, 9, 10, 11, 20) == [(1, 3, 3), (9, 11, 3)]
     assert bursts_after(6, 2) == [(1, 11, 7)]
+
+
+def test_the_second_half_of_an_extract_stops_the_stream_until_the_whole_is_merged(spark, tmp_path):
+    source_dir, warehouse_dir = write_sources(tmp_path / "sources"), str(tmp_path / "warehouse")
+
+    def persons_after(*ids):
+        # Made-up persons.
+        deliver(source_dir, "person_extract", [(key, day("2019-03-01"), "Ana", None, None) for key in ids])
+        return rows_of(jobs.stream_person_history(spark, source_dir, warehouse_dir), "id")
+
+    assert persons_after(1, 2) == persons_after(2, 2) == [(1,), (2,)]
+    with pytest.raises(StreamingQueryException, match="merged without 1 persons"):
+        persons_after(2, 3)
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert rows_of(warehouse.audit.table(), "batch_sk", "status_code") == [(-1, "S"), (0, "S"), (1, "F")]
+
+    warehouse.undo(PERSON_HISTORY)
+    jobs.person_history_corrected(spark, source_dir, warehouse_dir)
+    assert persons_after() == [(1,), (2,), (3,)]
+
+
+def test_a_delivery_meets_only_the_stored_rows_of_its_schools_and_weeks(spark, tmp_path, monkeypatch):
+    history = [(n, str(n % 50), "a", moment(f"2019-{1 + n // 50:02d}-15 12:00"), None) for n in range(600)]
+    source_dir, warehouse_dir = write_sources(tmp_path / "sources", incident=history), str(tmp_path / "warehouse")
+    jobs.stream_failed_visit_incidents(spark, source_dir, warehouse_dir)
+
+    joined, join = [], incidents.followed_within
+    monkeypatch.setattr(incidents, "followed_within", lambda *sides: joined.append(sides[1].count()) or join(*sides))
+    deliver(source_dir, "review", [(1, 1, "7", moment("2019-03-01 12:00"), True, "Failed", Decimal(10))])
+    assert rows_of(jobs.stream_failed_visit_incidents(spark, source_dir, warehouse_dir), "incidentid") == [(107,)]
+    assert joined == [1, 0]
