@@ -1,17 +1,21 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho 1999; Fleszar and Hindi 2002).
 
 Documents are cut into full windows and one remainder each. Only the histogram of the pieces' lengths is needed
-to plan the windows, so the plan covers the whole corpus and its size depends on the capacity alone::
+to plan the windows, so the plan covers the whole corpus and its size depends on the capacity alone. Remainders
+stay whole, except those of lengths for which the corpus has nothing to fill the window with::
 
     pieces = cut_pieces(docs, Vocabulary(spark, tokenizer_file, end_id=0), 1024)
     sequences = assemble_sequences(place_pieces(pieces, 1024), 1024, pad_id=0)
 """
 
-from collections.abc import Iterator, Mapping
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.documents import doc_id, whole_text
@@ -51,19 +55,34 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     return map_batches(docs.select(doc_id(), whole_text()), tokenise, schema)
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int, max_padding: float = 0.005, carry: Callable[[Column], Column] = lambda ids: ids
+) -> DataFrame:
     """Add each piece's ``sequence_id``, dense from 0, and its ``offset`` there, without gaps from 0.
 
     Pieces of one length take that length's places in the order of ``doc_id`` and ``start``, so the result does
-    not depend on partitioning; pieces that tie in all three take neighbouring places. Other columns are carried.
+    not depend on partitioning; pieces that tie in all three take neighbouring places.
+
+    Args:
+        max_padding: The share of padding above which pieces are cut again; see ``plan_cuts``. With 1, none is.
+        carry: What to keep of a piece's ``ids``. A caller that needs only a checksum spares them the shuffle.
     """
-    spark = pieces.sparkSession
+    spark, ids, is_full = pieces.sparkSession, F.col("ids"), F.col("length") == capacity
     ship_library(spark)
     with Scratch(spark) as scratch:
-        stored, _ = scratch.save(pieces)
-        histogram = dict(stored.groupBy("length").count().collect())
-        ranked, _ = sorted_slices(stored, ["length", "doc_id", "start"])
-    slots = _slots(plan_windows(histogram, capacity), capacity)
+        contents = {"final": F.when(is_full, carry(ids)), "ids": F.when(~is_full, ids)}
+        stored, _ = scratch.save(pieces.withColumns(contents))
+        cuts, plan = plan_cuts(dict(stored.groupBy("length").count().collect()), capacity, max_padding)
+        part_ids = F.substring(ids, F.col("skipped") * ID_TYPE.itemsize + 1, F.col("taken") * ID_TYPE.itemsize)
+        parts = stored.select("*", F.inline(_parts_of(cuts)[F.col("length").cast("int")])).select(
+            "doc_id",
+            (F.col("start") + F.col("skipped")).alias("start"),
+            F.col("taken").cast("long").alias("length"),
+            "doc_tokens",
+            F.coalesce("final", carry(part_ids)).alias("ids"),
+        )
+        ranked, _ = sorted_slices(parts, ["length", "doc_id", "start"])
+    slots = _slots(plan, capacity)
 
     @F.arrow_udf("long")
     def position(places: pa.Array) -> pa.Array:
@@ -93,6 +112,34 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
     return windows.select("sequence_id", "n_tokens", padded.alias("ids"), layout.alias("pieces"))
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[dict[int, list[int]], list[tuple[Pattern, int]]]:
+    """For each length the parts that its pieces are cut into, and the windows for all these parts.
+
+    While the slack is over ``max_padding`` and would fill a window, the lengths that open the most wasteful
+    patterns give up their largest power of two, which packs without slack, and the windows are planned again.
+    """
+    cuts = {length: [length] for length in histogram}
+    while True:
+        parts = Counter()
+        for length, count in histogram.items():
+            for part in cuts[length]:
+                parts[part] += count
+        plan, waste = plan_windows(parts, capacity), Counter()
+        for pattern, windows in plan:
+            waste[max(pattern)] += windows * (capacity - sum(length * count for length, count in pattern.items()))
+        excess = waste.total() - max(capacity - 1, max_padding * capacity * sum(windows for _, windows in plan))
+        halves = {}
+        for length, slack in waste.most_common():
+            if excess > 0 and length > 1:
+                head = 1 << ((length - 1).bit_length() - 1)
+                halves[length], excess = [head, length - head], excess - slack
+        if not halves:
+            return cuts, plan
+        cuts = {length: [new for part in cuts[length] for new in halves.get(part, [part])] for length in cuts}
+
+
 def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
     """Patterns that use up all pieces, each with the number of windows that follow it.
 
@@ -139,6 +186,13 @@ def fullest_window(stock: Mapping[int, int], capacity: int) -> Pattern:
     return pattern
 
 
+def _parts_of(cuts: Mapping[int, list[int]]) -> Column:
+    """A list that has, at each length, the ids ``skipped`` before each of its parts and ``taken`` into it."""
+    lists = (cuts.get(length, []) for length in range(max(cuts, default=0) + 1))
+    table = [[{"skipped": end - part, "taken": part} for part, end in zip(parts, accumulate(parts))] for parts in lists]
+    return F.from_json(F.lit(json.dumps(table)), "array<array<struct<skipped: int, taken: int>>>")
+
+
 def _slots(plan: list[tuple[Pattern, int]], capacity: int) -> np.ndarray:
     """A row per length and pattern, sorted: the length, its first position, its pieces per window and in all."""
     slots, first_window = [], 0

@@ -47,9 +47,9 @@ def read_table(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of 1024 ids; say where each piece lies and give the checksum of its ids."""
     vocabulary = _vocabulary(docs.sparkSession, tokenizer_dir, "byte_bpe_50k.json", end_id=0)
-    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(digests, SEQUENCE_TOKENS)
+    placed = place_pieces(cut_pieces(docs, vocabulary, SEQUENCE_TOKENS), SEQUENCE_TOKENS, carry=F.crc32)
+    checksum = F.col("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

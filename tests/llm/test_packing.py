@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm.packing import assemble_sequences, cut_pieces, fullest_window, place_pieces, plan_windows
+from starloom.llm.packing import assemble_sequences, cut_pieces, fullest_window, place_pieces, plan_cuts, plan_windows
 from starloom.llm.queries import packed_pieces, packing_layout, read_table
 from starloom.llm.tokens import Vocabulary
-from tests.llm.support import ODD_DOCS, documents, in_order, plain_ids, prose, tokenizer_file, with_clashing_columns
+from tests.llm.support import ODD_DOCS, documents, plain_ids, prose, tokenizer_file, with_clashing_columns
 from tests.support import rows_of
 
 BPE = "byte_bpe_50k.json"
@@ -19,12 +19,14 @@ histograms = st.dictionaries(st.integers(1, 24), st.integers(1, 4), min_size=1,
 
 def assert_valid_layout(layout, docs):
     pieces = rows_of(layout, "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-    expected = [
-        (doc_id, start, len(ids[start : start + 1024]), zlib.crc32(np.uint32(ids[start : start + 1024])), len(ids))
-        for (doc_id, _), ids in zip(docs, plain_ids(BPE, [text for _, text in docs], 0))
-        for start in range(0, len(ids), 1024)
-    ]
-    assert [piece[:5] for piece in pieces] == in_order(expected)
+    encoded = plain_ids(BPE, [text for _, text in docs], 0)
+    by_identity = {(doc_id, len(ids)): np.uint32(ids) for (doc_id, _), ids in zip(docs, encoded)}
+    uses = {identity: np.zeros(len(ids)) for identity, ids in by_identity.items()}
+    for doc_id, start, length, checksum, size, _, _ in pieces:
+        assert start + length <= size and checksum == zlib.crc32(by_identity[doc_id, size][start : start + length])
+        uses[doc_id, size][start : start + length] += 1
+    copies = Counter((doc_id, len(ids)) for (doc_id, _), ids in zip(docs, encoded))
+    assert all((uses[identity] == count).all() for identity, count in copies.items())
     filled = defaultdict(int)
     for _, _, length, _, _, sequence, offset in sorted(pieces, key=lambda piece: piece[5:]):
         assert offset == filled[sequence]
@@ -53,6 +55,18 @@ def test_a_plan_uses_every_piece_once_and_stays_short(histogram, scale):
     assert used == histogram and len(plan) <= 5 * len(histogram)
 
 
+@pytest.mark.parametrize("length", [3, 345, 513, 600, 700, 1000])
+def test_a_length_without_partners_is_cut_until_it_packs(length):
+    cuts, plan = plan_cuts({length: 10**9, 1024: 5}, 1024, 0.005)
+    assert sum(cuts[length]) == length and len(cuts[length]) <= length.bit_count() and cuts[1024] == [1024]
+    assert length * 10**9 >= 0.994 * 1024 * sum(windows for _, windows in plan)
+
+
+def test_pieces_that_fit_together_stay_whole():
+    assert plan_cuts({600: 50, 424: 50}, 1024, 0.005) == ({600: [600], 424: [424]}, [({600: 1, 424: 1}, 50)])
+    assert plan_cuts({600: 50}, 1024, 1) == ({600: [600]}, [({600: 1}, 50)])
+
+
 def test_a_piece_longer_than_a_window_is_refused():
     with pytest.raises(ValueError, match="1 to 8 ids"):
         plan_windows({9: 1}, 8)
@@ -64,8 +78,8 @@ def test_the_sample_is_packed_with_little_padding(spark, sample_dir):
 
 
 def test_odd_rows_and_a_crowded_length(spark, as_if_large):
-    docs = [*ODD_DOCS, *((100 + number, prose(0, 70)) for number in range(300))]
-    assert_valid_layout(packing_layout(with_clashing_columns(documents(spark, docs))), docs)
+    docs = [*ODD_DOCS, *((100 + number, prose(0, 200)) for number in range(300))]
+    assert assert_valid_layout(packing_layout(with_clashing_columns(documents(spark, docs))), docs) < 0.01
 
 
 def test_sequences_hold_the_ids_whatever_the_partitioning(spark):
