@@ -7,13 +7,15 @@ from starloom.operators.joins import salted_join
 from starloom.storage.scratch import Scratch
 
 
-def classify_words(examples: DataFrame, cases: DataFrame, case_id: str, smoothing: float, scratch: Scratch) -> DataFrame:
+def classify_words(
+    examples: DataFrame, cases: DataFrame, case_id: str, smoothing: float, scratch: Scratch
+) -> DataFrame:
     """For each case, its likeliest ``label`` and that label's ``probability``. A tie goes to the smallest label.
 
     Both frames have an array of ``words``, and the examples a ``label``. Words that no example has are ignored.
     Without examples there are no rows. The result can be read for as long as ``scratch`` is open.
     """
-    counts, _ = scratch.save(examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
+    counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     # A word that a label never had costs the same for all words, so only the gain over that needs a row.
     gains = F.collect_list(F.struct("label", F.log1p(F.col("count") / smoothing).alias("gain")))
     vocabulary, size = scratch.save(counts.groupBy("word").agg(gains.alias("gains")))
@@ -34,10 +36,11 @@ def classify_words(examples: DataFrame, cases: DataFrame, case_id: str, smoothin
         F.sum("known_words").alias("known_words"),
     )
     surprise = F.expr("known_words * cost - prior - zeroifnull(try_element_at(gains, label))")
-    scored = per_case.withColumn("labels", labels.scalar()).select("*", F.inline("labels")).withColumn("surprise", surprise)
+    scored = per_case.withColumn("labels", labels.scalar()).select("*", F.inline("labels"))
     odds = F.exp(F.min("surprise").over(Window.partitionBy(case_id)) - F.col("surprise"))
     return (
-        scored.withColumn("odds", odds)
+        scored.withColumn("surprise", surprise)
+        .withColumn("odds", odds)
         .groupBy(case_id)
         .agg(F.min(F.struct("surprise", "label"))["label"].alias("label"), (1 / F.sum("odds")).alias("probability"))
     )

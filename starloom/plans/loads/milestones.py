@@ -63,8 +63,8 @@ def merge_milestones(run: Run, delivery: DataFrame) -> int:
             name: _or_unknown(F.least(F.nullif(name, F.lit(UNKNOWN_KEY)), kind)) for name, kind in MILESTONES.items()
         }
         revised = offered.join(stored, "childid", "left").where(F.array(*earliest.values()) != F.array(*MILESTONES))
-        versions = run.members(DIM_CHILD).groupBy(F.col("fms_child_id").alias("childid"))
-        newest = versions.agg(F.max(F.struct("child_sk", "school_sk")).alias("newest"))
+        versions = run.members(DIM_CHILD).withColumnRenamed("fms_child_id", "childid").join(offered, "childid", "semi")
+        newest = versions.groupBy("childid").agg(F.max(F.struct("child_sk", "school_sk")).alias("newest"))
         batch_sk = F.lit(batch.record.batch_sk)
         keys = {
             "child_sk": _or_unknown(F.col("newest.child_sk")),
@@ -72,7 +72,7 @@ def merge_milestones(run: Run, delivery: DataFrame) -> int:
             "insert_batch_sk": F.coalesce("insert_batch_sk", batch_sk),
             "update_batch_sk": _or_unknown(F.when(F.isnotnull("insert_batch_sk"), batch_sk)),
         }
-        rows = revised.join(newest.join(offered, "childid", "left_semi"), "childid", "left").withColumns(earliest | keys)
+        rows = revised.join(newest, "childid", "left").withColumns(earliest | keys)
         waited = F.datediff(_day("enrollment_date_sk"), _day("inquiry_date_sk"))
         changed, counts = batch.scratch.save(
             batch.table.arrange(rows.withColumn("days_to_enroll", waited)),

@@ -53,7 +53,7 @@ def offer_current_view(warehouse: Warehouse, dimension: Table) -> None:
 
 
 def create_if_missing(warehouse: Warehouse, dimension: Table) -> None:
-    """Store the unknown member of a dimension that no extract has filled yet, so that its view has a table to follow."""
+    """Store the unknown member of a dimension that no extract has filled, so that its view has a table to follow."""
     initial = _initial_state(warehouse, dimension)
     if not (warehouse.folders(dimension) or initial.exists()):
         dimension.initial_rows(warehouse.spark).write.parquet(initial.path)

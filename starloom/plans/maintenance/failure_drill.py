@@ -68,7 +68,8 @@ class FailingWarehouse(Warehouse):
                     batch.append(table, table.initial_rows(self.spark))
         finally:
             if drilled:
-                self.attempts[table].append((batch_sk, Run(self._sources, Warehouse(self.spark, self.root)).rows(table)))
+                reader = Run(self._sources, Warehouse(self.spark, self.root))
+                self.attempts[table].append((batch_sk, reader.rows(table)))
 
 
 def warehouse_failure_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams over CRM cases."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
@@ -159,8 +161,8 @@ def stream_failed_visit_incidents(
         return followed_within(visits, incidents, "school_number", "visit_time", "incident_time", FOLLOW_UP_DAYS)
 
     def append(batch: Batch, rows: DataFrame) -> None:
-        day, reach = F.to_date(F.coalesce("visit_time", "incident_time")), F.expr(f"INTERVAL {FOLLOW_UP_DAYS + 1} DAYS")
-        delivery, span = batch.scratch.save(rows, first=F.min(day), last=F.max(day))
+        ends = product({"first": F.min, "last": F.max}.items(), ("visit_time", "incident_time"))
+        delivery, days = batch.scratch.save(rows, **{f"{end}_{time}": of(F.to_date(time)) for (end, of), time in ends})
 
         def take_in(table: Table) -> DataFrame:
             (row_id,) = table.key
@@ -168,17 +170,20 @@ def stream_failed_visit_incidents(
             batch.append(table, new)
             return new
 
-        def stored_near(table: Table, time: str) -> DataFrame:
-            if not (span["row_count"] and run.warehouse.folders(table)):
+        def stored_near(table: Table, time: str, other_time: str, days_before: int, days_after: int) -> DataFrame:
+            first, last = days[f"first_{other_time}"], days[f"last_{other_time}"]
+            if first is None or not run.warehouse.folders(table):
                 return table.initial_rows(spark)
-            in_reach = F.col(time).between(midnight(span["first"]) - reach, midnight(span["last"]) + reach)
-            schools = delivery.select("school_number").distinct()
-            near = salted_join(read(table).where(in_reach), schools, ["school_number"], "left_semi")
-            return batch.scratch.save(near)[0]
+            since, until = F.date_sub(F.lit(first), days_before), F.date_add(F.lit(last), days_after + 1)
+            in_reach = read(table).where(F.col(time).between(midnight(since), midnight(until)))
+            schools = delivery.where(F.isnotnull(other_time)).select("school_number").distinct()
+            return batch.scratch.save(salted_join(in_reach, schools, ["school_number"], "left_semi"))[0]
 
         visits, incidents = take_in(WATCHED_VISITS), take_in(WATCHED_INCIDENTS)
-        of_new_visits = matches(visits, stored_near(WATCHED_INCIDENTS, "incident_time").unionByName(incidents))
-        of_old_visits = matches(stored_near(WATCHED_VISITS, "visit_time"), incidents)
+        old_incidents = stored_near(WATCHED_INCIDENTS, "incident_time", "visit_time", 0, FOLLOW_UP_DAYS)
+        old_visits = stored_near(WATCHED_VISITS, "visit_time", "incident_time", FOLLOW_UP_DAYS, 0)
+        of_new_visits = matches(visits, old_incidents.unionByName(incidents))
+        of_old_visits = matches(old_visits, incidents)
         batch.inserted = batch.append(INCIDENTS_AFTER_FAILURES, of_new_visits.unionByName(of_old_visits))
 
     feed(run, INCIDENTS_AFTER_FAILURES, both_feeds.where("school_number IS NOT NULL"), append, pace)

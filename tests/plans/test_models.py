@@ -130,7 +130,7 @@ def test_a_rare_word_decides_among_any_number_of_common_ones(spark, tmp_path):
     source_dir = write_sources(
         tmp_path,
         incident_subject=[("a", "Injury"), ("b", "Illness")],
-        incident=[(n, "1", subject, moment(f"{year}-06-01"), text) for n, (subject, year, text) in enumerate(described)],
+        incident=[(n, "1", subject, moment(f"{year}0601"), text) for n, (subject, year, text) in enumerate(described)],
     )
     assert rows_of(jobs.classify_incident_type(spark, source_dir), "incidentid", "predicted_type", "confidence") == [
         (2, "injury", pytest.approx(1.2 / 1.4)),
