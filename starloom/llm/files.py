@@ -60,7 +60,11 @@ class Draft:
         """Finish the file and return its name."""
         self._stream.close()
         name = f"{TaskContext.get().partitionId():06d}-{self._digest.hexdigest()}{suffix}"
-        self._system.move(self._path, f"{self._folder}/{name}")
+        # An earlier attempt may have published the same bytes, and not every file system renames over a file.
+        if self._system.get_file_info(f"{self._folder}/{name}").is_file:
+            self._system.delete_file(self._path)
+        else:
+            self._system.move(self._path, f"{self._folder}/{name}")
         return name
 
 

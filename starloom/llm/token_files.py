@@ -81,7 +81,7 @@ def write_token_files(
 
     def encode_files(batches: Batches) -> Iterator[Columns]:
         slices = text_slices(batches, block_bytes)
-        # The ids are copied, or each block would keep the texts of its whole batch in memory.
+        # The column is copied, or each block would keep the texts of its whole batch in memory.
         blocks = (_Block(pa.concat_arrays([rows["doc_id"]]), *vocabulary.encode(rows["text"])) for rows in slices)
         start = 0
         for group in bounded_groups(blocks, lambda block: len(block.ids), file_tokens):

@@ -38,6 +38,9 @@ _NO_URL = "about:blank"
 _GZIP = 31
 _BATCH_BYTES = 1 << 22
 
+# A task holds the captures of an archive until it is closed, so tiny records must not fill one.
+_FILE_RECORDS = 50_000
+
 # Records within so many bytes of an archive are read by the same task.
 _STRETCH_BYTES = 1 << 20
 
@@ -81,7 +84,7 @@ def write_archives(
             while page:
                 place = draft.append(zlib.compress(_format_record(page, date), 6, _GZIP))
                 captures.append({**place, **{name: page[name] for name in ("page_id", "url", "shared", "revisits")}})
-                page = next(pending, None) if draft.size < file_bytes else None
+                page = next(pending, None) if draft.size < file_bytes and len(captures) < _FILE_RECORDS else None
             yield {"file": [draft.publish(".warc.gz")] * len(captures), **as_columns(captures)}
 
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
@@ -138,13 +141,15 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     def read_ranges(batches: Batches) -> Iterator[Columns]:
         archive = lru_cache(maxsize=8)(lambda name: open_file(archives_uri, name))
 
-        def record_at(place: dict) -> Record:
-            return parse_record(archive(place["file"]).read_at(place["length"], place["offset"]))
+        def record_at(file: str, offset: int, length: int) -> Record:
+            return parse_record(archive(file).read_at(length, offset))
+
+        response_at = lru_cache(maxsize=8)(record_at)
 
         def resolve(capture: dict) -> Columns:
-            fields, payload = record_at(capture)
+            fields, payload = record_at(capture["file"], capture["offset"], capture["length"])
             if fields["WARC-Type"] == "revisit":
-                payload = record_at(capture["original"]).payload
+                payload = response_at(**capture["original"]).payload
             if _digest(payload) != fields["WARC-Payload-Digest"]:
                 raise CorruptData(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
             return {

@@ -68,10 +68,12 @@ def test_stock_phrases_and_a_full_filter_lose_no_pair(spark, as_if_large, monkey
     monkeypatch.setattr(decontamination, "SEED_FILTER_BYTES", filter_bytes)
     draw, stock = random.Random(1), "which of the following is true "
     tests = [(number, (stock + prose(number, 2 + number, 12)).split()) for number in range(20)]
-    docs = [
-        (number, [word for _ in range(4) for word in draw.choice(tests[number % 19 :][:2])[1][draw.randrange(12) :][:7]])
-        for number in range(60)
-    ]
+
+    def fragment(number):
+        _, words = draw.choice(tests[number % 19 :][:2])
+        return words[draw.randrange(12) :][:7]
+
+    docs = [(number, [word for _ in range(4) for word in fragment(number)]) for number in range(60)]
     coverages = [
         (doc_id, item_id, sum(size for _, _, size in plain_tiles(item, text, 4)) / len(item))
         for doc_id, text in docs

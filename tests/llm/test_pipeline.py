@@ -11,6 +11,7 @@ CLEAN = [(100 + n, prose(100 + n, 60)) for n in range(60)]
 TOXIC = [(200 + n, f"{prose(200 + n, 60)} idiot") for n in range(12)]
 COPY, NEAR_COPY, LEAK = (99, CLEAN[0][1].upper()), (301, CLEAN[1][1].replace(" ", "\n")), (302, f"See: {ITEM}.")
 CORPUS = [*CLEAN, *TOXIC, COPY, NEAR_COPY, LEAK]
+SURPLUS = [(None, None), (4, "One Two"), (None, "one two"), (None, ITEM)]
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -32,8 +33,8 @@ def test_exactly_the_clean_documents_are_packed(spark, corpus_dir):
     "stage, dropped",
     [
         ("toxicity", [(4, TOXIC[0][1])]),
-        ("exact_dedup", [(1, None), (None, None), (4, "One Two"), (None, "one two"), (None, ITEM)]),
-        ("simhash_near_dedup", [(2, ""), (3, " \t\r\n"), (None, None), (4, "One Two"), (None, "one two"), (None, ITEM)]),
+        ("exact_dedup", [(1, None), *SURPLUS]),
+        ("simhash_near_dedup", [(2, ""), (3, " \t\r\n"), *SURPLUS]),
         ("decontamination", [(4, ITEM), (None, ITEM)]),
     ],
 )

@@ -58,14 +58,15 @@ def test_odd_rows_and_chains_of_edits_match_brute_force(spark, as_if_large):
 def test_tile_pairs_hold_every_link_and_skip_distant_population_counts(spark, as_if_large, radius):
     draw = random.Random(radius)
     centres = [0, ALL_BITS, *(draw.getrandbits(64) for _ in range(10))]
-    values = {centre ^ sum(1 << bit for bit in draw.sample(range(64), 3)[: n % 4]) for centre in centres for n in range(30)}
+    flips = [sum(1 << bit for bit in draw.sample(range(64), number % 4)) for number in range(30)]
+    values = {centre ^ flipped for centre in centres for flipped in flips}
     distinct = frame(spark, "fingerprint bigint", [(value - (value >> 63 << 64),) for value in values])
     compared = set()
     for left, right in rows_of(tile_pairs(checkpoint(make_tiles(distinct, radius, 3, 4)), radius)):
         left, right = ([value & ALL_BITS for value in tile] for tile in (left, right))
         assert len(left) <= 4 and abs(left[0].bit_count() - right[0].bit_count()) <= radius
         compared.update(map(frozenset, product(left, right)))
-    assert all(frozenset(pair) in compared for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= radius)
+    assert {frozenset((a, b)) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= radius} <= compared
 
 
 def test_an_empty_table_has_no_groups(spark):

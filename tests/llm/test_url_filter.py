@@ -30,6 +30,7 @@ ODD_URLS = [
     "x?y=://.net/fr/",
     "http://" + "a." * 20_000 + "net/fr/" + "p" * 100_000,
 ]
+ODD_PAGES = [*enumerate(ODD_URLS), (None, "a://com/"), (5, "http://com/")]
 
 
 def rules(spark, rows):
@@ -57,7 +58,7 @@ def test_the_sample_matches_sql_without_a_join(spark, sample_dir):
     assert "Join" not in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("rows", [[*enumerate(ODD_URLS), (None, "a://com/"), (5, "http://com/")], []], ids=["odd", "none"])
+@pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
 def test_other_tables_match_sql(spark, tmp_path, rows):
     with_clashing_columns(pages(spark, rows)).write.parquet(str(tmp_path / "pages.parquet"))
     assert rows_of(url_verdicts(spark, str(tmp_path))) == sql_rows(URL_VERDICTS, pages=pages(spark, rows))
