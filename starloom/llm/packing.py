@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.documents import doc_id, whole_text
-from starloom.llm.tasks import Batches, Columns, binary_array, edges_of, map_batches, ship_library, text_slices
+from starloom.llm.tasks import Batches, Columns, binary_array, edges_of, map_batches, prepare_workers, text_slices
 from starloom.llm.tokens import ID_TYPE, TOKENISED_BYTES, Vocabulary
 from starloom.operators.ordering import PLACE, SLICE, sorted_slices
 from starloom.storage.scratch import Scratch
@@ -68,7 +68,7 @@ def place_pieces(
         carry: What to keep of a piece's ``ids``. A caller that needs only a checksum spares them the shuffle.
     """
     spark, ids, is_full = pieces.sparkSession, F.col("ids"), F.col("length") == capacity
-    ship_library(spark)
+    prepare_workers(spark)
     with Scratch(spark) as scratch:
         contents = {"final": F.when(is_full, carry(ids)), "ids": F.when(~is_full, ids)}
         stored, _ = scratch.save(pieces.withColumns(contents))

@@ -20,14 +20,20 @@ from starloom.storage.scratch import shared_folder
 # NumPy makes several arrays with eight bytes per character of a slice, and these should fit the CPU's cache.
 SLICE_BYTES = 1 << 17
 
+# The JVM and the worker each hold copies of a batch outside the heap, where an executor has little room.
+BATCH_BYTES = 1 << 22
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import this library, also where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library, and bound their batches unless the caller has."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied_contexts or not package.is_dir():
         return
@@ -43,13 +49,15 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields named columns, which are converted to the types of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker outlives its task, and should not sit on memory that the executor's next task needs.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = getattr(work, "__name__", run.__name__)
     return rows.mapInArrow(run, result_type)

@@ -7,19 +7,19 @@ in a row. Most words of a corpus are repeats, and looking them up is several tim
 import os
 from array import array
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starloom.llm.tasks import flat_bytes
+from starloom.llm.tasks import BATCH_BYTES, flat_bytes
 
-# Larger slices than usual, since the work in Python follows the distinct words of a slice.
-TOKENISED_BYTES = 1 << 22
-REMEMBERED_WORDS = 600_000
+# Larger slices than usual, since each is matched against all remembered words.
+TOKENISED_BYTES = BATCH_BYTES
+REMEMBERED_BYTES = 24 << 20
 
 ID_TYPE = np.dtype("<u4")
 
@@ -45,6 +45,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by the end id, and how many belong to each."""
         ids, edges = _word_encoder(self._definition.value).encode(texts.fill_null(""))
+        # Each slice leaves a slightly larger copy of the remembered words, which the allocator would all keep.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, edges[1:], self.end_id), np.diff(edges) + 1
 
 
@@ -53,9 +55,9 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.binary())})
         self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == self._tokenise([_PROBE])[0]
+        self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == self._tokenise(pa.array([_PROBE]))[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_edges = flat_bytes(texts)
@@ -66,27 +68,28 @@ class _WordEncoder:
         word_edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(word_edges), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_string(), len(word_edges) - 1, buffers).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, id_edges = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        id_bytes, id_edges = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return id_bytes.view(ID_TYPE), id_edges[np.searchsorted(word_edges, text_edges)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words tend to be met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenise([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= 32:
-                    self._known[words[place]] = ids
-        return found
-
-    def _tokenise(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are remembered in Arrow, which is far more compact than a dictionary."""
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(unknown))
+        known = pa.concat_batches([self._known, pa.record_batch({"word": unknown, "ids": self._tokenise(unknown)})])
+        # When the memory is full, the words that have just been met again are the ones worth keeping.
+        self._known = known if known.nbytes <= REMEMBERED_BYTES else self._known.filter(places >= 0)
+        return known["ids"].take(rows)
+
+    def _tokenise(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary()))
+        return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)

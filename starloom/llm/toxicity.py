@@ -28,7 +28,7 @@ from starloom.llm.tasks import (
     bounded_groups,
     list_array,
     map_batches,
-    ship_library,
+    prepare_workers,
     text_slices,
 )
 from starloom.storage.scratch import Scratch
@@ -80,7 +80,7 @@ class ToxicityModel:
 
     def score_column(self, spark: SparkSession) -> Column:
         """The score of a row's ``text``."""
-        ship_library(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.cascade import Cascade, digest_of, first_level_bytes
 from starloom.llm.documents import lower_ascii
-from starloom.llm.tasks import list_array, ship_library
+from starloom.llm.tasks import list_array, prepare_workers
 from starloom.storage.scratch import checkpoint
 
 VERDICTS = ("allow", "block")
@@ -39,7 +39,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
         max_bytes: The most that a level of the cascade may take. A list too long for that is split into parts,
             which judge the pages one after another.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     located = pages.select(F.col("page_id").cast("long"), *split_url(F.col("url").cast("string")))
     listed = _listed(rules)
     counts = listed.groupBy("labels", "path_length").count().collect()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starloom.llm import rans
+from starloom.llm import rans, tokens
 from starloom.llm.files import CorruptData
 from starloom.llm.queries import read_table, token_file_contents
 from starloom.llm.token_files import read_token_files, write_token_files
@@ -38,6 +38,12 @@ def test_tokenising_by_word_gives_the_ids_of_the_whole_text(spark, name):
     check()
 
 
+def test_forgetting_words_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 8000)
+    vocabulary, texts = Vocabulary(spark, tokenizer_file(WORDS), 1), [prose(seed, 100, 500) for seed in range(20)]
+    assert [vocabulary.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(WORDS, texts, 1)
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
