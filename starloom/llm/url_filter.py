@@ -33,7 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (its host and path, or null) and ``verdict`` (the rule's, or
     ``default``). A URL that is null or lacks ``://`` has an empty host and path, and no rule. Repeated rows are
-    each returned, other columns are ignored, and an empty table gives no rows.
+    each returned, other columns are ignored, and an empty table gives no rows. The cascade is exact only for the
+    URLs it was built over, so ``pages`` must give the same rows each time it is read.
 
     Args:
         max_bytes: The most that a level of the cascade may take. A list too long for that is split into parts,
@@ -61,7 +62,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
-    """The ``host``, from the first ``://`` up to ``/``, ``?`` or ``#`` and with A to Z lower-cased, and the ``path``."""
+    """The ``host``, from the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the ``path``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return lower_ascii(host).alias("host"), path.alias("path")
 
