@@ -5,8 +5,9 @@ of labelled sentences are swapped, and the loss is charged for the squared chang
 then cannot carry the label, and the weight moves to the abusive words.
 
 The model is a noisy OR over the words and word stems that a text has: its score is ``1 - exp(-sum of weights)``.
-Weights are never negative, so one abusive word can decide and no amount of harmless text hides it. Spark finds
-the features and reduces the examples to counted patterns, and only that small problem is solved locally.
+Weights are never negative, so one plainly abusive word can decide and no amount of harmless text hides it. A stem
+that harmless texts use now and then can instead get its weight for being dense in a text. Spark finds the features
+and reduces the examples to counted patterns, and only that small problem is solved locally.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.counterfactuals import IdentitySwapper
@@ -33,7 +34,13 @@ from starloom.llm.tasks import (
 )
 from starloom.storage.scratch import Scratch
 
-STEM_CHARACTERS = 6
+STEM_CHARACTERS = (5, 7)
+
+# A stem is dense in a text that has a different word with that stem for every so many words.
+DENSE_WORDS = 150
+
+# A feature is the hash of a word or stem. With this bit set it asks for a dense one, and without for any.
+_DENSE = 1
 
 # A feature is considered if a G-test puts the chance of its link with the label below 1 in 1,000.
 _SIGNIFICANT = 10.83
@@ -54,7 +61,7 @@ class Training:
 
     Attributes:
         max_documents: It is fitted on at most so many labelled documents, those whose ids hash lowest.
-        max_features: It has weights for at most so many words and stems, those most clearly linked to toxicity.
+        max_features: It has weights for at most so many features, those most clearly linked to toxicity.
         pairing: The charge for each squared change of summed weights under a swap. 0 turns it off.
         sparsity: The charge for the weight of a barely significant feature. It falls with the evidence squared.
     """
@@ -67,7 +74,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words and stems that count, their weights, and the weight that every text has."""
+    """The features that count, their weights, and the weight that every text has."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -127,19 +134,29 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.score_column(docs.sparkSession) < threshold)
 
 
-def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word and each stem, in the order of the texts, its text and its hash. A short word is its own stem."""
+def _find_features(texts: pa.Array, stems: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a feature of it, for the given ``stems`` or for all.
+
+    A whole word counts as one more of its stems.
+    """
     words = Words.of(texts)
-    hashes = np.stack([words.hashes(), words.hashes(STEM_CHARACTERS)], axis=1)
-    return np.repeat(words.owners, 2), hashes.ravel().view(np.int64)
+    hashes = np.stack([words.hashes(length) for length in (None, *STEM_CHARACTERS)]).view(np.int64) & ~_DENSE
+    owner, word = (np.tile(column, len(hashes)) for column in (words.owners, hashes[0]))
+    uses = pa.table({"owner": owner, "word": word, "stem": hashes.ravel()})
+    if stems is not None:
+        uses = uses.filter(pc.is_in(uses["stem"], pa.array(stems)))
+    counts = uses.group_by(["owner", "stem"], use_threads=False).aggregate([("word", "count_distinct")])
+    owners, found, variety = (counts[name].to_numpy() for name in ("owner", "stem", "word_count_distinct"))
+    dense = variety * DENSE_WORDS >= np.bincount(words.owners)[owners]
+    return np.concatenate([owners, owners[dense]]), np.concatenate([found, found[dense] | _DENSE])
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and the number of a feature in it, sorted."""
-    owners, hashes = _all_features(texts)
-    numbers = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
+    owners, found = _find_features(texts, features & ~_DENSE)
+    numbers = pc.index_in(found, pa.array(features)).fill_null(-1).to_numpy()
     known, stride = numbers >= 0, len(features) + 1
-    return np.divmod(np.unique(owners[known] * stride + numbers[known]), stride)
+    return np.divmod(np.sort(owners[known] * stride + numbers[known]), stride)
 
 
 def _feature_lists(texts: pa.Array, features: np.ndarray) -> pa.ListArray:
@@ -148,12 +165,15 @@ def _feature_lists(texts: pa.Array, features: np.ndarray) -> pa.ListArray:
 
 
 def _select_features(examples: DataFrame, toxic: int, total: int, most: int) -> pa.Table:
-    """The features that are most clearly more common in toxic texts, with their counts and G statistics."""
+    """The features that are most clearly more common in toxic texts, with their counts and G statistics.
+
+    A stem's density is taken only if it tells more than its presence, or padding a text would weaken plain abuse.
+    """
 
     def list_features(batches: Batches) -> Iterator[Columns]:
         for rows in text_slices(batches):
-            owners, hashes = _all_features(rows["text"])
-            yield {"toxic": rows["toxic"], "features": list_array(hashes, np.bincount(owners, minlength=len(rows)))}
+            owners, found = _find_features(rows["text"])
+            yield {"toxic": rows["toxic"].take(owners), "feature": found}
 
     def spread(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
@@ -163,13 +183,15 @@ def _select_features(examples: DataFrame, toxic: int, total: int, most: int) ->
     missed, neither = toxic - both, total - toxic - harmless
     margins = spread(both + harmless, missed + neither, both + missed, harmless + neither)
     g_statistic = 2 * (spread(both, harmless, missed, neither, F.lit(total)) - margins)
+    plain_first = Window.partitionBy(F.col("feature").bitwiseOR(_DENSE)).orderBy("feature")
     return (
-        map_batches(examples, list_features, "toxic boolean, features array<long>")
-        .select("toxic", F.explode(F.array_distinct("features")).alias("feature"))
+        map_batches(examples, list_features, "toxic boolean, feature long")
         .groupBy("feature")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
         .withColumn("evidence", g_statistic)
         .where((both * neither > harmless * missed) & (F.col("evidence") >= _SIGNIFICANT))
+        .withColumn("to_beat", F.lag("evidence", default=0.0).over(plain_first))
+        .where("evidence > to_beat")
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
         .toArrow()

@@ -55,6 +55,19 @@ def test_harmless_text_does_not_hide_an_insult_at_its_end(model):
     assert model.scores(pa.array([prose(1, 200_000) + " IDIOT!"]))[0] > 0.8
 
 
+def test_a_stem_with_harmless_uses_counts_only_where_it_is_dense(spark):
+    def text(seed, words, uses):
+        # A made-up family of words, none of which is used twice.
+        return " ".join([prose(seed, words, 30), *(f"grimble{seed}x{use}" for use in range(uses))])
+
+    examples = [(n, text(n, 400, 5 if n < 30 else 1), int(n < 30)) for n in range(240)]
+    docs, verdicts = [example[:2] for example in examples], [example[::2] for example in examples]
+    model = train_toxicity(documents(spark, docs), labels(spark, verdicts))
+    repeated_line = text(302, 400, 0) + " grimbled" * 20
+    dense, stray, repeated = model.scores(pa.array([text(300, 900, 8), text(301, 900, 2), repeated_line]))
+    assert dense > 0.8 and stray < 0.1 and repeated < 0.1
+
+
 def test_odd_rows_are_scored(spark, model):
     rows = rows_of(score_toxicity(with_clashing_columns(documents(spark, ODD_DOCS)), model))
     assert len(rows) == len(ODD_DOCS) and all(0 < score < 0.1 for _, score in rows)
