@@ -38,6 +38,14 @@ ON_THE_FRANCHISE = {
         (1, of_2019("01-01"), 5, 100, pytest.approx(5 / (100 * 31))),
         (1, of_2019("12-01"), 4, 130, pytest.approx(4 / (130 * 31))),
     ],
+    "incident_rate_per_child_day": [(1, 9, 2, pytest.approx(2000 / 9))],
+    "incident_rollup": [
+        (0, None, None, None, 3, 1),
+        (1, "east", None, None, 3, 1),
+        (2, "east", "injury", None, 3, 1),
+        (3, "east", "injury", 2019, 2, 1),
+        (3, "east", "injury", 2020, 1, 1),
+    ],
     "failed_visit_followup": [(2, 7, of_2019("05-02"), 1, 1, 6), (3, 7, of_2019("05-03"), 2, 5, 5)],
     "site_visit_pass_rates": [("east", of_2019("04-01"), 5, 3, 1, 0.6, 90.0, None)],
     "top_incident_types": [(7, 2019, 1, "injury", 2, 1), (7, 2020, 1, "injury", 1, 1), (99, 2019, 1, "injury", 1, 1)],
@@ -92,3 +100,63 @@ def test_a_move_shifts_earlier_days_to_the_present_school(spark, franchise_with)
         (2, of_2019("06-01"), 0, 3, 3),
         (2, JULY, 2, 2, 0),
     ]
+
+
+def test_those_still_employed_are_at_risk_only_as_long_as_they_were_observed(spark, franchise_with):
+    hires = {1: "2019-01-01", 2: "2019-01-01", 3: "2019-01-01", 4: "2020-01-22"}
+    separations = {1: "2019-01-11", 2: "2019-01-31"}
+    source_dir = franchise_with(
+        employee_extract=[(key, MARCH, 1, "Cook" if key % 2 else "COOK ") for key in hires],
+        employee_event=[
+            *((key, "HIRE", moment(on)) for key, on in hires.items()),
+            *((key, "SEPARATION", moment(on)) for key, on in separations.items()),
+        ],
+    )
+    survival = rows_of(jobs.staff_tenure_survival(spark, source_dir))
+    assert survival == [("cook", 10, 4, 1, 0.75), ("cook", 30, 2, 1, 0.375)]
+
+
+def test_turnover_relates_separations_to_the_average_headcount(spark, franchise_with):
+    log = [(20, "HIRE", "2017-06-01"), (21, "HIRE", "2019-01-01"), (21, "SEPARATION", "2019-03-14")]
+    source_dir = franchise_with(employee_event=[(key, kind, moment(on)) for key, kind, on in log])
+    assert rows_of(jobs.staff_turnover(spark, source_dir)) == [
+        (1, 2018, 0, 0, 1.0, 0.0),
+        (1, 2019, 1, 1, pytest.approx((365 + 73) / 365), pytest.approx(365 / (365 + 73))),
+    ]
+
+
+def test_a_spike_needs_four_incidents_and_over_thrice_the_mean_of_eight_weeks(spark, franchise_with):
+    per_day = {"01-06": 11, "03-09": 4, "03-10": 4, "07-01": 3}
+    days = [on for on, count in per_day.items() for _ in range(count)]
+    cases = [(number, "7", "a", moment(f"2019-{on}"), None) for number, on in enumerate(days)]
+    assert rows_of(jobs.incident_spike_weeks(spark, franchise_with(incident=cases * 2))) == [
+        (7, of_2019("01-06"), 11, 0, 0.0),
+        (7, of_2019("03-10"), 4, 4, 0.5),
+    ]
+
+
+def test_a_cohort_is_followed_by_first_exits_and_only_up_to_the_run_date(spark, franchise_with):
+    later = [(1, "DEACTIVATION", "10-31"), (1, "ENROLLMENT", "11-15"), (2, "GRADUATION", "11-01")]
+    log = [*((child, "ENROLLMENT", "10-01") for child in (1, 2, 3, 4)), *later]
+    source_dir = franchise_with(child_event=[event(n, *step, f"2019-{on}") for n, (*step, on) in enumerate(log)])
+    assert rows_of(jobs.enrollment_cohort_retention(spark, source_dir)) == [
+        (of_2019("10-01"), 30, 4, 0, 1, 3, 0.75),
+        (of_2019("10-01"), 90, 4, 1, 1, 2, 0.5),
+    ]
+
+
+def test_weeks_turn_on_sunday_and_quiet_ones_are_listed(spark, franchise_with):
+    log = [(1, "2018-01-06"), (1, "2019-01-01"), (1, "2019-01-05 23:59"), (2, "2019-01-06")]
+    events = [event(number, child, "REGISTRATION", time) for number, (child, time) in enumerate(log)]
+    weeks = jobs.weekly_enrollment_activity(spark, franchise_with(child_event=events * 2))
+    january = weeks.where("year = 2019 AND week_of_year <= 3 AND status = 'registration'")
+    assert rows_of(january.drop("year", "status")) == [(1, 2, 1, 2, 1), (2, 1, 1, 3, 0), (3, 0, 0, 3, 0)]
+
+
+def test_missing_placeholder_and_future_birth_dates_give_no_age(spark, franchise_with):
+    births = ["2019-01-21", "2019-01-11", "2019-01-01", "1900-01-01", "2019-02-01", None]
+    source_dir = franchise_with(
+        person_extract=[(child, MARCH, "Ana", "Lee", born and moment(born)) for child, born in enumerate(births)],
+        child_transition=[(child, moment("2019-01-31"), 1, 1) for child in range(len(births) + 1)],
+    )
+    assert rows_of(jobs.program_age_profile(spark, source_dir)) == [(1, 2019, 7, 4, 10, 20, 30)]
