@@ -2,12 +2,15 @@
 
 Such tokenizers split a text into words before they merge bytes, so the ids of a text are those of its words
 in a row. Most words of a corpus are repeats, and looking them up is several times faster than tokenising.
+Most new words are plain letters with nothing left to split, and these go straight to the tokenizer's model.
 """
 
 import os
 from array import array
 from functools import lru_cache
+from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,10 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 4096
 
+# A plain word is made of the letters of Latin-1, after at most one space.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
+
 # The second-last UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
@@ -56,6 +63,7 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.binary())})
+        self._spelling = _plain_spelling(self._tokenizer)
         self._by_word = True
         self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == self._tokenise(pa.array([_PROBE]))[0].as_py()
 
@@ -78,11 +86,22 @@ class _WordEncoder:
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         unknown = words.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(unknown))
-        known = pa.concat_batches([self._known, pa.record_batch({"word": unknown, "ids": self._tokenise(unknown)})])
+        known = pa.concat_batches([self._known, pa.record_batch({"word": unknown, "ids": self._learn(unknown)})])
         # When the memory is full, the words that have just been met again are the ones worth keeping.
         self._known = known if known.nbytes <= REMEMBERED_BYTES else self._known.filter(places >= 0)
         return known["ids"].take(rows)
 
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The ids of new words. Normalising and splitting take most of the time, and plain words are spared both."""
+        if self._spelling is None:
+            return self._tokenise(words)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        spelled = (word.translate(self._spelling) for word in words.filter(plain).to_numpy(zero_copy_only=False))
+        merged = map(self._tokenizer.model.tokenize, spelled)
+        plain_ids = pa.array((array("I", [token.id for token in tokens]).tobytes() for tokens in merged), pa.binary())
+        places = np.where(plain, np.cumsum(plain), len(plain_ids) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([plain_ids, self._tokenise(words.filter(~plain))]).take(places)
+
     def _tokenise(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for first in range(0, len(texts), _WORDS_PER_CALL):
@@ -99,6 +118,26 @@ def _word_encoder(definition: str) -> _WordEncoder:
     return _WordEncoder(definition)
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each character of a plain word has become when it reaches the model.
+
+    None if the tokenizer splits such a word, lets a letter depend on its neighbour, or has an added token within one.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or not all(content.strip(f" {_LETTERS}") for content in added):
+        return None
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    spelling[ord(" ")] = "".join(pieces(" a")).removesuffix(spelling[ord("a")])
+    all_pairs = "".join(map("".join, product(_LETTERS, repeat=2)))
+    holds = all(pieces(word) == [word.translate(spelling)] for word in (all_pairs, f" {all_pairs}"))
+    return spelling if holds else None
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
     """Where a space or line break follows something visible, or a comma or full stop follows a plain letter."""
     gaps = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from starloom.llm import rans, tokens
 from starloom.llm.files import CorruptData
@@ -38,6 +38,31 @@ def test_tokenising_by_word_gives_the_ids_of_the_whole_text(spark, name):
     check()
 
 
+@pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
+def test_plain_words_go_straight_to_the_model_and_get_the_same_ids(spark, name):
+    assert tokens._plain_spelling(Tokenizer.from_file(tokenizer_file(name)))
+    texts = [f"{sign}in{sign} {sign} Stra{sign}e word{sign}" for sign in map(chr, range(0x180))]
+    ids, _ = Vocabulary(spark, tokenizer_file(name), 1).encode(pa.array(texts))
+    assert ids.tolist() == [number for expected in plain_ids(name, texts, 1) for number in expected]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda plain: plain.add_tokens(["lass"]),
+        lambda plain: setattr(plain, "normalizer", normalizers.Replace("ss", "z")),
+        lambda plain: setattr(plain, "pre_tokenizer", pre_tokenizers.Split(Regex("[a-z]{2}"), "isolated")),
+    ],
+    ids=["added token", "replaced pair", "split word"],
+)
+def test_a_tokenizer_that_looks_into_words_gets_them_as_they_are(spark, tmp_path, change):
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    change(plain)
+    plain.save(str(tmp_path / "changed.json"))
+    ids, _ = Vocabulary(spark, str(tmp_path / "changed.json"), 1).encode(pa.array(["two glasses"]))
+    assert ids.tolist() == [*plain.encode("two glasses").ids, 1]
+
+
 def test_forgetting_words_changes_no_id(spark, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 8000)
     vocabulary, texts = Vocabulary(spark, tokenizer_file(WORDS), 1), [prose(seed, 100, 500) for seed in range(20)]
