@@ -64,8 +64,10 @@ class _WordEncoder:
         self._tokenizer.no_padding()
         self._known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.binary())})
         self._spelling = _plain_spelling(self._tokenizer)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" and ".join([*added, _PROBE])])
         self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == self._tokenise(pa.array([_PROBE]))[0].as_py()
+        self._by_word = self.encode(probe)[0].tobytes() == self._tokenise(probe)[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_edges = flat_bytes(texts)

@@ -63,6 +63,15 @@ def test_a_tokenizer_that_looks_into_words_gets_them_as_they_are(spark, tmp_path
     assert ids.tolist() == [*plain.encode("two glasses").ids, 1]
 
 
+@pytest.mark.parametrize("added", ["New York", "node.js", "end\nstart"])
+def test_an_added_token_of_several_words_stays_whole(spark, tmp_path, added):
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    plain.add_tokens([added])
+    plain.save(str(tmp_path / "added.json"))
+    ids, _ = Vocabulary(spark, str(tmp_path / "added.json"), 1).encode(pa.array([f"See {added} here"]))
+    assert ids.tolist() == [*plain.encode(f"See {added} here").ids, 1]
+
+
 def test_forgetting_words_changes_no_id(spark, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 8000)
     vocabulary, texts = Vocabulary(spark, tokenizer_file(WORDS), 1), [prose(seed, 100, 500) for seed in range(20)]
