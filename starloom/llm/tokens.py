@@ -32,11 +32,20 @@ _WORDS_PER_CALL = 4096
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 
+# In UTF-8 such a letter is one ASCII byte, or this byte followed by an ending.
+_ACCENTED = 0xC3
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_ENDS_LETTER = np.isin(np.arange(256), [letter.encode()[-1] for letter in _LETTERS])
+
+# Punctuation that ends such a word. Apostrophes belong to contractions, and angle brackets to special tokens.
+_STOPS = '!"#$%&()*+,-./:;=?'
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+
 # The second-last UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
 # Holds every kind of cut, to find the tokenizers whose ids depend on what lies across one.
-_PROBE = "It's one of the 1234 words, e.g.\nin a café.\n\n  Twice,  or\t\"more\"...\r\nEnd. \n"
+_PROBE = "It's one of the 1234 words, e.g.\nin a\nÉCOLE, or\nthe café.\n\n  Twice,  or\t\"more\"...\r\nEnd. \n"
 
 
 class Vocabulary:
@@ -63,9 +72,10 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.binary())})
+        self._met_again = np.zeros(0, bool)
         self._spelling = _plain_spelling(self._tokenizer)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = pa.array([" and ".join([*added, _PROBE])])
+        probe = pa.array([" and ".join(["word".join(f" {_STOPS}"), *added, _PROBE])])
         self._by_word = True
         self._by_word = self.encode(probe)[0].tobytes() == self._tokenise(probe)[0].as_py()
 
@@ -89,8 +99,12 @@ class _WordEncoder:
         unknown = words.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(unknown))
         known = pa.concat_batches([self._known, pa.record_batch({"word": unknown, "ids": self._learn(unknown)})])
-        # When the memory is full, the words that have just been met again are the ones worth keeping.
-        self._known = known if known.nbytes <= REMEMBERED_BYTES else self._known.filter(places >= 0)
+        met_again = self._met_again | (places >= 0)
+        if known.nbytes <= REMEMBERED_BYTES:
+            self._known, self._met_again = known, np.pad(met_again, (0, len(unknown)))
+        else:
+            # The words that were met again since the memory was last full are the ones worth keeping.
+            self._known, self._met_again = self._known.filter(met_again), np.zeros(met_again.sum(), bool)
         return known["ids"].take(rows)
 
     def _learn(self, words: pa.Array) -> pa.Array:
@@ -141,10 +155,15 @@ def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
 
 
 def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Where a space or line break follows something visible, or a comma or full stop follows a plain letter."""
-    gaps = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2
-    last = content[gaps - 1]
-    visible = (last > ord(" ")) & ((last < 0x80) | ~np.isin(content[gaps - 2], _WIDE_SPACE_BYTES))
-    stops = np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord("."))) + 1
-    letter = content[stops - 1]
-    return np.concatenate([gaps[visible], stops[(letter >= ord("a")) & (letter <= ord("z"))]])
+    """Where a space or line break follows something visible, or a stop follows a plain letter.
+
+    Such a line break is a word by itself if a letter comes next.
+    """
+    places = np.flatnonzero(content[2:] <= ord(max(_STOPS))) + 2
+    second_last, last, sign, coming = (content.take(places + step, mode="clip") for step in (-2, -1, 0, 1))
+    after_visible = (last > ord(" ")) & ((last < 0x80) | ~np.isin(second_last, _WIDE_SPACE_BYTES))
+    after_letter = _ENDS_LETTER[last] & ((last < 0x80) | (second_last == _ACCENTED))
+    spaces, breaks = (after_visible & (sign == ord(gap)) for gap in " \n")
+    stops = after_letter & _IS_STOP[sign]
+    lone_breaks = breaks & (_IS_ASCII_LETTER[coming] | (coming == _ACCENTED))
+    return np.concatenate([places[spaces | breaks | stops], places[lone_breaks] + 1])

@@ -18,6 +18,7 @@ from tests.support import rows_of
 
 WORDS = "word_bpe_49k.json"
 FRAGMENTS = [*"aZ9'.,!é́Σİ東😀 \n\t\r\x1c\x7f\x85\xa0\u1680\u2009\u2028\u205f\u3000", "'s", "  ", "the", "<|endoftext|>"]
+FRAGMENTS += [*'óÉß×÷"#$&(-/:?<', "\nA", "ó.", ".\n"]
 
 
 def skewed_ids(size):
@@ -63,6 +64,20 @@ def test_a_tokenizer_that_looks_into_words_gets_them_as_they_are(spark, tmp_path
     assert ids.tolist() == [*plain.encode("two glasses").ids, 1]
 
 
+@pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
+def test_no_neighbour_of_a_line_break_or_a_stop_gets_other_ids(spark, name):
+    texts = [f"{sign}\n{sign}.\n\n{sign}, a{sign}... b\n{sign}a{sign}\n" for sign in map(chr, range(0x180))]
+    ids, _ = Vocabulary(spark, tokenizer_file(name), 1).encode(pa.array(texts))
+    assert ids.tolist() == [number for expected in plain_ids(name, texts, 1) for number in expected]
+
+
+def test_line_breaks_and_stops_are_parted_from_plain_words():
+    text = "Un café,\nÉl habló.\nOK?! 2×.".encode()
+    content = np.frombuffer(text, np.uint8)
+    words = [word.tobytes().decode() for word in np.split(content, np.sort(tokens._word_ends(content)))]
+    assert words == ["Un", " café", ",", "\n", "Él", " habló", ".", "\n", "OK", "?!", " 2×."]
+
+
 @pytest.mark.parametrize("added", ["New York", "node.js", "end\nstart"])
 def test_an_added_token_of_several_words_stays_whole(spark, tmp_path, added):
     plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
