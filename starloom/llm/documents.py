@@ -3,6 +3,7 @@
 An id may be null or repeated, so a decision names its row by ``doc_id`` and ``text_hash`` together.
 """
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
@@ -14,6 +15,11 @@ from starloom.storage.scratch import checkpoint
 # Up to so many decisions, of three numbers each, are sent to the documents. With more, the two are shuffled.
 BROADCAST_DECISIONS = 500_000
 
+# Before such a shuffle, a Bloom filter of so many 64-bit words lets the rows without a decision pass. It is
+# left out where it would be too full to spare most of them, since it costs another scan.
+FILTER_WORDS = 1 << 20
+FILTERED_DECISIONS = 16 * FILTER_WORDS
+
 
 def doc_id() -> Column:
     """The id as a 64-bit integer."""
@@ -56,10 +62,25 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         .drop("untouched")
     )
     total, repeated = exceptions.agg(F.count("*"), F.count_if(stays)).first()
-    lookup = F.broadcast(exceptions) if total <= BROADCAST_DECISIONS else exceptions
-    rows = docs.withColumns(identity(text_hash()))
-    staying = rows.join(lookup, [number, digest], "left_anti")
+    # Decisions are tiny beside their texts, so each task hashes its share of them, and no text is sorted.
+    lookup = exceptions.hint("broadcast" if total <= BROADCAST_DECISIONS else "shuffle_hash")
+    rows, staying = docs.withColumns(identity(text_hash())), []
+    if BROADCAST_DECISIONS < total <= FILTERED_DECISIONS:
+        rows, undecided = _split_by_filter(rows, exceptions, digest)
+        staying.append(undecided)
+    staying.append(rows.join(lookup, [number, digest], "left_anti"))
     if repeated:
         copies = rows.join(lookup.where(F.col(stays)), [number, digest], "left_semi")
-        staying = staying.union(copies.dropDuplicates([number, digest]))
-    return staying.drop(number, digest)
+        staying.append(copies.dropDuplicates([number, digest]))
+    return reduce(DataFrame.union, (part.drop(number, digest) for part in staying))
+
+
+def _split_by_filter(rows: DataFrame, listed: DataFrame, digest: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``digest`` may be among those ``listed``, and those whose digest surely is not."""
+    word, bits = (f"_{uuid4().hex}" for _ in range(2))
+    place = F.pmod(F.col(digest), F.lit(FILTER_WORDS))
+    probes = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {low}) & 63))" for low in (46, 52, 58)))
+    words = listed.groupBy(place.alias(word)).agg(F.bit_or(probes).alias(bits))
+    probed = rows.withColumn(word, place).join(F.broadcast(words), word, "left")
+    claimed = F.zeroifnull(bits).bitwiseAND(probes) == probes
+    return probed.where(claimed).drop(word, bits), probed.where(~claimed).drop(word, bits)

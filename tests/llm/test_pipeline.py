@@ -53,10 +53,37 @@ def test_an_empty_table_stays_empty(spark, corpus_dir, stage):
     assert rows_of(STAGES[stage](spark, with_clashing_columns(documents(spark, [])), corpus_dir)) == []
 
 
-@pytest.mark.parametrize("limit", [0, decisions.BROADCAST_DECISIONS], ids=["shuffled", "broadcast"])
-def test_decisions_reach_their_rows_either_way(spark, monkeypatch, as_if_large, limit):
-    monkeypatch.setattr(decisions, "BROADCAST_DECISIONS", limit)
+@pytest.mark.parametrize(
+    "exceeded",
+    [[], ["BROADCAST_DECISIONS"], ["BROADCAST_DECISIONS", "FILTERED_DECISIONS"]],
+    ids=["broadcast", "filtered", "shuffled"],
+)
+def test_decisions_reach_their_rows_in_every_way(spark, monkeypatch, as_if_large, exceeded):
+    for limit in exceeded:
+        monkeypatch.setattr(decisions, limit, 0)
     rows = [(0, "a", True), (None, "a", False), (1, "b", False), (1, "c", True), (2, "d", True), (2, "d", False)]
     judged = frame(spark, "doc_id bigint, text string, kept boolean", rows).select("*", decisions.text_hash())
     docs = documents(spark, [*(row[:2] for row in rows), (3, "undecided")])
     assert rows_of(decisions.apply_decisions(docs, judged)) == [(0, "a"), (1, "c"), (2, "d"), (3, "undecided")]
+
+
+def shuffled_texts(plan):
+    children = plan.children()
+    below = sum(shuffled_texts(children.apply(number)) for number in range(children.size()))
+    moves_texts = plan.nodeName() == "Exchange" and "text" in list(plan.schema().fieldNames())
+    return below + (plan.metrics().apply("shuffleRecordsWritten").value() if moves_texts else 0)
+
+
+def test_the_fullest_filter_spares_most_texts_the_shuffle_and_loses_none(spark, monkeypatch, conf, as_if_large):
+    dropped, total = 32 * decisions.FILTERED_DECISIONS // decisions.FILTER_WORDS, 5000
+    monkeypatch.setattr(decisions, "BROADCAST_DECISIONS", 0)
+    monkeypatch.setattr(decisions, "FILTER_WORDS", 32)
+    conf("spark.sql.adaptive.enabled", "false")
+    rows = [(number, prose(number, 3)) for number in range(total)]
+    verdicts = [*((*row, row[0] >= dropped) for row in rows), (*rows[-1], False)]
+    judged = frame(spark, "doc_id bigint, text string, kept boolean", verdicts).select("*", decisions.text_hash())
+
+    kept = decisions.apply_decisions(with_clashing_columns(documents(spark, [*rows, rows[-1]])), judged)
+    assert rows_of(kept) == [(*row, *["extra"] * len(CLASHING)) for row in rows[dropped:]]
+    plan = kept._jdf.queryExecution().executedPlan()
+    assert dropped < shuffled_texts(plan) < 0.6 * total and "SortMergeJoin" not in plan.toString()
