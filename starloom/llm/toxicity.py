@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.counterfactuals import IdentitySwapper
 from starloom.llm.documents import doc_id, whole_text
-from starloom.llm.hashing import Words
+from starloom.llm.hashing import Words, mix
 from starloom.llm.tasks import (
     SLICE_BYTES,
     Batches,
@@ -49,6 +49,14 @@ _SIGNIFICANT = 10.83
 _TELLING_ODDS = 5
 _STANDING_ALONE = 0.25
 
+# Texts are near copies if their MinHashes, taken over runs of words, agree in a whole band.
+_RUN_WORDS = 3
+_BANDS = 8
+_BAND_HASHES = 6
+
+# Shares are multiples of this, so their sums are exact in whatever order they are added.
+_SHARE_STEP = 2.0**-30
+
 _MAX_SWEEPS = 50
 _TOLERANCE = 5e-3
 _LEAST_BACKGROUND = 1e-4
@@ -61,13 +69,11 @@ class Training:
 
     Attributes:
         max_documents: It is fitted on at most so many labelled documents, those whose ids hash lowest.
-        max_features: It has weights for at most so many features, those most clearly linked to toxicity.
         pairing: The charge for each squared change of summed weights under a swap. 0 turns it off.
         sparsity: The charge for the weight of a barely significant feature. It falls with the evidence squared.
     """
 
     max_documents: int = 50_000
-    max_features: int = 2048
     pairing: float = 10.0
     sparsity: float = 8.0
 
@@ -103,16 +109,20 @@ def train_toxicity(
     """Fit the classifier on the whole texts of the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     Labels with a null id or value, or without a document, are ignored. An id with several labels is toxic if any
-    says so, and one with several texts is represented by the last in sort order. Copies of a text count once.
-    Other columns are ignored. Without a toxic example, every text scores close to 0.
+    says so, and one with several texts is represented by the last in sort order. Copies of a text count once,
+    and near copies with the same label share one count. Every significant feature is fitted, however many there
+    are. Other columns are ignored. Without a toxic example, every text scores close to 0.
     """
     verdicts = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     ranked = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.select(doc_id(), whole_text()).join(F.broadcast(ranked.limit(training.max_documents)), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id").distinct()
     with Scratch(docs.sparkSession) as scratch:
-        examples, size = scratch.save(texts, toxic=F.count_if("toxic"))
-        chosen = _select_features(examples, size["toxic"], size["row_count"], training.max_features)
+        numbered, _ = scratch.save(texts.withColumn("example", F.monotonically_increasing_id()))
+        bands, _ = scratch.save(_min_hash_bands(numbered))
+        shares, size = scratch.save(_shares(bands), toxic=_count_of(F.col("toxic")), total=_count_of(F.lit(True)))
+        examples = numbered.join(F.broadcast(shares.drop("toxic")), "example")
+        chosen = _select_features(examples, size["toxic"], size["total"])
         features = chosen["feature"].to_numpy()
         patterns = pa.concat_tables([_example_patterns(examples, features), _lone_features(chosen)])
         changes = _swap_patterns(examples.where(F.lit(training.pairing > 0)), features, swapper)
@@ -134,6 +144,51 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.score_column(docs.sparkSession) < threshold)
 
 
+def _word_runs(words: Words) -> np.ndarray:
+    """For each word, the hash of the run of words that it starts. A text's last words run on into its first."""
+    sizes = np.bincount(words.owners)
+    following, ends = np.arange(1, len(words.owners) + 1), np.cumsum(sizes)[sizes > 0]
+    following[ends - 1] -= sizes[sizes > 0]
+    runs = hashes = words.hashes()
+    for _ in range(_RUN_WORDS - 1):
+        runs = hashes + mix(runs[following])
+    return runs
+
+
+def _min_hash_bands(examples: DataFrame) -> DataFrame:
+    """A row for each ``band`` of each example's MinHashes (Broder 1997). Texts without words agree in all."""
+    orders = mix(np.arange(1, _BANDS * _BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def hash_bands(batches: Batches) -> Iterator[Columns]:
+        for rows in text_slices(batches):
+            words = Words.of(rows["text"])
+            runs, (worded, firsts) = _word_runs(words), np.unique(words.owners, return_index=True)
+            least = np.zeros((len(rows), len(orders)), np.uint64)
+            least[worded] = np.column_stack([np.minimum.reduceat(runs * order, firsts) for order in orders])
+            keys = mix(least).reshape(-1, _BAND_HASHES).sum(axis=1).view(np.int64)
+            bands = list_array(keys, np.full(len(rows), _BANDS))
+            yield {"example": rows["example"], "toxic": rows["toxic"], "bands": bands}
+
+    hashed = map_batches(examples, hash_bands, "example long, toxic boolean, bands array<long>")
+    return hashed.select("example", "toxic", F.explode("bands").alias("band"))
+
+
+def _shares(bands: DataFrame) -> DataFrame:
+    """Each example's ``share``: one over the number of texts with its label in its most crowded band.
+
+    Counted in full, the near copies of one toxic text would make all of its ordinary words look abusive.
+    """
+    crowds = bands.groupBy("toxic", "band").agg(F.count_distinct("example").alias("texts")).where("texts > 1")
+    crowded = bands.join(F.broadcast(crowds), ["toxic", "band"], "left")
+    share = F.round(1 / F.coalesce(F.max("texts"), F.lit(1)) / _SHARE_STEP) * _SHARE_STEP
+    return crowded.groupBy("example", "toxic").agg(share.alias("share"))
+
+
+def _count_of(examples: Column) -> Column:
+    """The summed shares of the examples that meet a condition."""
+    return F.coalesce(F.sum(F.when(examples, F.col("share"))), F.lit(0.0))
+
+
 def _find_features(texts: pa.Array, stems: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a feature of it, for the given ``stems`` or for all.
 
@@ -164,8 +219,8 @@ def _feature_lists(texts: pa.Array, features: np.ndarray) -> pa.ListArray:
     return list_array(found.astype(np.int32), np.bincount(owners, minlength=len(texts)))
 
 
-def _select_features(examples: DataFrame, toxic: int, total: int, most: int) -> pa.Table:
-    """The features that are most clearly more common in toxic texts, with their counts and G statistics.
+def _select_features(examples: DataFrame, toxic: float, total: float) -> pa.Table:
+    """All features that are significantly more common in toxic texts, with their counts and G statistics.
 
     A stem's density is taken only if it tells more than its presence, or padding a text would weaken plain abuse.
     """
@@ -173,10 +228,10 @@ def _select_features(examples: DataFrame, toxic: int, total: int, most: int) ->
     def list_features(batches: Batches) -> Iterator[Columns]:
         for rows in text_slices(batches):
             owners, found = _find_features(rows["text"])
-            yield {"toxic": rows["toxic"].take(owners), "feature": found}
+            yield {"toxic": rows["toxic"].take(owners), "share": rows["share"].take(owners), "feature": found}
 
     def spread(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+        return sum(count * F.log(F.greatest(count, F.lit(_SHARE_STEP))) for count in counts)
 
     # The four cells of the table that crosses having the feature with being toxic.
     both, harmless = F.col("in_toxic"), F.col("in_clean")
@@ -185,16 +240,15 @@ def _select_features(examples: DataFrame, toxic: int, total: int, most: int) ->
     g_statistic = 2 * (spread(both, harmless, missed, neither, F.lit(total)) - margins)
     plain_first = Window.partitionBy(F.col("feature").bitwiseOR(_DENSE)).orderBy("feature")
     return (
-        map_batches(examples, list_features, "toxic boolean, feature long")
+        map_batches(examples, list_features, "toxic boolean, share double, feature long")
         .groupBy("feature")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+        .agg(_count_of(F.col("toxic")).alias("in_toxic"), _count_of(~F.col("toxic")).alias("in_clean"))
         .withColumn("evidence", g_statistic)
         .where((both * neither > harmless * missed) & (F.col("evidence") >= _SIGNIFICANT))
         .withColumn("to_beat", F.lag("evidence", default=0.0).over(plain_first))
         .where("evidence > to_beat")
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(most)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("feature", "ascending")])
     )
 
 
@@ -203,10 +257,10 @@ def _example_patterns(examples: DataFrame, features: np.ndarray) -> pa.Table:
 
     def find_features(batches: Batches) -> Iterator[Columns]:
         for rows in text_slices(batches):
-            yield {"toxic": rows["toxic"], "features": _feature_lists(rows["text"], features)}
+            yield {"toxic": rows["toxic"], "share": rows["share"], "features": _feature_lists(rows["text"], features)}
 
-    found = map_batches(examples, find_features, "toxic boolean, features array<int>")
-    counts = found.groupBy("features").agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
+    found = map_batches(examples, find_features, "toxic boolean, share double, features array<int>")
+    counts = found.groupBy("features").agg(F.sum("share").alias("texts"), _count_of(F.col("toxic")).alias("toxic"))
     return counts.toArrow().cast(_PATTERNS)
 
 
@@ -222,15 +276,17 @@ def _swap_patterns(examples: DataFrame, features: np.ndarray, swapper: IdentityS
     """Each way in which a swap changes a sentence's features, as those ``lost`` and ``gained``, with its ``count``."""
 
     def swap_sentences(batches: Batches) -> Iterator[Columns]:
-        pairs = (pair for batch in batches for text in batch["text"] for pair in swapper.pairs(text.as_py()))
+        texts = (row for batch in batches for row in zip(batch["text"], batch["share"].to_pylist()))
+        pairs = ((*pair, share) for text, share in texts for pair in swapper.pairs(text.as_py()))
         for group in bounded_groups(pairs, lambda pair: len(pair[0]), SLICE_BYTES):
-            before, after = (_feature_lists(pa.array(side), features) for side in zip(*group))
-            yield {"before": before, "after": after}
+            *sides, shares = zip(*group)
+            before, after = (_feature_lists(pa.array(side), features) for side in sides)
+            yield {"before": before, "after": after, "share": shares}
 
     naming = examples.where(F.col("text").rlike(swapper.pattern))
-    swapped = map_batches(naming, swap_sentences, "before array<int>, after array<int>")
+    swapped = map_batches(naming, swap_sentences, "before array<int>, after array<int>, share double")
     lost, gained = F.array_except("before", "after"), F.array_except("after", "before")
-    return swapped.groupBy(lost.alias("lost"), gained.alias("gained")).count().toArrow()
+    return swapped.groupBy(lost.alias("lost"), gained.alias("gained")).agg(F.sum("share").alias("count")).toArrow()
 
 
 def _rows_by_feature(lists: pa.ChunkedArray, features: int) -> list[np.ndarray]:

@@ -74,8 +74,24 @@ def test_odd_rows_are_scored(spark, model):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
-def test_the_bounds_on_training_hold(spark):
-    assert len(train(spark, Training(max_features=3)).features) == 3
+def test_every_significant_feature_is_fitted(spark):
+    # Made-up abusive words, each in a dozen toxic texts that have them in different orders.
+    words = [f"x{number}" for number in range(3000)]
+    docs = [(1000 + n, " ".join(np.random.default_rng(n).permutation(words[n % 3 :: 3]))) for n in range(36)]
+    model = train(spark, more_docs=docs, more_labels=[(number, 1) for number, _ in docs])
+    assert len(model.features) > len(words) and (model.scores(ABUSE) > 0.8).all()
+
+
+def test_near_copies_of_a_long_toxic_text_neither_hide_insults_nor_taint_its_words(spark):
+    # A made-up long text, copied with one word replaced each time.
+    words = [f"w{number}" for number in range(4000)]
+    docs = [(1000 + n, " ".join([*words[: 30 * n], f"edit{n}", *words[30 * n + 1 :], "idiot"])) for n in range(100)]
+    model = train(spark, more_docs=docs, more_labels=[(number, 1) for number, _ in docs])
+    assert (model.scores(ABUSE) > 0.8).all() and model.scores(pa.array([docs[0][1]]))[0] > 0.8
+    assert model.scores(pa.array([" ".join(words)]))[0] < 0.1
+
+
+def test_the_bound_on_training_holds(spark):
     assert len(train(spark, Training(max_documents=4)).features) == 0
 
 
