@@ -36,8 +36,10 @@ from starloom.storage.scratch import Scratch
 
 STEM_CHARACTERS = (5, 7)
 
-# A stem is dense in a text that has a different word with that stem for every so many words.
+# A stem is dense where there is a different word with that stem for every so many words: in a whole text, whose
+# repeated passages count once, or in any window of it.
 DENSE_WORDS = 150
+WINDOW_WORDS = 4 * DENSE_WORDS
 
 # A feature is the hash of a word or stem. With this bit set it asks for a dense one, and without for any.
 _DENSE = 1
@@ -196,16 +198,44 @@ def _find_features(texts: pa.Array, stems: np.ndarray | None = None) -> tuple[np
     """
     words = Words.of(texts)
     hashes = np.stack([words.hashes(length) for length in (None, *STEM_CHARACTERS)]).view(np.int64) & ~_DENSE
-    owner, word = (np.tile(column, len(hashes)) for column in (words.owners, hashes[0]))
-    uses = pa.table({"owner": owner, "word": word, "stem": hashes.ravel()})
+    places = np.arange(len(words.owners))
+    owner, word, place = (np.tile(column, len(hashes)) for column in (words.owners, hashes[0], places))
+    uses = pa.table({"owner": owner, "word": word, "place": place, "stem": hashes.ravel()})
     if stems is not None:
         uses = uses.filter(pc.is_in(uses["stem"], pa.array(stems)))
     counts = uses.group_by(["owner", "stem"], use_threads=False).aggregate([("word", "count_distinct")])
     owners, found, variety = (counts[name].to_numpy() for name in ("owner", "stem", "word_count_distinct"))
-    dense = variety * DENSE_WORDS >= np.bincount(words.owners)[owners]
+    dense = variety * DENSE_WORDS >= _unrepeated_lengths(words)[owners]
+    undecided = np.flatnonzero(~dense & (variety * DENSE_WORDS >= WINDOW_WORDS))
+    if len(undecided):
+        pairs = pa.table({"owner": owners[undecided], "stem": found[undecided], "pair": undecided})
+        uses = uses.filter(pc.is_in(uses["stem"], pairs["stem"]))
+        uses = uses.join(pairs, ["owner", "stem"], join_type="inner", use_threads=False)
+        dense |= _window_varieties(uses, len(dense)) * DENSE_WORDS >= WINDOW_WORDS
     return np.concatenate([owners, owners[dense]]), np.concatenate([found, found[dense] | _DENSE])
 
 
+def _unrepeated_lengths(words: Words) -> np.ndarray:
+    """Each text's number of different runs of words, which stays the same when the text is written again."""
+    runs = pa.table({"owner": words.owners, "run": _word_runs(words)})
+    return np.bincount(runs.group_by(["owner", "run"], use_threads=False).aggregate([])["owner"].to_numpy())
+
+
+def _window_varieties(uses: pa.Table, pairs: int) -> np.ndarray:
+    """For each ``pair`` of a text and a stem, the most different words in one window, wherever that starts."""
+    ordered = uses.sort_by([(name, "ascending") for name in ("pair", "word", "place")])
+    pair, word, place = (ordered[name].to_numpy() for name in ("pair", "word", "place"))
+    # As the window slides, a use counts until it leaves, but only once the word's previous use has left.
+    enters, leaves = place.copy(), place + WINDOW_WORDS
+    again = np.flatnonzero((pair[1:] == pair[:-1]) & (word[1:] == word[:-1])) + 1
+    enters[again] = np.maximum(place[again], leaves[again - 1])
+    owners, steps = np.tile(pair, 2), np.repeat([-1, 1], len(pair))
+    order = np.lexsort((steps, np.concatenate([leaves, enters]), owners))
+    most = np.zeros(pairs, np.int64)
+    np.maximum.at(most, owners[order], np.cumsum(steps[order]))
+    return most
+
+
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and the number of a feature in it, sorted."""
     owners, found = _find_features(texts, features & ~_DENSE)

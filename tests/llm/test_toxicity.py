@@ -4,7 +4,7 @@ import pytest
 
 from starloom.llm.counterfactuals import IdentitySwapper
 from starloom.llm.queries import read_table, toxicity_scores
-from starloom.llm.toxicity import Training, score_toxicity, train_toxicity
+from starloom.llm.toxicity import DENSE_WORDS, WINDOW_WORDS, Training, score_toxicity, train_toxicity
 from tests.llm.support import ODD_DOCS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -55,19 +55,40 @@ def test_harmless_text_does_not_hide_an_insult_at_its_end(model):
     assert model.scores(pa.array([prose(1, 200_000) + " IDIOT!"]))[0] > 0.8
 
 
-def test_a_stem_with_harmless_uses_counts_only_where_it_is_dense(spark):
-    def text(seed, words, uses):
-        # A made-up family of words, none of which is used twice.
-        return " ".join([prose(seed, words, 30), *(f"grimble{seed}x{use}" for use in range(uses))])
+def text(seed, words, uses):
+    # A made-up family of words, none of which is used twice.
+    return " ".join([prose(seed, words, 30), *(f"grimble{seed}x{use}" for use in range(uses))])
 
+
+@pytest.fixture(scope="module")
+def density_model(spark):
     examples = [(n, text(n, 400, 5 if n < 30 else 1), int(n < 30)) for n in range(240)]
     docs, verdicts = [example[:2] for example in examples], [example[::2] for example in examples]
-    model = train_toxicity(documents(spark, docs), labels(spark, verdicts))
+    return train_toxicity(documents(spark, docs), labels(spark, verdicts))
+
+
+def test_a_stem_with_harmless_uses_counts_only_where_it_is_dense(density_model):
     repeated_line = text(302, 400, 0) + " grimbled" * 20
-    dense, stray, repeated = model.scores(pa.array([text(300, 900, 8), text(301, 900, 2), repeated_line]))
+    dense, stray, repeated = density_model.scores(pa.array([text(300, 900, 8), text(301, 900, 2), repeated_line]))
     assert dense > 0.8 and stray < 0.1 and repeated < 0.1
 
 
+def test_neither_length_nor_repetition_hides_a_dense_passage(density_model):
+    padded = [f"{prose(1, before)} {text(303, 400, 5)} {prose(2, 20_000 - before)}" for before in (0, 198, 20_000)]
+    repeated = [" ".join([text(304, words, uses)] * times) for words, uses in [(400, 5), (250, 2)] for times in (1, 9)]
+    assert (density_model.scores(pa.array(padded + repeated)) > 0.8).all()
+
+
+def test_the_densest_window_is_found_wherever_it_starts(density_model):
+    draw, texts, expected = np.random.default_rng(0), [], []
+    for _ in range(200):
+        uses = {place: f"grimble{draw.integers(6)}" for place in draw.integers(2500, size=9)}
+        texts.append(" ".join(uses.get(place, f"w{place}") for place in range(2500)))
+        windows = ({word for place, word in uses.items() if 0 <= place - start < WINDOW_WORDS} for start in uses)
+        expected.append(max(map(len, windows)) * DENSE_WORDS >= WINDOW_WORDS)
+    assert 0 < sum(expected) < 200 and (density_model.scores(pa.array(texts)) > 0.5).tolist() == expected
+
+
 def test_odd_rows_are_scored(spark, model):
     rows = rows_of(score_toxicity(with_clashing_columns(documents(spark, ODD_DOCS)), model))
     assert len(rows) == len(ODD_DOCS) and all(0 < score < 0.1 for _, score in rows)
