@@ -25,9 +25,10 @@ def daily_snapshot(
 ) -> DataFrame:
     """List those of ``days`` that spans cover, as dates or yyyymmdd keys, ready to be stored by ``month``.
 
-    The spans are cut into months, dealt out and sorted before their days are listed, so no day is ever shuffled,
-    and each task's rows come in the order of ``key``. That takes spans that are free of overlap, and that share
-    at most their first or last day with one that agrees in the key columns before ``day``.
+    The spans are cut into months, dealt out and sorted before their days are listed, so no day is ever shuffled or
+    sorted, and each task's rows come in the order of ``key``. That takes spans that are free of overlap, and that share
+    at most their first or last day with one that agrees in the key columns before ``day``. A batch stores the rows
+    as they come; any other write by month does so under ``several_open_files``.
     """
     pieces = _deal_by_month(split_by_month(clip(spans, days)), days, [name for name in key if name != day])
     if as_date_key:
@@ -35,10 +36,7 @@ def daily_snapshot(
         pieces = pieces.withColumns({FIRST_DAY: date_key(FIRST_DAY), LAST_DAY: date_key(LAST_DAY)})
     if key[-1] != day:
         pieces = _detach_ends(pieces)
-    rows = expand_days(pieces.sortWithinPartitions(MONTH, *(FIRST_DAY if name == day else name for name in key)), day)
-    # A writer that keeps only one file open sorts by month, and would lose the order unless it sorts by both.
-    open_files = int(spans.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
-    return rows if open_files > 1 else rows.sortWithinPartitions(MONTH, *key)
+    return expand_days(pieces.sortWithinPartitions(MONTH, *(FIRST_DAY if name == day else name for name in key)), day)
 
 
 def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str], scratch: Scratch) -> DataFrame:

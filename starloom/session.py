@@ -1,9 +1,13 @@
 """A Spark session tuned for the library's jobs. Every job also runs on a session of the caller's own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 RECOMMENDED_CONF = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -12,7 +16,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Each task of a daily fact writes one month, so the writer need not sort its rows by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    OPEN_FILES: "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load plans hundreds of similar stages: keep their compiled code and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -20,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_open_files_lock = Lock()
+_open_files_before: dict[SparkSession, list[str | None]] = {}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``RECOMMENDED_CONF`` and then ``conf``. Leave ``master`` out under spark-submit."""
@@ -27,6 +34,30 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let the partitioned writes of the ``with`` block keep several files open, so that they need not sort their rows.
+
+    Blocks may overlap in threads. The session has its own setting back when the last of them ends.
+    """
+    with _open_files_lock:
+        found = spark.conf.get(OPEN_FILES, None)
+        if int(found or 0) < 2:
+            spark.conf.set(OPEN_FILES, RECOMMENDED_CONF[OPEN_FILES])
+        _open_files_before.setdefault(spark, []).append(found)
+    try:
+        yield
+    finally:
+        with _open_files_lock:
+            before = _open_files_before[spark].pop()
+            if not _open_files_before[spark]:
+                del _open_files_before[spark]
+            if before is None:
+                spark.conf.unset(OPEN_FILES)
+            else:
+                spark.conf.set(OPEN_FILES, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

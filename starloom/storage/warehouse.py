@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import as_json
+from starloom.session import several_open_files
 from starloom.storage.audit import AUDIT_TABLE, AuditLog, BatchRecord
 from starloom.storage.folders import Folder, NewFolder
 from starloom.storage.scratch import Scratch, shared_folder, write_measured
@@ -187,7 +188,8 @@ class Batch:
         folder = warehouse.new_folder(table, self.record.batch_sk)
         spark, path, rows = warehouse.spark, f"{warehouse.root}/{folder}", table.arrange(rows)
         if table.partition_by:
-            rows.write.parquet(path, partitionBy=table.partition_by)
+            with several_open_files(spark):
+                rows.write.parquet(path, partitionBy=table.partition_by)
             self.added += [f"{folder}/{name}" for name in Folder(spark, path).names(f"{table.partition_by}=*")]
             # These are the longest tables: reading their footers is cheaper than counting rows on the way.
             return spark.read.schema(table.schema).parquet(path).count()

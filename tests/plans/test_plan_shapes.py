@@ -60,3 +60,10 @@ def test_the_days_of_a_snapshot_are_listed_after_the_last_shuffle(spark, sample_
     spans = enrollment.snapshot_spans(enrollment.all_events(Sources(spark, sample_dir), DEFAULTS), DEFAULTS)
     plan = plan_of(daily_snapshot(spans, DEFAULTS.report_days, ["childid", "program", "day", "status"], "day"))
     assert plan.index("Generate explode(sequence(first_day") < plan.index("Exchange")
+
+
+def test_the_days_of_a_snapshot_are_not_sorted_on_an_untuned_session(spark, conf, sample_dir, plan_of):
+    conf("spark.sql.maxConcurrentOutputFileWriters", "0")
+    spans = enrollment.snapshot_spans(enrollment.all_events(Sources(spark, sample_dir), DEFAULTS), DEFAULTS)
+    plan = plan_of(daily_snapshot(spans, DEFAULTS.report_days, ["childid", "program", "day", "status"], "day"))
+    assert plan.index("Generate explode(sequence(first_day") < plan.index("Sort")

@@ -1,10 +1,13 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
+from starloom.session import OPEN_FILES, several_open_files
 from starloom.storage import audit
 from starloom.storage.folders import Folder
 from starloom.storage.scratch import Scratch, shared_folder
@@ -187,3 +190,29 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("login", ["loader", "EXAMPLE\\loader", "loader@EXAMPLE.ORG"])
 def test_logins_lose_their_domain(login):
     assert login_without_domain(login) == "loader"
+
+
+def test_a_partitioned_table_is_written_with_several_open_files_on_any_session(spark, conf, warehouse, monkeypatch):
+    conf(OPEN_FILES, "0")
+    table = Table("parts", (required("id", LongType()), required("part", IntegerType())), partition_by="part")
+    write, seen = DataFrameWriter.parquet, []
+
+    def watched(*args, **options):
+        seen.append(spark.conf.get(OPEN_FILES))
+        write(*args, **options)
+
+    with warehouse.batch(table, TODAY) as batch, monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        batch.refresh(spark.range(3).withColumn("part", F.col("id") % 2))
+    assert seen == ["4"] and spark.conf.get(OPEN_FILES) == "0"
+    assert rows_of(warehouse.read(table)) == [(0, 0), (1, 1), (2, 0)]
+
+
+def test_overlapping_writes_keep_their_open_files_until_the_last_ends(spark, conf):
+    conf(OPEN_FILES, "0")
+    with ExitStack() as first:
+        first.enter_context(several_open_files(spark))
+        with several_open_files(spark):
+            first.close()
+            assert spark.conf.get(OPEN_FILES) == "4"
+    assert spark.conf.get(OPEN_FILES) == "0"
