@@ -15,6 +15,8 @@ from starloom.plans.schema import date_key_of, foreign_keys
 from starloom.settings import DEFAULTS, Settings
 from starloom.storage.table import EFFECTIVE, EXPIRATION, REJECT_REASON, SOURCE_ROWS, Table
 
+PRIMARY_KEY, COLUMN_LIMITS, FOREIGN_KEY = "primary key", "column limits", "foreign key"
+
 
 def warehouse_integrity_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
@@ -22,15 +24,18 @@ def warehouse_integrity_report(
     """Count the stored rows of each table that break its key, a column's limits or a foreign key.
 
     Parquet enforces none of these, so this is the proof that a load kept them. Program codes are loaded
-    unchecked, and those that ``dim_program`` lacks show up here. A table is read once for its key and limits,
-    and once more for all its foreign keys.
+    unchecked, and those that ``dim_program`` lacks show up here. No table is read more than twice for its own rules.
     """
     read = open_loaded(spark, source_dir, warehouse_dir, settings, LOADS).warehouse.read
 
     def findings(table: Table) -> DataFrame:
-        counts = _key_and_limit_violations(read(table), table)
-        if targets := {name: read(target).select(target.sk) for name, target in foreign_keys(table).items()}:
-            counts = counts.union(_orphans(read(table), targets))
+        targets = {name: read(target).select(target.sk) for name, target in foreign_keys(table).items()}
+        if table.partition_by == MONTH:
+            counts = _daily_fact_violations(read(table), table, targets)
+        else:
+            counts = _key_and_limit_violations(read(table), table)
+            if targets:
+                counts = counts.union(_orphans(read(table), targets))
         return counts.select(F.lit(table.name).alias("table_name"), "rule", "violations")
 
     return reduce(DataFrame.union, map(findings, LOADS)).fillna(0)
@@ -84,24 +89,52 @@ def dimension_churn_report(
 
 
 def _key_and_limit_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """How many rows repeat the key of another, and how many break a limit. Days are packed, so that none shuffles."""
-    key, distinct_keys = list(table.key), F.lit(1)
-    if table.partition_by == MONTH:
-        day = date_key_of(table)
-        key[key.index(day)] = F.col(day) - day_of_date_key(day)
-        distinct_keys = F.bit_count(F.bit_or(day_bit(day_of_date_key(day))))
-    checked = conform(rows, table.columns).groupBy(key)
-    per_key = checked.agg((F.count("*") - distinct_keys).alias("surplus"), F.count(REJECT_REASON).alias("broken"))
-    return _one_row_per_rule(per_key, {"primary key": F.sum("surplus"), "column limits": F.sum("broken")})
+    """How many rows repeat the key of another, and how many break a limit."""
+    checked = conform(rows, table.columns).groupBy(*table.key)
+    per_key = checked.agg((F.count("*") - 1).alias("surplus"), F.count(REJECT_REASON).alias("broken"))
+    return _one_row_per_rule(per_key, {PRIMARY_KEY: F.sum("surplus"), COLUMN_LIMITS: F.sum("broken")})
 
 
 def _orphans(rows: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """How many rows point nowhere, for each column and its target's keys. Each value is looked up once."""
-    uses = rows.select(F.posexplode(F.array(*targets)).alias("place", "value")).groupBy("place", "value").count()
-    numbered = (keys.toDF("value").withColumn("place", F.lit(place)) for place, keys in enumerate(targets.values()))
-    orphans = uses.dropna().join(reduce(DataFrame.union, numbered), ["place", "value"], "left_anti")
-    counts = (F.sum(F.when(F.col("place") == place, F.col("count"))) for place in range(len(targets)))
-    return _one_row_per_rule(orphans, {f"foreign key {name}": count for name, count in zip(targets, counts)})
+    """How many rows point nowhere, for each column and its target's keys."""
+    uses = rows.select(F.posexplode(F.array(*targets)).alias("place", "value"), F.lit(1).alias("count"))
+    return _unmatched_uses(uses, targets)
+
+
+def _daily_fact_violations(rows: DataFrame, table: Table, targets: dict[str, DataFrame]) -> DataFrame:
+    """All rules of a daily fact, whose foreign keys make up its key.
+
+    Days are packed by month, so that none shuffles, and the other foreign keys are checked once for each such
+    month and not for each of its days. The calendar is checked from the day column alone.
+    """
+    day = date_key_of(table)
+    others = {name: keys for name, keys in targets.items() if name != day}
+    distinct_days = F.bit_count(F.bit_or(day_bit(day_of_date_key(day))))
+    counted = {PRIMARY_KEY: F.count("*") - distinct_days, COLUMN_LIMITS: F.count(REJECT_REASON)}
+    uses = (
+        conform(rows, table.columns)
+        .groupBy(*others, F.col(day) - day_of_date_key(day))
+        .agg(F.array(*(F.count("*") for _ in others), *counted.values()).alias("counts"))
+        .select(F.array(*others).alias("values"), F.posexplode("counts").alias("place", "count"))
+        .withColumn("value", F.get("values", "place"))
+    )
+    days = rows.groupBy(F.col(day).alias("value")).count().withColumn("place", F.lit(0))
+    return _unmatched_uses(uses, others, *counted).union(_unmatched_uses(days, {day: targets[day]}))
+
+
+def _unmatched_uses(uses: DataFrame, targets: dict[str, DataFrame], *further_rules: str) -> DataFrame:
+    """Per ``place``, the ``count`` of uses whose ``value`` its target lacks. Each value is looked up once.
+
+    The places after those of the targets belong to ``further_rules``, all of whose uses count.
+    """
+    place = F.col("place")
+    relevant = uses.where(F.isnotnull("value") | (place >= len(targets)))
+    per_value = relevant.groupBy("place", "value").agg(F.sum("count").alias("count"))
+    numbered = (keys.toDF("value").withColumn("place", F.lit(number)) for number, keys in enumerate(targets.values()))
+    unmatched = per_value.join(reduce(DataFrame.union, numbered), ["place", "value"], "left_anti")
+    rules = enumerate([*(f"{FOREIGN_KEY} {name}" for name in targets), *further_rules])
+    counts = {rule: F.sum(F.when(place == number, F.col("count"))) for number, rule in rules}
+    return _one_row_per_rule(unmatched, counts)
 
 
 def _one_row_per_rule(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:

@@ -139,6 +139,33 @@ def test_the_integrity_report_reads_each_fact_twice(spark, run, conf):
     assert [sum(f"/{fact.name}/" in scan for scan in scans) for fact in schema.FACTS] == [2, 2, 2, 2]
 
 
+def test_the_integrity_report_reads_the_other_keys_of_a_daily_fact_only_once(spark, run, conf):
+    conf("spark.sql.maxMetadataStringLength", "500")
+    report = jobs.warehouse_integrity_report(spark, run.sources.folder, run.warehouse.root)
+    lines = report._jdf.queryExecution().executedPlan().toString().splitlines()
+    for fact in (schema.ENROLLMENT_FACT, schema.EMPLOYMENT_FACT):
+        assert sum(f"/{fact.name}/" in line and fact.key[0] in line for line in lines) == 1
+
+
+def test_the_integrity_report_counts_every_copy_of_a_day_that_points_nowhere(spark, run):
+    fact, warehouse = schema.EMPLOYMENT_FACT, run.warehouse
+    # Damaged rows, made up for the test: employee 99 and 30 February do not exist.
+    rows = [(99, -1, 20190201), (99, -1, 20190230), (99, -1, 20190230), (None, -1, 20190202), (-1, 99, None)]
+    damage = spark.createDataFrame(rows, ", ".join(f"{name} bigint" for name in fact.key))
+    with warehouse.batch(fact, DEFAULTS.run_date) as batch:
+        batch.append(fact, damage.withColumn("month", F.lit("2019-02-01")))
+    report = jobs.warehouse_integrity_report(spark, run.sources.folder, warehouse.root)
+    found = rows_of(report.where(F.col("table_name") == fact.name), "rule", "violations")
+    warehouse.undo(fact)
+    assert found == [
+        ("column limits", 2),
+        ("foreign key employment_status_date_sk", 2),
+        ("foreign key employment_status_sk", 1),
+        ("foreign key franchise_employee_sk", 3),
+        ("primary key", 1),
+    ]
+
+
 def test_a_reload_supersedes_its_days_quarantine_and_a_label_counts_its_rows(spark, tmp_path):
     tables = {**FRANCHISE, "employee_event": [(20, None, moment("2019-01-01"))] * 5}
     daily = Run.open(spark, write_sources(tmp_path, **tables))
