@@ -21,7 +21,7 @@ TASKS_PER_PARTITION = 2
 
 
 def daily_snapshot(
-    spans: DataFrame, days: DayRange, key: Sequence[str], day: str, as_date_key: bool = False
+    spans: DataFrame, days: DayRange, key: Sequence[str], day: str, as_date_key: bool = False, as_lists: bool = False
 ) -> DataFrame:
     """List those of ``days`` that spans cover, as dates or yyyymmdd keys, ready to be stored by ``month``.
 
@@ -29,6 +29,9 @@ def daily_snapshot(
     sorted, and each task's rows come in the order of ``key``. That takes spans that are free of overlap, and that share
     at most their first or last day with one that agrees in the key columns before ``day``. A batch stores the rows
     as they come; any other write by month does so under ``several_open_files``.
+
+    With ``as_lists``, consecutive days stay together as an array in ``day``. A batch that is told to ``explode``
+    that column stores the same rows, at a fraction of the cost.
     """
     pieces = _deal_by_month(split_by_month(clip(spans, days)), days, [name for name in key if name != day])
     if as_date_key:
@@ -36,7 +39,8 @@ def daily_snapshot(
         pieces = pieces.withColumns({FIRST_DAY: date_key(FIRST_DAY), LAST_DAY: date_key(LAST_DAY)})
     if key[-1] != day:
         pieces = _detach_ends(pieces)
-    return expand_days(pieces.sortWithinPartitions(MONTH, *(FIRST_DAY if name == day else name for name in key)), day)
+    ordered = pieces.sortWithinPartitions(MONTH, *(FIRST_DAY if name == day else name for name in key))
+    return expand_days(ordered, day, as_lists)
 
 
 def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str], scratch: Scratch) -> DataFrame:

@@ -127,9 +127,10 @@ def split_by_month(spans: DataFrame) -> DataFrame:
     )
 
 
-def expand_days(spans: DataFrame, day: str) -> DataFrame:
-    """One row for each day of each span."""
-    return _non_empty(spans).withColumn(day, F.explode(F.sequence(FIRST_DAY, LAST_DAY))).drop(FIRST_DAY, LAST_DAY)
+def expand_days(spans: DataFrame, day: str, as_lists: bool = False) -> DataFrame:
+    """One row for each day of each span, or with ``as_lists`` one row per span with the array of its days."""
+    days = F.sequence(FIRST_DAY, LAST_DAY)
+    return _non_empty(spans).withColumn(day, days if as_lists else F.explode(days)).drop(FIRST_DAY, LAST_DAY)
 
 
 def daily_counts(spans: DataFrame, group: Sequence[str], day: str, counts: Mapping[str, Column]) -> DataFrame:

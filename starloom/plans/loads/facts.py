@@ -36,12 +36,13 @@ def fill_enrollment_fact(run: Run, batch: Batch) -> None:
     spans = _with_member_versions(run, spans, schema.DIM_CHILD, ("childid", "fms_child_id"))
     spans = spans.join(children_with(sources, schools), "childid").withColumnRenamed("program", "program_sk")
     work, _ = batch.scratch.save(_with_label_key(run, spans, STATUS, schema.DIM_ENROLLMENT_STATUS).drop(STATUS))
-    days = daily_snapshot(work, settings.report_days, batch.table.key, "enrollment_status_date_sk", as_date_key=True)
+    day = schema.date_key_of(batch.table)
+    days = daily_snapshot(work, settings.report_days, batch.table.key, day, as_date_key=True, as_lists=True)
 
     events = _incomplete(sources, "child_event", "childid", "type", "dateofoccurrence")
     transitions = _incomplete(sources, "child_transition", "childid", "actualtransitiondate")
     batch.quarantine(events.unionByName(transitions, allowMissingColumns=True))
-    batch.refresh(stamp_lineage(days, batch.lineage))
+    batch.refresh(stamp_lineage(days, batch.lineage), explode=day)
 
 
 def fill_employment_fact(run: Run, batch: Batch) -> None:
@@ -51,10 +52,10 @@ def fill_employment_fact(run: Run, batch: Batch) -> None:
     spans = employment.snapshot_spans(sources, settings, settings.employment_days)
     spans = _with_member_versions(run, spans, employees, ("employeeid", "fms_employee_id"))
     spans = _with_label_key(run, spans, STATUS, schema.DIM_EMPLOYMENT_STATUS)
-    key = batch.table.key
-    days = daily_snapshot(spans, settings.employment_days, key, "employment_status_date_sk", as_date_key=True)
+    day = schema.date_key_of(batch.table)
+    days = daily_snapshot(spans, settings.employment_days, batch.table.key, day, as_date_key=True, as_lists=True)
     batch.quarantine(_incomplete(sources, "employee_event", "employeeid", "type", "dateofoccurrence"))
-    batch.refresh(days)
+    batch.refresh(days, explode=day)
 
 
 def fill_incident_fact(run: Run, batch: Batch) -> None:

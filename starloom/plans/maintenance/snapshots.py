@@ -105,8 +105,8 @@ def rebuild_employment_months(run: Run, days: DayRange) -> None:
     with run.warehouse.batch(EMPLOYMENT_DAYS, run.settings.run_date) as batch:
         spans = employment.snapshot_spans(run.sources, run.settings, days)
         batch.deleted = run.warehouse.read(EMPLOYMENT_DAYS).where(F.col(MONTH).isin(months)).count()
-        rows = daily_snapshot(spans, days, EMPLOYMENT_DAYS.key, "status_date")
-        batch.inserted = batch.replace_partitions(EMPLOYMENT_DAYS, rows, months)
+        rows = daily_snapshot(spans, days, EMPLOYMENT_DAYS.key, "status_date", as_lists=True)
+        batch.inserted = batch.replace_partitions(EMPLOYMENT_DAYS, rows, months, explode="status_date")
 
 
 def employment_month_backfill(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -17,6 +17,7 @@ from starloom.plans import schema
 from starloom.plans.loads.run import Run
 from starloom.plans.loads.star import open_loaded
 from starloom.plans.staging import employment, enrollment
+from starloom.session import fits_broadcast
 from starloom.settings import DEFAULTS, Settings
 from starloom.sources.tables import EXTRACT_DATE, Sources
 from starloom.storage.scratch import checkpoint
@@ -59,10 +60,7 @@ def school_scorecard(
     """
     run = open_loaded(spark, source_dir, warehouse_dir, settings, schema.FACTS)
     read, year = run.warehouse.read, settings.report_days
-
-    enrolled = _status_days(run, schema.ENROLLMENT_FACT, schema.DIM_ENROLLMENT_STATUS, [enrollment.ENROLLMENT])
-    children = run.members(schema.DIM_CHILD).select("child_sk", "fms_child_id")
-    child_months = enrolled.groupBy("school_sk", "child_sk", MONTH).agg(_all_days()).join(children, "child_sk")
+    card = current_rows(run.members(schema.DIM_SCHOOL)).select("school_sk", "school_number", "school_market_sk")
 
     employed = _status_days(run, schema.EMPLOYMENT_FACT, schema.DIM_EMPLOYMENT_STATUS, employment.LIFECYCLE.ongoing)
     employees = current_rows(run.members(schema.DIM_FRANCHISE_EMPLOYEE))
@@ -70,7 +68,7 @@ def school_scorecard(
 
     visit_day = F.col("site_visit_date_sk")
     measures = (
-        _days_per_school(child_months.groupBy("school_sk", "fms_child_id", MONTH).agg(_all_days()), "child_days"),
+        _child_days(run, card.select("school_sk")),
         _days_per_school(staff_months.join(employees, "franchise_employee_sk"), "staff_days"),
         read(schema.INCIDENT_FACT)
         .where(year.holds("incident_date"))
@@ -81,7 +79,6 @@ def school_scorecard(
         .groupBy("school_sk")
         .agg(F.count("*").alias("visits"), (F.count_if("pass_ind") / F.count("*")).alias("pass_rate")),
     )
-    card = current_rows(run.members(schema.DIM_SCHOOL)).select("school_sk", "school_number", "school_market_sk")
     for measure in measures:
         card = card.join(measure, "school_sk", "left")
     card = checkpoint(card.fillna(0, ["child_days", "staff_days", "incidents", "visits"]))
@@ -114,6 +111,22 @@ def school_transfer_networks(spark: SparkSession, source_dir: str) -> DataFrame:
     return sized.select("schoolid", "network_id", "network_size", "moves_in", "moves_out")
 
 
+def _child_days(run: Run, schools: DataFrame) -> DataFrame:
+    """The distinct pairs of enrolled child and day per school version, for at least the versions in ``schools``."""
+    enrolled = _status_days(run, schema.ENROLLMENT_FACT, schema.DIM_ENROLLMENT_STATUS, [enrollment.ENROLLMENT])
+    # Dropping the other versions early is worth a lookup per day, but not a shuffle of the days.
+    if fits_broadcast(schools):
+        enrolled = enrolled.join(F.broadcast(schools), "school_sk", "left_semi")
+    children = run.members(schema.DIM_CHILD).select("child_sk", "fms_child_id")
+    child_months = enrolled.groupBy("school_sk", "child_sk", MONTH).agg(_all_days()).join(children, "child_sk")
+
+    # With its months side by side, a version of a child leaves the join as one row.
+    masks = (F.bit_or(F.when(F.col(MONTH) == month, F.col("days"))) for month in run.settings.report_days.months())
+    in_year = sum(F.zeroifnull(F.bit_count(mask)) for mask in masks)
+    child_years = child_months.groupBy("school_sk", "fms_child_id").agg(in_year.alias("child_days"))
+    return child_years.groupBy("school_sk").agg(F.sum("child_days").alias("child_days"))
+
+
 def _status_days(run: Run, fact: Table, statuses: Table, wanted: Collection[str]) -> DataFrame:
     """A daily fact's rows of the report year with a wanted status, the day of the month as a bit in ``days``."""
     labelled = run.warehouse.read(statuses).where(fold(statuses.label).isin(*wanted))

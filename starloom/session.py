@@ -1,7 +1,7 @@
 """A Spark session tuned for the library's jobs. Every job also runs on a session of the caller's own."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +24,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-_open_files_lock = Lock()
-_open_files_before: dict[SparkSession, list[str | None]] = {}
+_settings_lock = Lock()
+_settings_before: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,27 +35,32 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 @contextmanager
-def several_open_files(spark: SparkSession) -> Iterator[None]:
-    """Let the partitioned writes of the ``with`` block keep several files open, so that they need not sort their rows.
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set a session option for the ``with`` block.
 
-    Blocks may overlap in threads. The session has its own setting back when the last of them ends.
+    Blocks that set the same value may overlap in threads. The session has its own setting back when the last ends.
     """
-    with _open_files_lock:
-        found = spark.conf.get(OPEN_FILES, None)
-        if int(found or 0) < 2:
-            spark.conf.set(OPEN_FILES, RECOMMENDED_CONF[OPEN_FILES])
-        _open_files_before.setdefault(spark, []).append(found)
+    with _settings_lock:
+        found = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        _settings_before.setdefault((spark, name), []).append(found)
     try:
         yield
     finally:
-        with _open_files_lock:
-            before = _open_files_before[spark].pop()
-            if not _open_files_before[spark]:
-                del _open_files_before[spark]
+        with _settings_lock:
+            before = _settings_before[spark, name].pop()
+            if not _settings_before[spark, name]:
+                del _settings_before[spark, name]
             if before is None:
-                spark.conf.unset(OPEN_FILES)
+                spark.conf.unset(name)
             else:
-                spark.conf.set(OPEN_FILES, before)
+                spark.conf.set(name, before)
+
+
+def several_open_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the partitioned writes of the ``with`` block keep several files open, so that they need not sort rows."""
+    found = spark.conf.get(OPEN_FILES, None)
+    return temporary_setting(spark, OPEN_FILES, RECOMMENDED_CONF[OPEN_FILES] if int(found or 0) < 2 else found)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

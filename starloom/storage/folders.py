@@ -63,6 +63,11 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} was written by another process")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not in use yet."""
+        if not self._files.rename(self._to_path(self._location, name), self._to_path(self._location, new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
 
 class NewFolder(Folder):
     """A folder that this process is about to make, the only kind that the library ever removes."""

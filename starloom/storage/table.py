@@ -123,10 +123,12 @@ class Table:
         by_name = {column.name: column for column in self.columns}
         return [by_name[name] for name in names]
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bind ``rows`` to the table's columns by name, in the table's order and types."""
-        casts = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
-        return rows.selectExpr(*casts)
+    def arrange(self, rows: DataFrame, as_list: str | None = None) -> DataFrame:
+        """Bind ``rows`` to the table's columns by name, in the table's order and types. ``as_list`` stays an array."""
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        if as_list:
+            types[as_list] = f"array<{types[as_list]}>"
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in types.items()))
 
     def initial_rows(self, spark: SparkSession) -> DataFrame:
         """What the table holds before its first load: the unknown member, if it has one."""

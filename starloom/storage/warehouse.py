@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import as_json
-from starloom.session import several_open_files
 from starloom.storage.audit import AUDIT_TABLE, AuditLog, BatchRecord
+from starloom.storage.exploded import write_partitioned
 from starloom.storage.folders import Folder, NewFolder
 from starloom.storage.scratch import Scratch, shared_folder, write_measured
 from starloom.storage.table import REJECT_REASON, SOURCE_ROWS, UNKNOWN_KEY, Lineage, Table
@@ -180,16 +180,19 @@ class Batch:
         self.added: list[str] = []
         self.dropped: list[str] = []
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to a table and return their number."""
+    def append(self, table: Table, rows: DataFrame, explode: str | None = None) -> int:
+        """Add rows to a table and return their number.
+
+        For a partitioned table, ``explode`` may name a column that is offered as a list. A row is then stored, and
+        counted, once for each element.
+        """
         warehouse = self.warehouse
         if table.name != self.table.quarantine.name:
             self.phase = self.table.phases[1]
         folder = warehouse.new_folder(table, self.record.batch_sk)
-        spark, path, rows = warehouse.spark, f"{warehouse.root}/{folder}", table.arrange(rows)
+        spark, path, rows = warehouse.spark, f"{warehouse.root}/{folder}", table.arrange(rows, explode)
         if table.partition_by:
-            with several_open_files(spark):
-                rows.write.parquet(path, partitionBy=table.partition_by)
+            write_partitioned(rows, path, table.partition_by, explode)
             self.added += [f"{folder}/{name}" for name in Folder(spark, path).names(f"{table.partition_by}=*")]
             # These are the longest tables: reading their footers is cheaper than counting rows on the way.
             return spark.read.schema(table.schema).parquet(path).count()
@@ -205,21 +208,23 @@ class Batch:
             self.added.append(folder)
         return (counted if merged else written)["row_count"]
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
+    def replace(self, table: Table, rows: DataFrame, explode: str | None = None) -> int:
         """Replace all rows of a table and return the number of new ones."""
         self.dropped += self.warehouse.folders(table)
-        return self.append(table, rows)
+        return self.append(table, rows, explode)
 
-    def refresh(self, rows: DataFrame) -> None:
+    def refresh(self, rows: DataFrame, explode: str | None = None) -> None:
         """Replace the batch's own table in full, counting the new rows as inserted and the old ones as deleted."""
         self.deleted = self.warehouse.read(self.table).count() if self.warehouse.folders(self.table) else 0
-        self.inserted = self.replace(self.table, rows)
+        self.inserted = self.replace(self.table, rows, explode)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[date]) -> int:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[date], explode: str | None = None
+    ) -> int:
         """Replace the given partitions, also those for which no row is offered, and leave the others alone."""
         names = tuple(f"/{table.partition_by}={partition}" for partition in partitions)
         self.dropped += [folder for folder in self.warehouse.folders(table) if folder.endswith(names)]
-        return self.append(table, rows.where(F.col(table.partition_by).isin(list(partitions))))
+        return self.append(table, rows.where(F.col(table.partition_by).isin(list(partitions))), explode)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, replacing the stored ones that have the same ``upsert_on`` values.

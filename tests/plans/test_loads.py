@@ -182,6 +182,25 @@ def test_every_file_of_a_fact_is_in_key_order(run):
             assert keys == sorted(keys)
 
 
+def test_daily_facts_are_encoded_by_column_and_their_files_hold_every_day_in_full(run):
+    for fact in (schema.ENROLLMENT_FACT, schema.EMPLOYMENT_FACT):
+        stored = run.warehouse.read(fact).drop("month")
+        files = [pq.ParquetFile(file.removeprefix("file://")) for file in stored.inputFiles()]
+        assert {file.metadata.created_by.split()[0] for file in files} == {"parquet-cpp-arrow"}
+        assert sorted(tuple(row.values()) for file in files for row in file.read().to_pylist()) == rows_of(stored)
+
+
+@pytest.mark.parametrize("broadcast_limit, filtered", [("10MB", True), ("-1", False)])
+def test_the_scorecard_skips_ended_schools_if_no_day_has_to_move(
+    spark, conf, run, monkeypatch, capsys, broadcast_limit, filtered
+):
+    conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr("starloom.plans.reports.schools.checkpoint", lambda card: card.explain() or card)
+    card = jobs.school_scorecard(spark, run.sources.folder, run.warehouse.root)
+    assert ("LeftSemi" in capsys.readouterr().out) == filtered
+    assert rows_of(card, "school_number", "child_days") == [(7, 9), (8, 0), (9, 0), (10, 0)]
+
+
 def test_a_roster_on_a_given_warehouse_offers_the_current_views(spark, run):
     reader = spark.newSession()
     jobs.current_roster(reader, run.sources.folder, run.warehouse.root)
