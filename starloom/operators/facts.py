@@ -19,6 +19,9 @@ KEY_CLASH = "key_clash"
 # Days far outnumber spans, so they get more tasks than the session gives a shuffle.
 TASKS_PER_PARTITION = 2
 
+# Whether a month's piece holds the first day of its span, and whether it holds the last.
+_OPENS, _CLOSES = "_opens", "_closes"
+
 
 def daily_snapshot(
     spans: DataFrame, days: DayRange, key: Sequence[str], day: str, as_date_key: bool = False, as_lists: bool = False
@@ -33,13 +36,15 @@ def daily_snapshot(
     With ``as_lists``, consecutive days stay together as an array in ``day``. A batch that is told to ``explode``
     that column stores the same rows, at a fraction of the cost.
     """
-    pieces = _deal_by_month(split_by_month(clip(spans, days)), days, [name for name in key if name != day])
+    pieces = split_by_month(clip(spans, days).withColumns({_OPENS: F.col(FIRST_DAY), _CLOSES: F.col(LAST_DAY)}))
+    pieces = pieces.withColumns({_OPENS: F.col(_OPENS) == F.col(FIRST_DAY), _CLOSES: F.col(_CLOSES) == F.col(LAST_DAY)})
+    pieces = _deal_by_month(pieces, days, [name for name in key if name != day])
     if as_date_key:
         # Within one month, date keys are consecutive numbers.
         pieces = pieces.withColumns({FIRST_DAY: date_key(FIRST_DAY), LAST_DAY: date_key(LAST_DAY)})
     if key[-1] != day:
         pieces = _detach_ends(pieces)
-    ordered = pieces.sortWithinPartitions(MONTH, *(FIRST_DAY if name == day else name for name in key))
+    ordered = pieces.drop(_OPENS, _CLOSES).sortWithinPartitions(*(FIRST_DAY if name == day else name for name in key))
     return expand_days(ordered, day, as_lists)
 
 
@@ -64,9 +69,13 @@ def _deal_by_month(rows: DataFrame, days: DayRange, grain: Sequence[str]) -> Dat
     return rows.repartitionById(months * tasks_per_month, task)
 
 
-def _detach_ends(spans: DataFrame) -> DataFrame:
-    """Cut each span into its first day, its last day and what lies between. Some of these parts may be empty."""
-    first, last = F.col(FIRST_DAY), F.col(LAST_DAY)
-    parts = F.array(F.array(first, first), F.array(first + 1, last - 1), F.array(F.greatest(first + 1, last), last))
-    bounds = {FIRST_DAY: F.col("_part")[0], LAST_DAY: F.col("_part")[1]}
-    return spans.withColumn("_part", F.explode(parts)).withColumns(bounds).drop("_part")
+def _detach_ends(pieces: DataFrame) -> DataFrame:
+    """Cut the first and the last day of each span off the month's piece that holds it. Some parts may be empty."""
+    first, last, part = F.col(FIRST_DAY), F.col(LAST_DAY), F.col("_part")
+    inner_first, inner_last = first + F.col(_OPENS).cast("int"), last - F.col(_CLOSES).cast("int")
+    after_inner = F.greatest(inner_first, inner_last + 1)
+    bounds = {
+        FIRST_DAY: F.when(part == 0, first).when(part == 1, inner_first).otherwise(after_inner),
+        LAST_DAY: F.when(part == 0, inner_first - 1).when(part == 1, inner_last).otherwise(last),
+    }
+    return pieces.withColumn("_part", F.explode(F.lit([0, 1, 2]))).withColumns(bounds).drop("_part")

@@ -101,6 +101,18 @@ def test_a_snapshot_comes_in_key_order_where_statuses_share_a_day(spark, conf, o
     assert rows == sorted(set(rows)) and len(rows) == 20 * 65
 
 
+def test_only_the_ends_of_a_span_are_listed_apart_and_not_those_of_its_months(spark):
+    spans = frame(spark, f"{SPAN}, status int", [(1, day("2020-01-10"), day("2020-03-20"), 0)])
+    lists = daily_snapshot(spans, WINTER, ["key", "day", "status"], "day", as_date_key=True, as_lists=True)
+    assert rows_of(lists.select(F.array_min("day"), F.size("day"))) == [
+        (20200110, 1),
+        (20200111, 21),
+        (20200201, 29),
+        (20200301, 19),
+        (20200320, 1),
+    ]
+
+
 def test_a_restatement_lists_exactly_the_days_that_differ(spark):
     old_spans, new_spans = random_spans(4), [span for span in random_spans(5) if span[0] != 2]
     before, after = set(listed(old_spans)), set(listed(new_spans))
