@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from starloom.storage import exploded
+from starloom.storage.folders import Folder
 from starloom.storage.table import Table, optional
 from starloom.storage.warehouse import Warehouse
 from tests.support import day, rows_of
@@ -64,3 +65,20 @@ def test_row_groups_are_bounded_and_in_order_whatever_the_sessions_batch_size(sp
     assert [file.metadata.row_group(n).num_rows for n in range(file.num_row_groups)] == [8, 8, 4]
     assert file.read(["id", "day"]).to_pylist() == [{"id": key, "day": n} for key in range(10) for n in (1, 2)]
     assert (spark.conf.get(exploded.BATCH_ROWS), spark.conf.get(exploded.BATCH_BYTES, None)) == ("0", byte_limit)
+
+
+def test_a_write_that_is_stopped_between_two_files_stays_hidden_and_is_redone(spark, tmp_path, monkeypatch):
+    rename = Folder.rename
+
+    def rename_and_stop(*args):
+        rename(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "rename", rename_and_stop)
+        store(Warehouse(spark, str(tmp_path)), offered(spark))
+    assert sorted(file.name.startswith("_") for file in tmp_path.rglob("*.parquet")) == [False, True, True]
+    restarted = Warehouse(spark, str(tmp_path))
+    assert restarted.read(DAYS).isEmpty()
+    store(restarted, offered(spark))
+    assert_holds_all_rows(restarted)
