@@ -1,14 +1,14 @@
 """The two shapes of fact table: a row per entity and day, and a row per transaction."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DayRange, date_key, month_number
 from starloom.operators.constraints import grain_violations
-from starloom.operators.intervals import FIRST_DAY, LAST_DAY, MONTH, clip, expand_days, split_by_month
+from starloom.operators.intervals import FIRST_DAY, LAST_DAY, MONTH, clip, day_ranges, expand_days
 from starloom.operators.joins import salted_join
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import Scratch
@@ -22,9 +22,18 @@ TASKS_PER_PARTITION = 2
 # Whether a month's piece holds the first day of its span, and whether it holds the last.
 _OPENS, _CLOSES = "_opens", "_closes"
 
+# The place of a piece's month among those of the snapshot, from 0.
+_NTH_MONTH = "_nth_month"
+
 
 def daily_snapshot(
-    spans: DataFrame, days: DayRange, key: Sequence[str], day: str, as_date_key: bool = False, as_lists: bool = False
+    spans: DataFrame,
+    days: DayRange,
+    key: Sequence[str],
+    day: str,
+    as_date_key: bool = False,
+    as_lists: bool = False,
+    as_ranges: bool = False,
 ) -> DataFrame:
     """List those of ``days`` that spans cover, as dates or yyyymmdd keys, ready to be stored by ``month``.
 
@@ -34,18 +43,15 @@ def daily_snapshot(
     as they come; any other write by month does so under ``several_open_files``.
 
     With ``as_lists``, consecutive days stay together as an array in ``day``. A batch that is told to ``explode``
-    that column stores the same rows, at a fraction of the cost.
+    that column stores the same rows, at a fraction of the cost. ``as_ranges`` is cheaper still: it gives only the
+    first and the last of those days, and leaves the listing to the batch.
     """
-    pieces = split_by_month(clip(spans, days).withColumns({_OPENS: F.col(FIRST_DAY), _CLOSES: F.col(LAST_DAY)}))
-    pieces = pieces.withColumns({_OPENS: F.col(_OPENS) == F.col(FIRST_DAY), _CLOSES: F.col(_CLOSES) == F.col(LAST_DAY)})
-    pieces = _deal_by_month(pieces, days, [name for name in key if name != day])
-    if as_date_key:
-        # Within one month, date keys are consecutive numbers.
-        pieces = pieces.withColumns({FIRST_DAY: date_key(FIRST_DAY), LAST_DAY: date_key(LAST_DAY)})
+    dealt = _deal_by_month(clip(spans, days), days, [name for name in key if name != day])
+    pieces = _cut_to_month(dealt, days, as_date_key)
     if key[-1] != day:
         pieces = _detach_ends(pieces)
     ordered = pieces.drop(_OPENS, _CLOSES).sortWithinPartitions(*(FIRST_DAY if name == day else name for name in key))
-    return expand_days(ordered, day, as_lists)
+    return day_ranges(ordered, day) if as_ranges else expand_days(ordered, day, as_lists)
 
 
 def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -61,12 +67,29 @@ def reject_key_clashes(transactions: DataFrame, row_id: str, grain: Sequence[str
     return flagged.withColumn(REJECT_REASON, reason).drop("records")
 
 
-def _deal_by_month(rows: DataFrame, days: DayRange, grain: Sequence[str]) -> DataFrame:
-    """Give each month of ``days`` tasks of its own and spread its rows over them, so that a task writes one file."""
+def _deal_by_month(spans: DataFrame, days: DayRange, grain: Sequence[str]) -> DataFrame:
+    """Send each span to all its months. A month has tasks of its own, so that a task writes one file."""
     months = len(days.months())
-    tasks_per_month = ceil(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / months)
-    task = month_number(MONTH) % months * tasks_per_month + F.pmod(F.hash(*grain), tasks_per_month)
-    return rows.repartitionById(months * tasks_per_month, task)
+    tasks_per_month = ceil(TASKS_PER_PARTITION * shuffle_partitions(spans.sparkSession) / months)
+    reached = F.sequence(*(month_number(end) - month_number(F.lit(days.first)) for end in (FIRST_DAY, LAST_DAY)))
+    task = F.col(_NTH_MONTH) * tasks_per_month + F.pmod(F.hash(*grain), tasks_per_month)
+    return spans.withColumn(_NTH_MONTH, F.explode(reached)).repartitionById(months * tasks_per_month, task)
+
+
+def _cut_to_month(spans: DataFrame, days: DayRange, as_date_key: bool) -> DataFrame:
+    """Cut dealt spans to their ``month``. Its bounds are constants, so no piece needs calendar arithmetic."""
+    starts = [F.lit(start) for start in days.months()]
+
+    def of_month(values: Iterable[Column]) -> Column:
+        return F.array(*values)[F.col(_NTH_MONTH)]
+
+    def stated(day: Column) -> Column:
+        # Within one month, date keys are consecutive numbers.
+        return of_month(map(date_key, starts)) + F.datediff(day, start) if as_date_key else day
+
+    first, last, start, end = F.col(FIRST_DAY), F.col(LAST_DAY), of_month(starts), of_month(map(F.last_day, starts))
+    bounds = {FIRST_DAY: stated(F.greatest(first, start)), LAST_DAY: stated(F.least(last, end))}
+    return spans.withColumns({**bounds, _OPENS: first >= start, _CLOSES: last <= end, MONTH: start}).drop(_NTH_MONTH)
 
 
 def _detach_ends(pieces: DataFrame) -> DataFrame:

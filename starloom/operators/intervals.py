@@ -133,6 +133,11 @@ def expand_days(spans: DataFrame, day: str, as_lists: bool = False) -> DataFrame
     return _non_empty(spans).withColumn(day, days if as_lists else F.explode(days)).drop(FIRST_DAY, LAST_DAY)
 
 
+def day_ranges(spans: DataFrame, day: str) -> DataFrame:
+    """One row for each span that covers a day, with its first and last day as a struct."""
+    return _non_empty(spans).withColumn(day, F.struct(FIRST_DAY, LAST_DAY)).drop(FIRST_DAY, LAST_DAY)
+
+
 def daily_counts(spans: DataFrame, group: Sequence[str], day: str, counts: Mapping[str, Column]) -> DataFrame:
     """For each group and day that a span covers, how many of the covering spans meet each condition.
 

@@ -37,7 +37,7 @@ def fill_enrollment_fact(run: Run, batch: Batch) -> None:
     spans = spans.join(children_with(sources, schools), "childid").withColumnRenamed("program", "program_sk")
     work, _ = batch.scratch.save(_with_label_key(run, spans, STATUS, schema.DIM_ENROLLMENT_STATUS).drop(STATUS))
     day = schema.date_key_of(batch.table)
-    days = daily_snapshot(work, settings.report_days, batch.table.key, day, as_date_key=True, as_lists=True)
+    days = daily_snapshot(work, settings.report_days, batch.table.key, day, as_date_key=True, as_ranges=True)
 
     events = _incomplete(sources, "child_event", "childid", "type", "dateofoccurrence")
     transitions = _incomplete(sources, "child_transition", "childid", "actualtransitiondate")
@@ -53,7 +53,7 @@ def fill_employment_fact(run: Run, batch: Batch) -> None:
     spans = _with_member_versions(run, spans, employees, ("employeeid", "fms_employee_id"))
     spans = _with_label_key(run, spans, STATUS, schema.DIM_EMPLOYMENT_STATUS)
     day = schema.date_key_of(batch.table)
-    days = daily_snapshot(spans, settings.employment_days, batch.table.key, day, as_date_key=True, as_lists=True)
+    days = daily_snapshot(spans, settings.employment_days, batch.table.key, day, as_date_key=True, as_ranges=True)
     batch.quarantine(_incomplete(sources, "employee_event", "employeeid", "type", "dateofoccurrence"))
     batch.refresh(days, explode=day)
 

@@ -101,6 +101,7 @@ def _linked_extract(run: Run, source: str, batch: Batch) -> DataFrame:
     )
     schools, _ = batch.scratch.save(schools_with(run.sources.extract("school_extract", day), open_schools))
     members = run.sources.extract(source, day).withColumnRenamed("schoolid", "school_id")
-    placed = salted_join(members.dropDuplicates(["id"]), schools, ["school_id"], spread_by="id", profile=members)
     open_persons = current_rows(run.members(schema.DIM_PERSON, day)).selectExpr("fms_person_id AS id", "person_sk")
-    return placed.join(open_persons, "id")
+    # Persons come first, while the members are still partitioned by id.
+    known = members.dropDuplicates(["id"]).join(open_persons, "id")
+    return salted_join(known, schools, ["school_id"], spread_by="id", profile=members)

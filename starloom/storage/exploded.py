@@ -1,4 +1,4 @@
-"""Storing a row once for each element of a list, as a daily fact does with the days of a span.
+"""Storing a row once for each element of a list or a range, as a daily fact does with the days of a span.
 
 Spark's Parquet writer encodes one value at a time, and on such long tables that is most of a load. Here each task
 repeats and encodes whole columns with Arrow. The files are plain Parquet, with the same rows in the same order.
@@ -7,16 +7,20 @@ The functions that tasks run are nested, so that executors need not have this pa
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import ExitStack, suppress
+from typing import Any
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.session import several_open_files, temporary_setting
 from starloom.storage.folders import Folder, NewFolder
@@ -33,42 +37,76 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Batches = Iterable[pa.RecordBatch]
 
 
-def write_partitioned(rows: DataFrame, path: str, partition_by: str, explode: str | None = None) -> None:
-    """Write a new Parquet folder with a subfolder for each value of ``partition_by``.
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: str, explode: str | None = None, never_null: Collection[str] = ()
+) -> int:
+    """Write a new Parquet folder with a subfolder for each value of ``partition_by``, and return its number of rows.
 
-    ``explode`` names a column of short arrays. Each row is then stored once per element, with the element in that
-    column, and ``partition_by`` must be a date or an integer. Where tasks cannot open the folder with PyArrow,
-    Spark's own writer stores the same rows.
+    ``explode`` names a column of short arrays, or of structs with the first and the last of a few consecutive integers
+    or dates. Each row is then stored once per element, with the element in that column, and ``partition_by`` must be
+    a date or an integer. Columns that are ``never_null`` are quicker to encode. Where tasks cannot open the folder
+    with PyArrow, Spark's own writer stores the same rows.
     """
     spark = rows.sparkSession
     if explode:
         folder = NewFolder(spark, path)
         if _tasks_can_write(spark, folder):
-            _write_exploded(rows, folder, partition_by, explode)
-            return
+            return _write_exploded(rows, folder, partition_by, explode, never_null)
+        if isinstance(kind := rows.schema[explode].dataType, StructType):
+            first, last = (F.col(explode)[name] for name in kind.names)
+            rows = rows.withColumn(explode, F.when(first <= last, F.sequence(first, last)))
         rows = rows.withColumn(explode, F.explode(explode))
     with several_open_files(spark):
         rows.write.parquet(path, mode="append" if explode else "error", partitionBy=partition_by)
+    # These are the longest tables: reading their footers is cheaper than counting rows on the way.
+    return spark.read.schema(rows.schema).parquet(path).count()
 
 
-def _write_exploded(rows: DataFrame, folder: Folder, partition_by: str, explode: str) -> None:
+def _write_exploded(
+    rows: DataFrame, folder: Folder, partition_by: str, explode: str, never_null: Collection[str]
+) -> int:
     """A task may be run twice, so it writes hidden files. Only those of the attempts that Spark accepts are shown."""
     spark, uri = rows.sparkSession, _arrow_uri(folder)
 
+    def elements_of(held: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """All elements, and the row that each comes from. A reversed range, or one that lacks an end, has none."""
+        if not pa.types.is_struct(held.type):
+            return held.flatten(), pc.list_parent_indices(held)
+        kind = held.type[0].type
+        first, last = (end.view(f"int{kind.bit_width}") for end in held.flatten())
+        sizes = np.maximum(pc.subtract(last, first).fill_null(-1).to_numpy() + 1, 0)
+        origins = pa.array(np.repeat(np.arange(len(held)), sizes))
+        shifts = pc.subtract(first, np.cumsum(sizes) - sizes)
+        return pc.add(shifts.take(origins), np.arange(len(origins))).cast(first.type).view(kind), origins
+
     def exploded(lists: pa.RecordBatch) -> pa.RecordBatch:
-        origins = pc.list_parent_indices(lists[explode])
+        elements, origins = elements_of(lists[explode])
 
         def column(name: str) -> pa.Array:
-            values = lists[name]
             if name == explode:
-                return values.flatten()
-            return (values.dictionary_encode() if values.type == pa.string() else values).take(origins)
-
-        return pa.record_batch({name: column(name) for name in lists.schema.names if name != partition_by})
+                return elements
+            values = lists[name].dictionary_encode() if lists[name].type == pa.string() else lists[name]
+            return pc.take(values, origins, boundscheck=False)
+
+        columns = {name: column(name) for name in lists.schema.names if name != partition_by}
+        fields = [pa.field(name, values.type, name not in never_null) for name, values in columns.items()]
+        return pa.record_batch(list(columns.values()), schema=pa.schema(fields))
+
+    def encoding(schema: pa.Schema) -> dict[str, Any]:
+        """LZ4 shrinks repeated numbers nearly as well as a dictionary does, without looking up every value."""
+        texts = [field.name for field in schema if pa.types.is_dictionary(field.type)]
+        return {
+            "compression": {name: "snappy" if name in texts else "lz4" for name in schema.names},
+            "use_dictionary": texts,
+            "write_statistics": [name for name in schema.names if name not in texts],
+            "store_schema": False,
+            "write_page_index": True,
+            "write_page_checksum": True,
+        }
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        name, writers = f"part-{uuid4().hex}.parquet", {}
+        name, writers, sizes = f"part-{uuid4().hex}.parquet", {}, Counter()
         with ExitStack() as files:
             for lists in batches:
                 values = lists[partition_by].dictionary_encode(null_encoding="encode")
@@ -79,21 +117,23 @@ def _write_exploded(rows: DataFrame, folder: Folder, partition_by: str, explode:
                         continue
                     if part not in writers:
                         system.create_dir(f"{root}/{part}")
-                        options = {"store_schema": False, "write_page_index": True, "write_page_checksum": True}
+                        options = encoding(group.schema)
                         draft = pq.ParquetWriter(f"{root}/{part}/_{name}", group.schema, system, **options)
                         writers[part] = files.enter_context(draft)
                     writers[part].write_batch(group)
-        for part in writers:
-            yield pa.record_batch({"part": [part], "name": [name]})
+                    sizes[part] += len(group)
+        for part, size in sizes.items():
+            yield pa.record_batch({"part": [part], "name": [name], "size": [size]})
 
     # Batches are bounded by their rows. Under a limit in bytes, Spark would measure a batch anew after every row.
     with (
         temporary_setting(spark, BATCH_ROWS, str(LISTS_PER_ROW_GROUP)),
         temporary_setting(spark, BATCH_BYTES, _NO_BYTE_LIMIT),
     ):
-        drafts = rows.mapInArrow(write, "part string, name string").collect()
-    for part, name in drafts:
+        drafts = rows.mapInArrow(write, "part string, name string, size bigint").collect()
+    for part, name, _ in drafts:
         folder.rename(f"{part}/_{name}", f"{part}/{name}")
+    return sum(draft.size for draft in drafts)
 
 
 def _tasks_can_write(spark: SparkSession, folder: Folder) -> bool:

@@ -123,11 +123,15 @@ class Table:
         by_name = {column.name: column for column in self.columns}
         return [by_name[name] for name in names]
 
-    def arrange(self, rows: DataFrame, as_list: str | None = None) -> DataFrame:
-        """Bind ``rows`` to the table's columns by name, in the table's order and types. ``as_list`` stays an array."""
+    def arrange(self, rows: DataFrame, several: str | None = None) -> DataFrame:
+        """Bind ``rows`` to the table's columns by name, in the table's order and types.
+
+        The column ``several`` stays an array of its type, or a struct of a first and a last value.
+        """
         types = {column.name: column.dataType.simpleString() for column in self.schema}
-        if as_list:
-            types[as_list] = f"array<{types[as_list]}>"
+        if several:
+            kind, is_range = types[several], isinstance(rows.schema[several].dataType, StructType)
+            types[several] = f"struct<first: {kind}, last: {kind}>" if is_range else f"array<{kind}>"
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in types.items()))
 
     def initial_rows(self, spark: SparkSession) -> DataFrame:

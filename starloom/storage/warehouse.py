@@ -183,8 +183,8 @@ class Batch:
     def append(self, table: Table, rows: DataFrame, explode: str | None = None) -> int:
         """Add rows to a table and return their number.
 
-        For a partitioned table, ``explode`` may name a column that is offered as a list. A row is then stored, and
-        counted, once for each element.
+        For a partitioned table, ``explode`` may name a column that is offered as a list or a range. A row is then
+        stored, and counted, once for each element.
         """
         warehouse = self.warehouse
         if table.name != self.table.quarantine.name:
@@ -192,10 +192,10 @@ class Batch:
         folder = warehouse.new_folder(table, self.record.batch_sk)
         spark, path, rows = warehouse.spark, f"{warehouse.root}/{folder}", table.arrange(rows, explode)
         if table.partition_by:
-            write_partitioned(rows, path, table.partition_by, explode)
+            never_null = [column.name for column in table.columns if not column.nullable]
+            stored = write_partitioned(rows, path, table.partition_by, explode, never_null)
             self.added += [f"{folder}/{name}" for name in Folder(spark, path).names(f"{table.partition_by}=*")]
-            # These are the longest tables: reading their footers is cheaper than counting rows on the way.
-            return spark.read.schema(table.schema).parquet(path).count()
+            return stored
 
         merged = self._small_folders(table)
         if merged:

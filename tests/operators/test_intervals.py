@@ -113,6 +113,18 @@ def test_only_the_ends_of_a_span_are_listed_apart_and_not_those_of_its_months(sp
     ]
 
 
+def test_a_snapshot_as_ranges_leaves_its_days_unlisted(spark):
+    spans = frame(spark, SPAN, [(1, day("2019-01-10"), day("2020-03-20"))])
+    days = DayRange(day("2019-12-15"), day("2020-03-05"))
+    ranges = daily_snapshot(spans, days, ["key", "day"], "day", as_date_key=True, as_ranges=True)
+    assert rows_of(ranges, "day.*", "month") == [
+        (20191215, 20191231, day("2019-12-01")),
+        (20200101, 20200131, day("2020-01-01")),
+        (20200201, 20200229, day("2020-02-01")),
+        (20200301, 20200305, day("2020-03-01")),
+    ]
+
+
 def test_a_restatement_lists_exactly_the_days_that_differ(spark):
     old_spans, new_spans = random_spans(4), [span for span in random_spans(5) if span[0] != 2]
     before, after = set(listed(old_spans)), set(listed(new_spans))

@@ -6,6 +6,9 @@ import pytest
 
 from starloom import jobs
 from starloom.operators.facts import daily_snapshot
+from starloom.plans.loads import versioned
+from starloom.plans.loads.run import Run
+from starloom.plans.schema import DIM_CHILD, DIM_PERSON, DIM_SCHOOL
 from starloom.plans.staging import enrollment
 from starloom.settings import DEFAULTS
 from starloom.sources.tables import Sources
@@ -67,3 +70,13 @@ def test_the_days_of_a_snapshot_are_not_sorted_on_an_untuned_session(spark, conf
     spans = enrollment.snapshot_spans(enrollment.all_events(Sources(spark, sample_dir), DEFAULTS), DEFAULTS)
     plan = plan_of(daily_snapshot(spans, DEFAULTS.report_days, ["childid", "program", "day", "status"], "day"))
     assert plan.index("Generate explode(sequence(first_day") < plan.index("Sort")
+
+
+def test_children_are_shuffled_by_id_only_once_to_be_linked(spark, sample_dir, tmp_path, plan_of):
+    run = Run.open(spark, sample_dir, str(tmp_path))
+    for dimension in (DIM_PERSON, DIM_SCHOOL):
+        with run.warehouse.batch(dimension, DEFAULTS.run_date) as batch:
+            batch.append(dimension, dimension.initial_rows(spark))
+    with run.warehouse.batch(DIM_CHILD, DEFAULTS.run_date) as batch:
+        plan = plan_of(versioned._linked_extract(run, "child_extract", batch))
+    assert sum("_salt" not in keys for keys in re.findall(r"Exchange hashpartitioning(.*)", plan)) == 2

@@ -1,3 +1,5 @@
+from uuid import uuid4
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -5,9 +7,9 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from starloom.storage import exploded
 from starloom.storage.folders import Folder
-from starloom.storage.table import Table, optional
+from starloom.storage.table import Table, optional, required
 from starloom.storage.warehouse import Warehouse
-from tests.support import day, rows_of
+from tests.support import day, frame, rows_of
 
 TODAY, MAY, JUNE = day("2020-02-06"), day("2019-05-01"), day("2019-06-01")
 _COLUMNS = {"id": LongType(), "note": StringType(), "day": LongType(), "month": DateType()}
@@ -55,6 +57,26 @@ def test_a_store_that_only_spark_can_open_gets_the_same_rows(spark, tmp_path):
     assert_holds_all_rows(warehouse)
 
 
+@pytest.mark.parametrize("only_spark", [False, True])
+@pytest.mark.parametrize(
+    ("kind", "nth"), [(LongType(), lambda n: 2**40 + n), (DateType(), lambda n: MAY.replace(day=n))]
+)
+def test_a_range_is_stored_and_counted_once_per_value(spark, tmp_path, kind, nth, only_spark):
+    session = spark.newSession()
+    session.conf.set(f"fs.viewfs.mounttable.{(mount := uuid4().hex)}.link./store", tmp_path.as_uri())
+    warehouse = Warehouse(session, f"viewfs://{mount}/store/warehouse" if only_spark else str(tmp_path))
+    columns = [required("id", LongType()), required("day", kind), required("month", DateType())]
+    table = Table("ranges", columns, partition_by="month")
+    ends = [(3, 5), (9, 7), (None, 2), (2, None), (4, 4), (5, 4), (1, 2)]
+    spans = [(key, first and nth(first), last and nth(last), MAY) for key, (first, last) in enumerate(ends)]
+    rows = frame(session, "id bigint, a {0}, b {0}, month date".format(kind.simpleString()), spans).coalesce(1)
+    with warehouse.batch(table, TODAY) as batch:
+        batch.refresh(rows.withColumn("day", F.struct("a", "b")), explode="day")
+    expected = [(key, nth(n), MAY) for key, n in [(0, 3), (0, 4), (0, 5), (4, 4), (6, 1), (6, 2)]]
+    assert (batch.inserted, rows_of(warehouse.read(table))) == (6, expected)
+    assert rows_of(warehouse.read(table).where(F.col("day") == nth(4)), "id") == [(0,), (4,)]
+
+
 def test_row_groups_are_bounded_and_in_order_whatever_the_sessions_batch_size(spark, conf, tmp_path, monkeypatch):
     conf(exploded.BATCH_ROWS, "0")
     byte_limit = spark.conf.get(exploded.BATCH_BYTES, None)
