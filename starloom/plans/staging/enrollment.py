@@ -1,5 +1,7 @@
 """A child's enrollment history: logged events, plus each first move into a program."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from starloom.functions.dates import midnight
 from starloom.functions.text import fold
 from starloom.operators.intervals import STATUS, Lifecycle, clip, status_spans, without_overlap
 from starloom.operators.ordering import OrderedLog
+from starloom.operators.picks import latest_per_key
 from starloom.settings import Settings
 from starloom.sources.tables import Sources
 from starloom.storage.table import UNKNOWN_KEY
@@ -79,9 +82,18 @@ def spans(events: DataFrame, settings: Settings) -> DataFrame:
     return status_spans(events, "childid", "event_date", _WITHIN_DAY, LIFECYCLE, settings.run_date, "event_id")
 
 
+def events_in_force(events: DataFrame, since: date) -> DataFrame:
+    """The events from ``since`` on, and each child's last one before: no other can cover that day or a later one."""
+    earlier = F.col("event_date") < since
+    carried_over = latest_per_key(events.where(earlier), ["childid"], ["event_date", *_WITHIN_DAY])
+    return events.where(~earlier).unionByName(carried_over)
+
+
 def snapshot_spans(events: DataFrame, settings: Settings) -> DataFrame:
     """The daily snapshot of the report year as spans: each child, status, program and day at most once."""
-    return without_overlap(clip(spans(events, settings), settings.report_days), ["childid", STATUS, "program"])
+    year = settings.report_days
+    covered = clip(spans(events_in_force(events, year.first), settings), year)
+    return without_overlap(covered, ["childid", STATUS, "program"])
 
 
 def enrolled_spans(sources: Sources, settings: Settings, per_program: bool = False) -> DataFrame:
